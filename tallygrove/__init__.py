@@ -1,3 +1,10 @@
 """Spark jobs for movie ratings, tree inventories, plain text and clock strings."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few NumPy steps travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygrove.functions.numbers import first_number
 from tallygrove.functions.strings import split_literal
 
 
@@ -18,4 +19,4 @@ def genre_set(genres: Column | str) -> Column:
 
 def release_year(title: Column | str) -> Column:
     """The four digits in the parentheses that end a title, or null."""
-    return F.regexp_extract(title, r"\(([0-9]{4})\) *\z", 1).try_cast("int")
+    return first_number(title, r"\(([0-9]{4})\) *\z")

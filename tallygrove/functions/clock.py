@@ -13,20 +13,20 @@ from tallygrove.functions.strings import WHITESPACE, split_literal, strip
 WEIGHTS = (3600, 60, 1)
 HIGHEST = {"hour": 23, "minute": 59, "second": 59}
 
-_PADDED_INTEGER = f"[{WHITESPACE}]*+{INTEGER}[{WHITESPACE}]*+"
-
 
 def clock_pieces(clock: Column | str) -> Column:
-    """The pieces between the colons."""
-    return split_literal(clock, ":")
+    """The stripped pieces between the colons."""
+    padded = F.split(strip(clock), f"[{WHITESPACE}]*+:[{WHITESPACE}]*+")
+    is_plain = ~F.regexp_like(clock, F.lit("[^0-9:]"))
+    return F.when(is_plain, split_literal(clock, ":")).otherwise(padded)
 
 
 def _all_integers(pieces: Column) -> Column:
-    return matches(F.array_join(pieces, ":"), f"{_PADDED_INTEGER}(?::{_PADDED_INTEGER})*+")
+    return matches(F.array_join(pieces, ":"), f"{INTEGER}(?::{INTEGER})*+")
 
 
 def _values(pieces: Column) -> list[Column]:
-    return [to_long(strip(F.get(pieces, place))) for place in range(len(WEIGHTS))]
+    return [to_long(F.get(pieces, place)) for place in range(len(WEIGHTS))]
 
 
 def clock_error(pieces: Column) -> Column:

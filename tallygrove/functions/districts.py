@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygrove.functions.numbers import first_number
+
 FIRST_DISTRICT = 1
 LAST_DISTRICT = 20
 
@@ -12,7 +14,7 @@ BARE_NUMBER = r"(?U)\b([0-9]{1,2})\b"
 
 
 def _first_match(text: Column | str, pattern: str, first: int, last: int) -> Column:
-    number = F.regexp_extract(text, pattern, 1).try_cast("int")
+    number = first_number(text, pattern)
     return F.when(number.between(first, last), number)
 
 

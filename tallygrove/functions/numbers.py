@@ -38,6 +38,12 @@ def to_date(text: Column) -> Column:
     return F.when(matches(text, ISO_DATE), text.try_cast("date"))
 
 
+def first_number(text: Column | str, pattern: str) -> Column:
+    """The short run of digits that the pattern's group captures in its first match, or null."""
+    # A cast that fails costs ten times the search, so the empty capture never reaches it.
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("int")
+
+
 def weighted_sum(values: Sequence[Column], weights: Sequence[int]) -> Column:
     """The dot product over the shorter input; null if a value is null or a step overflows."""
     terms = [F.try_multiply(value, F.lit(weight)) for value, weight in zip(values, weights)]

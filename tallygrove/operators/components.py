@@ -7,6 +7,7 @@ ICDE 2020), so the number of passes grows with the logarithm of the graph's size
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -48,23 +49,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots_by_partition(edges: DataFrame) -> DataFrame:
     """For every node of a partition, the lowest node that the partition's edges join it to."""
+    return edges.mapInArrow(_find_roots, "node bigint, root bigint")
 
-    # Defined here so that it is shipped by value, and executors need not import this package.
-    def find_roots(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]).astype(np.int64)
-        nodes, index = np.unique(ends, return_inverse=True)
-        a, b = np.split(index, 2)
-        parent = np.arange(len(nodes))
-        while (apart := a != b).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(parent, jumped := parent[parent]):
-                parent = jumped
-            a, b = parent[a], parent[b]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
 
-    return edges.mapInArrow(find_roots, "node bigint, root bigint")
+def _find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]).astype(np.int64)
+    nodes, index = np.unique(ends, return_inverse=True)
+    a, b = np.split(index, 2)
+    parent = np.arange(len(nodes))
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(parent, jumped := parent[parent]):
+            parent = jumped
+        a, b = parent[a], parent[b]
+    yield pa.record_batch({"node": nodes, "root": nodes[parent]})

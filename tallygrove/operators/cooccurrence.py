@@ -54,18 +54,21 @@ def shared_row_sums(
 
 def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
     blocks = 1 + math.isqrt(int(2 * max(products, 0) / PRODUCTS_PER_TASK))
-    segments = (
-        cells.groupBy("r", F.pmod(F.xxhash64("c"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("c", "v")).alias("cells"))
-        .select("r", "block", "cells.c", "cells.v")
-    )
+    # Each matrix row becomes one segment per block, and each two of its segments go to their tile.
+    segment = F.struct("block", F.col("cells.c").alias("ids"), F.col("cells.v").alias("values"))
     tiles = (
-        segments.toDF("r", "block_a", "a", "x")
-        .join(segments.toDF("r", "block_b", "b", "y").hint("merge"), "r")
-        .where("block_a < block_b OR (block_a = block_b AND size(a) > 1)")
+        cells.repartition("r")
+        .groupBy("r", F.pmod(F.xxhash64("c"), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("c", "v")).alias("cells"))
+        .groupBy("r")
+        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+        .selectExpr("r", "segments", "posexplode(segments) AS (place, first)")
+        .selectExpr("r", "first.*", f"inline(slice(segments, place + 1, {blocks}))")
+        .toDF("r", "block_a", "a", "x", "block_b", "b", "y")
+        .where("block_a < block_b OR size(a) > 1")
     )
     # A tile with a hot column is split by row. Its shards can't apply the minimum on their own.
-    work = F.sum(F.size("a").cast("bigint") * F.size("b"))
+    work = F.sum(F.size("x").cast("bigint") * F.size("y"))
     loads = tiles.groupBy(_TILE).agg(
         F.ceil(work / (2 * PRODUCTS_PER_TASK)).alias("shards"), F.count("*").alias("tile_rows")
     )
@@ -75,32 +78,8 @@ def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
         F.when(F.col("shards") == 1, min_shared).otherwise(1).alias("minimum"),
         *"axby",
     )
-
-    # Defined here so that it is shipped by value, and executors need not import this package.
-    def multiply_tile(tile: pa.Table) -> pa.Table:
-        lists = {name: tile[name].combine_chunks() for name in "axby"}
-        a, x, b, y = (values.flatten().to_numpy() for values in lists.values())
-        a_lengths, b_lengths = (lists[name].value_lengths().to_numpy() for name in "ab")
-        partners = np.repeat(b_lengths, a_lengths)
-        first_partner = np.repeat(np.cumsum(b_lengths) - b_lengths, a_lengths)
-        left = np.repeat(np.arange(len(a)), partners)
-        right = np.arange(len(left)) + (first_partner + partners - np.cumsum(partners))[left]
-        if tile["block_a"][0] == tile["block_b"][0]:
-            once = a[left] < b[right]
-            left, right = left[once], right[once]
-        a_ids, a_codes = np.unique(a, return_inverse=True)
-        b_ids, b_codes = np.unique(b, return_inverse=True)
-        pair_codes = a_codes[left] * len(b_ids) + b_codes[right]
-        codes, pair, n = np.unique(pair_codes, return_inverse=True, return_counts=True)
-        kept = n >= tile["minimum"][0].as_py()
-        used = kept[pair]
-        x, y, pair = x[left[used]], y[right[used]], (np.cumsum(kept) - 1)[pair[used]]
-        sums = [np.bincount(pair, term).astype(float) for term in (x, y, x * x, y * y, x * y)]
-        a_codes, b_codes = np.divmod(codes[kept], len(b_ids))
-        return pa.table([a_ids[a_codes], b_ids[b_codes], n[kept], *sums], names=["a", "b", *_SUMS])
-
     task = [*_TILE, "shard"]
-    partial = shards.repartition(blocks**2, *task).groupBy(task).applyInArrow(multiply_tile, _SCHEMA)
+    partial = shards.repartition(blocks**2, *task).groupBy(task).applyInArrow(_multiply_tile, _SCHEMA)
     totals = partial.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))
     mirror = {"a": "b", "b": "a", "sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx"}
     in_order = {name: F.expr(f"if(a < b, {name}, {twin})") for name, twin in mirror.items()}
@@ -119,3 +98,27 @@ def _add_rows(pairs: DataFrame, cells: DataFrame) -> DataFrame:
         for name, term in _SUMS.items()
     ]
     return pairs.selectExpr("*", f"inline_outer({shared})").groupBy("a", "b").agg(*totals)
+
+
+def _multiply_tile(tile: pa.Table) -> pa.Table:
+    """Sum the sparse outer products of each row's cells (`a`, `x`) and (`b`, `y`)."""
+    lists = {name: tile[name].combine_chunks() for name in "axby"}
+    a, x, b, y = (values.flatten().to_numpy() for values in lists.values())
+    a_lengths, b_lengths = (lists[name].value_lengths().to_numpy() for name in "ab")
+    partners = np.repeat(b_lengths, a_lengths)
+    first_partner = np.repeat(np.cumsum(b_lengths) - b_lengths, a_lengths)
+    left = np.repeat(np.arange(len(a)), partners)
+    right = np.arange(len(left)) + (first_partner + partners - np.cumsum(partners))[left]
+    if tile["block_a"][0] == tile["block_b"][0]:
+        once = a[left] < b[right]
+        left, right = left[once], right[once]
+    a_ids, a_codes = np.unique(a, return_inverse=True)
+    b_ids, b_codes = np.unique(b, return_inverse=True)
+    pair_codes = a_codes[left] * len(b_ids) + b_codes[right]
+    codes, pair, n = np.unique(pair_codes, return_inverse=True, return_counts=True)
+    kept = n >= tile["minimum"][0].as_py()
+    used = kept[pair]
+    x, y, pair = x[left[used]], y[right[used]], (np.cumsum(kept) - 1)[pair[used]]
+    sums = [np.bincount(pair, term).astype(float) for term in (x, y, x * x, y * y, x * y)]
+    a_codes, b_codes = np.divmod(codes[kept], len(b_ids))
+    return pa.table([a_ids[a_codes], b_ids[b_codes], n[kept], *sums], names=["a", "b", *_SUMS])

@@ -1,132 +1,165 @@
 """Iterative fits of one small model per group, for groups of any size.
 
-A group's values are counted and packed into chunks of bounded size. Most groups fit one chunk and
-run all their steps inside that row, in a single pass. A larger group is split: each step sums over
-its chunks in parallel and then merges their totals. Both ways use the same `GroupFit`.
+Groups of ordinary size are hashed into bundles, and one task runs all the steps of a whole bundle
+with NumPy. A larger group is split: each step measures its values in parallel, wherever they lie,
+and Spark merges the totals. Both ways use the same `GroupFit`.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallygrove.operators.joins import lookup
-from tallygrove.sources.workspace import cached, checkpoint, checkpoint_measured
+from tallygrove.operators.joins import broadcast_if_small, lookup
+from tallygrove.sources.workspace import checkpoint_measured, materialize
 
-VALUES_PER_CHUNK = 100_000
+VALUES_PER_TASK = 1_000_000
 
+Arrays = dict[str, np.ndarray]
 
-class GroupFit(ABC):
-    """A model whose `state` is a struct with a boolean field `done`, refined step by step."""
-
-    @abstractmethod
-    def start(self, n: Column, mean: Column, variance: Column) -> Column:
-        """The first state, from the group's size, mean and sample variance."""
 
-    @abstractmethod
-    def max_steps(self, distinct_values: Column) -> Column:
-        """A number of steps after which the fit is sure to be done."""
+class GroupFit(ABC):
+    """A model whose state is a few numbers per group. Its methods work on many groups at once."""
 
-    @abstractmethod
-    def zero(self) -> Column:
-        """The totals, a struct, over no values."""
+    # The names in the state. One of them is `done`, and a group is left alone once that is set.
+    state: tuple[str, ...]
+    # The names of the measured terms, each with how it is merged: `sum`, `min` or `max`.
+    terms: dict[str, str]
 
     @abstractmethod
-    def add(self, totals: Column, value: Column, count: Column, state: Column) -> Column:
-        """The totals after `count` more occurrences of `value`."""
+    def start(self, n: np.ndarray, mean: np.ndarray, variance: np.ndarray) -> Arrays:
+        """The first state, from each group's size, mean and population variance."""
 
     @abstractmethod
-    def merge(self, totals: Column) -> Column:
-        """Aggregate: the totals of a group from those of its chunks."""
+    def measure(self, state: Arrays, group: np.ndarray, x: np.ndarray, count: np.ndarray) -> Arrays:
+        """The terms of each value `x`, which occurs `count` times in the group of that index."""
 
     @abstractmethod
-    def advance(self, state: Column, totals: Column) -> Column:
-        """The next state, from the totals over the whole group."""
-
+    def advance(self, state: Arrays, totals: Arrays) -> Arrays:
+        """What changes in the state, given the terms merged over each whole group."""
 
-def record(**fields: Column | float | int | bool) -> Column:
-    """A struct with the given fields."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
+def fit_groups(counts: DataFrame, keys: Sequence[str], value: str, fit: GroupFit) -> DataFrame:
+    """Each group's size `n` and final state, from a saved table of `count` by keys and value.
 
-def fit_groups(rows: DataFrame, keys: Sequence[str], value: str, fit: GroupFit) -> DataFrame:
-    """Each group's size `n` and final `state`. Keys and values must not be null."""
+    Keys and values must not be null.
+    """
     keys = list(keys)
-    x, w = F.col("x"), F.col("count")
-    counts = checkpoint(rows.groupBy(*keys, F.col(value).alias("x")).count())
-    n, mean = F.sum(w), F.sum(w * x) / F.sum(w)
-    variance = F.greatest(F.try_divide(F.sum(w * x * x) - n * mean * mean, n - 1), F.lit(0.0))
-    groups, figures = checkpoint_measured(
-        counts.groupBy(keys).agg(
-            n.alias("n"),
-            F.count("*").alias("values"),
-            F.ceil(F.count("*") / VALUES_PER_CHUNK).alias("chunks"),
-            fit.start(n, mean, variance).alias("state"),
-        ),
-        split=F.count_if(F.col("chunks") > 1),
-        values=F.zeroifnull(F.sum("values")),
+    counts = counts.select(*keys, F.col(value).alias("x"), F.col("count").cast("double"))
+    sizes, figures = checkpoint_measured(
+        counts.groupBy(keys).agg(F.count("*").alias("size")),
+        values=F.zeroifnull(F.sum("size")),
+        largest=F.zeroifnull(F.max("size")),
     )
-    chunk = F.lit(0)
-    if figures["split"]:
-        counts = lookup(counts, groups.select(*keys, "values", "chunks"), keys, size="values")
-        chunk = F.pmod(F.xxhash64(x), "chunks")
-    # The steps cost far more than their input's bytes suggest, so the tasks are sized by values.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, figures["values"] // (10 * VALUES_PER_CHUNK))
-    chunks = (
-        counts.withColumn("chunk", chunk)
-        .repartition(tasks, *keys, "chunk")
-        .groupBy(*keys, "chunk")
-        .agg(F.collect_list(F.struct(x, w)).alias("points"))
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    bundles = max(cores, figures["values"] // VALUES_PER_TASK)
+    if figures["largest"] <= VALUES_PER_TASK:
+        fitted = _fit_in_bundles(counts, keys, fit, bundles)
+    else:
+        sized = materialize(lookup(counts, sizes, keys, size="size"))
+        is_large = F.col("size") > VALUES_PER_TASK
+        fitted = _fit_in_bundles(sized.where(~is_large), keys, fit, bundles).union(
+            _fit_across_tasks(materialize(sized.where(is_large).drop("size")), keys, fit)
+        )
+    return fitted.withColumn("n", F.col("n").cast("bigint")).drop("done")
+
+
+def _fit_in_bundles(counts: DataFrame, keys: list[str], fit: GroupFit, bundles: int) -> DataFrame:
+    def fit_bundle(rows: pd.DataFrame) -> pd.DataFrame:
+        groups, group, x, count = _unpack(rows, keys)
+        n = np.bincount(group, count)
+        mean = np.bincount(group, count * x) / n
+        state = _start(fit, n, mean, np.bincount(group, count * (x - mean[group]) ** 2) / n)
+        while not state["done"].all():
+            state = _advance(fit, state, _totals(fit, state, group, x, count))
+            running = state["done"][group] == 0
+            group, x, count = group[running], x[running], count[running]
+        return groups.assign(**state)
+
+    bundled = counts.withColumn("bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles)).cast("int"))
+    return (
+        bundled.repartitionById(bundles, "bundle")
+        .groupBy("bundle")
+        .applyInPandas(fit_bundle, _schema(counts, keys, ["n", *fit.state]))
     )
-    fitted = _fit_in_place(chunks, groups.where("chunks = 1"), keys, fit)
-    if figures["split"]:
-        fitted = fitted.union(_fit_across_chunks(chunks, groups.where("chunks > 1"), keys, fit))
-    return fitted
-
-
-def _with_states(chunks: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    copies = groups.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    return chunks.join(copies.hint("shuffle_hash"), [*keys, "chunk"])
-
-
-def _fit_in_place(
-    chunks: DataFrame, groups: DataFrame, keys: list[str], fit: GroupFit
-) -> DataFrame:
-    def step(state: Column, _: Column) -> Column:
-        advanced = F.aggregate(
-            "points",
-            fit.zero(),
-            lambda totals, point: fit.add(totals, point["x"], point["count"], state),
-            lambda totals: fit.advance(state, totals),
+
+
+def _fit_across_tasks(counts: DataFrame, keys: list[str], fit: GroupFit) -> DataFrame:
+    names = ["n", *fit.state]
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows[keys].assign(**_start(fit, **_arrays(rows, ["n", "mean", "variance"])))
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            groups, *values = _unpack(rows, keys)
+            state = _arrays(rows.loc[groups.index], names)
+            yield groups.assign(**state, **_totals(fit, state, *values))
+
+    def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows[keys].assign(**_advance(fit, _arrays(rows, names), _arrays(rows, fit.terms)))
+
+    mean = F.expr("sum(count * x) / sum(count)")
+    variance = F.greatest(F.expr("sum(count * x * x) / sum(count)") - mean * mean, F.lit(0.0))
+    moments = [F.sum("count").alias("n"), mean.alias("mean"), variance.alias("variance")]
+    merges = [F.expr(f"{how}({name}) AS {name}") for name, how in fit.terms.items()]
+    states = counts.groupBy(keys).agg(*moments).mapInPandas(start, _schema(counts, keys, names))
+    while True:
+        states, figures = checkpoint_measured(
+            states, groups=F.count("*"), running=F.count_if(F.col("done") == 0)
+        )
+        if not figures["running"]:
+            return states
+        states = (
+            counts.join(broadcast_if_small(states, figures["groups"]), keys)
+            .mapInPandas(measure, _schema(counts, keys, [*names, *fit.terms]))
+            .groupBy(*keys, *names)
+            .agg(*merges)
+            .mapInPandas(advance, states.schema)
         )
-        return F.when(state["done"], state).otherwise(advanced)
 
-    steps = F.sequence(F.lit(1), fit.max_steps(F.size("points")))
-    final = F.aggregate(steps, "state", step)
-    return _with_states(chunks, groups, keys).select(*keys, "n", final.alias("state"))
 
+def _schema(counts: DataFrame, keys: list[str], numbers: Sequence[str]) -> StructType:
+    fields = [StructField(name, DoubleType()) for name in numbers]
+    return StructType([*(counts.schema[key] for key in keys), *fields])
 
-def _fit_across_chunks(
-    chunks: DataFrame, groups: DataFrame, keys: list[str], fit: GroupFit
-) -> DataFrame:
-    state = F.col("state")
-    chunk_totals = F.aggregate(
-        "points", fit.zero(), lambda sums, point: fit.add(sums, point["x"], point["count"], state)
-    )
-    advanced = F.when(state["done"], state).otherwise(fit.advance(state, F.col("totals")))
-    with cached(_with_states(chunks, groups, keys).select(chunks.columns)) as large:
-        while True:
-            measured = (
-                _with_states(large, groups, keys)
-                .withColumn("totals", F.when(~state["done"], chunk_totals))
-                .groupBy(*keys, "n", "chunks")
-                .agg(F.any_value(state).alias("state"), fit.merge(F.col("totals")).alias("totals"))
-            )
-            groups, figures = checkpoint_measured(
-                measured.select(*keys, "n", "chunks", advanced.alias("state")),
-                running=F.count_if(~state["done"]),
-            )
-            if not figures["running"]:
-                return groups.select(*keys, "n", "state")
+
+def _arrays(rows: pd.DataFrame, names: Sequence[str]) -> Arrays:
+    return {name: rows[name].to_numpy() for name in names}
+
+
+def _unpack(rows: pd.DataFrame, keys: list[str]) -> tuple:
+    """The distinct keys in order of appearance, and each row's index in them, value and count."""
+    group = rows.groupby(keys, sort=False).ngroup().to_numpy()
+    return rows[keys].drop_duplicates(), group, rows["x"].to_numpy(), rows["count"].to_numpy()
+
+
+def _start(fit: GroupFit, n: np.ndarray, mean: np.ndarray, variance: np.ndarray) -> Arrays:
+    with np.errstate(all="ignore"):
+        state = fit.start(n, mean, variance)
+    return {"n": n, **{name: np.full(len(n), state[name], dtype=float) for name in fit.state}}
+
+
+def _totals(
+    fit: GroupFit, state: Arrays, group: np.ndarray, x: np.ndarray, count: np.ndarray
+) -> Arrays:
+    merges = {"sum": (np.add, 0.0), "min": (np.minimum, np.inf), "max": (np.maximum, -np.inf)}
+    totals = {}
+    with np.errstate(all="ignore"):
+        for name, terms in fit.measure(state, group, x, count).items():
+            merge, neutral = merges[fit.terms[name]]
+            totals[name] = np.full(len(state["n"]), neutral)
+            merge.at(totals[name], group, terms)
+    return totals
+
+
+def _advance(fit: GroupFit, state: Arrays, totals: Arrays) -> Arrays:
+    with np.errstate(all="ignore"):
+        changed = {**state, **fit.advance(state, totals)}
+    return {name: np.where(state["done"], state[name], changed[name]) for name in state}

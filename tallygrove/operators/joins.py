@@ -15,10 +15,12 @@ MAX_HOT_KEYS = 2_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a table of narrow rows, and mark it for broadcast only if it is small enough."""
-    rows, figures = checkpoint_measured(rows, n=F.count("*"))
-    return F.broadcast(rows) if figures["n"] <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if there are few; they are counted if need be."""
+    if n_rows is None:
+        rows, figures = checkpoint_measured(rows, n=F.count("*"))
+        n_rows = figures["n"]
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:

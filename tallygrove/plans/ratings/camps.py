@@ -2,19 +2,21 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.numbers import snap_to_zero
-from tallygrove.operators.group_fits import GroupFit, fit_groups, record
+from tallygrove.operators.group_fits import GroupFit, fit_groups
+from tallygrove.operators.grouping import count_by
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import (
     USUAL_EVIDENCE,
     Evidence,
     polarization_scores,
     residuals,
-    scored_residuals,
 )
+from tallygrove.sources.workspace import checkpoint
 
 QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -54,61 +56,58 @@ class TwoCamps(GroupFit):
     steps: int = 20
     min_variance: float = 0.01
 
+    state = ("mean", "overall", "low", "high", "share", "variance", "step", "done")
+    terms = {"members": "sum", "total": "sum"}
+
     def start(self, n, mean, variance):
-        return record(
-            n=n,
+        deviation = np.sqrt(variance * n / (n - 1))
+        return dict(
             mean=mean,
-            total_variance=variance * (n - 1) / n,
-            low=mean - F.sqrt(variance),
-            high=mean + F.sqrt(variance),
+            overall=variance,
+            low=mean - deviation,
+            high=mean + deviation,
             share=0.5,
-            variance=variance / 4,
+            variance=deviation**2 / 4,
             step=0,
-            done=self.steps == 0,
+            done=~(deviation > 0) | (self.steps == 0),
         )
 
-    def max_steps(self, distinct_values):
-        return F.lit(self.steps)
-
-    def zero(self):
-        return record(members=0.0, sum=0.0)
-
-    def add(self, totals, value, count, state):
+    def measure(self, state, group, x, count):
         # With one variance, membership of the high camp is a logistic curve in the value.
-        steepness = (state["high"] - state["low"]) / state["variance"]
-        odds_low = F.exp(steepness * ((state["high"] + state["low"]) / 2 - value))
-        members = count / (1 + odds_low * (1 - state["share"]) / state["share"])
-        return record(members=totals["members"] + members, sum=totals["sum"] + members * value)
-
-    def merge(self, totals):
-        return record(members=F.sum(totals["members"]), sum=F.sum(totals["sum"]))
+        slope = (state["high"] - state["low"]) / state["variance"]
+        offset = slope * (state["high"] + state["low"]) / 2 + np.log(1 / state["share"] - 1)
+        members = count / (1 + np.exp(offset[group] - slope[group] * x))
+        return dict(members=members, total=members * x)
 
     def advance(self, state, totals):
-        n, share = state["n"], totals["members"] / state["n"]
-        high = totals["sum"] / totals["members"]
-        low = (n * state["mean"] - totals["sum"]) / (n - totals["members"])
-        within = state["total_variance"] - share * (1 - share) * (high - low) ** 2
-        return record(
-            n=n,
-            mean=state["mean"],
-            total_variance=state["total_variance"],
+        share, high = totals["members"] / state["n"], totals["total"] / totals["members"]
+        low = (state["mean"] - share * high) / (1 - share)
+        within = state["overall"] - share * (1 - share) * (high - low) ** 2
+        return dict(
             low=low,
             high=high,
             share=share,
-            variance=F.greatest(within, F.lit(self.min_variance)),
+            variance=np.maximum(within, self.min_variance),
             step=state["step"] + 1,
             done=state["step"] + 1 >= self.steps,
         )
 
 
-def two_camp_mixture(ratings: DataFrame) -> DataFrame:
+def two_camp_mixture(ratings: DataFrame, evidence: Evidence = USUAL_EVIDENCE) -> DataFrame:
     """Fit `TwoCamps` to each scored movie. A real split has means far apart for their `spread`."""
-    fitted = fit_groups(scored_residuals(ratings), ["movie_id"], "resid", TwoCamps())
-    return fitted.select(
+    rows = residuals(ratings).where(all_present("movie_id"))
+    counts = checkpoint(count_by(rows, ["movie_id", "resid"]))
+    extents = counts.groupBy("movie_id").agg(
+        F.sum("count").alias("n"),
+        F.min("resid").alias("min_resid"),
+        F.max("resid").alias("max_resid"),
+    )
+    fitted = fit_groups(counts.where(all_present("resid")), ["movie_id"], "resid", TwoCamps())
+    return fitted.join(extents.where(evidence.is_met()), "movie_id", "left_semi").select(
         "movie_id",
         "n",
-        snap_to_zero(F.col("state.low")).alias("low_mean"),
-        snap_to_zero(F.col("state.high")).alias("high_mean"),
-        F.col("state.share").alias("high_share"),
-        F.sqrt("state.variance").alias("spread"),
+        snap_to_zero(F.col("low")).alias("low_mean"),
+        snap_to_zero(F.col("high")).alias("high_mean"),
+        F.col("share").alias("high_share"),
+        F.sqrt("variance").alias("spread"),
     )

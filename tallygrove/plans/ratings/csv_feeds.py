@@ -10,6 +10,7 @@ from tallygrove.operators.joins import lookup
 from tallygrove.operators.ranking import greatest_per_key
 from tallygrove.operators.records import computed_once
 from tallygrove.sources.readers import drop_headers, read_csv, read_numbered_lines
+from tallygrove.sources.workspace import materialize
 from tallygrove.sources.writers import write_with_quarantine
 
 RATINGS_HEADER = ["userId", "movieId", "rating", "timestamp"]
@@ -67,8 +68,8 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
-    """The ratings on the `ok` lines."""
-    return parse_ratings(lines).where("status = 'ok'").select(*RATING_PARSERS)
+    """The ratings on the `ok` lines, parsed once and saved for the passes that follow."""
+    return materialize(parse_ratings(lines).where("status = 'ok'").select(*RATING_PARSERS))
 
 
 def accepted_movies(lines: DataFrame) -> DataFrame:

@@ -12,21 +12,38 @@ from tallygrove.operators.matrix import SparseMatrix
 from tallygrove.operators.ranking import top_n_per_group
 from tallygrove.operators.records import all_present
 from tallygrove.operators.solvers import leading_eigenvector
-from tallygrove.plans.ratings.polarization import scored_residuals
+from tallygrove.plans.ratings.polarization import USUAL_EVIDENCE, residual_stats, residuals
 from tallygrove.sources.workspace import checkpoint, materialize
 
 FLAT = 1e-6
 
 
-def _opinions(ratings: DataFrame) -> DataFrame:
-    """Each user's mean residual on each scored movie."""
-    by_user_and_movie = scored_residuals(ratings).groupBy("user_id", "movie_id")
-    return by_user_and_movie.agg(F.avg("resid").alias("opinion"))
+def _opinions(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's mean residual on each scored movie, and the scored movies with their figures."""
+    extremes = [F.min("min_resid").alias("min_resid"), F.max("max_resid").alias("max_resid")]
+    opinions = materialize(
+        residual_stats(residuals(ratings).where(all_present("movie_id")), ["user_id", "movie_id"])
+        .withColumnRenamed("mean_resid", "opinion")
+        .select("user_id", "movie_id", "opinion", "n", "min_resid", "max_resid")
+    )
+    movies = checkpoint(
+        opinions.groupBy("movie_id").agg(
+            F.sum("n").alias("n"),
+            *extremes,
+            F.count("opinion").alias("n_users"),
+            F.avg("opinion").alias("mean"),
+            F.sqrt(F.var_pop("opinion") * F.count("opinion")).alias("length"),
+        )
+    )
+    given = opinions.where(all_present("opinion")).select("user_id", "movie_id", "opinion")
+    scored = USUAL_EVIDENCE.is_met()
+    return lookup(given, movies, ["movie_id"], size="n_users").where(scored), movies.where(scored)
 
 
 def same_divide_movies(ratings: DataFrame, k: int = 10, min_users: int = 20) -> DataFrame:
     """For each scored movie, the `k` others whose common raters' opinions correlate best."""
-    pairs = shared_row_sums(_opinions(ratings), "user_id", "movie_id", "opinion", min_users)
+    opinions, _ = _opinions(ratings)
+    pairs = shared_row_sums(opinions, "user_id", "movie_id", "opinion", min_users)
     n = F.col("n")
     spread_a = spread_from_sums(n, F.col("sx"), F.col("sxx"))
     spread_b = spread_from_sums(n, F.col("sy"), F.col("syy"))
@@ -42,18 +59,9 @@ def same_divide_movies(ratings: DataFrame, k: int = 10, min_users: int = 20) ->
 
 def main_divide_axis(ratings: DataFrame) -> DataFrame:
     """Each scored movie's `loading` on the first principal component of the users' opinions."""
-    opinions = materialize(_opinions(ratings))
-    movies = checkpoint(
-        opinions.groupBy("movie_id").agg(
-            F.count("*").alias("n_users"),
-            F.avg("opinion").alias("mean"),
-            F.sqrt(F.var_pop("opinion") * F.count("*")).alias("length"),
-        )
-    )
+    opinions, movies = _opinions(ratings)
     cell = F.when(F.col("length") >= FLAT, F.expr("(opinion - mean) / length")).otherwise(0.0)
-    cells = lookup(opinions, movies, ["movie_id"], size="n_users").select(
-        "user_id", "movie_id", cell.alias("cell")
-    )
+    cells = materialize(opinions.select("user_id", "movie_id", cell.alias("cell")))
     with SparseMatrix(cells, "user_id", "movie_id") as matrix:
 
         def through_users(loadings: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bootstrap intervals for the controversy score."""
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +10,6 @@ from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import USUAL_EVIDENCE, Evidence, residuals, with_score
 
 BINS_PER_UNIT = 12
-_RESULT = "movie_id bigint, n bigint, controversy double, low double, high double"
 
 
 def score_intervals(
@@ -49,24 +48,24 @@ def score_intervals(
     )
     scored = with_score(stats).where(evidence.is_met())
 
-    # Defined here so that they are shipped by value, and executors need not import this package.
-    def bounds(movie_id: int, table: np.ndarray) -> np.ndarray:
-        rows, n = table[:, 0], int(table[:, 0].sum())
-        counts = np.random.default_rng(movie_id % 2**64).multinomial(n, rows / n, draws)
-        rated, positive, total, squares = (counts @ (table[:, 1:] / rows[:, None])).T
-        variance = (squares - total**2 / np.maximum(rated, 1)) / np.maximum(rated - 1, 1)
-        scores = np.sqrt(np.maximum(variance, 0)) * (1 - 2 * np.abs(positive / n - 0.5))
-        return np.quantile(np.where(rated > 1, scores, 0), [(1 - level) / 2, (1 + level) / 2])
-
-    def resample(batches):
-        for batch in batches:
-            movies = zip(batch["movie_id"].to_pylist(), batch["bins"].to_pylist())
-            found = [bounds(movie_id, np.array(table)) for movie_id, table in movies]
-            low, high = np.reshape(found, (-1, 2)).T
-            kept = batch.drop_columns("bins")
-            yield kept.append_column("low", pa.array(low)).append_column("high", pa.array(high))
+    @F.pandas_udf("array<double>")
+    def bounds(movie_ids: pd.Series, tables: pd.Series) -> pd.Series:
+        tails = [(1 - level) / 2, (1 + level) / 2]
+        samples = (_resample(np.stack(bins), draws, seed) for seed, bins in zip(movie_ids, tables))
+        return pd.Series([np.quantile(scores, tails) for scores in samples], dtype=object)
 
     # Small rows with much work each: without this, Spark would merge them into too few tasks.
-    tasks = ratings.sparkSession.sparkContext.defaultParallelism
-    inputs = scored.select("movie_id", "n", "controversy", "bins").repartition(tasks)
-    return inputs.mapInArrow(resample, _RESULT)
+    spread = scored.repartition(ratings.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("bounds", bounds("movie_id", "bins")).selectExpr(
+        "movie_id", "n", "controversy", "bounds[0] AS low", "bounds[1] AS high"
+    )
+
+
+def _resample(bins: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """The controversy of each of `draws` resamples of one movie's bins; 0 where it is undefined."""
+    rows, n = bins[:, 0], int(bins[:, 0].sum())
+    counts = np.random.default_rng(int(seed) % 2**64).multinomial(n, rows / n, draws)
+    rated, positive, total, squares = (counts @ (bins[:, 1:] / rows[:, None])).T
+    variance = (squares - total**2 / np.maximum(rated, 1)) / np.maximum(rated - 1, 1)
+    scores = np.sqrt(np.maximum(variance, 0)) * (1 - 2 * np.abs(positive / n - 0.5))
+    return np.where(rated > 1, scores, 0)

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.numbers import snap_to_zero
 from tallygrove.functions.scores import balance, controversy, share_where
 from tallygrove.operators.grouping import center_by_group
-from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
-from tallygrove.sources.workspace import checkpoint
 
 SCORES = (
     "movie_id bigint, n bigint, resid_std double, min_resid double, max_resid double, "
@@ -44,8 +42,8 @@ class Evidence:
         return F.col("max_resid") > self.extreme
 
     def is_met(self) -> Column:
-        """Whether the row passes all three tests and has a spread."""
-        return self.enough_ratings() & self.has_low() & self.has_high() & all_present("resid_std")
+        """Whether the row passes all three tests."""
+        return self.enough_ratings() & self.has_low() & self.has_high()
 
 
 USUAL_EVIDENCE = Evidence()
@@ -86,18 +84,10 @@ def polarization_scores(
     ratings: DataFrame, evidence: Evidence = USUAL_EVIDENCE, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """`residual_stats` of the movies that meet the evidence. Repeated ratings all count."""
-    return residual_stats(residuals(ratings), ["movie_id"], *extra).where(evidence.is_met())
+    stats = residual_stats(residuals(ratings), ["movie_id"], *extra)
+    return stats.where(evidence.is_met() & all_present("resid_std"))
 
 
 def ranking_order() -> list[Column]:
     """Most polarizing first. The movie id makes the order total."""
     return [F.desc("controversy"), F.desc("resid_std"), F.desc("n"), F.asc("movie_id")]
-
-
-def scored_residuals(ratings: DataFrame, evidence: Evidence = USUAL_EVIDENCE) -> DataFrame:
-    """`user_id`, `movie_id` and `resid` of the ratings of scored movies, without nulls."""
-    rows = residuals(ratings).select("user_id", "movie_id", "resid").where(all_present("movie_id"))
-    stats = residual_stats(rows, ["movie_id"])
-    verdicts = checkpoint(stats.select("movie_id", "n", evidence.is_met().alias("scored")))
-    judged = lookup(rows.where(all_present("resid")), verdicts, ["movie_id"], size="n")
-    return judged.where("scored").select(rows.columns)

@@ -14,11 +14,12 @@ from tallygrove.plans.ratings.polarization import (
     ranking_order,
 )
 from tallygrove.sources.stored import CsvTable
-from tallygrove.sources.workspace import checkpoint, checkpoint_measured
-from tallygrove.sources.writers import preview, together, write_csv_file
+from tallygrove.sources.workspace import checkpoint
+from tallygrove.sources.writers import in_report_order, preview, together, write_csv_file
 
 TOP_OVERALL = 25
 TOP_PER_GROUP = 5
+_PRINTED_LINES = 100_000
 
 # The file names and columns of the two published rankings.
 OVERALL_FILE = "top_global.csv"
@@ -38,7 +39,7 @@ def top_polarizing(scores: DataFrame, movies: DataFrame, k: int = TOP_OVERALL) -
     best = checkpoint(top_k(scores, ranking_order(), k))
     # Both broadcasts hold at most k rows, so the catalogue is scanned but never shuffled.
     details = movies.join(F.broadcast(best.select("movie_id")), "movie_id", "left_semi")
-    return best.join(F.broadcast(details), "movie_id", "left").orderBy("rk")
+    return best.join(F.broadcast(details), "movie_id", "left").sortWithinPartitions("rk")
 
 
 def top_by_genre(scores: DataFrame, movies: DataFrame, k: int = TOP_PER_GROUP) -> DataFrame:
@@ -99,10 +100,9 @@ def publish_rankings(
 
 
 def _publish(ranking: DataFrame, columns: list[str], order: list[str], path: str) -> DataFrame:
-    ranking, figures = checkpoint_measured(ranking, lines=F.count("*"))
-    preview(ranking.orderBy(*order), figures["lines"])
-    header = [F.col(name).alias("movieId" if name == "movie_id" else name) for name in columns]
-    write_csv_file(ranking, header, order, path)
+    ranking = in_report_order(ranking, order)
+    preview(ranking, _PRINTED_LINES)
+    write_csv_file(ranking.select(columns).withColumnRenamed("movie_id", "movieId"), path)
     return ranking
 
 

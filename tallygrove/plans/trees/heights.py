@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.numbers import NOISE
-from tallygrove.operators.group_fits import GroupFit, fit_groups, record
+from tallygrove.operators.group_fits import GroupFit, fit_groups
+from tallygrove.operators.grouping import count_by
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
 from tallygrove.plans.trees.inventory import visits
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured
 
-_INFINITY = float("inf")
 _PRIOR_VISITS = 2
 
 
@@ -23,46 +24,40 @@ class SigmaClipping(GroupFit):
 
     deviations: float
 
-    def start(self, n, mean, variance):
-        return record(low=-_INFINITY, high=_INFINITY, n=n, mean=mean, max=mean, cuts=0, done=False)
-
-    def max_steps(self, distinct_values):
-        return distinct_values
+    state = ("low", "high", "n_kept", "mean", "highest", "cuts", "done")
+    terms = {"kept": "sum", "offsets": "sum", "squares": "sum", "least": "min", "most": "max"}
 
-    def zero(self):
-        return record(n=F.lit(0).cast("bigint"), sum=0.0, squares=0.0, min=_INFINITY, max=-_INFINITY)
+    def start(self, n, mean, variance):
+        return dict(low=-np.inf, high=np.inf, n_kept=n, mean=mean, highest=mean, cuts=0, done=False)
 
-    def add(self, totals, value, count, state):
+    def measure(self, state, group, x, count):
+        kept = (x >= state["low"][group]) & (x <= state["high"][group])
         # Offsets from the last mean keep the variance accurate where it is tiny.
-        offset = value - state["mean"]
-        with_value = record(
-            n=totals["n"] + count,
-            sum=totals["sum"] + count * offset,
-            squares=totals["squares"] + count * offset * offset,
-            min=F.least(totals["min"], value),
-            max=F.greatest(totals["max"], value),
+        offset = np.where(kept, x - state["mean"][group], 0)
+        return dict(
+            kept=count * kept,
+            offsets=count * offset,
+            squares=count * offset**2,
+            least=np.where(kept, x, np.inf),
+            most=np.where(kept, x, -np.inf),
         )
-        return F.when(value.between(state["low"], state["high"]), with_value).otherwise(totals)
-
-    def merge(self, totals):
-        sums = {name: F.sum(totals[name]) for name in ("n", "sum", "squares")}
-        return record(**sums, min=F.min(totals["min"]), max=F.max(totals["max"]))
 
     def advance(self, state, totals):
-        shift = F.try_divide(totals["sum"], totals["n"])
-        variance = F.try_divide(totals["squares"] - totals["sum"] * shift, totals["n"] - 1)
-        deviation = F.nanvl(F.sqrt(F.greatest(variance, F.lit(0.0))), F.lit(_INFINITY))
-        mean, reach = state["mean"] + shift, self.deviations * deviation + NOISE
-        drops = (totals["min"] < mean - reach) | (totals["max"] > mean + reach)
-        done = ~F.coalesce(drops, F.lit(False))
-        return record(
-            low=F.greatest(state["low"], mean - reach),
-            high=F.least(state["high"], mean + reach),
-            n=totals["n"],
+        n, shift = totals["kept"], totals["offsets"] / totals["kept"]
+        variance = np.maximum(totals["squares"] - n * shift**2, 0) / (n - 1)
+        mean = np.clip(state["mean"] + shift, totals["least"], totals["most"])
+        # Right after a vast outlier goes, the last mean is too far off to measure from.
+        reliable = ~(np.abs(shift) > 10 * (totals["most"] - totals["least"]))
+        reach = np.where(reliable, self.deviations * np.sqrt(variance) + NOISE, np.inf)
+        cut = (totals["least"] < mean - reach) | (totals["most"] > mean + reach)
+        return dict(
+            low=np.fmax(state["low"], mean - reach),
+            high=np.fmin(state["high"], mean + reach),
+            n_kept=n,
             mean=mean,
-            max=totals["max"],
-            cuts=state["cuts"] + (~done).cast("int"),
-            done=done,
+            highest=totals["most"],
+            cuts=state["cuts"] + cut,
+            done=reliable & ~cut,
         )
 
 
@@ -70,13 +65,14 @@ def clipped_heights(lines: DataFrame, deviations: float = 3) -> DataFrame:
     """Each species' mean and greatest height after repeatedly discarding outliers."""
     species = ["genus", "species"]
     heights = visits(lines).where(all_present(*species) & (F.col("height_m") > 0))
-    return fit_groups(heights, species, "height_m", SigmaClipping(deviations)).selectExpr(
+    counts = checkpoint(count_by(heights, [*species, "height_m"]))
+    return fit_groups(counts, species, "height_m", SigmaClipping(deviations)).selectExpr(
         *species,
         "n",
-        "state.n AS n_kept",
-        "state.mean AS mean_height",
-        "state.max AS max_height",
-        "state.cuts AS n_rounds",
+        "bigint(n_kept) AS n_kept",
+        "mean AS mean_height",
+        "highest AS max_height",
+        "int(cuts) AS n_rounds",
     )
 
 
@@ -111,9 +107,9 @@ def impute_heights(lines: DataFrame, train_before: date = date(2024, 1, 1)) -> D
         .groupingSets([["genus"], ["genus", "species"]], "genus", "species")
         .agg(
             F.grouping("species").alias("whole_genus"),
-            record(
-                median=F.percentile_approx(F.col("y") - trend, 0.5),
-                trust=F.count("*") / (F.count("*") + _PRIOR_VISITS),
+            F.struct(
+                F.percentile_approx(F.col("y") - trend, 0.5, accuracy=200).alias("median"),
+                (F.count("*") / (F.count("*") + _PRIOR_VISITS)).alias("trust"),
             ).alias("scale"),
         )
     )

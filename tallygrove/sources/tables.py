@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrove.sources.files import Folder
+
 RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, arrived_on date"
 MOVIES = "movie_id bigint, title string, genres string"
 LINES = "line_id bigint, file_name string, line string"
@@ -19,7 +21,15 @@ SCHEMAS = {
     "documents": DOCUMENTS,
 }
 
+# Text of this many bytes is usually one row group, which would leave its parsing to a single core.
+# It is dealt out first. Larger tables split by themselves, and smaller ones aren't worth it.
+_ONE_ROW_GROUP = range(2**20, 2**27)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder of files, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    file = f"{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{file}")
+    if SCHEMAS[name] in (LINES, DOCUMENTS) and Folder(spark, data_dir).size(file) in _ONE_ROW_GROUP:
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table

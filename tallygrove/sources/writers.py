@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallygrove.sources.files import Folder
 from tallygrove.sources.readers import CSV_DIALECT
+from tallygrove.sources.workspace import checkpoint
 
 
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
@@ -17,30 +18,29 @@ def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     rows.select(line).write.text(path)
 
 
-def _in_one_partition(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_report_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Compute a report's rows once, and save them as one sorted partition for the sinks below."""
     # Unlike coalesce(1), a shuffle leaves the steps before it parallel.
-    return rows.repartition(1).sortWithinPartitions(*order)
+    return checkpoint(rows.repartition(1).sortWithinPartitions(*order))
 
 
-def write_report(
-    rows: DataFrame, line: Column | str, order: Sequence[Column | str], path: str
-) -> None:
-    """Write a report's lines in order, as one text file in a folder that must not exist yet."""
-    write_lines(_in_one_partition(rows, order), line, path)
+def write_report(report: DataFrame, line: Column | str, path: str) -> None:
+    """Write rows that are `in_report_order` as one text file in a new folder, and print them."""
+    write_lines(report, line, path)
+    for (text,) in report.select(line).toLocalIterator():
+        print(text)
 
 
-def write_csv_file(
-    rows: DataFrame, columns: Sequence[Column | str], order: Sequence[Column | str], path: str
-) -> None:
-    """Write a report as one named, ordered CSV file with a header.
+def write_csv_file(report: DataFrame, path: str) -> None:
+    """Write rows that are `in_report_order` as one named CSV file with a header.
 
     The file takes the place of an earlier one only when it is complete.
     """
-    spark = rows.sparkSession
+    spark = report.sparkSession
     parent, name = posixpath.split(path)
     folder = Folder(spark, parent or ".")
     with folder.staging() as staging:
-        _in_one_partition(rows, order).select(*columns).write.options(**CSV_DIALECT).csv(staging)
+        report.coalesce(1).write.options(**CSV_DIALECT).csv(staging)
         (part,) = Folder(spark, staging).names()
         folder.adopt(f"{staging}/{part}", name, replace=True)
 
@@ -83,9 +83,3 @@ def write_with_quarantine(
 def preview(rows: DataFrame, limit: int = 20) -> None:
     """Print the first rows as a table, without shortening any value."""
     rows.show(limit, truncate=False)
-
-
-def print_lines(rows: DataFrame, line: Column | str, order: Sequence[Column | str]) -> None:
-    """Print a whole report in order, fetching one partition at a time."""
-    for (text,) in rows.orderBy(*order).select(line).toLocalIterator():
-        print(text)

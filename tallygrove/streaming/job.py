@@ -73,11 +73,11 @@ class StreamJob(ABC):
             work = scratch(self.spark)
             stretch = (last - first) / deliveries or 1.0
             number = F.least(F.floor((order - first) / stretch), F.lit(deliveries - 1))
-            parcels = backlog.withColumn("delivery", F.format_string("%06d", number))
+            parcels = backlog.withColumn("delivery", number)
             parcels.write.partitionBy("delivery").parquet(f"{work}/waiting")
             waiting = Folder(self.spark, f"{work}/waiting")
             landing = Folder(self.spark, f"{work}/landing")
-            for name in waiting.names():
+            for name in sorted(waiting.names(), key=lambda name: int(name.split("=")[1])):
                 landing.adopt(waiting.child(name), name.replace("=", "-"))
                 self.catch_up(landing.path)
         return self.result()

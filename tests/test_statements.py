@@ -1,0 +1,20 @@
+"""Every query that SQL can state gives the same result in Spark and in DuckDB."""
+
+import pytest
+
+from tallygrove.cli import named_queries
+from tallygrove.statements import statement_names
+from tests.helpers import assert_matches_statement
+
+QUERIES = named_queries()
+STATED = [name for name in statement_names() if name in QUERIES]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_sample_tables(spark, sample_dir, name):
+    assert_matches_statement(QUERIES[name](spark, sample_dir), sample_dir, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_odd_rows_and_hot_keys(spark, awkward_dir, as_if_huge, name):
+    assert_matches_statement(QUERIES[name](spark, awkward_dir), awkward_dir, name)
