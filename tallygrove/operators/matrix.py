@@ -5,6 +5,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallygrove.operators import joins
 from tallygrove.sources.workspace import cached
@@ -67,6 +68,6 @@ class SparseMatrix(ExitStack):
         hot = self._source.groupBy(key).count().where(F.col("count") > threshold).collect()
         if not hot:
             return None
-        keys = F.array(*(F.lit(value) for value, _ in hot))
-        counts = F.array(*(F.lit(math.ceil(count / ENTRIES_PER_TASK)) for _, count in hot))
+        keys = F.lit([value for value, _ in hot]).cast(ArrayType(self._source.schema[key].dataType))
+        counts = F.lit([math.ceil(count / ENTRIES_PER_TASK) for _, count in hot])
         return F.coalesce(F.map_from_arrays(keys, counts)[F.col(key)], F.lit(1))

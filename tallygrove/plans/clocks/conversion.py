@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.clock import clock_error, clock_pieces, full_seconds, partial_seconds
+from tallygrove.operators.records import computed_once
 
 
 def clock_seconds(
@@ -23,7 +24,7 @@ def clock_seconds(
         message = F.format_string("Invalid clock '%s': %s", clock, error)
         error = F.when(error.isNotNull(), F.raise_error(message)).cast("string")
     return (
-        rows.withColumn("_pieces", clock_pieces(clock))
+        computed_once(rows, _pieces=clock_pieces(clock))
         .withColumn("error", error)
         .withColumn("seconds", F.when(F.col("error").isNull(), full_seconds(pieces)))
         .select(*rows.columns, "seconds", "error")
@@ -39,7 +40,7 @@ def duration_seconds(
     Without it, three pieces are needed and anything after them is ignored.
     """
     convert = partial_seconds if allow_partial else full_seconds
-    split = rows.withColumn("_pieces", clock_pieces(clock))
+    split = computed_once(rows, _pieces=clock_pieces(clock))
     return split.select(*rows.columns, convert(F.col("_pieces")).alias(name))
 
 

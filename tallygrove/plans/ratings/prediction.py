@@ -16,7 +16,7 @@ CUTOFF = date(2024, 7, 1)
 WARM_RATINGS = 10
 
 # The scale of a logistic error with a deviation of about 0.65 stars, the model's error on warm pairs.
-_ERROR_SCALE = 0.36
+ERROR_SCALE = 0.36
 
 
 def split_by_time(ratings: DataFrame, cutoff: date = CUTOFF) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +35,7 @@ def fit_tastes(training: DataFrame) -> Factorization:
 def chance_above(estimate: Column, stars: Column | float) -> Column:
     """The probability that a rating in half stars is strictly above `stars`."""
     boundary = F.floor(F.lit(stars) * 2) / 2 + 0.25
-    return 1 / (1 + F.exp((boundary - estimate) / _ERROR_SCALE))
+    return 1 / (1 + F.exp((boundary - estimate) / ERROR_SCALE))
 
 
 def _with_model(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from tallygrove.sources.workspace import checkpoint, checkpoint_measured, materi
 LIKED_ABOVE = 3.5
 
 # No movie is ruled out entirely, which also keeps the second stretch short.
-_LEAST_CHANCE = 0.05
-_PLACES_PER_ROW = 4_096
+LEAST_CHANCE = 0.05
+PLACES_PER_ROW = 4_096
 _TIERS_PER_DOUBLING = 8
 
 
@@ -36,7 +36,7 @@ def recommend(training: DataFrame, k: int = 10, min_movies: int = 20) -> DataFra
     chart = number_rows(model.columns, [audience.desc(), "movie_id"], "place")
     # Every user asks for the first places and ever fewer for later ones.
     chart = checkpoint(chart.withColumn("demand", figures["n"] / F.sqrt("place")))
-    liked = _LEAST_CHANCE + (1 - _LEAST_CHANCE) * chance_above(model.estimate(), LIKED_ABOVE)
+    liked = LEAST_CHANCE + (1 - LEAST_CHANCE) * chance_above(model.estimate(), LIKED_ABOVE)
     score = (audience * liked).alias("score")
 
     def unseen(stretch: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def recommend(training: DataFrame, k: int = 10, min_movies: int = 20) -> DataFra
 
 def _stretch(users: DataFrame, chart: DataFrame, first: Column, last: Column) -> DataFrame:
     """Each user with the movies in chart places `first` to `last`; long stretches are split up."""
-    starts = F.sequence(first, last, F.lit(_PLACES_PER_ROW))
-    places = F.sequence("start", F.least(F.col("start") + (_PLACES_PER_ROW - 1), "last"))
+    starts = F.sequence(first, last, F.lit(PLACES_PER_ROW))
+    places = F.sequence("start", F.least(F.col("start") + (PLACES_PER_ROW - 1), "last"))
     tasks = users.sparkSession.sparkContext.defaultParallelism
     wanted = (
         users.where(first <= last)

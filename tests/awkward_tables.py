@@ -111,7 +111,7 @@ def _ratings(random: Random) -> Iterator[tuple]:
             for _ in range(random.choice([1] * 12 + [2])):
                 yield delivered(user, movie, stars, moment)
     for _ in range(700):
-        yield delivered(1, random.choice([1, 1, 2, 3]), random.choice([1.0, 5.0]), _moment(random))
+        yield delivered(1, *random.choice([(1, 4.5), (1, 5.0), (2, 1.0), (3, 2.0)]), _moment(random))
         # Clocks in the tests' session zone skip this hour.
         yield delivered(1, 1, 4.0, datetime(2024, 9, 8, 0, 20))
     yield delivered(500, 700, None, _moment(random))
@@ -153,13 +153,15 @@ def _tree_lines(random: Random) -> Iterator[str]:
         lat, lon, spread, district = random.choice(places)
         lat, lon = random.gauss(lat, spread), (random.gauss(lon, spread) + 180) % 360 - 180
         genus, species = random.choice(names).split(" ", 1)
+        girth = random.choice([300, 300.0, *random.sample(range(1, 300), 4)])
+        height = girth**0.7 / 2 * random.lognormvariate(0, random.choice([0.1] * 9 + [1]))
         line = tree_line(
             gps=mostly(f"{lat:.7f}, {lon:.7f}", ODD_POSITIONS),
             tree_no=mostly(random.choice([1, *random.sample(range(900), 3)]), ["", "01"]),
             commune=mostly(f"VALMORNE {district}E ARRDT", ODD_COMMUNES),
             address=mostly("RUE A", ["", '"QUAI, B"', "100% \\"]),
-            circumference=mostly(random.choice([300, "300.0", random.randrange(300)]), ODD_NUMBERS),
-            height=mostly(f"{random.lognormvariate(2, 0.7):.1f}", ODD_NUMBERS),
+            circumference=mostly(girth, ODD_NUMBERS),
+            height=mostly(f"{height:.1f}", ODD_NUMBERS),
             genus=mostly(genus, [""]),
             species=species,
             day=mostly(_moment(random).date(), ODD_DATES),

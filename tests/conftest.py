@@ -5,11 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tallygrove.operators import components, cooccurrence, group_fits, joins, matrix, proximity
 from tallygrove.session import build_session
-from tallygrove.sources import stored
 from tests.awkward_tables import write_awkward_tables, write_tables
-from tests.helpers import settings
+from tests.helpers import lowered_limits
 
 
 @pytest.fixture(scope="session")
@@ -49,17 +47,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Lower every size limit, so that small tables take the paths meant for large, skewed ones."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 6)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(matrix, "ENTRIES_PER_TASK", 700)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
-    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_TASK", 4_000)
-    monkeypatch.setattr(cooccurrence, "LONG_ROW_ENTRIES", 25)
-    monkeypatch.setattr(proximity, "SITES_PER_CUBE", 30)
-    monkeypatch.setattr(group_fits, "VALUES_PER_TASK", 70)
-    monkeypatch.setattr(stored, "REWRITE_BELOW_BYTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with lowered_limits(spark):
         yield

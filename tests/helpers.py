@@ -6,8 +6,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrove.operators import components, cooccurrence, group_fits, joins, matrix, proximity
+from tallygrove.sources import stored
 from tallygrove.sources.tables import LINES, SCHEMAS
 from tallygrove.statements import statement
 
@@ -24,6 +29,12 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [float(f"{value:.6f}") for value in row if isinstance(value, float)]
 
 
+def _sorted_tuples(rows: DataFrame | Iterable) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = zip(*(column.to_pylist() for column in rows.toArrow().columns))
+    return sorted(map(tuple, rows), key=_sort_key)
+
+
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and expected is not None:
         return math.isclose(actual, expected, rel_tol=1e-8, abs_tol=1e-8)
@@ -32,10 +43,7 @@ def _same(actual, expected) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows in any order, with floats equal up to summation noise."""
-    actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
+    actual, expected = _sorted_tuples(actual), _sorted_tuples(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -52,9 +60,16 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def stated(data_dir: str, name: str):
-    """The result of a SQL statement, as a pandas DataFrame."""
-    return connect(data_dir).sql(statement(name)).df()
+def to_pandas(table: pa.Table) -> pd.DataFrame:
+    """Convert without turning 64-bit ids into floats where some are null."""
+    integers = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int64Dtype()}
+    return table.to_pandas(types_mapper=integers.get, date_as_object=False)
+
+
+def stated(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table or the result of a SQL statement."""
+    query = f"FROM {name}" if name in SCHEMAS else statement(name)
+    return to_pandas(pa.table(connect(data_dir).sql(query)))
 
 
 def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> None:
@@ -86,3 +101,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def lowered_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that small tables take the paths meant for large, skewed ones."""
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with pytest.MonkeyPatch.context() as patch, no_broadcasts:
+        patch.setattr(joins, "HOT_KEY_ROWS", 5)
+        patch.setattr(joins, "MAX_HOT_KEYS", 6)
+        patch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+        patch.setattr(matrix, "ENTRIES_PER_TASK", 700)
+        patch.setattr(components, "EDGES_PER_TASK", 100)
+        patch.setattr(cooccurrence, "PRODUCTS_PER_TASK", 4_000)
+        patch.setattr(cooccurrence, "LONG_ROW_ENTRIES", 25)
+        patch.setattr(proximity, "SITES_PER_CUBE", 30)
+        patch.setattr(group_fits, "VALUES_PER_TASK", 70)
+        patch.setattr(stored, "REWRITE_BELOW_BYTES", 0)
+        yield
