@@ -18,14 +18,11 @@ Product = Callable[[DataFrame], DataFrame]
 
 
 def _with_product(state: DataFrame, key: str, vector: str, product: Product) -> DataFrame:
-    """Add `product`. The state rides along in the product's own aggregation, saving a join."""
+    """Add `product`. A join here would square the plan's size estimate in every iteration."""
     terms = product(state.select(key, F.col(vector).alias("value")))
-    carried = [F.max(name).alias(name) for name in state.columns if name != key]
-    return (
-        state.unionByName(terms, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(*carried, F.zeroifnull(F.sum("term")).alias("product"))
-    )
+    sums = terms.groupBy(key).agg(F.sum("term").alias("product"))
+    both = state.unionByName(sums, allowMissingColumns=True)
+    return both.groupBy(key).agg(*(F.max(name).alias(name) for name in both.drop(key).columns))
 
 
 def conjugate_gradient(

@@ -66,20 +66,28 @@ def current_ratings(rows: DataFrame) -> DataFrame:
     )
 
 
+def _without_recounts(counted: DataFrame) -> DataFrame:
+    """Equal rows arrive on one day and so in one batch: a second count of them is a repeat."""
+    return counted.groupBy(counted.drop("count").columns).agg(F.max("count").alias("count"))
+
+
 class RatingStore:
     """The stored form of `current_ratings`. Batches may come in any order, late or twice."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.ratings = StoredTable(spark, f"{path}/ratings", RATINGS, current_ratings)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", RATINGS, lambda q: q.distinct())
+        self.quarantine = StoredTable(
+            spark, f"{path}/quarantine", f"{RATINGS}, count bigint", _without_recounts
+        )
 
     def merge(self, delivery: DataFrame, batch: str) -> None:
-        """Apply one batch. Rows without a user, a movie or a rating go to quarantine."""
+        """Apply one batch. Rows without a user, a movie or a rating go to quarantine, counted."""
         complete = all_present("user_id", "movie_id", "rating")
+        rejected = delivery.where(~complete).groupBy(delivery.columns).count()
         together(
             delivery.sparkSession,
             lambda: self.ratings.merge(delivery.where(complete), batch),
-            lambda: self.quarantine.merge(delivery.where(~complete), batch),
+            lambda: self.quarantine.merge(rejected, batch),
         )
 
     def merge_years(self, deliveries: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from tallygrove.sources.writers import in_report_order, preview, together, write
 
 TOP_OVERALL = 25
 TOP_PER_GROUP = 5
-_PRINTED_LINES = 100_000
 
 # The file names and columns of the two published rankings.
 OVERALL_FILE = "top_global.csv"
@@ -101,7 +100,7 @@ def publish_rankings(
 
 def _publish(ranking: DataFrame, columns: list[str], order: list[str], path: str) -> DataFrame:
     ranking = in_report_order(ranking, order)
-    preview(ranking, _PRINTED_LINES)
+    preview(ranking, ranking.count())
     write_csv_file(ranking.select(columns).withColumnRenamed("movie_id", "movieId"), path)
     return ranking
 

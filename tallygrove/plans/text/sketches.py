@@ -36,16 +36,18 @@ def approx_frequent_words(lines: DataFrame, one_in: int = 1_000) -> DataFrame:
     tracked = 8 * one_in
     # Sketches are merged in two levels, so that no task has to receive one from every other task.
     bundle = F.floor(F.spark_partition_id() / MERGE_FAN_IN)
-    merged = (
+    bundles = (
         file_words(lines)
         .withColumn("bundle", bundle)
         .groupBy("bundle")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"))
-        .selectExpr("sum(n) AS n_words", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked}) sketch"))
+    )
+    # Grouping by a constant gives no row for no input, where a plain aggregate of sketches fails.
+    merged = bundles.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n_words"), F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch")
     )
     return (
-        merged.where("n_words > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "n_words")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "n_words")
         .where(F.col("count") * one_in >= F.col("n_words"))
         .toDF("word", "est_count", "n_words")
     )

@@ -20,6 +20,10 @@ def _latest(rows: DataFrame) -> DataFrame:
     return greatest_per_key(rows, ["tree_no"], "surveyed_on", "line_id")
 
 
+def _each_once(lines: DataFrame) -> DataFrame:
+    return lines.distinct()
+
+
 def current_trees(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per `tree_no`, with `line_id`, `surveyed_on` and `columns` of its latest visit."""
     numbered = visits(lines).where(all_present("tree_no"))
@@ -31,7 +35,7 @@ class TreeRegister:
 
     def __init__(self, spark: SparkSession, path: str):
         self.trees = StoredTable(spark, f"{path}/trees", REGISTER, _latest)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", LINES, lambda q: q.distinct())
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", LINES, _each_once)
 
     def merge(self, lines: DataFrame, batch: str) -> None:
         """Apply one batch of lines. Visits without a tree number go to quarantine."""

@@ -18,6 +18,7 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._location = self._to_path(str(path))
         self._system = self._location.getFileSystem(self._settings)
+        self._created: set[str] = set()
 
     def child(self, name: str) -> str:
         """The path of an entry in this folder."""
@@ -39,12 +40,25 @@ class Folder:
 
         An entry of that name is an error, unless `replace` lets a file take an older file's place.
         """
-        rename = self._hadoop.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
-        self._system.mkdirs(self._location)
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        context.rename(self._to_path(source), self._to_path(self.child(name)), options)
+        origin, target = self._to_path(source), self._to_path(self.child(name))
+        if not self._system.exists(target):
+            self._system.mkdirs(self._location)
+            if not self._system.rename(origin, target):
+                raise OSError(f"Could not move {source} to {self.child(name)}")
+            self._created.add(name)
+        elif replace:
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+            context.rename(origin, target, options)
+        else:
+            raise FileExistsError(self.child(name))
+
+    def discard_own(self, name: str) -> None:
+        """Remove an entry if this very object created it. Any other entry is left alone."""
+        if name in self._created:
+            self._created.remove(name)
+            self._system.delete(self._to_path(self.child(name)), True)
 
     @contextmanager
     def staging(self) -> Iterator[str]:

@@ -80,10 +80,15 @@ class StoredTable:
             self.append(self._combine(rows), batch)
 
     def superseded(self) -> list[str]:
-        """The paths of earlier versions, which a retention policy may expire."""
+        """The subfolders that neither the current version nor the one before it needs."""
         live = self._live_parts()
         still_needed = {*live, *self._live_parts(before=live[-1].batch)} if live else set()
-        return [self._folder.child(part.name) for part in self._parts() if part not in still_needed]
+        return [part.name for part in self._parts() if part not in still_needed]
+
+    def tidy(self) -> None:
+        """Remove the `superseded` parts that this run wrote. Those of earlier runs stay."""
+        for name in self.superseded():
+            self._folder.discard_own(name)
 
     def _parts(self) -> list[_Part]:
         return [_Part(*name.split("-", 2)) for name in self._folder.names()]

@@ -26,6 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self.tables: list[StoredTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps, with or without state, that come before `apply`."""
@@ -42,8 +43,9 @@ class StreamJob(ABC):
     def table(
         self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> StoredTable:
-        """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.output}/{name}", schema, combine)
+        """Declare one of the job's stored tables."""
+        self.tables.append(StoredTable(self.spark, f"{self.output}/{name}", schema, combine))
+        return self.tables[-1]
 
     def start(self, landing: str, **trigger) -> StreamingQuery:
         """Start following the folder, under the arguments of `DataStreamWriter.trigger`."""
@@ -52,7 +54,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -82,6 +84,11 @@ class StreamJob(ABC):
                 self.catch_up(landing.path)
         return self.result()
 
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        self.apply(rows, batch)
+        for table in self.tables:
+            table.tidy()
+
 
 def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The `combine` of a table in which all columns but the keys add up."""

@@ -9,9 +9,9 @@ from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.deliveries import is_late
 from tallygrove.sources.tables import RATINGS
-from tallygrove.sources.workspace import checkpoint
+from tallygrove.sources.workspace import checkpoint, checkpoint_measured
 from tallygrove.sources.writers import together
-from tallygrove.streaming.job import StreamJob, first_arrivals, summed
+from tallygrove.streaming.job import StreamJob, summed
 
 SITTING_GAP = "INTERVAL 30 MINUTES"
 
@@ -81,17 +81,33 @@ class RatingFeed(RatingJob):
         )
         self.quarantine = self.table("quarantine", RATINGS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream, self.EVENT, F.min("arrived_on").alias("arrived_on"))
-
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events, complete = checkpoint(rows), all_present(*self.EVENT)
-        enriched = lookup(events.where(complete), self.movies, ["movie_id"])
+        complete = all_present(*self.EVENT)
         together(
             self.spark,
-            lambda: self.feed.append(enriched, batch),
-            lambda: self.quarantine.append(events.where(~complete), batch),
+            lambda: self.feed.append(self._new_events(rows.where(complete), batch), batch),
+            lambda: self.quarantine.append(rows.where(~complete), batch),
+        )
+
+    def _new_events(self, rows: DataFrame, batch: int) -> DataFrame:
+        rated, figures = checkpoint_measured(
+            rows.groupBy("movie_id").agg(F.count("*").alias("n"), F.min("rated_at").alias("since")),
+            since=F.min("since").cast("string"),
+        )
+        # The feed is its own memory. A copy bears the time of its original, so Parquet statistics
+        # skip all of the feed that is older than the batch's oldest rating.
+        since = F.lit(figures["since"]).cast("timestamp_ntz")
+        known = self.feed.read(before=batch).where(F.col("rated_at") >= since)
+        events = (
+            rows.unionByName(known.select(self.EVENT), allowMissingColumns=True)
+            .groupBy(self.EVENT)
+            .agg(
+                F.min("arrived_on").alias("arrived_on"),
+                F.bool_and(all_present("arrived_on")).alias("is_new"),
+            )
         )
+        catalog = rated.join(self.movies, "movie_id", "left")
+        return lookup(events.where("is_new"), catalog, ["movie_id"], size="n")
 
     def result(self) -> DataFrame:
         return self.feed.read()

@@ -163,6 +163,7 @@ def tree_height_imputation(result, table):
     known = result.dropna()
     error = (known.predicted_m - known.height_m).abs().mean()
     baseline = (visits.height_m[learned].median() - known.height_m).abs().mean()
+    assert len(known) < 50 or error < baseline
     assert len(known) < 500 or error <= 0.6 * baseline
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallygrove.session import build_session
-from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.awkward_tables import write_awkward_tables
 from tests.helpers import lowered_limits
 
 
@@ -20,7 +20,6 @@ def spark():
             "spark.driver.memory": "4g",
             # On tiny tables, compiling and describing plans takes longer than running them.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "America/Santiago",
@@ -41,11 +40,6 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture
 def as_if_huge(spark):
     with lowered_limits(spark):

@@ -16,6 +16,10 @@ from tallygrove.sources import stored
 from tallygrove.sources.tables import LINES, SCHEMAS
 from tallygrove.statements import statement
 
+NO_AUTOMATIC_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -106,8 +110,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 @contextmanager
 def lowered_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that small tables take the paths meant for large, skewed ones."""
-    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    with pytest.MonkeyPatch.context() as patch, no_broadcasts:
+    with pytest.MonkeyPatch.context() as patch, settings(spark, NO_AUTOMATIC_BROADCASTS):
         patch.setattr(joins, "HOT_KEY_ROWS", 5)
         patch.setattr(joins, "MAX_HOT_KEYS", 6)
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 1)

@@ -10,12 +10,12 @@ from tallygrove.plans.ratings.polarization import polarization_scores
 from tallygrove.plans.text.counts import word_count
 from tallygrove.plans.trees import reports, stock
 from tallygrove.sources.tables import read_table
-from tests.helpers import settings
+from tests.helpers import NO_AUTOMATIC_BROADCASTS, settings
 
 
 @pytest.fixture
 def table(spark, sample_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
         yield lambda name: read_table(spark, sample_dir, name)
 
 

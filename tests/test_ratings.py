@@ -30,8 +30,8 @@ def test_upsert_takes_batches_in_any_order_and_twice(spark, ratings, awkward_dir
     for name, parity in (("odd", 1), ("even", 0), ("odd again", 1)):
         store.merge(ratings.where(F.day("arrived_on") % 2 == parity), name)
     assert_matches_statement(store.ratings.read(), awkward_dir, "ratings_upsert")
-    complete = ratings.dropna(subset=["user_id", "movie_id", "rating"])
-    assert_rows(store.quarantine.read(), ratings.subtract(complete))
+    rejected = ratings.exceptAll(ratings.dropna(subset=["user_id", "movie_id", "rating"]))
+    assert_rows(store.quarantine.read(), rejected.groupBy(ratings.columns).count())
 
 
 def test_refresh_inserts_updates_and_deletes_once(spark, tmp_path):

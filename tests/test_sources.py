@@ -106,7 +106,17 @@ def test_large_table_is_rewritten_only_when_changes_pile_up(spark, tmp_path, as_
         assert_rows(table.read().where("id = 0"), [(0, batch + 1)])
     parts = sorted(tmp_path.iterdir())
     assert [part.name.split("-")[1] for part in parts] == ["full", *["added"] * 3, "full", "added"]
-    assert table.superseded() == [str(part) for part in parts[:4]]
+    assert table.superseded() == [part.name for part in parts[:4]]
+
+
+def test_tidying_removes_only_versions_from_the_same_run(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), "earlier")
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for batch in ("old", "previous", "current"):
+        table.replace(spark.range(1), batch)
+    table.tidy()
+    kept = [part.name.split("-")[-1] for part in sorted(tmp_path.iterdir())]
+    assert kept == ["earlier", "previous", "current"]
 
 
 def test_batches_are_renamed_only_when_their_content_changes(spark):

@@ -32,11 +32,10 @@ JOBS = {
 
 def crash_after_a_write(job, landing: str) -> None:
     """Stop the job after its first table has taken a batch, but before any other has."""
-    first = next(table for table in vars(job).values() if isinstance(table, StoredTable))
     commit = StoredTable._commit
 
     def commit_and_crash(table, *batch):
-        if table is first:
+        if table is job.tables[0]:
             commit(table, *batch)
         raise OSError("made-up crash")
 
@@ -53,8 +52,7 @@ def assert_side_tables(job, data_dir: str) -> None:
         late_or_undated = "rated_at IS NULL OR arrived_on > date(rated_at) + 7"
         assert_rows(job.set_aside.read(), ratings.where(late_or_undated))
     if isinstance(job, RatingFeed):
-        events = ratings.drop("arrived_on")
-        assert_rows(job.quarantine.read().drop("arrived_on"), events.subtract(events.dropna()))
+        assert_rows(job.quarantine.read(), ratings.exceptAll(ratings.dropna()))
     if isinstance(job, ClockValidation):
         readings = stated(data_dir, "clock_readings").drop_duplicates("entry_id")
         for table, column in ((job.entries, "seconds"), (job.quarantine, "error")):
