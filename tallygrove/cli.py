@@ -18,7 +18,7 @@ from tallygrove.plans.text import queries as text_queries
 from tallygrove.plans.trees import inventory, register, reports
 from tallygrove.plans.trees import queries as tree_queries
 from tallygrove.session import build_session
-from tallygrove.sources.readers import drop_headers, read_lines, read_numbered_lines
+from tallygrove.sources.readers import read_delimited, read_lines, read_numbered_lines
 from tallygrove.sources.tables import MOVIES, read_table
 from tallygrove.sources.writers import preview, write_table
 from tallygrove.streaming import queries as stream_queries
@@ -82,15 +82,14 @@ def _vocabulary(spark: SparkSession, args: Namespace) -> None:
 
 def _tree_report(spark: SparkSession, args: Namespace) -> None:
     """Print and save this report on tree inventory files."""
-    needs_order = args.header or args.command == "tallest-tree"
-    lines = (read_numbered_lines if needs_order else read_lines)(spark, args.input)
-    report = TREE_REPORTS[args.command](drop_headers(lines) if args.header else lines)
-    reports.publish(report, args.output)
+    records = read_delimited(spark, args.input, inventory.SEPARATOR, args.header)
+    reports.publish(TREE_REPORTS[args.command](records), args.output)
 
 
 def _polarizing(spark: SparkSession, args: Namespace) -> None:
     """Rank the most polarizing movies in CSV files, overall and per genre."""
-    ratings, movies = csv_feeds.read_feed(spark, args.data_dir)
+    ratings = csv_feeds.read_ratings(spark, f"{args.data_dir}/ratings*.csv")
+    movies = csv_feeds.read_movies(spark, f"{args.data_dir}/movies*.csv")
     evidence = Evidence(args.min_n, args.extreme)
     rankings.publish_rankings(ratings, movies, args.output, evidence, args.top)
 

@@ -4,11 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def share_where(condition: Column) -> Column:
-    """Aggregate: the share of a group's rows that meet the condition. Null doesn't meet it."""
-    return F.count_if(condition) / F.count("*")
-
-
 def balance(share_for: Column) -> Column:
     """How evenly an audience splits: 1 for half and half, 0 when everyone is on one side."""
     return 1 - 2 * F.abs(share_for - 0.5)
@@ -17,8 +12,3 @@ def balance(share_for: Column) -> Column:
 def controversy(spread: Column, evenness: Column) -> Column:
     """High only when opinions lie far apart and both sides are of similar size."""
     return spread * evenness
-
-
-def spread_from_sums(n: Column, total: Column, squares: Column) -> Column:
-    """The sample standard deviation from a count, sum and sum of squares; null below two values."""
-    return F.when(n > 1, F.sqrt(F.greatest(squares - total * total / n, F.lit(0.0)) / (n - 1)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.joins import lookup
+from tallygrove.operators.partitioning import task_count
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured
 
 PRODUCTS_PER_TASK = 2_000_000
@@ -78,9 +79,13 @@ def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
         F.when(F.col("shards") == 1, min_shared).otherwise(1).alias("minimum"),
         *"axby",
     )
-    task = [*_TILE, "shard"]
-    partial = shards.repartition(blocks**2, *task).groupBy(task).applyInArrow(_multiply_tile, _SCHEMA)
-    totals = partial.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    totals = (
+        shards.repartition(task_count(cells.sparkSession, blocks**2), *_TILE, "shard")
+        .groupBy(*_TILE, "shard")
+        .applyInArrow(_multiply_tile, _SCHEMA)
+        .groupBy("a", "b")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
     mirror = {"a": "b", "b": "a", "sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx"}
     in_order = {name: F.expr(f"if(a < b, {name}, {twin})") for name, twin in mirror.items()}
     return totals.where(F.col("n") >= min_shared).withColumns(in_order)
@@ -94,7 +99,7 @@ def _add_rows(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     zipped = "map_values(map_zip_with(xs, ys, (r, x, y) -> named_struct('x', x, 'y', y)))"
     shared = f"filter({zipped}, cell -> cell.x IS NOT NULL AND cell.y IS NOT NULL)"
     totals = [
-        F.expr(f"any_value({name}) + zeroifnull(sum({term}) FILTER (WHERE x IS NOT NULL)) AS {name}")
+        F.expr(f"any_value({name}) + sum(if(x IS NULL, 0, {term})) AS {name}")
         for name, term in _SUMS.items()
     ]
     return pairs.selectExpr("*", f"inline_outer({shared})").groupBy("a", "b").agg(*totals)

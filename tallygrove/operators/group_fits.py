@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallygrove.operators.joins import broadcast_if_small, lookup
+from tallygrove.operators.partitioning import task_count
 from tallygrove.sources.workspace import checkpoint_measured, materialize
 
 VALUES_PER_TASK = 1_000_000
@@ -82,7 +83,7 @@ def _fit_in_bundles(counts: DataFrame, keys: list[str], fit: GroupFit, bundles:
 
     bundled = counts.withColumn("bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles)).cast("int"))
     return (
-        bundled.repartitionById(bundles, "bundle")
+        bundled.repartitionById(task_count(counts.sparkSession, bundles), "bundle")
         .groupBy("bundle")
         .applyInPandas(fit_bundle, _schema(counts, keys, ["n", *fit.state]))
     )

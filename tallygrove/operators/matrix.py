@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallygrove.operators import joins
+from tallygrove.operators.partitioning import task_count
 from tallygrove.sources.workspace import cached
 
 ENTRIES_PER_TASK = 1_000_000
@@ -54,8 +55,7 @@ class SparseMatrix(ExitStack):
             # The source partition is part of the salt, so that identical entries spread too.
             salt = F.hash(self.row, self.column, F.spark_partition_id())
             entries = entries.withColumn("_shard", F.pmod(salt, shards))
-        cores = entries.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(self.size / ENTRIES_PER_TASK))
+        tasks = task_count(entries.sparkSession, self.size / ENTRIES_PER_TASK)
         layout = entries.repartition(tasks, *on).sortWithinPartitions(*on)
         self._layouts[key] = self.enter_context(cached(layout))
         return self._layouts[key]

@@ -1,4 +1,4 @@
-"""Row numbers and running figures over orders that are too long for one task.
+"""Row numbers, running figures and medians over orders that are too long for one task.
 
 A plain window sorts each group, or the whole table, in a single task. These operators cut the
 order into range slices, work inside each slice, and carry only one figure per slice across.
@@ -24,8 +24,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     sliced = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     slice_no = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(sliced.groupBy(slice_no).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[slice_no]
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = json.dumps(list(accumulate(earlier_sizes, initial=1)))
+    start = F.from_json(F.lit(starts), "array<bigint>")[slice_no]
     return sliced.withColumn(name, start + F.col("_id") % 2**_ROW_BITS).drop("_id")
 
 
@@ -37,6 +38,19 @@ def sum_before(
     return _before(rows, keys, order, value, F.sum).select(*rows.columns, total.alias(name))
 
 
+def median_by(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's exact median, the mean of the middle two for an even count. Nulls are skipped.
+
+    Spark's `median` holds a group's distinct values in one task's memory. This one finds the
+    middle from running counts, so a group may be of any size.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    below = F.zeroifnull("_carried") + F.zeroifnull("_local")
+    in_middle = (F.col("_whole") / 2).between(below, below + F.col("count"))
+    middle = _before(counts, keys, [value], "count", F.sum).where(in_middle)
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def max_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
@@ -52,7 +66,7 @@ def _before(
     value: str,
     aggregate: Callable[[str], Column],
 ) -> DataFrame:
-    """Add the aggregate over earlier slices, `_carried`, and over the slice so far, `_local`."""
+    """Add the aggregate over earlier slices (`_carried`), this one so far (`_local`), and all."""
 
     def earlier(partition: Sequence[str], *by: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(*by)
@@ -62,9 +76,10 @@ def _before(
     sliced = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
+    whole = aggregate(value).over(Window.partitionBy(*keys))
     carried = (
         sliced.groupBy(piece)
         .agg(aggregate(value).alias(value))
-        .select(*piece, earlier(keys, "_slice").alias("_carried"))
+        .select(*piece, earlier(keys, "_slice").alias("_carried"), whole.alias("_whole"))
     )
     return join_null_safe(sliced.withColumn("_local", earlier(piece, *order)), carried, piece)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.sources.workspace import checkpoint, checkpoint_measured
+from tallygrove.sources.workspace import checkpoint_measured
 
 Product = Callable[[DataFrame], DataFrame]
 
@@ -115,4 +115,5 @@ def leading_eigenvector(
 
 
 def _combination(names: list[str], weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{name} * {float(weight)!r}D" for name, weight in zip(names, weights)))
+    terms = (f"{name} * {weight!r}D" for name, weight in zip(names, weights.tolist()))
+    return F.expr(" + ".join(terms))

@@ -25,7 +25,8 @@ def strict_load(entries: DataFrame, output: str) -> DataFrame:
     """
     spark = entries.sparkSession
     batch = ["device_id", "sent_on"]
-    judged = checkpoint(clock_seconds(entries.distinct()).withColumn("sent_on", F.to_date("sent_at")))
+    dated = entries.distinct().withColumn("sent_on", F.to_date("sent_at"))
+    judged = checkpoint(clock_seconds(dated))
     bad_entry = F.when(F.col("error").isNotNull(), F.col("entry_id"))
     verdicts = checkpoint(
         judged.groupBy(batch).agg(
@@ -79,11 +80,12 @@ def hour_profile(entries: DataFrame) -> DataFrame:
         F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(24))).alias("counts"),
         F.count("hour").alias("total"),
     )
-    so_far = "aggregate(slice(counts, 1, hour_of_day + 1), 0L, (sum, n) -> sum + n)"
+    so_far = F.expr("aggregate(slice(counts, 1, hour_of_day + 1), 0L, (sum, n) -> sum + n)")
     return (
         histograms.where("total > 0")
         .select("*", F.posexplode("counts").alias("hour_of_day", "n_entries"))
-        .selectExpr("device_id", "hour_of_day", "n_entries", f"{so_far} / total AS cumulative_share")
+        .withColumn("cumulative_share", so_far / F.col("total"))
+        .drop("counts", "total")
     )
 
 

@@ -1,4 +1,4 @@
-"""The clock jobs over a folder of tables. Files that they write go to the shared working folder."""
+"""The clock jobs over a folder of tables. Their files go to the shared working folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

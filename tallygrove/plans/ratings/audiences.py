@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.aggregates import distinct_estimate, distinct_sketch
 from tallygrove.functions.catalog import genre_set
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
@@ -12,24 +13,19 @@ from tallygrove.plans.ratings.raters import genre_residuals
 from tallygrove.sources.workspace import checkpoint
 from tallygrove.sources.writers import write_table
 
-# 2**14 registers give distinct counts a standard error of about 0.8%.
-REGISTER_BITS = 14
 MAX_DIMENSIONS = 256
 _PRIOR_RATINGS = 5
 
 
 def store_audience_sketches(ratings: DataFrame, movies: DataFrame, path: str) -> DataFrame:
-    """Store one HyperLogLog sketch of the raters per genre and year, and return the stored table."""
+    """Store one sketch of the raters per genre and year, and return the stored table."""
     dated = ratings.where(all_present("user_id", "movie_id", "rated_at"))
     catalog = movies.select("movie_id", genre_set("genres").alias("genres"))
     sketches = (
         lookup(dated, catalog, ["movie_id"])
         .withColumn("genre", F.explode("genres"))
         .groupBy("genre", F.year("rated_at").alias("rating_year"))
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.hll_sketch_agg("user_id", REGISTER_BITS).alias("users"),
-        )
+        .agg(F.count("*").alias("n_ratings"), distinct_sketch("user_id").alias("users"))
     )
     return write_table(sketches, path)
 
@@ -39,7 +35,7 @@ def genre_audience(sketches: DataFrame) -> DataFrame:
     levels = [["genre", "rating_year"], ["genre"]]
     return sketches.groupingSets(levels, "genre", "rating_year").agg(
         F.sum("n_ratings").alias("n_ratings"),
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("est_users"),
+        distinct_estimate("users").alias("est_users"),
     )
 
 
@@ -65,8 +61,13 @@ def taste_clusters(
 
 def _assign_clusters(tastes: DataFrame, k: int, seed: int) -> DataFrame:
     """`user_id` and `cluster_id`. Beyond `MAX_DIMENSIONS`, the faintest genres share dimensions."""
-    strength = tastes.where(all_present("genre")).groupBy("genre").agg(F.expr("sum(taste * taste) s"))
-    genres = [row.genre for row in strength.orderBy(F.desc("s"), "genre").take(MAX_DIMENSIONS)]
+    by_strength = (
+        tastes.where(all_present("genre"))
+        .groupBy("genre")
+        .agg(F.expr("sum(taste * taste) AS strength"))
+        .orderBy(F.desc("strength"), "genre")
+    )
+    genres = [row.genre for row in by_strength.take(MAX_DIMENSIONS)]
     size = max(len(genres), 1)
     place = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre"))
     dimension = F.when(place > 0, place - 1).otherwise(F.pmod(F.hash("genre"), F.lit(size)))

@@ -21,7 +21,11 @@ def rating_bursts(
     daily = (
         ratings.where(all_present("movie_id", "rated_at"))
         .groupBy("movie_id", F.to_date("rated_at").alias("rated_on"))
-        .agg(F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("sum"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count("rating").alias("rated"),
+            F.sum("rating").alias("total"),
+        )
     )
     # One row per day is left, so the calendar bounds each movie's window.
     before = Window.partitionBy("movie_id").orderBy(F.unix_date("rated_on")).rangeBetween(-days, -1)
@@ -30,8 +34,8 @@ def rating_bursts(
         "rated_on",
         "n",
         F.zeroifnull(F.sum("n").over(before)).alias("prior_n"),
-        F.try_divide("sum", "rated").alias("mean_rating"),
-        F.try_divide(F.sum("sum").over(before), F.sum("rated").over(before)).alias("prior_mean"),
+        F.try_divide("total", "rated").alias("mean_rating"),
+        F.try_divide(F.sum("total").over(before), F.sum("rated").over(before)).alias("prior_mean"),
     )
     return compared.where((F.col("n") >= min_n) & (days * F.col("n") >= factor * F.col("prior_n")))
 

@@ -1,6 +1,8 @@
 """Ratings and movies that arrive as CSV files, parsed line by line so that faults can be named."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.csv_fields import csv_fields, unquote
@@ -9,13 +11,15 @@ from tallygrove.functions.strings import blank_to_null
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.ranking import greatest_per_key
 from tallygrove.operators.records import computed_once
-from tallygrove.sources.readers import drop_headers, read_csv, read_numbered_lines
+from tallygrove.sources.readers import drop_headers, read_csv, read_lines, read_numbered_lines
 from tallygrove.sources.workspace import materialize
 from tallygrove.sources.writers import write_with_quarantine
 
+# The usual headers of the two feeds, and the column that each field becomes.
 RATINGS_HEADER = ["userId", "movieId", "rating", "timestamp"]
 MOVIES_HEADER = ["movieId", "title", "genres"]
 RATING_PARSERS = {"user_id": to_long, "movie_id": to_long, "rating": to_double, "epoch": to_long}
+MOVIE_PARSERS = {"movie_id": to_long, "title": blank_to_null, "genres": blank_to_null}
 
 # From narrowest to widest: each type can hold the values of those before it.
 COLUMN_TYPES = ["int", "bigint", "double", "string"]
@@ -94,24 +98,33 @@ def load_movies(lines: DataFrame, output: str) -> DataFrame:
     )
 
 
-def read_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ratings and movies in a folder's `ratings*.csv` and `movies*.csv`.
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from CSV files: parsed strictly in the usual layout, else by their header's names."""
+    if _header(spark, path) != RATINGS_HEADER:
+        return _by_name(read_csv(spark, path), RATINGS_HEADER, RATING_PARSERS)
+    is_header = F.col("line") == ",".join(RATINGS_HEADER)
+    return accepted_ratings(read_lines(spark, path).withColumn("opens_file", is_header))
 
-    Files in the usual layout are parsed strictly. Any other layout is read by its header's names.
-    """
 
-    def read(pattern: str, header: list[str], strictly, *by_name: str) -> DataFrame:
-        path = f"{folder}/{pattern}"
-        if spark.read.csv(path, header=True).columns == header:
-            return strictly(read_numbered_lines(spark, path))
-        return read_csv(spark, path).selectExpr(*by_name)
+def read_movies(spark: SparkSession, path: str) -> DataFrame:
+    """Movies from CSV files: parsed strictly in the usual layout, else by their header's names."""
+    if _header(spark, path) != MOVIES_HEADER:
+        return _by_name(read_csv(spark, path), MOVIES_HEADER, MOVIE_PARSERS)
+    return accepted_movies(read_numbered_lines(spark, path))
 
-    user, movie = (f"try_cast({side}Id AS bigint) AS {side}_id" for side in ("user", "movie"))
-    stars = "try_cast(rating AS double) AS rating"
-    return (
-        read("ratings*.csv", RATINGS_HEADER, accepted_ratings, user, movie, stars),
-        read("movies*.csv", MOVIES_HEADER, accepted_movies, movie, "string(title)", "string(genres)"),
-    )
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.csv(path, header=True).columns
+
+
+def _by_name(table: DataFrame, header: list[str], parsers: dict[str, Callable]) -> DataFrame:
+    """Those columns of the usual header that the table has, under their usual names and types."""
+    columns = [
+        parse(F.col(title).cast("string")).alias(name)
+        for title, (name, parse) in zip(header, parsers.items())
+        if title in table.columns
+    ]
+    return table.select(columns)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -151,7 +164,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     widest = F.coalesce(F.max(F.when(in_body > 0, F.col("type_no"))), F.lit(len(COLUMN_TYPES) - 1))
     return (
         headers.join(tallies, column, "left")
-        .groupBy("file_name", F.expr("place + 1 AS col_no"), unquote(F.col("name")).alias("col_name"))
+        .withColumns({"col_no": F.col("place") + 1, "col_name": unquote(F.col("name"))})
+        .groupBy("file_name", "col_no", "col_name")
         .agg(
             F.lit(COLUMN_TYPES)[widest].alias("col_type"),
             F.zeroifnull(F.sum(in_body)).alias("n_values"),

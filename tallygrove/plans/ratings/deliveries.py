@@ -123,7 +123,7 @@ def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each movie of either table as `entered`, `left` or `stayed`, with both sides' figures."""
     old = old.selectExpr("movie_id", "n AS old_n", "controversy AS old_controversy")
     new = new.selectExpr("movie_id", "n AS new_n", "controversy AS new_controversy")
-    change = F.when(F.isnull("old_n"), "entered").when(F.isnull("new_n"), "left").otherwise("stayed")
+    change = F.when(F.isnull("old_n"), "entered").when(F.isnull("new_n"), "left")
     return join_null_safe(old, new, ["movie_id"], "full").select(
-        "movie_id", change.alias("change"), *old.columns[1:], *new.columns[1:]
+        "movie_id", change.otherwise("stayed").alias("change"), *old.columns[1:], *new.columns[1:]
     )

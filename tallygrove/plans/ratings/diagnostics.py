@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.catalog import genre_set
 from tallygrove.functions.numbers import denoised
-from tallygrove.operators.grouping import median_by
-from tallygrove.operators.ordering import number_rows
+from tallygrove.operators.ordering import median_by, number_rows
 from tallygrove.operators.ranking import top_n_per_group
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import (
@@ -60,7 +59,7 @@ def threshold_sweep(
     extremes: Sequence[float] = (0.5, 0.75, 1.5, 2.5),
     k: int = TOP_OVERALL,
 ) -> DataFrame:
-    """For each pair of thresholds: its movies, its winner, and its overlap with the usual top `k`."""
+    """Per pair of thresholds: its movies, its winner, and its overlap with the usual top `k`."""
     setting = ["min_n", "extreme"]
     pairs = ", ".join(f"({int(n)}, {float(bound)}D)" for n, bound in product(min_ns, extremes))
     grid = F.expr(f"inline(array({pairs})) AS (min_n, extreme)")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.aggregates import spread_from_sums
 from tallygrove.functions.numbers import denoised, snap_to_zero
-from tallygrove.functions.scores import spread_from_sums
 from tallygrove.operators.components import connected_components
 from tallygrove.operators.cooccurrence import shared_row_sums
 from tallygrove.operators.joins import lookup

@@ -46,7 +46,9 @@ def forecast_controversy(
         variation=F.stddev_pop(F.when(~F.col("recent"), F.col("controversy"))),
     )
     if not figures["variation"]:
-        return cases.where("recent").selectExpr("movie_id", "controversy", "early_score AS predicted")
+        # With nothing to learn from, the score of the first ratings is the best guess.
+        forecasts = cases.where("recent")
+        return forecasts.selectExpr("movie_id", "controversy", "early_score AS predicted")
 
     slots = HashingTF(inputCol="genres", outputCol="slots", numFeatures=_GENRE_SLOTS, binary=True)
     assembler = VectorAssembler(inputCols=[*early.columns[1:], "slots"], outputCol="features")

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.functions.scores import spread_from_sums
+from tallygrove.functions.aggregates import spread_from_sums
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import USUAL_EVIDENCE, Evidence, residuals, with_score
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.aggregates import share_where
 from tallygrove.functions.numbers import snap_to_zero
-from tallygrove.functions.scores import balance, controversy, share_where
+from tallygrove.functions.scores import balance, controversy
 from tallygrove.operators.grouping import center_by_group
 from tallygrove.operators.records import all_present
 

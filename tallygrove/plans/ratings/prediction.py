@@ -15,7 +15,7 @@ from tallygrove.sources.workspace import checkpoint
 CUTOFF = date(2024, 7, 1)
 WARM_RATINGS = 10
 
-# The scale of a logistic error with a deviation of about 0.65 stars, the model's error on warm pairs.
+# A logistic error of this scale deviates by about 0.65 stars, as the model does on warm pairs.
 ERROR_SCALE = 0.36
 
 
@@ -51,7 +51,8 @@ def _with_model(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFr
 def predict_ratings(training: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rating `predicted` for each pair; it is `warm` if both sides are well known."""
     model = fit_tastes(training)
-    on_scale = F.least(F.greatest(model.estimate(), F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))
+    lowest, highest = F.lit(min(RATING_SCALE)), F.lit(max(RATING_SCALE))
+    on_scale = F.least(F.greatest(model.estimate(), lowest), highest)
     known = F.least(F.zeroifnull("row_entries"), F.zeroifnull("column_entries"))
     return _with_model(pairs, model.rows, model.columns).select(
         "user_id", "movie_id", (known >= WARM_RATINGS).alias("warm"), on_scale.alias("predicted")
@@ -59,7 +60,7 @@ def predict_ratings(training: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def predict_camps(training: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For well-known users and polarizing movies, the chance `p_for` of a rating above their mean."""
+    """The chance `p_for` that a well-known user rates a polarizing movie above their own mean."""
     model = fit_tastes(training)
     means = training.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
     users = model.rows.where(F.col("row_entries") >= WARM_RATINGS).join(means, "user_id")

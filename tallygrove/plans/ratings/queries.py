@@ -1,4 +1,4 @@
-"""The rating jobs over a folder of tables. Files that they write go to the shared working folder."""
+"""The rating jobs over a folder of tables. Their files go to the shared working folder."""
 
 from datetime import date
 

@@ -1,13 +1,14 @@
 """The people who rate: how generous they are, what they like, and who goes against the grain."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrove.functions.aggregates import share_where
 from tallygrove.functions.catalog import genre_set
 from tallygrove.functions.numbers import NOISE, denoised, snap_to_zero
-from tallygrove.functions.scores import share_where
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.ranking import top_k
 from tallygrove.operators.records import all_present
@@ -18,7 +19,7 @@ MAX_OFFERS = 63
 
 
 def rating_profiles(ratings: DataFrame) -> DataFrame:
-    """Each user's volume, generosity and variability, and the share rated above the overall mean."""
+    """Each user's volume, generosity, variability and share of ratings above the overall mean."""
     overall = ratings.agg(F.avg("rating")).scalar()
     return (
         ratings.where(all_present("user_id"))
@@ -74,32 +75,18 @@ def offers(
     The advice follows the user's residuals on movies that share a genre with the candidate. Each
     candidate is one bit in a mask on the movies, so one pass sums for all candidates at once.
     """
-    chosen = candidates.where(all_present("genres")).select("movie_id", genre_set("genres"))
-    chosen = chosen.take(MAX_OFFERS + 1)
+    described = candidates.where(all_present("genres")).select("movie_id", genre_set("genres"))
+    chosen = dict(described.take(MAX_OFFERS + 1))
     if len(chosen) > MAX_OFFERS:
         raise ValueError(f"Advice covers at most {MAX_OFFERS} candidates at a time.")
-    related, own, tallies = F.lit(0).cast("bigint"), F.lit(0).cast("bigint"), []
-    masks: dict[str, int] = defaultdict(int)
-    for place, (movie_id, genres) in enumerate(chosen):
-        for genre in genres:
-            masks[genre] |= 1 << place
-        own += F.expr(f"if(movie_id = {movie_id}, {1 << place}L, 0)")
-        rating = f"if((related & {1 << place}L) != 0, rating, NULL)"
-        tallies.append(f"({movie_id}L, count({rating}), sum({rating}))")
-    for genre, mask in masks.items():
-        related = related.bitwiseOR(F.when(F.array_contains("genres", genre), mask).otherwise(0))
-    marked = movies.withColumn("genres", genre_set("genres")).select(
-        "movie_id", related.alias("related"), own.alias("own")
-    )
-    tally_type = "array<struct<movie_id: bigint, n: bigint, total: double>>"
     users = (
-        lookup(ratings.where(all_present("user_id")), marked, ["movie_id"])
+        lookup(ratings.where(all_present("user_id")), _marked(movies, chosen), ["movie_id"])
         .groupBy("user_id")
         .agg(
             F.count("rating").alias("rated"),
             F.avg("rating").alias("user_mean"),
             F.bit_or("own").alias("seen"),
-            F.expr(f"array({', '.join(tallies)})").cast(tally_type).alias("tallies"),
+            _tallies(chosen).alias("tallies"),
         )
         .where(F.col("rated") >= min_n)
     )
@@ -117,10 +104,33 @@ def offers(
     )
 
 
+def _marked(movies: DataFrame, candidates: dict[int, list[str]]) -> DataFrame:
+    """Each movie with masks of the candidates it is `related` to by genre, and of its `own` bit."""
+    related = own = F.lit(0).cast("bigint")
+    masks: dict[str, int] = defaultdict(int)
+    for place, (movie_id, genres) in enumerate(candidates.items()):
+        own += F.expr(f"if(movie_id = {movie_id}L, {1 << place}L, 0)")
+        for genre in genres:
+            masks[genre] |= 1 << place
+    for genre, mask in masks.items():
+        related = related.bitwiseOR(F.when(F.array_contains("genres", genre), mask).otherwise(0))
+    listed = movies.withColumn("genres", genre_set("genres"))
+    return listed.select("movie_id", related.alias("related"), own.alias("own"))
+
+
+def _tallies(candidates: Iterable[int]) -> Column:
+    """Aggregate: for each candidate, the number and total of the ratings of related movies."""
+    tallies = []
+    for place, movie_id in enumerate(candidates):
+        rating = f"if((related & {1 << place}L) != 0, rating, NULL)"
+        tallies.append(F.expr(f"({movie_id}L, count({rating}), sum({rating}))"))
+    return F.array(*tallies).cast("array<struct<movie_id: bigint, n: bigint, total: double>>")
+
+
 def contrarians(
     ratings: DataFrame, k: int = 100, min_n: int = 20, min_others: int = 10
 ) -> DataFrame:
-    """The `k` users whose residuals lie farthest from the mean of all others' on the same movies."""
+    """The `k` users whose residuals lie farthest from everyone else's on the same movies."""
     rows = residuals(ratings).where(all_present("movie_id", "resid"))
     movies = checkpoint(
         rows.groupBy("movie_id").agg(F.count("*").alias("all_n"), F.sum("resid").alias("all_sum"))

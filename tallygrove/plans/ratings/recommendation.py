@@ -15,7 +15,7 @@ from tallygrove.operators.joins import lookup
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.ranking import top_n_per_group
 from tallygrove.plans.ratings.prediction import chance_above, fit_tastes
-from tallygrove.sources.workspace import checkpoint, checkpoint_measured, materialize
+from tallygrove.sources.workspace import checkpoint, materialize
 
 LIKED_ABOVE = 3.5
 
@@ -29,13 +29,9 @@ def recommend(training: DataFrame, k: int = 10, min_movies: int = 20) -> DataFra
     """The `k` best-scoring unseen movies, with place `rk`, of users who rated `min_movies`."""
     seen = materialize(training.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")))
     model = fit_tastes(seen)
-    users, figures = checkpoint_measured(
-        model.rows.where(F.col("row_entries") >= min_movies), n=F.count("*")
-    )
+    users = model.rows.where(F.col("row_entries") >= min_movies)
     audience = F.col("column_entries")
     chart = number_rows(model.columns, [audience.desc(), "movie_id"], "place")
-    # Every user asks for the first places and ever fewer for later ones.
-    chart = checkpoint(chart.withColumn("demand", figures["n"] / F.sqrt("place")))
     liked = LEAST_CHANCE + (1 - LEAST_CHANCE) * chance_above(model.estimate(), LIKED_ABOVE)
     score = (audience * liked).alias("score")
 
@@ -66,7 +62,7 @@ def _stretch(users: DataFrame, chart: DataFrame, first: Column, last: Column) ->
         .repartition(tasks, "user_id", "start")
         .withColumn("place", F.explode(places))
     )
-    return lookup(wanted, chart, ["place"], size="demand").where("movie_id IS NOT NULL")
+    return lookup(wanted, chart, ["place"]).where("movie_id IS NOT NULL")
 
 
 def _last_place_reaching(chart: DataFrame, bar: Column) -> Column:

@@ -12,6 +12,8 @@ WITH centered AS (
     HAVING count(*) >= 30 AND min(resid) < -0.75 AND max(resid) > 0.75
 )
 SELECT coalesce(e.movie_id, s.movie_id) AS movie_id,
-       CASE WHEN e.n IS NULL THEN 'entered' WHEN s.n IS NULL THEN 'left' ELSE 'stayed' END AS change,
-       e.n AS old_n, e.controversy AS old_controversy, s.n AS new_n, s.controversy AS new_controversy
+       CASE WHEN e.n IS NULL THEN 'entered' WHEN s.n IS NULL THEN 'left'
+            ELSE 'stayed' END AS change,
+       e.n AS old_n, e.controversy AS old_controversy,
+       s.n AS new_n, s.controversy AS new_controversy
 FROM earlier e FULL JOIN polarization_scores s ON e.movie_id IS NOT DISTINCT FROM s.movie_id

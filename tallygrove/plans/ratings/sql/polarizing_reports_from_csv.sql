@@ -24,6 +24,7 @@ SELECT report, genre, (row_number() OVER places)::INTEGER AS rk,
        movie_id, title, n, resid_std, balance, controversy
 FROM entries
 WINDOW places AS (
-    PARTITION BY report, genre ORDER BY controversy DESC, resid_std DESC, n DESC, movie_id NULLS FIRST
+    PARTITION BY report, genre
+    ORDER BY controversy DESC, resid_std DESC, n DESC, movie_id NULLS FIRST
 )
 QUALIFY rk <= CASE report WHEN 'global' THEN 25 ELSE 5 END

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.aggregates import distinct_estimate, distinct_sketch
 from tallygrove.functions.strings import words
 from tallygrove.plans.text.vocabulary import file_words
 
-# 2**14 registers give distinct counts a standard error of about 0.8%.
-REGISTER_BITS = 14
 MERGE_FAN_IN = 500
 
 
@@ -15,11 +14,11 @@ def approx_vocabulary_size(lines: DataFrame) -> DataFrame:
     """Exact occurrences and estimated distinct words per file; a null file stands for all files."""
     occurrences = lines.select("file_name", F.explode_outer(words("line")).alias("word"))
     sketches = occurrences.groupBy("file_name").agg(
-        F.count("word").alias("n_words"), F.hll_sketch_agg("word", REGISTER_BITS).alias("sketch")
+        F.count("word").alias("n_words"), distinct_sketch("word").alias("sketch")
     )
     figures = [
         F.zeroifnull(F.sum("n_words")).alias("n_words"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("est_distinct"),
+        distinct_estimate("sketch").alias("est_distinct"),
     ]
     per_file = sketches.select(
         "file_name", "n_words", F.hll_sketch_estimate("sketch").alias("est_distinct")

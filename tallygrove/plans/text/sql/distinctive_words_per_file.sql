@@ -6,8 +6,7 @@ WITH counts AS (
     WHERE word <> ''
     GROUP BY file_name, word
 )
-SELECT file_name,
-       (row_number() OVER (PARTITION BY file_name ORDER BY round(score, 9) DESC, word))::INTEGER AS rk,
-       word, n AS "count", n_files, score
+SELECT file_name, (row_number() OVER places)::INTEGER AS rk, word, n AS "count", n_files, score
 FROM (SELECT *, n * ln(all_files / n_files) AS score FROM counts WHERE n_files < all_files)
+WINDOW places AS (PARTITION BY file_name ORDER BY round(score, 9) DESC, word)
 QUALIFY rk <= 10

@@ -36,7 +36,8 @@ def impute_districts(lines: DataFrame, train_before: date = date(2024, 1, 1)) ->
     remote = near.where("predicted IS NULL").drop("predicted")
     far = _vote(remote, _centres(centres, _SIDES[1:]), _SIDES[1:])
     predictions = near.where("predicted IS NOT NULL").unionByName(checkpoint(far))
-    return lookup(targets, predictions, AXES, size="lines").select("line_id", "district", "predicted")
+    answered = lookup(targets, predictions, AXES, size="lines")
+    return answered.select("line_id", "district", "predicted")
 
 
 def _centres(points: DataFrame, sides: list[float]) -> DataFrame:

@@ -114,7 +114,7 @@ def impute_heights(lines: DataFrame, train_before: date = date(2024, 1, 1)) -> D
         )
     )
     by_genus = scales.where("whole_genus = 1").selectExpr("genus", "scale AS of_genus")
-    by_species = scales.where("whole_genus = 0").selectExpr("genus", "species", "scale AS of_species")
+    by_species = scales.where("whole_genus = 0").withColumnRenamed("scale", "of_species")
     targets = lookup(rows.where("y IS NULL"), by_genus, ["genus"])
     targets = lookup(targets, by_species, ["genus", "species"])
 

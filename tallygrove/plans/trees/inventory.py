@@ -36,7 +36,8 @@ HEADER_START = "position"
 
 def records(lines: DataFrame) -> DataFrame:
     """The lines with all `fields`, and with the known ones as stripped text under their names."""
-    return select_fields(split_records(lines, SEPARATOR), FIELDS)
+    split = lines if "fields" in lines.columns else split_records(lines, SEPARATOR)
+    return select_fields(split, FIELDS)
 
 
 def too_short_for(name: str) -> Column:

@@ -27,7 +27,7 @@ def _gap_keys(text: Column) -> Column:
 
 
 def spelling_variants(lines: DataFrame, factor: int = 5) -> DataFrame:
-    """For each name, the commonest name within one edit, ignoring case, if `factor` times as common.
+    """Each name's commonest neighbour within one edit, ignoring case, if `factor` times as common.
 
     Names are never compared in pairs: each gap key finds its commonest name, and each name takes
     the best of its keys.

@@ -3,7 +3,9 @@ WITH split AS (
     FROM tree_lines
 ), numbers AS (
     SELECT *,
-           TRY_CAST(regexp_extract(f[4], '([0-9]{1,2})[\t-\r\x85\pZ]*[eE]', 1) AS INTEGER) AS ordinal,
+           TRY_CAST(regexp_extract(
+               f[4], '([0-9]{1,2})[\t-\r\x85\pZ]*[eE]', 1
+           ) AS INTEGER) AS ordinal,
            TRY_CAST(regexp_extract(
                f[4], '(?:^|[^\pL\pM\p{Nd}_])([0-9]{1,2})(?:$|[^\pL\pM\p{Nd}_])', 1
            ) AS INTEGER) AS bare

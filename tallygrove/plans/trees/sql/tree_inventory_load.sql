@@ -1,7 +1,8 @@
 -- uses: tree_fields
 WITH judged AS (
     SELECT *, [{decimal(trim(part, ' '))} FOR part IN string_split(gps, ',')] AS degrees,
-           CASE WHEN width < 8 THEN 'short' WHEN gps = 'position' THEN 'header' ELSE 'ok' END AS status
+           CASE WHEN width < 8 THEN 'short' WHEN gps = 'position' THEN 'header'
+                ELSE 'ok' END AS status
     FROM tree_fields
 ), located AS (
     SELECT *, len(degrees) = 2 AND abs(degrees[1]) <= 90 AND abs(degrees[2]) <= 180 AS on_globe

@@ -4,8 +4,10 @@ WITH outcomes AS (
         CASE WHEN width < 9 THEN 'short' WHEN f[9] = '' THEN 'blank'
              WHEN height_m IS NULL THEN 'not_number' ELSE 'used' END,
         CASE WHEN width < 8 THEN 'short' WHEN district IS NULL THEN 'no_district'
-             WHEN f[8] = '' THEN 'blank' WHEN circumference IS NULL THEN 'not_number' ELSE 'used' END,
-        CASE WHEN width < 13 THEN 'short' WHEN genus = '' OR species = '' THEN 'blank' ELSE 'used' END
+             WHEN f[8] = '' THEN 'blank'
+             WHEN circumference IS NULL THEN 'not_number' ELSE 'used' END,
+        CASE WHEN width < 13 THEN 'short'
+             WHEN genus = '' OR species = '' THEN 'blank' ELSE 'used' END
     ]) AS outcome
     FROM tree_fields
 )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.numbers import snap_to_zero
-from tallygrove.operators.grouping import median_by
 from tallygrove.operators.joins import join_null_safe
+from tallygrove.operators.ordering import median_by
 from tallygrove.operators.ranking import rows_at_group_max, top_n_per_group
 from tallygrove.operators.records import all_present
 from tallygrove.plans.trees.inventory import measured, named
@@ -31,8 +31,9 @@ def record_trees(lines: DataFrame) -> DataFrame:
 
 def district_genus_rollup(lines: DataFrame) -> DataFrame:
     """Counts and sizes of trees at three levels: genus within district, district, and city."""
+    trees = current_trees(lines, "district", "genus", "species", "height_m", "circumference")
     trees = checkpoint(
-        current_trees(lines, "district", "genus", "species", "height_m", "circumference").selectExpr(
+        trees.selectExpr(
             "district",
             "genus",
             "if(genus IS NOT NULL AND species IS NOT NULL, (genus, species), NULL) AS name",

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tallygrove.operators.joins import broadcast_if_small
 from tallygrove.operators.ordering import sum_before
 from tallygrove.operators.records import split_records
+from tallygrove.sources.workspace import materialize
 
 # Standard CSV doubles inner quotes and gives backslashes no meaning. Spark's defaults differ.
 CSV_DIALECT = {
@@ -18,33 +19,34 @@ CSV_DIALECT = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row of `file_name` and `line` per line, empty lines included."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
+    """One row of `line_id`, `file_name` and `line` per line, empty lines included.
+
+    This `line_id` is a struct that sorts in reading order, files by path. It costs nothing, but
+    holds only within one pass, since Spark may split the files differently for the next.
+    """
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    split = F.col("_metadata.file_block_start").alias("split")
+    position = F.struct(file_name, split, F.monotonically_increasing_id().alias("row"))
+    text = spark.read.text(path)
+    return text.select(position.alias("line_id"), file_name, F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lines` with `line_id`, counting from 1 through the files in order of their paths.
+    """`read_lines` with a lasting `line_id` that counts from 1, and `opens_file` on first lines.
 
-    `opens_file` marks each file's first line. A first pass counts the lines of every file split,
-    so that large files are still read in parallel and no line is shuffled.
+    The lines are saved as read and counted per file split. So large files are still read in
+    parallel, and no line is shuffled.
     """
-    split = ["file_name", "_split"]
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    splits = lines.groupBy(split).agg(F.count("*").alias("_lines"), F.min("_row").alias("_first"))
-    offsets = sum_before(splits, [], split, "_lines", "_earlier")
-    place = F.col("_row") - F.col("_first")
+    split = ["file_name", "split"]
+    lines = materialize(read_lines(spark, path).select("line_id.*", "line"))
+    splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.min("row").alias("first"))
+    offsets = sum_before(splits, [], split, "lines", "earlier")
+    place = F.col("row") - F.col("first")
     return lines.join(broadcast_if_small(offsets), split).select(
-        (F.col("_earlier") + place + 1).alias("line_id"),
+        (F.col("earlier") + place + 1).alias("line_id"),
         "file_name",
         "line",
-        ((F.col("_split") == 0) & (place == 0)).alias("opens_file"),
+        ((F.col("split") == 0) & (place == 0)).alias("opens_file"),
     )
 
 
@@ -59,9 +61,9 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 def read_delimited(
     spark: SparkSession, path: str, separator: str = ";", header: bool = False
 ) -> DataFrame:
-    """Numbered lines with their `fields`: no quoting, and rows of any width."""
-    lines = read_numbered_lines(spark, path)
-    return split_records(drop_headers(lines) if header else lines, separator)
+    """Lines with their `fields`: no quoting, and rows of any width."""
+    lines = drop_headers(read_numbered_lines(spark, path)) if header else read_lines(spark, path)
+    return split_records(lines, separator)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

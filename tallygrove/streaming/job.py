@@ -69,12 +69,12 @@ class StreamJob(ABC):
 
         Each delivery lands as a whole, and the job resumes from its checkpoint for each.
         """
-        order = F.expr(self.arrival_order).cast("double")
-        first, last = backlog.agg(F.min(order), F.max(order)).first()
-        if first is not None:
+        order = F.expr(self.arrival_order)
+        shares = [number / deliveries for number in range(deliveries)]
+        starts = backlog.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0]
+        if starts:
             work = scratch(self.spark)
-            stretch = (last - first) / deliveries or 1.0
-            number = F.least(F.floor((order - first) / stretch), F.lit(deliveries - 1))
+            number = sum(((order > start).cast("int") for start in starts[1:]), F.lit(0))
             parcels = backlog.withColumn("delivery", number)
             parcels.write.partitionBy("delivery").parquet(f"{work}/waiting")
             waiting = Folder(self.spark, f"{work}/waiting")

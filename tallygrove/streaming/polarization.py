@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrove.functions.aggregates import spread_from_sums
 from tallygrove.functions.numbers import snap_to_zero
-from tallygrove.functions.scores import spread_from_sums
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import USUAL_EVIDENCE, Evidence, with_score
@@ -53,8 +53,12 @@ class TopPolarizing(RatingJob):
         return stream.where(all_present("user_id")).select("user_id", "movie_id", "rating")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = rows.selectExpr(
-            "user_id", "1 AS n", "int(rating IS NOT NULL) AS rated", "rating AS total"
+        arrived = checkpoint(
+            rows.groupBy("user_id").agg(
+                F.count("*").alias("n"),
+                F.count("rating").alias("rated"),
+                F.sum("rating").alias("total"),
+            )
         )
         together(
             self.spark,
@@ -71,20 +75,19 @@ class TopPolarizing(RatingJob):
         def with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
             return earlier.selectExpr("*", "true AS old").union(new.selectExpr("*", "false"))
 
-        moved = checkpoint(
-            with_earlier(arrived, self.user_sums.read(before=batch))
+        known = self.user_sums.read(before=batch).join(arrived, "user_id", "left_semi")
+        moved = (
+            with_earlier(arrived, known)
             .groupBy("user_id")
             .agg(
                 F.sum("n").alias("user_rows"),
-                F.bool_and("old").alias("idle"),
                 F.expr("try_divide(sum(if(old, total, 0)), sum(if(old, rated, 0))) AS old_mean"),
                 F.expr("try_divide(sum(total), sum(rated)) AS new_mean"),
             )
-            .where("NOT idle")
         )
         ratings = with_earlier(rows, self.history.read(before=batch))
         postings = (
-            lookup(ratings, moved, ["user_id"])
+            lookup(ratings, moved, ["user_id"], size="user_rows")
             .where(all_present("user_rows"))
             .selectExpr("*", "stack(2, 1, new_mean, -1, old_mean) AS (sign, mean)")
             .where("old OR sign = 1")

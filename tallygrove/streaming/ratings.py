@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallygrove.functions.aggregates import spread_from_sums
 from tallygrove.functions.numbers import snap_to_zero
-from tallygrove.functions.scores import spread_from_sums
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.deliveries import is_late
@@ -116,10 +116,9 @@ class RatingFeed(RatingJob):
 def _close_past_days(tallies: DataFrame) -> DataFrame:
     """Keep two tallies per user: the last day of arrival, which may go on, and all days before."""
     day = F.col("arrived_on")
-    by_day = summed("user_id", "arrived_on")
-    # One row per day is left, so the calendar bounds each user's window.
+    # Tallies are per day, so the calendar bounds each user's window.
     is_last = day == F.max(day).over(Window.partitionBy("user_id"))
-    return by_day(by_day(tallies).withColumn("arrived_on", F.when(is_last, day)))
+    return summed("user_id", "arrived_on")(tallies.withColumn("arrived_on", F.when(is_last, day)))
 
 
 class RunningResiduals(RatingJob):
@@ -148,7 +147,8 @@ class RunningResiduals(RatingJob):
         )
         by_arrival = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("arrived_on"))
         earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
-        days = summed(*user_day)(arrived.unionByName(self.tallies.read(before=batch)))
+        known = self.tallies.read(before=batch).join(arrived, "user_id", "left_semi")
+        days = summed(*user_day)(arrived.unionByName(known).repartition("user_id"))
         priors = days.select(
             *user_day,
             "n",

@@ -23,6 +23,7 @@ WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 TREE = "\N{DECIDUOUS TREE}"
 LIGATURE = "\N{LATIN SMALL LIGATURE FI}"
 BIG_ID = 2**53 + 1
+RATINGS_HEADER = "userId,movieId,rating,timestamp"
 
 MOVIE_IDS = [-3, 0, *range(1, 36), BIG_ID]
 GENRES = ["Drama", "Drama|Comedy", "Horror|Horror", "drama| Comedy", "Épopée|", "", None]
@@ -40,8 +41,8 @@ TITLES = [
     "",
     None,
 ]
-ODD_NUMBERS = ["", "0", "-1", "12,5", "12 m", "NaN", "inf", "1299d", "+12", "0012", "1.2e1", "1e999"]
-ODD_COMMUNES = ["", "BOIS", "Valmorne 7", "12ème", "99016", "116E", "21E 5", "21 E 5", "3\xa0e", "0"]
+ODD_NUMBERS = ";0;-1;12,5;12 m;NaN;inf;1299d;+12;0012;1.2e1;1e999".split(";")
+ODD_COMMUNES = ";BOIS;Valmorne 7;12ème;99016;116E;21E 5;21 E 5;3\xa0e;0".split(";")
 ODD_POSITIONS = ["", "inconnu", "46,3, 3,4", "0, 0", "91, 3", "46.3 ,3.4", "1e1,.5", "46.3, 3.4, 1"]
 ODD_DATES = ["", "2023-02-30", "2023-1-5", "0000-01-01", "2024-02-29", "1500-03-01"]
 ODD_CLOCKS = [
@@ -74,7 +75,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         folder,
         ratings=ratings,
         movies=movies,
-        rating_csv_lines=_as_files(random, _rating_lines(ratings), "userId,movieId,rating,timestamp"),
+        rating_csv_lines=_as_files(random, _rating_lines(ratings), RATINGS_HEADER),
         movie_csv_lines=_as_files(random, _movie_lines(movies), "movieId,title,genres"),
         tree_lines=_as_files(random, list(_tree_lines(random)), "position;;;;;;;;;;;genre;espece"),
         text_lines=_as_files(random, [_text(random, " ") for _ in range(300)], ""),
@@ -98,7 +99,8 @@ def _moment(random: Random) -> datetime:
 
 def _ratings(random: Random) -> Iterator[tuple]:
     def delivered(user, movie, stars, moment):
-        values = [None if random.random() < 0.015 else cell for cell in (user, movie, stars, moment)]
+        given = (user, movie, stars, moment)
+        values = [None if random.random() < 0.015 else cell for cell in given]
         return *values, moment.date() + timedelta(days=random.choice([0, 0, 0, 0, 1, 7, 8, 200]))
 
     traits = {movie: random.gauss(0, 1) for movie in MOVIE_IDS}
@@ -111,7 +113,8 @@ def _ratings(random: Random) -> Iterator[tuple]:
             for _ in range(random.choice([1] * 12 + [2])):
                 yield delivered(user, movie, stars, moment)
     for _ in range(700):
-        yield delivered(1, *random.choice([(1, 4.5), (1, 5.0), (2, 1.0), (3, 2.0)]), _moment(random))
+        movie, stars = random.choice([(1, 4.5), (1, 5.0), (2, 1.0), (3, 2.0)])
+        yield delivered(1, movie, stars, _moment(random))
         # Clocks in the tests' session zone skip this hour.
         yield delivered(1, 1, 4.0, datetime(2024, 9, 8, 0, 20))
     yield delivered(500, 700, None, _moment(random))
@@ -129,13 +132,14 @@ def _rating_lines(ratings: list[tuple]) -> list[str]:
     return lines + [
         *("", "1,2,3", "1,2,3,4,", '1,"2,3,4', '1,2"",3,4', ' "1",2,3,4', ",,,", " 1 , +2 ,.5, "),
         *("guest,1,2,3", "7.0,1,2,3", "1,1,NaN,3", "1,1,1e999,3", f"{2**63},1,2,3", "1\t,1,2,3"),
-        *('"1,5",1,2,3', "userId,movieId,rating,timestamp", f"1,1,2,{2**31}", "1,2,3,4\x85"),
+        *('"1,5",1,2,3', RATINGS_HEADER, f"1,1,2,{2**31}", "1,2,3,4\x85"),
     ]
 
 
 def _movie_lines(movies: list[tuple]) -> list[str]:
     return [_csv_line(movie) for movie in movies] + [
-        *("", "1,Again,Drama", '" 02 ","",""', "x,Bad id,Drama", ",No id,Drama", "50,One, two,Drama"),
+        *("", "1,Again,Drama", '" 02 ","",""'),
+        *("x,Bad id,Drama", ",No id,Drama", "50,One, two,Drama"),
         *('51,"Open,Drama', "52,Short", '53,"' + 'long "", ' * 5_000 + '",Drama', "1,Again,Drama"),
     ]
 
@@ -146,9 +150,11 @@ def _tree_lines(random: Random) -> Iterator[str]:
         return f"\xa0 {value}\t{WIDE_SPACE}" if random.random() < 0.05 else value
 
     # One dense garden, a looser one, and groups at the date line and at a pole.
-    places = [(46.3, 3.4, 1e-4, 1)] * 3 + [(46.3004, 3.4, 2e-4, 2), (0, 180, 1e-4, 3), (90, 0, 1e-4, 4)]
+    places = [(46.3, 3.4, 1e-4, 1)] * 3 + [(46.3004, 3.4, 2e-4, 2)]
+    places += [(0, 180, 1e-4, 3), (90, 0, 1e-4, 4)]
     names = ["Abus alba"] * 30 + ["abus Alba", "Abus albaa", "Abus alb", "Abus olba", "Abus abla"]
-    names += ["Zelus sp. x"] * 8 + ["zelus sp. x", "Érus a", f"Abus {TREE}", f"Abus {LIGATURE}", "Abus "]
+    names += ["Zelus sp. x"] * 8 + ["zelus sp. x", "Érus a"]
+    names += [f"Abus {TREE}", f"Abus {LIGATURE}", "Abus "]
     for _ in range(900):
         lat, lon, spread, district = random.choice(places)
         lat, lon = random.gauss(lat, spread), (random.gauss(lon, spread) + 180) % 360 - 180
@@ -172,7 +178,8 @@ def _tree_lines(random: Random) -> Iterator[str]:
 
 def _text(random: Random, gaps: str) -> str:
     words = ["la"] * 9 + ["La", "la,", "", "", "a\tb", "a\xa0b", "é", "e\N{COMBINING ACUTE ACCENT}"]
-    words += ["z", TREE, LIGATURE, "'\"", "w" * 1_200, *(f"w{random.randrange(300)}" for _ in range(6))]
+    words += ["z", TREE, LIGATURE, "'\"", "w" * 1_200]
+    words += [f"w{random.randrange(300)}" for _ in range(6)]
     chosen = random.choices(words, k=random.choice([0, 1, 2, 12, 40]))
     return "".join(word + random.choice(gaps) for word in chosen)[:-1]
 

@@ -136,8 +136,8 @@ def tree_groves(result, table):
     links = table("tree_neighbours").query("metres <= 10")[["line_id", "other_line"]]
     grove = lowest_linked([*_rows(links), *zip(trees.line_id, trees.line_id)])
     sizes, tallest = Counter(grove.values()), {}
-    by_height = trees.dropna(subset="height_m").sort_values(["height_m", "line_id"], ascending=[0, 1])
-    for line in by_height.line_id:
+    measured = trees.dropna(subset="height_m")
+    for _, line in sorted(zip(-measured.height_m, measured.line_id)):
         tallest.setdefault(grove[line], line)
     expected = [
         (tree, int(grove[line]), sizes[grove[line]], bool(tallest.get(grove[line]) == line))
@@ -251,7 +251,8 @@ def reputation_weighted_ratings(result, table):
     rows = _complete_ratings(table)
     rows = rows.assign(score=rows.groupby("movie_id").rating.transform("mean"))
     for _ in range(10):
-        weight = 1 / (0.25 + ((rows.rating - rows.score) ** 2).groupby(rows.user_id).transform("mean"))
+        errors = (rows.rating - rows.score) ** 2
+        weight = 1 / (0.25 + errors.groupby(rows.user_id).transform("mean"))
         weighted = (weight * rows.rating).groupby(rows.movie_id).transform("sum")
         rows["score"] = weighted / weight.groupby(rows.movie_id).transform("sum")
     expected = rows.groupby("movie_id").agg({"rating": ["size", "mean"], "score": "first"})
@@ -264,7 +265,8 @@ def user_taste_clusters(result, table):
     assert_rows(_rows(result[["user_id", "n"]]), _rows(sizes[sizes >= 20].reset_index()))
     if len(result):
         by_genre = rows.merge(table("movie_genres")).groupby(["user_id", "genre"]).resid
-        vectors = (by_genre.sum() / (by_genre.size() + 5)).unstack().reindex(result.user_id).fillna(0)
+        tastes = by_genre.sum() / (by_genre.size() + 5)
+        vectors = tastes.unstack().reindex(result.user_id).fillna(0)
         centres = vectors.groupby(result.cluster_id.to_numpy()).mean()
         distances = np.linalg.norm(vectors.to_numpy()[:, None] - centres.to_numpy(), axis=2)
         own = centres.index.get_indexer(result.cluster_id)

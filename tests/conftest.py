@@ -9,6 +9,8 @@ from tallygrove.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import lowered_limits
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             # On tiny tables, compiling and describing plans takes longer than running them.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "America/Santiago",

@@ -1,4 +1,4 @@
-"""Comparisons and builders that the tests share."""
+"""Comparisons and settings that the tests share."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import components, cooccurrence, group_fits, joins, matrix, proximity
 from tallygrove.sources import stored
-from tallygrove.sources.tables import LINES, SCHEMAS
+from tallygrove.sources.tables import SCHEMAS
 from tallygrove.statements import statement
 
 NO_AUTOMATIC_BROADCASTS = {
@@ -85,12 +85,6 @@ def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> Non
     assert_rows(result, expected.fetchall())
 
 
-def lines_table(spark: SparkSession, *files: Iterable[str]) -> DataFrame:
-    """A table of numbered lines, with one file per argument."""
-    lines = [(f"file_{number}", line) for number, file in enumerate(files) for line in file]
-    return spark.createDataFrame([(at, *line) for at, line in enumerate(lines, 1)], LINES)
-
-
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

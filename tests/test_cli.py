@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tallygrove import cli
 from tallygrove.plans.trees.register import TreeRegister
 from tests.awkward_tables import tree_line
-from tests.helpers import assert_matches_statement, assert_rows
+from tests.helpers import assert_matches_statement, assert_rows, stated
 
 TREES = """\
 geo;;;commune;;;adresse;circ;hauteur;;;genre;espece
@@ -102,6 +102,19 @@ def test_polarizing_movies(run, tmp_path, monkeypatch, capsys, header):
     assert written_rows(by_genre, "genre") == [("Comedy",), ("Drama",)]
 
 
+def test_raw_files_give_the_same_rankings_as_their_table_of_lines(run, sample_dir, tmp_path):
+    for table in ("rating_csv_lines", "movie_csv_lines"):
+        for name, lines in stated(sample_dir, table).sort_values("line_id").groupby("file_name"):
+            (tmp_path / name).write_text("\n".join(lines.line) + "\n", "utf-8")
+    run("polarizing", "--data-dir", tmp_path, "--output", tmp_path / "reports")
+    expected = stated(sample_dir, "polarizing_reports_from_csv").fillna({"title": ""})
+    expected = expected.sort_values(["genre", "rk"], na_position="first")
+    for report, file in (("global", "top_global.csv"), ("genre", "top5_by_genre.csv")):
+        lines = expected[expected.report == report]
+        written = written_rows(tmp_path / "reports" / file, "title", "n")
+        assert written == list(zip(lines.title, map(str, lines.n)))
+
+
 def test_flags_beat_the_environment_which_beats_defaults(monkeypatch):
     monkeypatch.setenv("TALLYGROVE_MIN_N", "5")
     monkeypatch.setenv("TALLYGROVE_TOP", "3")
@@ -122,7 +135,8 @@ def test_load_quarantines_lines_with_their_origin(spark, run, tmp_path):
     run("load", "movies", tmp_path / "movies.csv", tmp_path)
     loaded = spark.read.parquet(str(tmp_path / "movies"))
     assert_rows(loaded.select("line_id", "movie_id"), [(2, 10), (3, 30), (4, 40)])
-    rejected = spark.read.parquet(str(tmp_path / "quarantine")).where("file_name LIKE '%/movies.csv'")
+    rejected = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rejected.first().file_name.endswith("/movies.csv")
     expected = [("10,Again,", "repeat"), ('50,"Open', "format"), ("x,Bad id,", "value")]
     assert_rows(rejected.select("line", "status"), expected)
 

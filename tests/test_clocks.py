@@ -57,8 +57,8 @@ def test_raise_mode_names_the_clock_and_its_fault(spark):
 def test_a_late_invalid_entry_moves_its_whole_batch_to_quarantine(spark, tmp_path):
     day = datetime(2024, 1, 1)
     entries = [(1, 1, day, "0:0:1"), (1, 1, day, "0:0:1"), (2, None, None, "0:0:2")]
-    loaded = StoredTable(spark, str(tmp_path / "entries"), "entry_id bigint, seconds bigint")
-    rejected = StoredTable(spark, str(tmp_path / "quarantine"), "entry_id bigint, first_error string")
+    loaded = StoredTable(spark, f"{tmp_path}/entries", "entry_id bigint, seconds bigint")
+    rejected = StoredTable(spark, f"{tmp_path}/quarantine", "entry_id bigint, first_error string")
 
     strict_load(spark.createDataFrame(entries, CLOCK_ENTRIES), str(tmp_path))
     assert_rows(loaded.read(), [(1, 1), (2, 2)])

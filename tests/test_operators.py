@@ -87,7 +87,7 @@ def test_running_figures_equal_a_plain_window(skewed):
 
 def test_median_is_exact(skewed):
     expected = skewed.groupBy("key").agg(F.median("value"))
-    assert_rows(grouping.median_by(skewed, ["key"], "value", "median"), expected)
+    assert_rows(ordering.median_by(skewed, ["key"], "value", "median"), expected)
 
 
 def test_group_maximum_keeps_all_ties(skewed):
@@ -145,7 +145,7 @@ def test_shared_row_sums_with_long_rows_and_hot_columns(spark, as_if_huge):
 def test_radius_counts_are_exact_in_a_crowd(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(proximity, "SITES_PER_CUBE", 5)
     random = Random(3)
-    trees = [(random.gauss(46, 1e-4), random.gauss(3, 1e-4), random.randrange(3)) for _ in range(400)]
+    trees = [(random.gauss(46, 1e-4), random.gauss(3, 1e-4), tree % 3) for tree in range(400)]
     trees = spark.createDataFrame(trees + trees[:1] * 200, "lat double, lon double, label int")
     points = trees.select(*to_point("lat", "lon"), "label")
     rows = points.collect()

@@ -55,7 +55,8 @@ def test_thickest_trees_are_picked_before_any_row_is_shuffled(table, plan):
 
 
 def test_csv_lines_are_parsed_where_they_lie(table, plan):
-    assert "Exchange hashpartitioning" not in plan(csv_feeds.parse_ratings(table("rating_csv_lines")))
+    text = plan(csv_feeds.parse_ratings(table("rating_csv_lines")))
+    assert "Exchange hashpartitioning" not in text
 
 
 def test_scores_prune_their_scan_and_compute_user_means_once(table, plan):

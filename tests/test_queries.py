@@ -19,7 +19,8 @@ def outcomes(request, spark) -> dict[str, Future]:
     The awkward tables are run under lowered limits, to take the paths meant for skewed data.
     """
     data_dir = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "outcomes" in item.fixturenames]
     names = [case["name"] for case in cases if case["outcomes"] == request.param]
     limits = lowered_limits(spark) if request.param == "awkward_dir" else nullcontext()
     with limits, ThreadPoolExecutor(6) as pool:

@@ -1,4 +1,4 @@
-"""Round trips through files and stored tables."""
+"""Writing files and stored tables, and reading them back."""
 
 import csv
 from pathlib import Path

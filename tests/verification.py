@@ -11,7 +11,7 @@ from tests.helpers import assert_matches_statement, stated, to_pandas
 
 
 def verify(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail unless the query agrees with its SQL statement or, lacking one, its brute-force check."""
+    """Fail unless the query agrees with its SQL statement, or else its brute-force check."""
     result = named_queries()[name](spark, data_dir)
     if name in statement_names():
         assert_matches_statement(result, data_dir, name)
