@@ -148,6 +148,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = STREAMS_WITH_CATALOG[args.job](spark, args.output, movies)
     else:
         raise SystemExit(f"{args.job} needs --movies")
+    if args.backfill:
+        job.backfill(spark.read.schema(job.source_schema).parquet(args.backfill), args.landing)
     if args.every:
         job.start(args.landing, processingTime=args.every).awaitTermination()
     else:
@@ -219,6 +221,7 @@ def build_parser() -> ArgumentParser:
 
     stream = command("stream", _stream, "landing", "output", job=[*STREAMS, *STREAMS_WITH_CATALOG])
     stream.add_argument("--movies", help="the Parquet catalogue, for jobs that show titles")
+    stream.add_argument("--backfill", help="a Parquet table of past rows, to be fed in first")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 

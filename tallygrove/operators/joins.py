@@ -27,12 +27,9 @@ def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*(prefix + name for name in rows.columns))
 
 
-def _same_key(left: Sequence[Column], right: Sequence[str], null_safe: bool) -> Column:
-    tests = (
-        key.eqNullSafe(F.col(name)) if null_safe else key == F.col(name)
-        for key, name in zip(left, right)
-    )
-    return reduce(and_, tests)
+def _same_key(left: Sequence[str], right: Sequence[str], prefix: str, null_safe: bool) -> Column:
+    equals = "<=>" if null_safe else "="
+    return F.expr(" AND ".join(f"`{a}` {equals} `{prefix}{b}`" for a, b in zip(left, right)))
 
 
 def join_null_safe(
@@ -40,7 +37,7 @@ def join_null_safe(
 ) -> DataFrame:
     """`left.join(right, keys, how)` in which null matches null, as it does in `groupBy`."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = _same_key([F.col(key) for key in keys], list(aliases.values()), null_safe=True)
+    condition = _same_key(keys, keys, "_right_", null_safe=True)
     joined = left.join(right.withColumnsRenamed(aliases), condition, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
@@ -73,19 +70,16 @@ def lookup(
     else:
         counted = rows.groupBy(keys).agg(F.count("*").alias("_rows"))
         hot = join_null_safe(_hottest(counted, "_rows"), table, keys, "left")
-    is_hot = F.col(f"_hot_{size or '_rows'}").isNotNull()
+    is_hot = f"`_hot_{size or '_rows'}` IS NOT NULL"
 
-    plain = [F.col(key) for key in keys]
+    # Unlike a random salt, the source partition is the same when a lost task is run again.
     salt = F.spark_partition_id().cast(rows.schema[keys[0]].dataType)
-    on_hot = _same_key(plain, [f"_hot_{key}" for key in keys], null_safe=True)
-    on_rest = _same_key([F.col("_key"), *plain[1:]], [f"_rest_{key}" for key in keys], null_safe)
-    found = [
-        F.when(is_hot, F.col(f"_hot_{name}")).otherwise(F.col(f"_rest_{name}")).alias(name)
-        for name in values
-    ]
+    on_hot = _same_key(keys, keys, "_hot_", null_safe=True)
+    on_rest = _same_key(["_key", *keys[1:]], keys, "_rest_", null_safe)
+    found = [F.expr(f"if({is_hot}, `_hot_{name}`, `_rest_{name}`) AS `{name}`") for name in values]
     return (
         rows.join(F.broadcast(_prefixed(hot, "_hot_")), on_hot, "left")
-        .withColumn("_key", F.when(is_hot, salt).otherwise(plain[0]))
+        .withColumn("_key", F.when(F.expr(is_hot), salt).otherwise(F.col(keys[0])))
         .join(_prefixed(table, "_rest_"), on_rest, "left")
         .select(*rows.columns, *found)
     )

@@ -10,6 +10,7 @@ from tallygrove.functions.strings import blank_to_null
 from tallygrove.operators.records import (
     computed_once,
     drop_blank,
+    field,
     keep_numeric,
     require_width,
     select_fields,
@@ -64,7 +65,7 @@ def parse_inventory(lines: DataFrame) -> DataFrame:
     """Give each line a `status` of `ok`, `short` or `header`, and typed values if it is `ok`."""
     status = (
         F.when(too_short_for("circumference"), "short")
-        .when(F.col("gps") == HEADER_START, "header")
+        .when(field(FIELDS["gps"]) == HEADER_START, "header")
         .otherwise("ok")
     )
     position = F.col("position")
@@ -80,7 +81,7 @@ def parse_inventory(lines: DataFrame) -> DataFrame:
         "species": blank_to_null(F.col("species")),
         "surveyed_on": to_date(F.col("surveyed_on")),
     }
-    judged = computed_once(records(lines), status=status)
+    judged = computed_once(split_records(lines, SEPARATOR), status=status)
     usable = judged.withColumn("fields", F.when(F.col("status") == "ok", F.col("fields")))
     return (
         select_fields(usable, FIELDS)

@@ -7,24 +7,24 @@ from tallygrove.plans.clocks.devices import ACCEPTED, REJECTED
 from tallygrove.sources.tables import CLOCK_ENTRIES
 from tallygrove.sources.workspace import checkpoint
 from tallygrove.sources.writers import together
-from tallygrove.streaming.job import StreamJob, first_arrivals, summed
+from tallygrove.streaming.job import StatefulJob, summed
 
 
-class ClockValidation(StreamJob):
+class ClockValidation(StatefulJob):
     """Routes each entry, once, to a clean table or to quarantine, and counts outcomes per day."""
 
     source_schema = CLOCK_ENTRIES
     arrival_order = "entry_id"
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
+        super().__init__(spark, output, state_partitions)
         self.entries = self.table("entries", ACCEPTED)
         self.quarantine = self.table("quarantine", REJECTED)
         schema = "sent_on date, outcome string, n_entries bigint"
         self.outcomes = self.table("outcomes", schema, summed("sent_on", "outcome"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clock_seconds(first_arrivals(stream, stream.columns))
+        return clock_seconds(self.first_arrivals(stream, stream.columns))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         judged = checkpoint(rows)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the file source, the checkpoint, and replay of a backlog."""
+"""What all streaming jobs share: the file source, the checkpoint, and backfills."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -9,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallygrove.sources.files import Folder
 from tallygrove.sources.stored import StoredTable
-from tallygrove.sources.workspace import scratch
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -64,25 +70,34 @@ class StreamJob(ABC):
         """Process the files that are new since the last run, and stop."""
         self.start(landing, availableNow=True).awaitTermination()
 
-    def replay(self, backlog: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Backfill from a table, fed to the job in order of arrival, and return the `result`.
+    def backfill(
+        self, backlog: DataFrame, landing: str | None = None, deliveries: int = 3
+    ) -> DataFrame:
+        """Feed a table of past rows to the job in order of arrival, and return the `result`.
 
-        Each delivery lands as a whole, and the job resumes from its checkpoint for each.
+        The table is cut into deliveries once, and each is moved to the landing folder when the job
+        has caught up with the one before. A second call therefore resumes and repeats nothing.
         """
+        home = Folder(self.spark, self.output)
+        if "backlog" not in home.names():
+            with home.staging() as staging:
+                numbered = backlog.withColumn("delivery", self._delivery_no(backlog, deliveries))
+                numbered.write.partitionBy("delivery").parquet(staging)
+                home.adopt(staging, "backlog")
+        waiting = Folder(self.spark, home.child("backlog"))
+        landed = Folder(self.spark, landing or home.child("landing"))
+        if landed.names():
+            self.catch_up(landed.path)
+        for name in sorted(waiting.names(), key=lambda name: int(name.split("=")[1])):
+            landed.adopt(waiting.child(name), name.replace("=", "-"))
+            self.catch_up(landed.path)
+        return self.result()
+
+    def _delivery_no(self, backlog: DataFrame, deliveries: int) -> Column:
         order = F.expr(self.arrival_order)
         shares = [number / deliveries for number in range(deliveries)]
-        starts = backlog.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0]
-        if starts:
-            work = scratch(self.spark)
-            number = sum(((order > start).cast("int") for start in starts[1:]), F.lit(0))
-            parcels = backlog.withColumn("delivery", number)
-            parcels.write.partitionBy("delivery").parquet(f"{work}/waiting")
-            waiting = Folder(self.spark, f"{work}/waiting")
-            landing = Folder(self.spark, f"{work}/landing")
-            for name in sorted(waiting.names(), key=lambda name: int(name.split("=")[1])):
-                landing.adopt(waiting.child(name), name.replace("=", "-"))
-                self.catch_up(landing.path)
-        return self.result()
+        starts = backlog.agg(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
+        return sum(((order > start).cast("int") for start in starts[1:]), F.lit(0))
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         self.apply(rows, batch)
@@ -90,6 +105,36 @@ class StreamJob(ABC):
             table.tidy()
 
 
+class StatefulJob(StreamJob):
+    """A job whose `prepare` keeps state. That state is never expired, so it is kept in RocksDB.
+
+    The checkpoint fixes `state_partitions` for good, and each of them is committed in every batch.
+    The default of one per core suits a cluster that is at its working size when the job first runs.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
+        # A session of its own keeps these settings away from the caller's other jobs.
+        session = spark.newSession()
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        own = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
+        for name, value in (spark.conf.getAll | own).items():
+            if session.conf.isModifiable(name) or name in own:
+                session.conf.set(name, value)
+        super().__init__(session, output)
+
+    @staticmethod
+    def first_arrivals(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+        """Emit each key once, in the first batch that has it, with aggregates over its rows there.
+
+        Unlike `dropDuplicates`, this reduces a flood of copies before the shuffle, and lets the
+        caller say which copy counts.
+        """
+        # Spark fixes the current time per batch and logs it, so a repeated batch gets the same one.
+        stamped = stream.withColumn("_batch_time", F.current_timestamp())
+        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+        return stamped.groupBy(*keys).agg(is_new, *figures).where("_is_new").drop("_is_new")
+
+
 def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The `combine` of a table in which all columns but the keys add up."""
 
@@ -98,15 +143,3 @@ def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
         return rows.groupBy(*keys).agg(*sums)
 
     return combine
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Emit each key once, in the first batch that has it, with aggregates over its rows there.
-
-    Unlike `dropDuplicates`, this reduces a flood of copies before the shuffle and lets the caller
-    say which copy counts. It needs update mode, and keeps every key in the state store.
-    """
-    # Spark fixes the current time per batch and logs it, so a repeated batch gets the same one.
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return stamped.groupBy(*keys).agg(is_new, *figures).where("_is_new").drop("_is_new")

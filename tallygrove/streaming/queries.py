@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from a folder of tables in several deliveries."""
+"""The streaming jobs, backfilled from a folder of tables in several deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,52 +13,52 @@ from tallygrove.streaming.trees import HeightRecords, NewSpecies, ThickestTrees
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep word counts current while text files arrive."""
-    return WordCounts(spark, scratch(spark)).replay(read_table(spark, data_dir, "text_lines"))
+    return WordCounts(spark, scratch(spark)).backfill(read_table(spark, data_dir, "text_lines"))
 
 
 def stream_height_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an alert whenever a line beats its district's height record."""
-    return HeightRecords(spark, scratch(spark)).replay(read_table(spark, data_dir, "tree_lines"))
+    return HeightRecords(spark, scratch(spark)).backfill(read_table(spark, data_dir, "tree_lines"))
 
 
 def stream_thickest_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each district's thickest trees current, with all ties."""
-    return ThickestTrees(spark, scratch(spark)).replay(read_table(spark, data_dir, "tree_lines"))
+    return ThickestTrees(spark, scratch(spark)).backfill(read_table(spark, data_dir, "tree_lines"))
 
 
 def stream_new_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each genus and species the first time it appears."""
-    return NewSpecies(spark, scratch(spark)).replay(read_table(spark, data_dir, "tree_lines"))
+    return NewSpecies(spark, scratch(spark)).backfill(read_table(spark, data_dir, "tree_lines"))
 
 
 def stream_top_polarizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ranking of the 25 most polarizing movies current."""
     job = TopPolarizing(spark, scratch(spark), read_table(spark, data_dir, "movies"))
-    return job.replay(read_table(spark, data_dir, "ratings"))
+    return job.backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report volume and spread per day of rating, closing each day after a week's grace."""
-    return DailyRatings(spark, scratch(spark)).replay(read_table(spark, data_dir, "ratings"))
+    return DailyRatings(spark, scratch(spark)).backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw deliveries into a feed without redelivered rows, with title and genres."""
     job = RatingFeed(spark, scratch(spark), read_table(spark, data_dir, "movies"))
-    return job.replay(read_table(spark, data_dir, "ratings"))
+    return job.backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_running_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-bias each arriving rating by its user's mean over earlier deliveries."""
-    return RunningResiduals(spark, scratch(spark)).replay(read_table(spark, data_dir, "ratings"))
+    return RunningResiduals(spark, scratch(spark)).backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's ratings into sittings, to expose bulk rating."""
-    return RatingSittings(spark, scratch(spark)).replay(read_table(spark, data_dir, "ratings"))
+    return RatingSittings(spark, scratch(spark)).backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and route clock entries, counting outcomes per day."""
     job = ClockValidation(spark, scratch(spark))
-    return job.replay(read_table(spark, data_dir, "clock_entries"))
+    return job.backfill(read_table(spark, data_dir, "clock_entries"))

@@ -9,7 +9,7 @@ from tallygrove.plans.trees.inventory import in_districts, measured, named, reco
 from tallygrove.plans.trees.reports import at_district_max
 from tallygrove.sources.tables import LINES
 from tallygrove.sources.workspace import checkpoint
-from tallygrove.streaming.job import StreamJob, first_arrivals, summed
+from tallygrove.streaming.job import StatefulJob, StreamJob, summed
 
 
 class HeightRecords(StreamJob):
@@ -77,7 +77,7 @@ class ThickestTrees(StreamJob):
         return self.standings.read()
 
 
-class NewSpecies(StreamJob):
+class NewSpecies(StatefulJob):
     """Announces each genus and species the first time it appears.
 
     Files must land in order of `line_id`.
@@ -86,15 +86,15 @@ class NewSpecies(StreamJob):
     source_schema = LINES
     arrival_order = "line_id"
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
+        super().__init__(spark, output, state_partitions)
         self.announcements = self.table(
             "announcements",
             "genus string, species string, line_id bigint, file_name string, new_genus boolean",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(
+        return self.first_arrivals(
             named(records(stream)),
             ["genus", "species"],
             F.min("line_id").alias("line_id"),

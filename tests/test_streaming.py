@@ -1,5 +1,6 @@
 """Streaming jobs give the same results after crashes and under any division into batches."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import pairwise
 
@@ -30,7 +31,8 @@ JOBS = {
 }
 
 
-def crash_after_a_write(job, landing: str) -> None:
+@contextmanager
+def crash_after_a_write(job):
     """Stop the job after its first table has taken a batch, but before any other has."""
     commit = StoredTable._commit
 
@@ -42,7 +44,7 @@ def crash_after_a_write(job, landing: str) -> None:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "_commit", commit_and_crash)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
-            job.catch_up(landing)
+            yield
 
 
 def assert_side_tables(job, data_dir: str) -> None:
@@ -71,13 +73,23 @@ def test_crash_and_uneven_batches_change_nothing(spark, awkward_dir, tmp_path, n
     for batch, (start, end) in enumerate(pairwise(cuts)):
         pq.write_table(rows[start:end], landing / f"{batch}.parquet")
         if batch == 1:
-            crash_after_a_write(kind(spark, *arguments), str(landing))
+            with crash_after_a_write(doomed := kind(spark, *arguments)):
+                doomed.catch_up(str(landing))
         job = kind(spark, *arguments)
         job.catch_up(str(landing))
     assert_matches_statement(job.result(), awkward_dir, name)
     assert_side_tables(job, awkward_dir)
 
 
+def test_a_backfill_resumes_after_a_crash_and_never_repeats(spark, awkward_dir, tmp_path):
+    lines, job = read_table(spark, awkward_dir, "text_lines"), WordCounts(spark, str(tmp_path))
+    with crash_after_a_write(job):
+        job.backfill(lines)
+    for _ in range(2):
+        counts = WordCounts(spark, str(tmp_path)).backfill(lines)
+        assert_matches_statement(counts, awkward_dir, "stream_word_count")
+
+
 def deliver(job, landing, *ratings: tuple) -> None:
     job.spark.createDataFrame(list(ratings), RATINGS).write.mode("append").parquet(str(landing))
     job.catch_up(str(landing))
