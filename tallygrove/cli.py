@@ -2,7 +2,7 @@
 
 import inspect
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -208,6 +208,8 @@ def build_parser() -> ArgumentParser:
     clock = command("clock", _clock, "input")
     clock.add_argument("--mode", choices=["flag", "raise", "partial", "full"], default="flag")
     query = command("query", _query, "data_dir", name=list(named_queries()))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in named_queries().items())
     for printing in (clock, query):
         printing.add_argument("--output", help="a new Parquet table; without it, print some rows")
 
@@ -229,4 +231,7 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv)
-    args.run(build_session(f"tallygrove {args.command}", args.master), args)
+    try:
+        args.run(build_session(f"tallygrove {args.command}", args.master), args)
+    except FileExistsError as error:
+        raise SystemExit(f"tallygrove: {error}") from None

@@ -1,8 +1,6 @@
 """Joins that stay balanced under hot keys, and broadcasts behind a size check."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -44,7 +44,10 @@ def weight_within(points: DataFrame, radius_m: float, prune: Pruning | None = No
             sizes.where(F.col("count") > SITES_PER_CUBE), n=F.count("*")
         )
         if not figures["n"]:
-            settled.append(_reach(probes, _single_boxes(members), radius))
+            boxes = _single_boxes(members)
+            # Where no cube was ever crowded, none draws many probes, and a plain join is balanced.
+            met = _meet(probes, boxes) if settled else probes.join(boxes, "cube")
+            settled.append(_reach(met, radius))
             break
         side /= _SHRINK
         members = materialize(lookup(members, crowded, ["cube"], size="count"))
@@ -52,7 +55,7 @@ def weight_within(points: DataFrame, radius_m: float, prune: Pruning | None = No
         packed = members.where(F.col("count").isNotNull())
         packed = packed.withColumn("inner", F.xxhash64(cube_id(side), "label"))
         boxes = _single_boxes(loose).unionByName(_bounding_boxes(packed))
-        reached = materialize(_total(_reach(probes, boxes, radius), "cube"))
+        reached = materialize(_total(_reach(_meet(probes, boxes), radius), "cube"))
         settled.append(reached.where(F.col("cube").isNull()))
         undecided = reached.where(F.col("cube").isNotNull())
         if prune:
@@ -97,16 +100,16 @@ def _squared_length(part: str) -> Column:
     return F.expr(" + ".join(f"{part} * {part}".format(axis=axis) for axis in AXES))
 
 
-def _reach(probes: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
-    """The boxes that each probe touches. `cube` is where to look next, or null if all is inside."""
+def _meet(probes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Each probe with each of the few boxes in its cube, however many probes that cube draws."""
     box = F.struct(*(name for name in boxes.columns if name != "cube"))
     contents = boxes.groupBy("cube").agg(F.collect_list(box).alias("boxes"))
+    return lookup(probes, contents, ["cube"]).select(*_SITE, F.inline("boxes"))
+
+
+def _reach(met: DataFrame, radius: float) -> DataFrame:
+    """The boxes that each probe touches. `cube` is where to look next, or null if all is inside."""
     nearest = _squared_length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
     farthest = _squared_length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
-    next_cube = F.when(farthest > radius**2, F.col("inner"))
-    return (
-        lookup(probes, contents, ["cube"])
-        .select(*_SITE, F.inline("boxes"))
-        .where(nearest <= radius**2)
-        .select(*_SITE, "other", "weight", next_cube.alias("cube"))
-    )
+    next_cube = F.when(farthest > radius**2, F.col("inner")).alias("cube")
+    return met.where(nearest <= radius**2).select(*_SITE, "other", "weight", next_cube)

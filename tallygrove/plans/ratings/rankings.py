@@ -1,5 +1,7 @@
 """The most polarizing movies, overall and by category, and the files that publish them."""
 
+import json
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -14,31 +16,54 @@ from tallygrove.plans.ratings.polarization import (
     ranking_order,
 )
 from tallygrove.sources.stored import CsvTable
-from tallygrove.sources.workspace import checkpoint
+from tallygrove.sources.workspace import checkpoint, checkpoint_measured
 from tallygrove.sources.writers import in_report_order, preview, together, write_csv_file
 
 TOP_OVERALL = 25
 TOP_PER_GROUP = 5
 
-# The file names and columns of the two published rankings.
-OVERALL_FILE = "top_global.csv"
-OVERALL_COLUMNS = (
-    "movie_id title n resid_std prop_pos balance controversy mean_resid min_resid max_resid genres"
-).split()
-GENRE_FILE = "top5_by_genre.csv"
-GENRE_COLUMNS = "genre rk movie_id title n resid_std balance controversy".split()
-
 SCORED_CATALOG = (
     "movie_id bigint, genre_no int, genre string, title string, n bigint, controversy double"
 )
 
 
+@dataclass(frozen=True)
+class RankingFile:
+    """The name, columns and row order of a published ranking."""
+
+    name: str
+    columns: list[str]
+    order: list[str]
+
+    def write(self, ranking: DataFrame, folder: str) -> DataFrame:
+        """Replace the file in the folder, and return the ranking in the file's order."""
+        ranking = in_report_order(ranking, self.order)
+        lines = ranking.select(self.columns).withColumnRenamed("movie_id", "movieId")
+        write_csv_file(lines, f"{folder}/{self.name}")
+        return ranking
+
+
+OVERALL = RankingFile(
+    "top_global.csv",
+    "movie_id title n resid_std prop_pos balance controversy mean_resid min_resid max_resid "
+    "genres".split(),
+    order=["rk"],
+)
+BY_GENRE = RankingFile(
+    "top5_by_genre.csv",
+    "genre rk movie_id title n resid_std balance controversy".split(),
+    order=["genre", "rk"],
+)
+
+
 def top_polarizing(scores: DataFrame, movies: DataFrame, k: int = TOP_OVERALL) -> DataFrame:
     """The `k` best scores with place `rk`, title and genres. Unknown movies keep their places."""
-    best = checkpoint(top_k(scores, ranking_order(), k))
-    # Both broadcasts hold at most k rows, so the catalogue is scanned but never shuffled.
-    details = movies.join(F.broadcast(best.select("movie_id")), "movie_id", "left_semi")
-    return best.join(F.broadcast(details), "movie_id", "left").sortWithinPartitions("rk")
+    best, chosen = checkpoint_measured(
+        top_k(scores, ranking_order(), k), ids=F.to_json(F.collect_list("movie_id"))
+    )
+    # At most k movies pass this filter, which Parquet applies while reading.
+    details = F.broadcast(movies.where(F.col("movie_id").isin(json.loads(chosen["ids"]))))
+    return best.join(details, "movie_id", "left").select("rk", *OVERALL.columns)
 
 
 def top_by_genre(scores: DataFrame, movies: DataFrame, k: int = TOP_PER_GROUP) -> DataFrame:
@@ -48,7 +73,7 @@ def top_by_genre(scores: DataFrame, movies: DataFrame, k: int = TOP_PER_GROUP) -
     """
     entries = movies.select("movie_id", "title", F.explode(genre_list("genres")).alias("genre"))
     field = scores.join(entries, "movie_id", "left")
-    return top_n_per_group(field, ["genre"], ranking_order(), k).select(GENRE_COLUMNS)
+    return top_n_per_group(field, ["genre"], ranking_order(), k).select(BY_GENRE.columns)
 
 
 def top_by_decade(scores: DataFrame, movies: DataFrame, k: int = TOP_PER_GROUP) -> DataFrame:
@@ -68,14 +93,12 @@ def publish_overall(
     scores: DataFrame, movies: DataFrame, output: str, k: int = TOP_OVERALL
 ) -> DataFrame:
     """Print the overall ranking, replace its CSV file in the folder `output`, and return it."""
-    ranking = top_polarizing(scores, movies, k).select("rk", *OVERALL_COLUMNS)
-    return _publish(ranking, OVERALL_COLUMNS, ["rk"], f"{output}/{OVERALL_FILE}")
+    return _printed(OVERALL.write(top_polarizing(scores, movies, k), output))
 
 
 def publish_by_genre(scores: DataFrame, movies: DataFrame, output: str) -> DataFrame:
     """Print the ranking by genre, replace its CSV file in the folder `output`, and return it."""
-    ranking = top_by_genre(scores, movies)
-    return _publish(ranking, GENRE_COLUMNS, ["genre", "rk"], f"{output}/{GENRE_FILE}")
+    return _printed(BY_GENRE.write(top_by_genre(scores, movies), output))
 
 
 def publish_rankings(
@@ -86,22 +109,25 @@ def publish_rankings(
     k: int = TOP_OVERALL,
 ) -> DataFrame:
     """Score once, publish both rankings, and return their lines with the `report` of each."""
+    spark = ratings.sparkSession
     scores, catalog = together(
-        ratings.sparkSession,
+        spark,
         lambda: checkpoint(polarization_scores(ratings, evidence)),
         lambda: checkpoint(movies),
     )
-    overall = publish_overall(scores, catalog, output, k).withColumn("genre", F.lit(None))
-    by_genre = publish_by_genre(scores, catalog, output)
-    return overall.select(F.lit("global").alias("report"), *GENRE_COLUMNS).union(
-        by_genre.select(F.lit("genre"), *GENRE_COLUMNS)
+    overall, by_genre = together(
+        spark,
+        lambda: OVERALL.write(top_polarizing(scores, catalog, k), output),
+        lambda: BY_GENRE.write(top_by_genre(scores, catalog), output),
+    )
+    overall = _printed(overall).withColumn("genre", F.lit(None))
+    return overall.selectExpr("'global' AS report", *BY_GENRE.columns).union(
+        _printed(by_genre).selectExpr("'genre'", *BY_GENRE.columns)
     )
 
 
-def _publish(ranking: DataFrame, columns: list[str], order: list[str], path: str) -> DataFrame:
-    ranking = in_report_order(ranking, order)
+def _printed(ranking: DataFrame) -> DataFrame:
     preview(ranking, ranking.count())
-    write_csv_file(ranking.select(columns).withColumnRenamed("movie_id", "movieId"), path)
     return ranking
 
 

@@ -9,7 +9,7 @@ from tallygrove.operators.joins import join_null_safe, lookup
 from tallygrove.operators.ranking import top_n_per_group
 from tallygrove.operators.records import computed_once
 from tallygrove.sources.workspace import checkpoint
-from tallygrove.sources.writers import write_lines
+from tallygrove.sources.writers import require_new, write_lines
 
 
 def word_count(
@@ -25,6 +25,7 @@ def word_count(
 
 def save_word_count(lines: DataFrame, path: str, min_count: int | None = None) -> DataFrame:
     """Write `word_count` as lines of word, tab and count to a new folder, and return it."""
+    require_new(lines.sparkSession, path)
     counts = checkpoint(word_count(lines, min_count=min_count))
     write_lines(counts, F.concat_ws("\t", "word", "count"), path)
     return counts

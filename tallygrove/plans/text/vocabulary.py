@@ -9,7 +9,7 @@ from tallygrove.operators.grouping import count_by
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.ranking import top_n_per_group
-from tallygrove.sources.writers import write_lines
+from tallygrove.sources.writers import require_new, write_lines
 
 
 def file_words(lines: DataFrame) -> DataFrame:
@@ -33,6 +33,7 @@ def publish_vocabulary(lines: DataFrame, path: str) -> DataFrame:
 
     A line holds number, count, files and word between tabs; the word is last as it may hold tabs.
     """
+    require_new(lines.sparkSession, path)
     index = sorted_vocabulary(lines)
     write_lines(index, F.concat_ws("\t", "word_no", "count", "n_files", "word"), path)
     return index

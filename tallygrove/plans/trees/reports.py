@@ -9,7 +9,7 @@ from tallygrove.operators.grouping import sorted_set_by
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.ranking import argmax_row, top_k
 from tallygrove.plans.trees.inventory import in_districts, measured, named, records
-from tallygrove.sources.writers import in_report_order, write_report
+from tallygrove.sources.writers import in_report_order, require_new, write_report
 
 # The line formats of the reports.
 TALLEST_LINE = "GPS: %s | Hauteur (m): %s | Adresse: %s"
@@ -54,6 +54,7 @@ def species_by_genus(lines: DataFrame) -> DataFrame:
 
 def publish(report: DataFrame, path: str) -> DataFrame:
     """Write a report as one text file in a new folder, print it, and return its rows."""
+    require_new(report.sparkSession, path)
     report = in_report_order(report, ["line_no" if "line_no" in report.columns else "report_line"])
     write_report(report, "report_line", path)
     return report

@@ -24,9 +24,13 @@ class Folder:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._system.exists(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without the hidden ones that Spark's readers skip."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))

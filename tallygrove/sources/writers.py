@@ -13,6 +13,12 @@ from tallygrove.sources.readers import CSV_DIALECT
 from tallygrove.sources.workspace import checkpoint
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Fail at once if an output path is taken, rather than after the work is done."""
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"{path} already exists")
+
+
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     """Write one text line per row, in parallel, to a folder that must not exist yet."""
     rows.select(line).write.text(path)

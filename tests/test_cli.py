@@ -3,7 +3,6 @@
 import csv
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallygrove import cli
 from tallygrove.plans.trees.register import TreeRegister
@@ -66,7 +65,7 @@ def test_word_count(run, tmp_path):
     assert sorted(written_lines(tmp_path / "all")) == expected
     run("word-count", text, 2, "--output", tmp_path / "frequent")
     assert sorted(written_lines(tmp_path / "frequent")) == ["\t2", "a\t2"]
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(SystemExit, match="all already exists"):
         run("word-count", text, "--output", tmp_path / "all")
 
 
