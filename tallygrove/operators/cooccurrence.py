@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ LONG_ROW_ENTRIES = 5_000
 _SUMS = {"n": "1L", "sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
 _SCHEMA = "a bigint, b bigint, n bigint, sx double, sy double, sxx double, syy double, sxy double"
 _TILE = ["block_a", "block_b"]
+_SEGMENTS = ["a", "x", "b", "y"]
 
 
 def shared_row_sums(
@@ -77,7 +79,7 @@ def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
         *_TILE,
         F.pmod(F.xxhash64("r"), "shards").alias("shard"),
         F.when(F.col("shards") == 1, min_shared).otherwise(1).alias("minimum"),
-        *"axby",
+        *_SEGMENTS,
     )
     totals = (
         shards.repartition(task_count(cells.sparkSession, blocks**2), *_TILE, "shard")
@@ -107,23 +109,32 @@ def _add_rows(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _multiply_tile(tile: pa.Table) -> pa.Table:
     """Sum the sparse outer products of each row's cells (`a`, `x`) and (`b`, `y`)."""
-    lists = {name: tile[name].combine_chunks() for name in "axby"}
-    a, x, b, y = (values.flatten().to_numpy() for values in lists.values())
-    a_lengths, b_lengths = (lists[name].value_lengths().to_numpy() for name in "ab")
-    partners = np.repeat(b_lengths, a_lengths)
-    first_partner = np.repeat(np.cumsum(b_lengths) - b_lengths, a_lengths)
-    left = np.repeat(np.arange(len(a)), partners)
-    right = np.arange(len(left)) + (first_partner + partners - np.cumsum(partners))[left]
+    a, x, b, y = (pc.list_flatten(tile[name]).to_numpy() for name in _SEGMENTS)
+    left, right = _outer_positions(
+        pc.list_value_length(tile["a"]).to_numpy(), pc.list_value_length(tile["b"]).to_numpy()
+    )
     if tile["block_a"][0] == tile["block_b"][0]:
         once = a[left] < b[right]
         left, right = left[once], right[once]
+
+    # Count the rows of every column pair first: most pairs have too few to need their sums.
     a_ids, a_codes = np.unique(a, return_inverse=True)
     b_ids, b_codes = np.unique(b, return_inverse=True)
     pair_codes = a_codes[left] * len(b_ids) + b_codes[right]
     codes, pair, n = np.unique(pair_codes, return_inverse=True, return_counts=True)
     kept = n >= tile["minimum"][0].as_py()
     used = kept[pair]
-    x, y, pair = x[left[used]], y[right[used]], (np.cumsum(kept) - 1)[pair[used]]
-    sums = [np.bincount(pair, term).astype(float) for term in (x, y, x * x, y * y, x * y)]
+
+    x, y, kept_pair = x[left[used]], y[right[used]], (np.cumsum(kept) - 1)[pair[used]]
+    sums = [np.bincount(kept_pair, term).astype(float) for term in (x, y, x * x, y * y, x * y)]
     a_codes, b_codes = np.divmod(codes[kept], len(b_ids))
     return pa.table([a_ids[a_codes], b_ids[b_codes], n[kept], *sums], names=["a", "b", *_SUMS])
+
+
+def _outer_positions(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For two flattened list columns, the positions of both factors of each row's products."""
+    partners = np.repeat(b_lengths, a_lengths)
+    first_partner = np.repeat(np.cumsum(b_lengths) - b_lengths, a_lengths)
+    first_product = np.cumsum(partners) - partners
+    left = np.repeat(np.arange(len(partners)), partners)
+    return left, np.arange(len(left)) + (first_partner - first_product)[left]

@@ -64,10 +64,11 @@ def lookup(
     if size:
         # Both uses of the table then need the same columns, so Spark computes it only once.
         table = table.where(F.col(size) >= 0)
-        hot = _hottest(table, size)
+        hot = _hottest(table, keys, size)
     else:
-        counted = rows.groupBy(keys).agg(F.count("*").alias("_rows"))
-        hot = join_null_safe(_hottest(counted, "_rows"), table, keys, "left")
+        hot_keys = _hottest(rows.groupBy(keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+        entries = join_null_safe(table, F.broadcast(hot_keys), keys, "left_semi")
+        hot = join_null_safe(hot_keys, F.broadcast(entries), keys, "left")
     is_hot = f"`_hot_{size or '_rows'}` IS NOT NULL"
 
     # Unlike a random salt, the source partition is the same when a lost task is run again.
@@ -83,5 +84,6 @@ def lookup(
     )
 
 
-def _hottest(counted: DataFrame, size: str) -> DataFrame:
-    return counted.where(F.col(size) > HOT_KEY_ROWS).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+def _hottest(counted: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    hot = counted.where(F.col(size) > HOT_KEY_ROWS)
+    return hot.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)

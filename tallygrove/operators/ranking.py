@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.operators.joins import lookup
+from tallygrove.operators.records import all_present
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -41,8 +42,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], *precedence: Column |
 def rows_at_group_max(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
     """All rows tied for their group's greatest measure.
 
-    `n_tied` counts those rows, and `n_rows` all rows of the group.
+    `n_tied` counts those rows and `n_rows` the whole group. Rows with a null key have no group.
     """
+    rows = rows.where(all_present(*keys))
     maxima = (
         rows.groupBy(*keys, measure)
         .count()

@@ -22,7 +22,8 @@ def _with_product(state: DataFrame, key: str, vector: str, product: Product) ->
     terms = product(state.select(key, F.col(vector).alias("value")))
     sums = terms.groupBy(key).agg(F.sum("term").alias("product"))
     both = state.unionByName(sums, allowMissingColumns=True)
-    return both.groupBy(key).agg(*(F.max(name).alias(name) for name in both.drop(key).columns))
+    columns = [F.expr(f"zeroifnull(max({name})) AS {name}") for name in both.drop(key).columns]
+    return both.groupBy(key).agg(*columns)
 
 
 def conjugate_gradient(

@@ -36,22 +36,35 @@ class RankingFile:
     order: list[str]
 
     def write(self, ranking: DataFrame, folder: str) -> DataFrame:
-        """Replace the file in the folder, and return the ranking in the file's order."""
-        ranking = in_report_order(ranking, self.order)
+        """Replace the file in the folder, and return its rows with the columns that order them."""
+        shown = dict.fromkeys([*self.order, *self.columns])
+        ranking = in_report_order(ranking.select(*shown), self.order)
         lines = ranking.select(self.columns).withColumnRenamed("movie_id", "movieId")
         write_csv_file(lines, f"{folder}/{self.name}")
         return ranking
 
 
+# The file names and columns that readers of the two rankings rely on.
 OVERALL = RankingFile(
     "top_global.csv",
-    "movie_id title n resid_std prop_pos balance controversy mean_resid min_resid max_resid "
-    "genres".split(),
+    columns=[
+        "movie_id",
+        "title",
+        "n",
+        "resid_std",
+        "prop_pos",
+        "balance",
+        "controversy",
+        "mean_resid",
+        "min_resid",
+        "max_resid",
+        "genres",
+    ],
     order=["rk"],
 )
 BY_GENRE = RankingFile(
     "top5_by_genre.csv",
-    "genre rk movie_id title n resid_std balance controversy".split(),
+    columns=["genre", "rk", "movie_id", "title", "n", "resid_std", "balance", "controversy"],
     order=["genre", "rk"],
 )
 
@@ -63,7 +76,7 @@ def top_polarizing(scores: DataFrame, movies: DataFrame, k: int = TOP_OVERALL) -
     )
     # At most k movies pass this filter, which Parquet applies while reading.
     details = F.broadcast(movies.where(F.col("movie_id").isin(json.loads(chosen["ids"]))))
-    return best.join(details, "movie_id", "left").select("rk", *OVERALL.columns)
+    return best.join(details, "movie_id", "left").sortWithinPartitions("rk")
 
 
 def top_by_genre(scores: DataFrame, movies: DataFrame, k: int = TOP_PER_GROUP) -> DataFrame:

@@ -13,11 +13,11 @@ from tallygrove.sources.writers import require_new, write_lines
 
 
 def word_count(
-    rows: DataFrame, text: str = "line", min_count: int | None = None, multiline: bool = False
+    rows: DataFrame, text: str = "line", min_count: int | None = None, multiline: bool = True
 ) -> DataFrame:
     """Count the pieces between single spaces; empty pieces count as the word ''.
 
-    Set `multiline` for a column whose values hold several lines.
+    Line endings separate words too. Where there are none, `multiline=False` splits faster.
     """
     pieces = rows.select(F.explode(tokens(text, multiline)).alias("word"))
     return count_by(pieces, ["word"], min_count)
@@ -26,7 +26,7 @@ def word_count(
 def save_word_count(lines: DataFrame, path: str, min_count: int | None = None) -> DataFrame:
     """Write `word_count` as lines of word, tab and count to a new folder, and return it."""
     require_new(lines.sparkSession, path)
-    counts = checkpoint(word_count(lines, min_count=min_count))
+    counts = checkpoint(word_count(lines, min_count=min_count, multiline=False))
     write_lines(counts, F.concat_ws("\t", "word", "count"), path)
     return counts
 

@@ -54,7 +54,7 @@ class StreamJob(ABC):
         return self.tables[-1]
 
     def start(self, landing: str, **trigger) -> StreamingQuery:
-        """Start following the folder, under the arguments of `DataStreamWriter.trigger`."""
+        """Follow the folder every minute, or under the arguments of `DataStreamWriter.trigger`."""
         source = self.spark.readStream.schema(self.source_schema)
         stream = source.option("recursiveFileLookup", True).parquet(landing)
         return (
@@ -62,7 +62,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
-            .trigger(**trigger)
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 

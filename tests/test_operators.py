@@ -17,6 +17,7 @@ from tallygrove.operators.cooccurrence import shared_row_sums
 from tallygrove.operators.factorization import factorize
 from tallygrove.operators.group_fits import fit_groups
 from tallygrove.operators.matrix import SparseMatrix
+from tallygrove.operators.solvers import conjugate_gradient, leading_eigenvector
 from tallygrove.plans.trees.heights import SigmaClipping
 from tests.brute_force import clip, lowest_linked
 from tests.helpers import assert_rows, settings
@@ -171,6 +172,38 @@ def test_matrix_spreads_copies_of_one_entry_and_frees_its_cache(spark, as_if_hug
     assert not matrix.entries.storageLevel.useMemory
 
 
+@pytest.fixture
+def gram(spark):
+    """A small positive semi-definite matrix, and the same as a product on DataFrames."""
+    factor = np.random.default_rng(6).normal(size=(6, 4))
+    matrix = factor @ factor.T
+    cells = [(*place, float(cell)) for place, cell in np.ndenumerate(matrix)]
+    cells = spark.createDataFrame(cells, "row int, id int, cell double")
+    return matrix, lambda vector: cells.join(vector, "id").selectExpr("row id", "cell * value term")
+
+
+def test_conjugate_gradient_solves_or_says_that_it_did_not(spark, gram):
+    matrix, product = gram
+    system = spark.range(6).selectExpr("id", "50D + id AS diagonal", "double(id) AS target")
+    expected = np.linalg.solve(np.diag(50 + np.arange(6)) - matrix, np.arange(6))
+    assert_rows(conjugate_gradient(system, "id", product), enumerate(expected))
+    with pytest.raises(ArithmeticError):
+        conjugate_gradient(system, "id", product, max_iterations=1)
+
+
+def test_leading_eigenvector_has_unit_length_and_a_fixed_sign(spark, gram):
+    matrix, product = gram
+    expected = np.linalg.eigh(matrix)[1][:, -1]
+    expected *= np.sign(expected[np.abs(expected).argmax()])
+    found = leading_eigenvector(spark.range(6), "id", product, tolerance=1e-7)
+    assert_rows(found, enumerate(expected))
+
+
+def test_any_unit_vector_serves_for_the_zero_matrix(spark):
+    found = leading_eigenvector(spark.range(3), "id", lambda v: v.selectExpr("id", "0D AS term"))
+    assert_rows(found.selectExpr("sum(value * value)"), [(1.0,)])
+
+
 def test_factorization_solves_each_rows_ridge_problem(spark):
     random = Random(4)
     entries = [(user, item, random.random() * 5) for user in range(9) for item in range(7)]

@@ -1,14 +1,15 @@
 """Streaming jobs give the same results after crashes and under any division into batches."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallygrove.sources.stored import StoredTable
 from tallygrove.sources.tables import RATINGS, read_table
 from tallygrove.streaming.clocks import ClockValidation
 from tallygrove.streaming.polarization import TopPolarizing
@@ -34,17 +35,16 @@ JOBS = {
 @contextmanager
 def crash_after_a_write(job):
     """Stop the job after its first table has taken a batch, but before any other has."""
-    commit = StoredTable._commit
+    commit_first = job.tables[0]._commit
 
-    def commit_and_crash(table, *batch):
-        if table is job.tables[0]:
-            commit(table, *batch)
+    def crash(*batch):
         raise OSError("made-up crash")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_commit", commit_and_crash)
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            yield
+    for table in job.tables:
+        table._commit = crash
+    job.tables[0]._commit = lambda *batch: crash(commit_first(*batch))
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        yield
 
 
 def assert_side_tables(job, data_dir: str) -> None:
@@ -62,8 +62,7 @@ def assert_side_tables(job, data_dir: str) -> None:
             assert_rows(table.read().select("entry_id", column), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_crash_and_uneven_batches_change_nothing(spark, awkward_dir, tmp_path, name):
+def run_with_a_crash(spark, awkward_dir, tmp_path, name):
     kind, source, *static = JOBS[name]
     arguments = [str(tmp_path / "output"), *(read_table(spark, awkward_dir, t) for t in static)]
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
@@ -77,6 +76,20 @@ def test_crash_and_uneven_batches_change_nothing(spark, awkward_dir, tmp_path, n
                 doomed.catch_up(str(landing))
         job = kind(spark, *arguments)
         job.catch_up(str(landing))
+    return job
+
+
+@pytest.fixture(scope="module")
+def crashed_runs(spark, awkward_dir, tmp_path_factory):
+    """All jobs, run side by side over three uneven batches of which the second crashes once."""
+    run = partial(run_with_a_crash, spark, awkward_dir)
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, tmp_path_factory.mktemp(name), name) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_crash_and_uneven_batches_change_nothing(crashed_runs, awkward_dir, name):
+    job = crashed_runs[name].result()
     assert_matches_statement(job.result(), awkward_dir, name)
     assert_side_tables(job, awkward_dir)
 
