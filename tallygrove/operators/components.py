@@ -19,6 +19,8 @@ from tallygrove.operators.joins import lookup
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured, materialize
 
 EDGES_PER_TASK = 2_000_000
+# A graph that has shrunk to this many edges is finished in one task.
+LAST_PASS_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,9 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for pass_no in count():
         ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, figures = checkpoint_measured(ordered.distinct(), n=F.count("*"))
-        slices = math.ceil(figures["n"] / EDGES_PER_TASK)
-        if slices <= 1:
+        if figures["n"] <= LAST_PASS_EDGES:
             break
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        slices = max(cores, math.ceil(figures["n"] / EDGES_PER_TASK))
         stars = materialize(_roots_by_partition(edges.repartitionByRange(slices, "a", "b")))
         priority = F.struct(F.xxhash64("root", F.lit(pass_no)), "root")
         merged = materialize(stars.groupBy("node").agg(F.min_by("root", priority).alias("into")))

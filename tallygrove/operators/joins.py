@@ -49,7 +49,7 @@ def lookup(
     size: str | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Left-join `rows` to a table with one row per key, however unevenly the keys occur.
+    """Left-join `rows` to a table with one narrow row per key, however unevenly the keys occur.
 
     The entries of the hottest keys, `MAX_HOT_KEYS` at most, are broadcast. Rows served from there
     pass the ordinary join under a salt in place of their key, so they never meet in one task.
@@ -72,7 +72,7 @@ def lookup(
     is_hot = f"`_hot_{size or '_rows'}` IS NOT NULL"
 
     # Unlike a random salt, the source partition is the same when a lost task is run again.
-    salt = F.spark_partition_id().cast(rows.schema[keys[0]].dataType)
+    salt = F.hash(F.spark_partition_id(), *keys).cast(rows.schema[keys[0]].dataType)
     on_hot = _same_key(keys, keys, "_hot_", null_safe=True)
     on_rest = _same_key(["_key", *keys[1:]], keys, "_rest_", null_safe)
     found = [F.expr(f"if({is_hot}, `_hot_{name}`, `_rest_{name}`) AS `{name}`") for name in values]

@@ -12,6 +12,8 @@ from tallygrove.operators.partitioning import task_count
 from tallygrove.sources.workspace import cached
 
 ENTRIES_PER_TASK = 1_000_000
+# Shards are hashed to tasks, and several small ones per task even out better than one large one.
+SHARDS_PER_TASK = 16
 
 
 class SparseMatrix(ExitStack):
@@ -29,6 +31,7 @@ class SparseMatrix(ExitStack):
         self.row, self.column = row, column
         self.size = entries.count()
         self._source = entries
+        self._tasks = task_count(entries.sparkSession, self.size / ENTRIES_PER_TASK)
         self._shards: dict[str, Column | None] = {}
         self._layouts: dict[str, DataFrame] = {}
         self.entries = self._lay_out(row)
@@ -55,19 +58,20 @@ class SparseMatrix(ExitStack):
             # The source partition is part of the salt, so that identical entries spread too.
             salt = F.hash(self.row, self.column, F.spark_partition_id())
             entries = entries.withColumn("_shard", F.pmod(salt, shards))
-        tasks = task_count(entries.sparkSession, self.size / ENTRIES_PER_TASK)
-        layout = entries.repartition(tasks, *on).sortWithinPartitions(*on)
+        layout = entries.repartition(self._tasks, *on).sortWithinPartitions(*on)
         self._layouts[key] = self.enter_context(cached(layout))
         return self._layouts[key]
 
     def _count_shards(self, key: str) -> Column | None:
         """The number of shards of the row's key, or None if no key needs more than one."""
-        threshold = max(ENTRIES_PER_TASK, self.size / joins.MAX_HOT_KEYS)
-        if self.size <= threshold:
+        if self.size <= ENTRIES_PER_TASK:
             return None
+        shard_size = self.size / (self._tasks * SHARDS_PER_TASK)
+        # At most `MAX_HOT_KEYS` keys can exceed this.
+        threshold = max(self.size / joins.MAX_HOT_KEYS, joins.HOT_KEY_ROWS, shard_size)
         hot = self._source.groupBy(key).count().where(F.col("count") > threshold).collect()
         if not hot:
             return None
         keys = F.lit([value for value, _ in hot]).cast(ArrayType(self._source.schema[key].dataType))
-        counts = F.lit([math.ceil(count / ENTRIES_PER_TASK) for _, count in hot])
+        counts = F.lit([math.ceil(count / shard_size) for _, count in hot])
         return F.coalesce(F.map_from_arrays(keys, counts)[F.col(key)], F.lit(1))

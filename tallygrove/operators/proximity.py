@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tallygrove.functions.geo import AXES, chord, cube_id, cubes_around
 from tallygrove.operators.components import connected_components
 from tallygrove.operators.joins import lookup
+from tallygrove.operators.partitioning import task_count
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured, materialize
 
 SITES_PER_CUBE = 256
+TESTS_PER_SHARD = 200_000
+_TESTS_PER_TASK = 20_000_000
 _SHRINK = 4
 _SITE = [*AXES, "label"]
 
@@ -101,10 +104,25 @@ def _squared_length(part: str) -> Column:
 
 
 def _meet(probes: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Each probe with each of the few boxes in its cube, however many probes that cube draws."""
-    box = F.struct(*(name for name in boxes.columns if name != "cube"))
-    contents = boxes.groupBy("cube").agg(F.collect_list(box).alias("boxes"))
-    return lookup(probes, contents, ["cube"]).select(*_SITE, F.inline("boxes"))
+    """Each probe with each of the few boxes in its cube. A busy cube is split into shards."""
+    demand = probes.groupBy("cube").agg(F.count("*").alias("probes"))
+    cubes, figures = checkpoint_measured(
+        demand.join(boxes.groupBy("cube").count(), "cube", "left").withColumn(
+            "shards", F.ceil(F.col("probes") * F.col("count") / TESTS_PER_SHARD)
+        ),
+        tests=F.zeroifnull(F.sum(F.col("probes") * F.col("count"))),
+    )
+    tasks = task_count(probes.sparkSession, figures["tests"] / _TESTS_PER_TASK)
+    sharded = (
+        lookup(probes, cubes, ["cube"], size="probes")
+        .where("shards IS NOT NULL")
+        .select(*probes.columns, F.pmod(F.xxhash64(*_SITE), "shards").alias("shard"))
+        .repartition(tasks, "cube", "shard")
+    )
+    copies = boxes.join(cubes, "cube").select(
+        *boxes.columns, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    )
+    return sharded.join(copies, ["cube", "shard"])
 
 
 def _reach(met: DataFrame, radius: float) -> DataFrame:

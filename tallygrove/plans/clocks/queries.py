@@ -12,30 +12,30 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert clock strings to seconds since midnight, giving the reason for each rejection."""
+    """Each entry's time of day in seconds, or the name of the check that it fails."""
     return conversion.clock_seconds(_entries(spark, data_dir).select("entry_id", "clock"))
 
 
 def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert clock strings without range checks, in both lenient modes."""
+    """Each entry read as a length of time, with and without tolerance for missing pieces."""
     return conversion.both_durations(_entries(spark, data_dir).select("entry_id", "clock"))
 
 
 def clock_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load daily batches all or nothing, reporting the first fault of each rejected one."""
+    """The verdict on each device's day, which is stored only if all of its entries are valid."""
     return devices.strict_load(_entries(spark, data_dir), scratch(spark))
 
 
 def clock_variant_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per device where the strict and lenient conversions differ, to choose its mode."""
+    """What each device would gain from lenient parsing, with a sample string for each case."""
     return devices.variant_agreement(_entries(spark, data_dir))
 
 
 def clock_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each device's valid clock values over the hours of the day."""
+    """A 24-hour histogram of the times that each device reports."""
     return devices.hour_profile(_entries(spark, data_dir))
 
 
 def duration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up durations per device and month."""
+    """Each device's monthly sum of reported durations, in seconds and as `h:mm:ss`."""
     return devices.duration_totals(_entries(spark, data_dir))

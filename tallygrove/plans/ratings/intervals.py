@@ -55,7 +55,7 @@ def score_intervals(
         return pd.Series([np.quantile(scores, tails) for scores in samples], dtype=object)
 
     # Small rows with much work each: without this, Spark would merge them into too few tasks.
-    spread = scored.repartition(ratings.sparkSession.sparkContext.defaultParallelism)
+    spread = scored.repartition(ratings.sparkSession.sparkContext.defaultParallelism, "movie_id")
     return spread.withColumn("bounds", bounds("movie_id", "bins")).selectExpr(
         "movie_id", "n", "controversy", "bounds[0] AS low", "bounds[1] AS high"
     )

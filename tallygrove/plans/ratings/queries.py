@@ -40,215 +40,215 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove each user's generosity from every rating."""
+    """Every rating beside its user's mean, so that harsh and kind raters become comparable."""
     return polarization.residuals(_ratings(spark, data_dir)).drop("arrived_on", "user_rows")
 
 
 def polarization_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how strongly each movie with enough evidence divides its audience."""
+    """The controversy score and its ingredients, for each movie that has the evidence for one."""
     return _scores(spark, data_dir)
 
 
 def top_polarizing_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank, print and export the 25 most polarizing movies."""
+    """The 25 highest scores with their titles, printed and saved as a CSV file."""
     scores, movies = _scores(spark, data_dir), _movies(spark, data_dir)
     return rankings.publish_overall(scores, movies, scratch(spark))
 
 
 def top_polarizing_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank, print and export the five most polarizing movies of each genre."""
+    """The five highest scores within every genre, printed and saved as a CSV file."""
     scores, movies = _scores(spark, data_dir), _movies(spark, data_dir)
     return rankings.publish_by_genre(scores, movies, scratch(spark))
 
 
 def top_polarizing_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five most polarizing movies of each release decade."""
+    """The five highest scores within every decade, going by the year in the title."""
     return rankings.top_by_decade(_scores(spark, data_dir), _movies(spark, data_dir))
 
 
 def scored_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole catalogue with its scores as CSV, and return what reads back."""
+    """A CSV hand-over of all movies, genre by genre with any score, as its readers will see it."""
     scores, movies = _scores(spark, data_dir), _movies(spark, data_dir)
     return rankings.export_catalog(scores, movies, scratch(spark))
 
 
 def polarizing_reports_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the lines of rating and movie CSV files to both published rankings."""
+    """Both published rankings, computed straight from the raw lines of a CSV feed."""
     ratings = csv_feeds.accepted_ratings(read_table(spark, data_dir, "rating_csv_lines"))
     movies = csv_feeds.accepted_movies(read_table(spark, data_dir, "movie_csv_lines"))
     return rankings.publish_rankings(ratings, movies, scratch(spark))
 
 
 def ratings_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load rating CSV lines into a typed table, quarantining the malformed ones."""
+    """The verdict on each line of a ratings feed, after storing good and bad lines apart."""
     return csv_feeds.load_ratings(read_table(spark, data_dir, "rating_csv_lines"), scratch(spark))
 
 
 def movies_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load movie CSV lines into a catalogue, quarantining malformed lines and repeated ids."""
+    """The verdict on each line of a catalogue feed; the first usable line of an id is stored."""
     return csv_feeds.load_movies(read_table(spark, data_dir, "movie_csv_lines"), scratch(spark))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column names and types of each CSV file, to expose files whose schema drifts."""
+    """The type that each column needs in each CSV file, to notice when a format changes."""
     ratings = csv_feeds.infer_types(read_table(spark, data_dir, "rating_csv_lines"))
     movies = csv_feeds.infer_types(read_table(spark, data_dir, "movie_csv_lines"))
     return ratings.selectExpr("'ratings' AS feed", "*").union(movies.selectExpr("'movies'", "*"))
 
 
 def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per month of delivery, the rows that would distort scores."""
+    """A monthly tally of nulls, impossible stars, unknown movies, late rows and redeliveries."""
     return deliveries.quality_audit(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge deliveries, year by year, into a table of each user's current rating of each movie."""
+    """The one rating that stands for each user and movie, after merging all years of deliveries."""
     return deliveries.RatingStore(spark, scratch(spark)).merge_years(_ratings(spark, data_dir))
 
 
 def polarization_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the scores from before the last quarter, add that quarter, and show what changed."""
+    """Which movies enter, leave or stay in the stored scores once the last quarter is added."""
     store = deliveries.ScoreStore(spark, scratch(spark))
     store.refresh(_ratings(spark, data_dir), arrived_before=LAST_QUARTER)
     return store.refresh(_ratings(spark, data_dir))
 
 
 def movie_evidence_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for every movie why it does or doesn't get a score."""
+    """Each movie with the test that kept it from a score, for when someone asks where it went."""
     return diagnostics.evidence_status(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def polarization_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the ranking depends on the two evidence thresholds."""
+    """The ranking's size, winner and stability under sixteen choices of evidence."""
     return diagnostics.threshold_sweep(_ratings(spark, data_dir))
 
 
 def debiasing_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the controversy ranking with a ranking by the spread of raw ratings."""
+    """How many places each movie gains or loses against a naive ranking by spread of stars."""
     return diagnostics.rank_shift(_ratings(spark, data_dir))
 
 
 def genre_polarization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare genres by how many of their movies are scored and how divisive those are."""
+    """One line per genre with its share of scored movies and their typical controversy."""
     return diagnostics.genre_summary(_scores(spark, data_dir), _movies(spark, data_dir))
 
 
 def polarization_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each movie's score from one year of ratings to the next."""
+    """Scores from single years of ratings, to see whether a dispute grows or fades."""
     return diagnostics.by_year(_ratings(spark, data_dir))
 
 
 def movie_camps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how large and how far apart each polarizing movie's two camps are."""
+    """Head counts and mean residuals of each scored movie's admirers and detractors."""
     return camps.movie_camps(_ratings(spark, data_dir))
 
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each movie's residual quantiles, which single extreme ratings can't distort."""
+    """Five sketched percentiles of each movie's residuals, as a spread that outliers don't move."""
     return camps.residual_quantiles(_ratings(spark, data_dir))
 
 
 def two_camp_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit two camps to each polarizing movie, to tell a real split from one wide spread."""
+    """Two bell curves fitted to each scored movie; well-separated ones mean a true rift."""
     return camps.two_camp_mixture(_ratings(spark, data_dir))
 
 
 def polarization_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each score a 90% interval, to show which places in the ranking could be chance."""
+    """Bootstrap bounds at 90% around each score. Places whose bounds overlap may be luck."""
     return intervals.score_intervals(_ratings(spark, data_dir))
 
 
 def same_divide_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each polarizing movie, the ten that split their common audience most alike."""
+    """Each scored movie's ten closest allies: loved and disliked by the same people."""
     return divides.same_divide_movies(_ratings(spark, data_dir))
 
 
 def main_divide_axis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place polarizing movies on the axis along which the audience divides most."""
+    """Where each scored movie lies along the strongest disagreement in the whole audience."""
     return divides.main_divide_axis(_ratings(spark, data_dir))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of movies that common raters link."""
+    """The islands of movies that share no rater with each other, and so no common scale."""
     return divides.rating_components(_ratings(spark, data_dir))
 
 
 def user_movie_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate user generosity from movie quality jointly."""
+    """Levels of all users and movies, fitted jointly so that good picks don't pass for kindness."""
     return consensus.fit_biases(_ratings(spark, data_dir))
 
 
 def reputation_weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate consensus ratings, giving less weight to raters who stray from them."""
+    """Movie averages in which erratic raters count for less, beside the plain averages."""
     return consensus.reputation_weighted(_ratings(spark, data_dir))
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how generous and how variable each rater is."""
+    """One line per user: how much they rate, how high, and over what range."""
     return raters.rating_profiles(_ratings(spark, data_dir))
 
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each user's profile of genres rated above or below their usual level."""
+    """The genres that each user favours or shuns, measured against their own mean."""
     return raters.genre_affinity(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def polarizing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advise whether to offer or avoid each top polarizing movie, by each user's genre taste."""
+    """For the 25 most divisive movies, the users to show them to and the users to spare."""
     movies = _movies(spark, data_dir)
     candidates = rankings.top_polarizing(_scores(spark, data_dir), movies)
     return raters.offers(_ratings(spark, data_dir), movies, candidates)
 
 
 def contrarian_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the hundred users whose de-biased ratings lie farthest from everyone else's."""
+    """The hundred regular users who disagree most with the other raters of their movies."""
     return raters.contrarians(_ratings(spark, data_dir))
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the raters per genre and year, and of all time, from stored sketches."""
+    """How many different people rate each genre, yearly and ever, from stored sketches."""
     ratings, movies = _ratings(spark, data_dir), _movies(spark, data_dir)
     sketches = audiences.store_audience_sketches(ratings, movies, scratch(spark))
     return audiences.genre_audience(sketches)
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide regular users into six audiences by their genre tastes."""
+    """Six segments of regular users with similar genre tastes, and how typical each user is."""
     return audiences.taste_clusters(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the ratings given from July 2024 on, from those given before."""
+    """The stars expected for each rating from July 2024 on, by a model of the time before."""
     return prediction.predict_ratings(*prediction.split_by_time(_ratings(spark, data_dir)))
 
 
 def camp_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which camp of a polarizing movie a user joins from July 2024 on."""
+    """The odds that a user sides with a divisive movie, for ratings from July 2024 on."""
     return prediction.predict_camps(*prediction.split_by_time(_ratings(spark, data_dir)))
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend ten unseen movies to each regular user, from the ratings before July 2024."""
+    """Ten new movies for each regular user, as they would have been picked in July 2024."""
     training, _ = prediction.split_by_time(_ratings(spark, data_dir))
     return recommendation.recommend(training)
 
 
 def controversy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each recent movie's score from its genres and first ten ratings."""
+    """An early guess at the score of each movie from 2015 on, beside the score it reached."""
     return forecast.forecast_controversy(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a movie drew a sudden crowd."""
+    """Days when a movie was rated ten times as often as in the four weeks before."""
     return campaigns.rating_bursts(_ratings(spark, data_dir))
 
 
 def coordinated_rater_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the groups of accounts that pan or praise the same movies on the same days."""
+    """Groups of accounts that pan or praise the same movies on the same days."""
     return campaigns.coordinated_groups(_ratings(spark, data_dir))
 
 
 def coordinated_rater_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore movies without accounts that rate in concert, to tell division from campaigns."""
+    """Each score with and without those groups, and whether they created or hid the dispute."""
     ratings = _ratings(spark, data_dir)
     return campaigns.rescore_without(ratings, campaigns.coordinated_groups(ratings))

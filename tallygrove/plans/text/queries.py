@@ -8,46 +8,46 @@ from tallygrove.sources.workspace import scratch
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every space-separated word and save the counts."""
+    """How often each piece of text between spaces occurs, also saved as text files."""
     return counts.save_word_count(read_table(spark, data_dir, "text_lines"), scratch(spark))
 
 
 def word_count_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save only the words that occur at least five times."""
+    """The same counts without the long tail: only words seen five times or more."""
     lines = read_table(spark, data_dir, "text_lines")
     return counts.save_word_count(lines, scratch(spark), min_count=5)
 
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count pairs of adjacent words, to find set phrases."""
+    """Recurring two-word sequences, with how strongly the first word calls for the second."""
     return counts.word_pair_counts(read_table(spark, data_dir, "text_lines"))
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the hundred commonest words of each language, with the share of text they cover."""
+    """Each language's core vocabulary of a hundred words, and how much text it accounts for."""
     return counts.top_words_by(read_table(spark, data_dir, "documents"), "lang", "text")
 
 
 def sorted_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all words as a numbered index, sorted ignoring case."""
+    """A dictionary that gives every word a running number, also saved as ordered text files."""
     return vocabulary.publish_vocabulary(read_table(spark, data_dir, "text_lines"), scratch(spark))
 
 
 def text_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines, words and distinct words of each file."""
+    """The size of each file in lines, words, different words and words used only once."""
     return vocabulary.file_stats(read_table(spark, data_dir, "text_lines"))
 
 
 def distinctive_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten words that best set each file apart from the others."""
+    """Ten keywords for each file: frequent there, and rare in the other files."""
     return vocabulary.distinctive_words(read_table(spark, data_dir, "text_lines"))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct words of each file and of all files."""
+    """Sketched counts of different words, per file and in all, at the cost of one scan."""
     return sketches.approx_vocabulary_size(read_table(spark, data_dir, "text_lines"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words that make up a thousandth of the text, without counting every word."""
+    """The words above a thousandth of all text, from a sketch of fixed size."""
     return sketches.approx_frequent_words(read_table(spark, data_dir, "text_lines"))

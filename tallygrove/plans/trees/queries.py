@@ -22,95 +22,95 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tallest_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the position, height and address of the tallest tree."""
+    """One printed and saved line on where the tallest tree stands."""
     return reports.publish(reports.tallest_tree(_lines(spark, data_dir)), scratch(spark))
 
 
 def thickest_by_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the positions of each district's thickest trees."""
+    """A printed and saved line per district, locating the trees with its widest trunk."""
     return reports.publish(reports.thickest_by_district(_lines(spark, data_dir)), scratch(spark))
 
 
 def species_by_genus_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the species of each genus."""
+    """A printed and saved checklist of all genera and their species, in alphabetical order."""
     return reports.publish(reports.species_by_genus(_lines(spark, data_dir)), scratch(spark))
 
 
 def tree_inventory_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn ragged lines into a typed table of visits, setting unusable lines aside."""
+    """Every line as typed values, after storing visits apart from headers and cut-off lines."""
     return inventory.load_inventory(_lines(spark, data_dir), scratch(spark))
 
 
 def tree_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per file how many lines each report uses or drops, and why."""
+    """An account of every line for each of the three reports, so that none vanishes unnoticed."""
     return audits.reject_audit(_lines(spark, data_dir))
 
 
 def commune_district_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each free-text commune to its district."""
+    """Every spelling of a commune with the district read from it, for checking that reading."""
     return audits.commune_map(_lines(spark, data_dir))
 
 
 def tree_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every field position, to verify the ones that the reports read."""
+    """What each field position really holds, which reveals shifted or extra columns."""
     return audits.field_profile(_lines(spark, data_dir))
 
 
 def tree_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the files, batch by batch, into a register of each tree's latest visit."""
+    """Each tree as last seen, from a stored register that takes files in any order."""
     return register.TreeRegister(spark, scratch(spark)).merge_files(_lines(spark, data_dir))
 
 
 def tree_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how fast each revisited tree thickens."""
+    """Centimetres of girth gained per year by trees measured at least a year apart."""
     return register.growth_rates(_lines(spark, data_dir))
 
 
 def tallest_trees_per_genus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five tallest trees of each genus."""
+    """A top five by current height within every genus."""
     return stock.tallest_per_genus(_lines(spark, data_dir))
 
 
 def species_record_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all lines that hold their species' circumference record."""
+    """The lines with the widest trunk of their species, and how many share that record."""
     return stock.record_trees(_lines(spark, data_dir))
 
 
 def district_genus_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the stock by district and genus, with district and city totals."""
+    """Numbers and sizes of trees for the city, each district, and each genus within a district."""
     return stock.district_genus_rollup(_lines(spark, data_dir))
 
 
 def district_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each district's diversity of species."""
+    """How varied each district's trees are, and how much it depends on a single genus."""
     return stock.district_diversity(_lines(spark, data_dir))
 
 
 def species_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the usual spelling for rare names that inflate the species report."""
+    """Rare names one keystroke away from a far commoner one, as candidates for correction."""
     return spelling.spelling_variants(_lines(spark, data_dir))
 
 
 def district_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag trees whose recorded district contradicts that of the trees within 30 m."""
+    """Trees that are probably filed under the wrong district, going by all trees within 30 m."""
     return neighbours.position_check(_lines(spark, data_dir))
 
 
 def tree_groves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group trees into groves and street rows by chains of neighbours within 10 m."""
+    """The stand that each tree belongs to, where steps of up to 10 m lead from tree to tree."""
     return neighbours.groves(_lines(spark, data_dir))
 
 
 def clipped_species_heights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Get each species' mean and greatest height without the outliers."""
+    """Typical and top heights per species once misplaced decimal points are weeded out."""
     return heights.clipped_heights(_lines(spark, data_dir))
 
 
 def tree_height_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate heights from circumference and species, learning from visits before 2024."""
+    """A likely height for unmeasured and recent visits, from girth and species before 2024."""
     return heights.impute_heights(_lines(spark, data_dir))
 
 
 def district_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest districts from positions, learning from visits before 2024."""
+    """A likely district for unplaced and recent visits, from where trees stood before 2024."""
     return district_model.impute_districts(_lines(spark, data_dir))

@@ -22,6 +22,9 @@ SQL_DEFAULTS = {
     # Both limits apply to sizes measured at run time, and save sorting the large side of a join.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A recomputed mean can differ in its last bit. Where that moves rows, the whole stage reruns.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
 

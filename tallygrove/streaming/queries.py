@@ -12,53 +12,53 @@ from tallygrove.streaming.trees import HeightRecords, NewSpecies, ThickestTrees
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep word counts current while text files arrive."""
+    """Running totals of all words, with the line where each first appeared."""
     return WordCounts(spark, scratch(spark)).backfill(read_table(spark, data_dir, "text_lines"))
 
 
 def stream_height_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit an alert whenever a line beats its district's height record."""
+    """The history of height records in each district, one alert per broken record."""
     return HeightRecords(spark, scratch(spark)).backfill(read_table(spark, data_dir, "tree_lines"))
 
 
 def stream_thickest_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each district's thickest trees current, with all ties."""
+    """The standing holders of each district's girth record."""
     return ThickestTrees(spark, scratch(spark)).backfill(read_table(spark, data_dir, "tree_lines"))
 
 
 def stream_new_species(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each genus and species the first time it appears."""
+    """A log of first sightings, which says when the genus is new as well."""
     return NewSpecies(spark, scratch(spark)).backfill(read_table(spark, data_dir, "tree_lines"))
 
 
 def stream_top_polarizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ranking of the 25 most polarizing movies current."""
+    """A live top 25 that equals the batch ranking after every delivery."""
     job = TopPolarizing(spark, scratch(spark), read_table(spark, data_dir, "movies"))
     return job.backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report volume and spread per day of rating, closing each day after a week's grace."""
+    """Daily counts, means and spreads that stop changing a week after the day."""
     return DailyRatings(spark, scratch(spark)).backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw deliveries into a feed without redelivered rows, with title and genres."""
+    """Each complete rating exactly once, labelled with its movie, for consumers downstream."""
     job = RatingFeed(spark, scratch(spark), read_table(spark, data_dir, "movies"))
     return job.backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_running_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-bias each arriving rating by its user's mean over earlier deliveries."""
+    """Residuals that never need revising, as they use only what was known the day before."""
     return RunningResiduals(spark, scratch(spark)).backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each user's ratings into sittings, to expose bulk rating."""
+    """Each user's runs of ratings with no pause over half an hour; long ones suggest bulk entry."""
     return RatingSittings(spark, scratch(spark)).backfill(read_table(spark, data_dir, "ratings"))
 
 
 def stream_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and route clock entries, counting outcomes per day."""
+    """Daily counts of valid entries and of each fault, with the entries stored accordingly."""
     job = ClockValidation(spark, scratch(spark))
     return job.backfill(read_table(spark, data_dir, "clock_entries"))

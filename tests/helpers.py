@@ -110,9 +110,11 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
         patch.setattr(matrix, "ENTRIES_PER_TASK", 700)
         patch.setattr(components, "EDGES_PER_TASK", 100)
+        patch.setattr(components, "LAST_PASS_EDGES", 100)
         patch.setattr(cooccurrence, "PRODUCTS_PER_TASK", 4_000)
         patch.setattr(cooccurrence, "LONG_ROW_ENTRIES", 25)
         patch.setattr(proximity, "SITES_PER_CUBE", 30)
+        patch.setattr(proximity, "TESTS_PER_SHARD", 500)
         patch.setattr(group_fits, "VALUES_PER_TASK", 70)
         patch.setattr(stored, "REWRITE_BELOW_BYTES", 0)
         yield
