@@ -249,6 +249,6 @@ def coordinated_rater_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinated_rater_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each score with and without those groups, and whether they created or hid the dispute."""
+    """Each score with and without coordinated accounts, and whether they made or hid a dispute."""
     ratings = _ratings(spark, data_dir)
     return campaigns.rescore_without(ratings, campaigns.coordinated_groups(ratings))

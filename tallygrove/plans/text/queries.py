@@ -13,7 +13,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts without the long tail: only words seen five times or more."""
+    """Word counts without the long tail: only words seen five times or more."""
     lines = read_table(spark, data_dir, "text_lines")
     return counts.save_word_count(lines, scratch(spark), min_count=5)
 

@@ -16,6 +16,7 @@ from tallygrove.plans.trees.inventory import visits
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured
 
 _PRIOR_VISITS = 2
+_SPECIES = ["genus", "species"]
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,12 @@ class SigmaClipping(GroupFit):
 
     deviations: float
 
-    state = ("low", "high", "n_kept", "mean", "highest", "cuts", "done")
+    state = ("low", "high", "n_kept", "mean", "lowest", "highest", "cuts", "done")
     terms = {"kept": "sum", "offsets": "sum", "squares": "sum", "least": "min", "most": "max"}
 
     def start(self, n, mean, variance):
-        return dict(low=-np.inf, high=np.inf, n_kept=n, mean=mean, highest=mean, cuts=0, done=False)
+        unmeasured = dict(n_kept=n, lowest=mean, highest=mean)
+        return dict(low=-np.inf, high=np.inf, mean=mean, cuts=0, done=False, **unmeasured)
 
     def measure(self, state, group, x, count):
         kept = (x >= state["low"][group]) & (x <= state["high"][group])
@@ -55,19 +57,27 @@ class SigmaClipping(GroupFit):
             high=np.fmin(state["high"], mean + reach),
             n_kept=n,
             mean=mean,
+            lowest=totals["least"],
             highest=totals["most"],
             cuts=state["cuts"] + cut,
             done=reliable & ~cut,
         )
 
 
+def _named_heights(lines: DataFrame) -> DataFrame:
+    usable = visits(lines).where(all_present(*_SPECIES) & (F.col("height_m") > 0))
+    return usable.select("line_id", *_SPECIES, "height_m")
+
+
+def _clip(heights: DataFrame, deviations: float) -> DataFrame:
+    counts = checkpoint(count_by(heights, [*_SPECIES, "height_m"]))
+    return fit_groups(counts, _SPECIES, "height_m", SigmaClipping(deviations))
+
+
 def clipped_heights(lines: DataFrame, deviations: float = 3) -> DataFrame:
     """Each species' mean and greatest height after repeatedly discarding outliers."""
-    species = ["genus", "species"]
-    heights = visits(lines).where(all_present(*species) & (F.col("height_m") > 0))
-    counts = checkpoint(count_by(heights, [*species, "height_m"]))
-    return fit_groups(counts, species, "height_m", SigmaClipping(deviations)).selectExpr(
-        *species,
+    return _clip(_named_heights(lines), deviations).selectExpr(
+        *_SPECIES,
         "n",
         "bigint(n_kept) AS n_kept",
         "mean AS mean_height",
@@ -76,6 +86,26 @@ def clipped_heights(lines: DataFrame, deviations: float = 3) -> DataFrame:
     )
 
 
+def height_corrections(lines: DataFrame, deviations: float = 3) -> DataFrame:
+    """The lines whose height `clipped_heights` discards, with their species' `typical_m`.
+
+    `suggested_m` moves the decimal point by one place, if that lands among the heights kept.
+    """
+    heights = checkpoint(_named_heights(lines))
+    ranges = checkpoint(_clip(heights, deviations))
+    height = F.col("height_m")
+
+    def if_plausible(metres: Column) -> Column:
+        return F.when(metres.between(F.col("lowest"), F.col("highest")), metres)
+
+    suggestion = F.coalesce(if_plausible(height / 10), if_plausible(height * 10))
+    return (
+        lookup(heights, ranges, _SPECIES, size="n")
+        .where(if_plausible(height).isNull())
+        .select(*heights.columns, F.col("mean").alias("typical_m"), suggestion.alias("suggested_m"))
+    )
+
+
 def impute_heights(lines: DataFrame, train_before: date = date(2024, 1, 1)) -> DataFrame:
     """Estimate the height on every line with a circumference, other than those learned from.
 

@@ -106,6 +106,11 @@ def clipped_species_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     return heights.clipped_heights(_lines(spark, data_dir))
 
 
+def tree_height_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with a height out of character for the species, and the value probably meant."""
+    return heights.height_corrections(_lines(spark, data_dir))
+
+
 def tree_height_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely height for unmeasured and recent visits, from girth and species before 2024."""
     return heights.impute_heights(_lines(spark, data_dir))

@@ -1,5 +1,6 @@
 """Parquet tables that incremental jobs change one whole batch at a time."""
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
@@ -14,6 +15,8 @@ from tallygrove.sources.readers import CSV_DIALECT
 REWRITE_BELOW_BYTES = 128 * 2**20
 MAX_PENDING_PARTS = 64
 
+_PART_NAME = re.compile(r"([0-9]+)-(full|added)-(.+)")
+
 
 class _Part(NamedTuple):
     number: str
@@ -91,7 +94,8 @@ class StoredTable:
             self._folder.discard_own(name)
 
     def _parts(self) -> list[_Part]:
-        return [_Part(*name.split("-", 2)) for name in self._folder.names()]
+        matches = map(_PART_NAME.fullmatch, self._folder.names())
+        return [_Part(*match.groups()) for match in matches if match]
 
     def _live_parts(self, before: int | str | None = None) -> list[_Part]:
         live: list[_Part] = []
@@ -124,10 +128,9 @@ class StoredTable:
         )
 
     def _commit(self, rows: DataFrame, kind: str, batch: int | str) -> None:
-        parts = self._parts()
-        if any(part.batch == str(batch) for part in parts):
+        if self.has(batch):
             return
-        number = int(parts[-1].number) + 1 if parts else 1
+        number = 1 + max((int(part.number) for part in self._parts()), default=0)
         with self._folder.staging() as staging:
             self._save(rows.to(self._schema), staging)
             self._folder.adopt(staging, _Part(f"{number:09d}", kind, str(batch)).name)

@@ -155,6 +155,17 @@ def clipped_species_heights(result, table):
     assert_rows(_rows(result), expected)
 
 
+def tree_height_corrections(result, table):
+    expected = []
+    visits = table("tree_inventory_load").query("height_m > 0")
+    for name, group in visits.groupby(["genus", "species"]):
+        kept, _ = clip(group.height_m.to_numpy())
+        for line, height in _rows(group[~group.height_m.isin(kept)][["line_id", "height_m"]]):
+            fitting = [h for h in (height / 10, height * 10) if kept.min() <= h <= kept.max()]
+            expected.append((line, *name, height, kept.mean(), next(iter(fitting), -1.0)))
+    assert_rows(_rows(result.fillna({"suggested_m": -1})), expected)
+
+
 def tree_height_imputation(result, table):
     visits = table("tree_inventory_load").query("circumference > 0")
     learned = (visits.height_m > 0) & (visits.surveyed_on < "2024-01-01")
