@@ -56,12 +56,15 @@ def _roots_by_partition(edges: DataFrame) -> DataFrame:
 
 
 def _find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    ends = np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]).astype(np.int64)
-    nodes, index = np.unique(ends, return_inverse=True)
+    if batches := list(batches):
+        table = pa.Table.from_batches(batches)
+        nodes, roots = lowest_reachable(table["a"].to_numpy(), table["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "root": roots})
+
+
+def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of one task's edges, and for each the lowest node that those edges join it to."""
+    nodes, index = np.unique(np.concatenate([a, b]).astype(np.int64), return_inverse=True)
     a, b = np.split(index, 2)
     parent = np.arange(len(nodes))
     while (apart := a != b).any():
@@ -70,4 +73,4 @@ def _find_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while not np.array_equal(parent, jumped := parent[parent]):
             parent = jumped
         a, b = parent[a], parent[b]
-    yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+    return nodes, nodes[parent]

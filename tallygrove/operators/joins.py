@@ -9,7 +9,8 @@ from tallygrove.operators.records import all_present
 from tallygrove.sources.workspace import checkpoint_measured
 
 HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 2_000
+# Keys are hashed into this many slots, which bounds the broadcast that says how to shard them.
+KEY_SLOTS = 2**20
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -25,9 +26,9 @@ def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*(prefix + name for name in rows.columns))
 
 
-def _same_key(left: Sequence[str], right: Sequence[str], prefix: str, null_safe: bool) -> Column:
+def _same_key(keys: Sequence[str], prefix: str, null_safe: bool) -> Column:
     equals = "<=>" if null_safe else "="
-    return F.expr(" AND ".join(f"`{a}` {equals} `{prefix}{b}`" for a, b in zip(left, right)))
+    return F.expr(" AND ".join(f"`{key}` {equals} `{prefix}{key}`" for key in keys))
 
 
 def join_null_safe(
@@ -35,7 +36,7 @@ def join_null_safe(
 ) -> DataFrame:
     """`left.join(right, keys, how)` in which null matches null, as it does in `groupBy`."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = _same_key(keys, keys, "_right_", null_safe=True)
+    condition = _same_key(keys, "_right_", null_safe=True)
     joined = left.join(right.withColumnsRenamed(aliases), condition, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
@@ -51,11 +52,12 @@ def lookup(
 ) -> DataFrame:
     """Left-join `rows` to a table with one narrow row per key, however unevenly the keys occur.
 
-    The entries of the hottest keys, `MAX_HOT_KEYS` at most, are broadcast. Rows served from there
-    pass the ordinary join under a salt in place of their key, so they never meet in one task.
+    Every key with over `HOT_KEY_ROWS` rows is cut into shards of about that many, and its entry is
+    repeated for each shard. Keys that share a hash slot share the largest of their shard counts,
+    so any number of keys may be hot.
 
     `size` names a column of `table` that counts each key's rows. Without it, they are counted in
-    an extra pass. The first key must be a number or a string.
+    an extra pass.
     """
     keys = list(keys)
     values = [name for name in table.columns if name not in keys]
@@ -63,27 +65,25 @@ def lookup(
         table = table.where(all_present(*keys))
     if size:
         # Both uses of the table then need the same columns, so Spark computes it only once.
-        table = table.where(F.col(size) >= 0)
-        hot = _hottest(table, keys, size)
+        counted = table = table.where(F.col(size) >= 0)
     else:
-        hot_keys = _hottest(rows.groupBy(keys).agg(F.count("*").alias("_rows")), keys, "_rows")
-        entries = join_null_safe(table, F.broadcast(hot_keys), keys, "left_semi")
-        hot = join_null_safe(hot_keys, F.broadcast(entries), keys, "left")
-    is_hot = f"`_hot_{size or '_rows'}` IS NOT NULL"
-
-    # Unlike a random salt, the source partition is the same when a lost task is run again.
-    salt = F.hash(F.spark_partition_id(), *keys).cast(rows.schema[keys[0]].dataType)
-    on_hot = _same_key(keys, keys, "_hot_", null_safe=True)
-    on_rest = _same_key(["_key", *keys[1:]], keys, "_rest_", null_safe)
-    found = [F.expr(f"if({is_hot}, `_hot_{name}`, `_rest_{name}`) AS `{name}`") for name in values]
-    return (
-        rows.join(F.broadcast(_prefixed(hot, "_hot_")), on_hot, "left")
-        .withColumn("_key", F.when(F.expr(is_hot), salt).otherwise(F.col(keys[0])))
-        .join(_prefixed(table, "_rest_"), on_rest, "left")
-        .select(*rows.columns, *found)
+        counted, size = rows.groupBy(keys).agg(F.count("*").alias("_rows")), "_rows"
+
+    same_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    slot = F.pmod(F.xxhash64(*same_types), KEY_SLOTS)
+    hot_slots = (
+        counted.where(F.col(size) > HOT_KEY_ROWS)
+        .groupBy(slot.alias("_slot"))
+        .agg(F.expr(f"int(ceil(max(`{size}`) / {HOT_KEY_ROWS})) AS _shards"))
     )
 
+    def sharded(side: DataFrame, shard: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot_slots), slot == F.col("_slot"), "left")
+        return marked.withColumn("_shard", F.expr(shard)).drop("_slot", "_shards")
 
-def _hottest(counted: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    hot = counted.where(F.col(size) > HOT_KEY_ROWS)
-    return hot.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+    # Unlike a random salt, the source partition is the same when a lost task is run again.
+    probes = sharded(rows, "spark_partition_id() % coalesce(_shards, 1)")
+    entries = sharded(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
+    on = _same_key([*keys, "_shard"], "_entry_", null_safe)
+    found = [F.col(f"_entry_{name}").alias(name) for name in values]
+    return probes.join(_prefixed(entries, "_entry_"), on, "left").select(*rows.columns, *found)

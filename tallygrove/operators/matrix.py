@@ -1,15 +1,14 @@
 """A sparse matrix that iterative jobs join with per-key vectors, again and again."""
 
-import math
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallygrove.operators import joins
 from tallygrove.operators.partitioning import task_count
-from tallygrove.sources.workspace import cached
+from tallygrove.sources.workspace import cached, checkpoint_measured
 
 ENTRIES_PER_TASK = 1_000_000
 # Shards are hashed to tasks, and several small ones per task even out better than one large one.
@@ -32,7 +31,7 @@ class SparseMatrix(ExitStack):
         self.size = entries.count()
         self._source = entries
         self._tasks = task_count(entries.sparkSession, self.size / ENTRIES_PER_TASK)
-        self._shards: dict[str, Column | None] = {}
+        self._hot_keys: dict[str, DataFrame | None] = {}
         self._layouts: dict[str, DataFrame] = {}
         self.entries = self._lay_out(row)
         limit = joins.MAX_BROADCAST_ROWS
@@ -44,34 +43,35 @@ class SparseMatrix(ExitStack):
         if key not in self._layouts:
             return self.entries.join(F.broadcast(vector), key)
         on = [key]
-        if self._shards[key] is not None:
+        if (hot := self._hot_keys[key]) is not None:
             on.append("_shard")
-            shards = F.sequence(F.lit(0), self._shards[key] - 1)
-            vector = vector.withColumn("_shard", F.explode(shards))
+            vector = _sharded(vector, hot, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
         return self._layouts[key].join(vector.hint("merge"), on)
 
     def _lay_out(self, key: str) -> DataFrame:
         entries, on = self._source, [key]
-        self._shards[key] = shards = self._count_shards(key)
-        if shards is not None:
+        self._hot_keys[key] = hot = self._count_shards(key)
+        if hot is not None:
             on.append("_shard")
             # The source partition is part of the salt, so that identical entries spread too.
             salt = F.hash(self.row, self.column, F.spark_partition_id())
-            entries = entries.withColumn("_shard", F.pmod(salt, shards))
+            entries = _sharded(entries, hot, lambda shards: F.pmod(salt, shards))
         layout = entries.repartition(self._tasks, *on).sortWithinPartitions(*on)
         self._layouts[key] = self.enter_context(cached(layout))
         return self._layouts[key]
 
-    def _count_shards(self, key: str) -> Column | None:
-        """The number of shards of the row's key, or None if no key needs more than one."""
+    def _count_shards(self, key: str) -> DataFrame | None:
+        """The keys that need several `_shards`, if any: fewer than `SHARDS_PER_TASK` per task."""
         if self.size <= ENTRIES_PER_TASK:
             return None
         shard_size = self.size / (self._tasks * SHARDS_PER_TASK)
-        # At most `MAX_HOT_KEYS` keys can exceed this.
-        threshold = max(self.size / joins.MAX_HOT_KEYS, joins.HOT_KEY_ROWS, shard_size)
-        hot = self._source.groupBy(key).count().where(F.col("count") > threshold).collect()
-        if not hot:
-            return None
-        keys = F.lit([value for value, _ in hot]).cast(ArrayType(self._source.schema[key].dataType))
-        counts = F.lit([math.ceil(count / shard_size) for _, count in hot])
-        return F.coalesce(F.map_from_arrays(keys, counts)[F.col(key)], F.lit(1))
+        counts = self._source.groupBy(key).count()
+        hot = counts.where(F.col("count") > max(joins.HOT_KEY_ROWS, shard_size))
+        shards = F.ceil(F.col("count") / shard_size).alias("_shards")
+        hot, figures = checkpoint_measured(hot.select(key, shards), n=F.count("*"))
+        return hot if figures["n"] else None
+
+
+def _sharded(rows: DataFrame, hot: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), hot.columns[0], "left")
+    return marked.withColumn("_shard", shard(F.coalesce("_shards", F.lit(1)))).drop("_shards")

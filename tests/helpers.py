@@ -56,11 +56,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 
@@ -106,7 +104,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that small tables take the paths meant for large, skewed ones."""
     with pytest.MonkeyPatch.context() as patch, settings(spark, NO_AUTOMATIC_BROADCASTS):
         patch.setattr(joins, "HOT_KEY_ROWS", 5)
-        patch.setattr(joins, "MAX_HOT_KEYS", 6)
+        patch.setattr(joins, "KEY_SLOTS", 256)
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
         patch.setattr(matrix, "ENTRIES_PER_TASK", 700)
         patch.setattr(components, "EDGES_PER_TASK", 100)

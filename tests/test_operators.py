@@ -60,6 +60,15 @@ def test_lookup_spreads_a_hot_key_that_the_table_lacks(skewed):
     assert largest_share(found) < 0.45
 
 
+def test_lookup_spreads_every_hot_key_however_many_there_are(spark, skewed):
+    rows = spark.range(0, 60_000, 1, 20).selectExpr("int(id % 3000) AS key")
+    table = spark.range(3_000).selectExpr("id AS key", "20 AS n")
+    found = joins.lookup(rows, table, ["key"], "n").withColumn("task", F.spark_partition_id())
+    placed = Counter(found.collect())
+    assert placed.total() == 60_000 and {row.n for row in placed} == {20}
+    assert sum(size == 20 for size in placed.values()) < 100
+
+
 def test_only_counted_small_tables_are_broadcast(spark, as_if_huge, capsys):
     for size, expected in ((1, True), (2, False)):
         spark.range(9).join(joins.broadcast_if_small(spark.range(size)), "id").explain()
