@@ -9,9 +9,10 @@ from tallygrove.operators.records import all_present
 from tallygrove.sources.workspace import checkpoint_measured
 
 HOT_KEY_ROWS = 200_000
-# Keys are hashed into this many slots, which bounds the broadcast that says how to shard them.
+# A power of two. Keys are hashed into slots, which bounds the broadcast of their shard counts.
 KEY_SLOTS = 2**20
 MAX_BROADCAST_ROWS = 1_000_000
+BITMAP_WORDS = 2**18
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -22,6 +23,25 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types they have in `rows`, so both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `wanted`, and a few others, picked without a shuffle of `rows`.
+
+    Only a bitmap of at most `BITMAP_WORDS` numbers is broadcast. The more keys it has to hold, the
+    more other rows get through, so an exact join should follow.
+    """
+    digest = _key_hash(rows, keys)
+    word = F.pmod(F.shiftright(digest, 6), BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*(prefix + name for name in rows.columns))
 
@@ -64,13 +84,12 @@ def lookup(
     if not null_safe:
         table = table.where(all_present(*keys))
     if size:
-        # Both uses of the table then need the same columns, so Spark computes it only once.
-        counted = table = table.where(F.col(size) >= 0)
+        # Always true. Both uses of the table then need all columns, so Spark computes it once.
+        counted = table = table.where(F.xxhash64(*values) >= -(2**63))
     else:
         counted, size = rows.groupBy(keys).agg(F.count("*").alias("_rows")), "_rows"
 
-    same_types = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
-    slot = F.pmod(F.xxhash64(*same_types), KEY_SLOTS)
+    slot = _key_hash(rows, keys).bitwiseAND(KEY_SLOTS - 1)
     hot_slots = (
         counted.where(F.col(size) > HOT_KEY_ROWS)
         .groupBy(slot.alias("_slot"))
