@@ -1,7 +1,6 @@
 """Audiences: how many people each genre reaches, and which tastes go together."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +8,11 @@ from tallygrove.functions.aggregates import distinct_estimate, distinct_sketch
 from tallygrove.functions.catalog import genre_set
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
+from tallygrove.operators.vectors import sparse_vectors
 from tallygrove.plans.ratings.raters import genre_residuals
 from tallygrove.sources.workspace import checkpoint
 from tallygrove.sources.writers import write_table
 
-MAX_DIMENSIONS = 256
 _PRIOR_RATINGS = 5
 
 
@@ -60,27 +59,9 @@ def taste_clusters(
 
 
 def _assign_clusters(tastes: DataFrame, k: int, seed: int) -> DataFrame:
-    """`user_id` and `cluster_id`. Beyond `MAX_DIMENSIONS`, the faintest genres share dimensions."""
-    by_strength = (
-        tastes.where(all_present("genre"))
-        .groupBy("genre")
-        .agg(F.expr("sum(taste * taste) AS strength"))
-        .orderBy(F.desc("strength"), "genre")
-    )
-    genres = [row.genre for row in by_strength.take(MAX_DIMENSIONS)]
-    size = max(len(genres), 1)
-    place = F.array_position(F.lit(genres).cast("array<string>"), F.col("genre"))
-    dimension = F.when(place > 0, place - 1).otherwise(F.pmod(F.hash("genre"), F.lit(size)))
-    entries = F.map_from_entries(F.collect_list(F.struct("dimension", "taste")))
-    dense = F.expr(f"transform(sequence(0, {size - 1}), i -> zeroifnull(entries[i]))")
-    vectors = checkpoint(
-        tastes.groupBy("user_id", dimension.alias("dimension"))
-        .agg(F.sum("taste").alias("taste"))
-        .groupBy("user_id")
-        .agg(entries.alias("entries"))
-        .select("user_id", array_to_vector(dense).alias("features"))
-        .sortWithinPartitions("user_id")
-    )
+    """`user_id` and `cluster_id`, from vectors with one dimension for every genre."""
+    vectors = sparse_vectors(tastes, "user_id", "genre", "taste")
+    vectors = checkpoint(vectors.sortWithinPartitions("user_id"))
     if vectors.isEmpty():
         return vectors.select("user_id", F.lit(0).alias("cluster_id"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(vectors)

@@ -1,6 +1,6 @@
 """An early forecast of how divisive a recent movie will prove."""
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallygrove.functions.catalog import genre_set, release_year
 from tallygrove.operators.ranking import top_n_per_group
 from tallygrove.operators.records import all_present
-from tallygrove.plans.ratings.polarization import polarization_scores, residual_stats, residuals
-from tallygrove.sources.workspace import checkpoint_measured
+from tallygrove.operators.vectors import sparse_vectors
+from tallygrove.plans.ratings.polarization import residual_stats, residuals, score_residuals
+from tallygrove.sources.workspace import checkpoint, checkpoint_measured, materialize
 
-_GENRE_SLOTS = 256
 _PENALTY = 1.0
 
 
@@ -20,11 +20,12 @@ def forecast_controversy(
 ) -> DataFrame:
     """Each recent scored movie's `controversy`, and the value `predicted` from early signs alone.
 
-    A ridge regression learns from the older movies how genres and the first `first_n` residuals
+    A ridge regression learns from the older movies how each genre and the first `first_n` residuals
     relate to the final score.
     """
-    rows = residuals(ratings).where(all_present("movie_id", "resid"))
-    first = top_n_per_group(rows, ["movie_id"], ["arrived_on", "user_id", "rating"], first_n)
+    arrival = ["arrived_on", "user_id", "rating"]
+    rows = materialize(residuals(ratings).select("movie_id", "resid", *arrival))
+    first = top_n_per_group(rows.where(all_present("resid")), ["movie_id"], arrival, first_n)
     early = residual_stats(first, ["movie_id"], F.avg(F.abs("resid")).alias("strength")).selectExpr(
         "movie_id",
         "zeroifnull(resid_std) AS spread",
@@ -36,7 +37,7 @@ def forecast_controversy(
     )
     recent = F.coalesce(release_year("title") >= recent_from, F.lit(False))
     cases, figures = checkpoint_measured(
-        polarization_scores(ratings)
+        score_residuals(rows)
         .select("movie_id", "controversy")
         .join(early, "movie_id")
         .join(movies, "movie_id")
@@ -50,9 +51,10 @@ def forecast_controversy(
         forecasts = cases.where("recent")
         return forecasts.selectExpr("movie_id", "controversy", "early_score AS predicted")
 
-    slots = HashingTF(inputCol="genres", outputCol="slots", numFeatures=_GENRE_SLOTS, binary=True)
-    assembler = VectorAssembler(inputCols=[*early.columns[1:], "slots"], outputCol="features")
-    cases = assembler.transform(slots.transform(cases))
+    tags = cases.selectExpr("movie_id", "explode_outer(genres) AS genre", "1D AS present")
+    tags = sparse_vectors(tags, "movie_id", "genre", "present").toDF("movie_id", "tags")
+    assembler = VectorAssembler(inputCols=[*early.columns[1:], "tags"], outputCol="features")
+    cases = assembler.transform(checkpoint(cases.join(tags, "movie_id")))
     regression = LinearRegression(
         labelCol="controversy", regParam=_PENALTY / figures["older"], standardization=False
     )

@@ -85,7 +85,14 @@ def polarization_scores(
     ratings: DataFrame, evidence: Evidence = USUAL_EVIDENCE, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """`residual_stats` of the movies that meet the evidence. Repeated ratings all count."""
-    stats = residual_stats(residuals(ratings), ["movie_id"], *extra)
+    return score_residuals(residuals(ratings), evidence, extra)
+
+
+def score_residuals(
+    rows: DataFrame, evidence: Evidence = USUAL_EVIDENCE, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """`polarization_scores` for a caller that has the `residuals` already."""
+    stats = residual_stats(rows, ["movie_id"], *extra)
     return stats.where(evidence.is_met() & all_present("resid_std"))
 
 
