@@ -70,23 +70,39 @@ def leading_eigenvector(
     key: str,
     product: Product,
     tolerance: float = 5e-4,
-    max_iterations: int = 60,
+    steps_per_run: int = 60,
 ) -> DataFrame:
     """The leading eigenvector of a positive semi-definite matrix, by the Lanczos method.
 
-    The result (`key`, `value`) has length 1, and its entry of greatest magnitude is positive.
+    The result (`key`, `value`) has length 1, and its entry of greatest magnitude is positive. Each
+    step adds a column, so after `steps_per_run` of them the method restarts from its estimate. It
+    does so until the residual is within `tolerance` of the eigenvalue.
     """
-    start = F.xxhash64(key) / float(2**63)
-    state, first = checkpoint_measured(
-        keys.select(key, start.alias("q0")), length=F.sqrt(F.sum(F.col("q0") ** 2))
-    )
-    if not first["length"]:
-        return state.withColumnRenamed("q0", "value")
-    state = state.withColumn("q0", F.col("q0") / first["length"])
-    projected = np.zeros((max_iterations, max_iterations))
+    vector = _normalised(keys.select(key, (F.xxhash64(key) / float(2**63)).alias("value")))
+    converged = vector.isEmpty()
+    while not converged:
+        vector, converged = _lanczos_run(vector, key, product, tolerance, steps_per_run)
+    return vector
+
+
+def _normalised(vector: DataFrame) -> DataFrame:
+    value = F.col("value")
+    scale = F.sqrt(F.sum(value**2)) * F.signum(F.max_by(value, F.abs(value)))
+    vector, figures = checkpoint_measured(vector, scale=F.coalesce(scale, F.lit(1.0)))
+    if not math.isfinite(figures["scale"]):
+        raise ArithmeticError("The matrix has entries that are not finite.")
+    return vector.withColumn("value", value / figures["scale"])
+
+
+def _lanczos_run(
+    start: DataFrame, key: str, product: Product, tolerance: float, steps: int
+) -> tuple[DataFrame, bool]:
+    """A better estimate from at most `steps` products, and whether it meets the tolerance."""
+    state = start.withColumnRenamed("value", "q0")
+    projected = np.zeros((steps, steps))
     image = F.col("product")
 
-    for size in range(1, max_iterations + 1):
+    for size in range(1, steps + 1):
         basis = [f"q{index}" for index in range(size)]
         state, dot = checkpoint_measured(
             _with_product(state, key, basis[-1], product),
@@ -98,21 +114,16 @@ def leading_eigenvector(
         largest, weights = values[-1], vectors[:, -1]
         leftover = image - _combination(basis, overlap)
         leftover_length = math.sqrt(max(dot["product"] - overlap @ overlap, 0.0))
-        if leftover_length * abs(weights[-1]) <= tolerance * abs(largest):
+        if converged := leftover_length * abs(weights[-1]) <= tolerance * abs(largest):
             break
-        if size < max_iterations:
+        if size < steps:
             state = state.select(key, *basis, (leftover / leftover_length).alias(f"q{size}"))
 
     vector = _combination(basis, weights)
     if largest > 0:
         # This is the matrix times the estimate: one more power step, with no further pass.
         vector = vector * float(largest) + leftover * float(weights[-1])
-    value = F.col("value")
-    result, final = checkpoint_measured(
-        state.select(key, vector.alias("value")),
-        scale=F.sqrt(F.sum(value**2)) * F.signum(F.max_by(value, F.abs(value))),
-    )
-    return result.withColumn("value", value / final["scale"])
+    return _normalised(state.select(key, vector.alias("value"))), converged
 
 
 def _combination(names: list[str], weights: np.ndarray) -> Column:
