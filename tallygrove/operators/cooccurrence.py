@@ -1,8 +1,9 @@
 """Exact joint statistics of the columns of a sparse matrix, by block multiplication.
 
 A self-join would shuffle one row for every two entries of a matrix row. Instead, the columns are
-hashed into blocks and each task multiplies two blocks with NumPy, passing on only the column pairs
-that have enough rows in common.
+hashed into blocks, and a matrix row sends each of its blocks one stripe, so never more stripes than
+it has cells. A long row is first cut into pieces, of which every two meet in a task of their own.
+Each block is multiplied with NumPy, and passes on only the pairs with enough rows in common.
 """
 
 import math
@@ -18,12 +19,12 @@ from tallygrove.operators.partitioning import task_count
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured
 
 PRODUCTS_PER_TASK = 2_000_000
+CELLS_PER_PIECE = 500
 LONG_ROW_ENTRIES = 5_000
 
 # What is summed over the shared rows, with x from column `a` and y from column `b`.
 _SUMS = {"n": "1L", "sx": "x", "sy": "y", "sxx": "x * x", "syy": "y * y", "sxy": "x * y"}
 _SCHEMA = "a bigint, b bigint, n bigint, sx double, sy double, sxx double, syy double, sxy double"
-_TILE = ["block_a", "block_b"]
 _SEGMENTS = ["a", "x", "b", "y"]
 
 
@@ -49,42 +50,22 @@ def shared_row_sums(
         long_rows = dict(ranked.take(min_shared // 2))
     products = (figures["squares"] - sum(length**2 for length in long_rows.values())) / 2
     is_long = F.col("r").isin(list(long_rows))
-    pairs = _multiply(cells.where(~is_long), products, min_shared - len(long_rows))
+    sized = lookup(cells.where(~is_long), lengths, ["r"], size="count").where("count > 1")
+    pairs = _multiply(sized, products, min_shared - len(long_rows))
     if long_rows:
         pairs = _add_rows(checkpoint(pairs), cells.where(is_long))
     return pairs.where(F.col("n") >= min_shared)
 
 
 def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
-    blocks = 1 + math.isqrt(int(2 * max(products, 0) / PRODUCTS_PER_TASK))
-    # Each matrix row becomes one segment per block, and each two of its segments go to their tile.
-    segment = F.struct("block", F.col("cells.c").alias("ids"), F.col("cells.v").alias("values"))
-    tiles = (
-        cells.repartition("r")
-        .groupBy("r", F.pmod(F.xxhash64("c"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("c", "v")).alias("cells"))
-        .groupBy("r")
-        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
-        .selectExpr("r", "segments", "posexplode(segments) AS (place, first)")
-        .selectExpr("r", "first.*", f"inline(slice(segments, place + 1, {blocks}))")
-        .toDF("r", "block_a", "a", "x", "block_b", "b", "y")
-        .where("block_a < block_b OR size(a) > 1")
-    )
-    # A tile with a hot column is split by row. Its shards can't apply the minimum on their own.
-    work = F.sum(F.size("x").cast("bigint") * F.size("y"))
-    loads = tiles.groupBy(_TILE).agg(
-        F.ceil(work / (2 * PRODUCTS_PER_TASK)).alias("shards"), F.count("*").alias("tile_rows")
-    )
-    shards = lookup(tiles, loads, _TILE, size="tile_rows").select(
-        *_TILE,
-        F.pmod(F.xxhash64("r"), "shards").alias("shard"),
-        F.when(F.col("shards") == 1, min_shared).otherwise(1).alias("minimum"),
-        *_SEGMENTS,
-    )
+    """The sums over cells that know their row's length as `count`."""
+    tasks = task_count(cells.sparkSession, products / PRODUCTS_PER_TASK)
+    blocks = math.ceil(max(products, 0) / PRODUCTS_PER_TASK) | 1
     totals = (
-        shards.repartition(task_count(cells.sparkSession, blocks**2), *_TILE, "shard")
-        .groupBy(*_TILE, "shard")
-        .applyInArrow(_multiply_tile, _SCHEMA)
+        _stripes(_pieces(cells, blocks), blocks, tasks, min_shared)
+        .repartition(tasks, "block", "shard")
+        .groupBy("block", "shard")
+        .applyInArrow(_multiply_block, _SCHEMA)
         .groupBy("a", "b")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
@@ -93,6 +74,52 @@ def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
     return totals.where(F.col("n") >= min_shared).withColumns(in_order)
 
 
+def _pieces(cells: DataFrame, blocks: int) -> DataFrame:
+    """Cut each matrix row into `parts` of bounded length, each with its `cells`.
+
+    A block with a hot column is split into `shards`, judged from the lengths of its cells' rows.
+    """
+    cells = checkpoint(cells.withColumn("block", F.pmod(F.xxhash64("c"), blocks)))
+    loads = cells.groupBy("block").agg(
+        F.ceil(F.sum("count") / (4 * PRODUCTS_PER_TASK)).alias("shards"), F.count("*").alias("n")
+    )
+    return (
+        lookup(cells, loads, ["block"], size="n")
+        .withColumn("parts", F.ceil(F.col("count") / CELLS_PER_PIECE))
+        .groupBy("r", "parts", F.pmod(F.hash("c"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("block", "shards", "c", "v")).alias("cells"))
+    )
+
+
+def _stripes(pieces: DataFrame, blocks: int, tasks: int, min_shared: int) -> DataFrame:
+    """The cells (`a`, `x`) that a piece has in one block, with the partners (`b`, `y`) they meet.
+
+    The blocks, an odd number, stand in a circle, and each takes the partners in the half ahead.
+    """
+    pieces, meeting = checkpoint(pieces), ["r", "part", "other"]
+    copies = pieces.where("parts > 1").selectExpr("*", "explode(sequence(0, parts - 1)) AS other")
+    guests = copies.selectExpr("r", "other AS part", "part AS other", "cells AS partners")
+    spread = copies.repartition(tasks, *meeting).join(guests.repartition(tasks, *meeting), meeting)
+    alone = pieces.where("parts = 1").selectExpr("r", "cells", "cells AS partners")
+    return (
+        alone.union(spread.select("r", "cells", "partners"))
+        .selectExpr("*", "explode(array_distinct(cells.block)) AS block")
+        .selectExpr(
+            "r",
+            "block",
+            "filter(cells, cell -> cell.block = block) AS own",
+            f"filter(partners, cell -> pmod(cell.block - block, {blocks}) <= {blocks // 2}) AS met",
+        )
+        .selectExpr(
+            "block",
+            "pmod(xxhash64(r), own[0].shards) AS shard",
+            # The shards of a block can't apply the minimum on their own.
+            f"if(own[0].shards = 1, {min_shared}, 1) AS minimum",
+            *("own.c AS a", "own.v AS x", "met.c AS b", "met.v AS y"),
+        )
+    )
+
+
 def _add_rows(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """Add a handful of matrix rows to the sums of the given pairs."""
     by_column = cells.groupBy("c").agg(F.map_from_entries(F.collect_list(F.struct("r", "v"))))
@@ -107,22 +134,22 @@ def _add_rows(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", f"inline_outer({shared})").groupBy("a", "b").agg(*totals)
 
 
-def _multiply_tile(tile: pa.Table) -> pa.Table:
+def _multiply_block(block: pa.Table) -> pa.Table:
     """Sum the sparse outer products of each row's cells (`a`, `x`) and (`b`, `y`)."""
-    a, x, b, y = (pc.list_flatten(tile[name]).to_numpy() for name in _SEGMENTS)
+    a, x, b, y = (pc.list_flatten(block[name]).to_numpy() for name in _SEGMENTS)
     left, right = _outer_positions(
-        pc.list_value_length(tile["a"]).to_numpy(), pc.list_value_length(tile["b"]).to_numpy()
+        pc.list_value_length(block["a"]).to_numpy(), pc.list_value_length(block["b"]).to_numpy()
     )
-    if tile["block_a"][0] == tile["block_b"][0]:
-        once = a[left] < b[right]
-        left, right = left[once], right[once]
+    # Two columns of this very block meet in both orders, of which one is kept.
+    once = (a[left] < b[right]) | ~np.isin(b, a)[right]
+    left, right = left[once], right[once]
 
     # Count the rows of every column pair first: most pairs have too few to need their sums.
     a_ids, a_codes = np.unique(a, return_inverse=True)
     b_ids, b_codes = np.unique(b, return_inverse=True)
     pair_codes = a_codes[left] * len(b_ids) + b_codes[right]
     codes, pair, n = np.unique(pair_codes, return_inverse=True, return_counts=True)
-    kept = n >= tile["minimum"][0].as_py()
+    kept = n >= block["minimum"][0].as_py()
     used = kept[pair]
 
     x, y, kept_pair = x[left[used]], y[right[used]], (np.cumsum(kept) - 1)[pair[used]]

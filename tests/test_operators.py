@@ -7,17 +7,27 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.geo import chord, to_point
-from tallygrove.operators import grouping, joins, ordering, proximity, ranking, records
+from tallygrove.operators import (
+    cooccurrence,
+    grouping,
+    joins,
+    ordering,
+    proximity,
+    ranking,
+    records,
+)
 from tallygrove.operators.components import connected_components
 from tallygrove.operators.cooccurrence import shared_row_sums
 from tallygrove.operators.factorization import factorize
 from tallygrove.operators.group_fits import fit_groups
 from tallygrove.operators.matrix import SparseMatrix
 from tallygrove.operators.solvers import conjugate_gradient, leading_eigenvector
+from tallygrove.operators.vectors import sparse_vectors
 from tallygrove.plans.trees.heights import SigmaClipping
 from tests.brute_force import clip, lowest_linked
 from tests.helpers import assert_rows, settings
@@ -138,9 +148,10 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, as_if_huge):
     assert_rows(labels.select("node", lowest), lowest_linked(edges).items())
 
 
-def test_shared_row_sums_with_long_rows_and_hot_columns(spark, as_if_huge):
+@pytest.mark.parametrize("heavy", [4, 50])
+def test_shared_row_sums_with_long_rows_and_hot_columns(spark, as_if_huge, heavy):
     random = Random(2)
-    columns = [range(80)] * 4 + [{0, 1, *random.sample(range(80), 3)} for _ in range(9_000)]
+    columns = [range(80)] * heavy + [{0, 1, *random.sample(range(80), 3)} for _ in range(9_000)]
     rows = [{column: random.random() for column in sorted(row)} for row in columns]
     sums = {}
     for row in rows:
@@ -152,6 +163,22 @@ def test_shared_row_sums_with_long_rows_and_hot_columns(spark, as_if_huge):
     assert_rows(shared_row_sums(cells, "user", "item", "value", 12), expected)
 
 
+def test_no_task_expands_a_whole_heavy_row(spark, as_if_huge):
+    cells = spark.range(50 * 80).selectExpr("id div 80 r", "id % 80 c", "r AS v", "80L count")
+    stripes = cooccurrence._stripes(cooccurrence._pieces(cells, 1), 1, tasks=8, min_shared=1)
+    products = Counter()
+    for stripe in stripes.withColumn("task", F.spark_partition_id()).collect():
+        products[stripe.x[0], stripe.task] += len(stripe.a) * len(stripe.b)
+    assert max(products.values()) < 80**2 / 3 and products.total() == 50 * 80**2
+
+
+def test_every_feature_gets_a_dimension_of_its_own(spark):
+    entries = spark.range(1_001).selectExpr("id", "nullif(999 - id, -1) AS feature", "0.5D value")
+    vectors = dict(sparse_vectors(entries, "id", "feature", "value").collect())
+    assert vectors.pop(1_000) == SparseVector(1_000, {})
+    assert vectors == {key: SparseVector(1_000, {999 - key: 0.5}) for key in range(1_000)}
+
+
 def test_radius_counts_are_exact_in_a_crowd(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(proximity, "SITES_PER_CUBE", 5)
     random = Random(3)
@@ -208,6 +235,14 @@ def test_leading_eigenvector_has_unit_length_and_a_fixed_sign(spark, gram):
     assert_rows(found, enumerate(expected))
 
 
+def test_leading_eigenvector_restarts_until_it_has_converged(spark):
+    def diagonal(vector):
+        return vector.selectExpr("id", "pow(0.6, id) * value AS term")
+
+    found = leading_eigenvector(spark.range(200), "id", diagonal, steps_per_run=3)
+    assert found.where("id = 0").first().value == pytest.approx(1, abs=1e-6)
+
+
 def test_any_unit_vector_serves_for_the_zero_matrix(spark):
     found = leading_eigenvector(spark.range(3), "id", lambda v: v.selectExpr("id", "0D AS term"))
     assert_rows(found.selectExpr("sum(value * value)"), [(1.0,)])
