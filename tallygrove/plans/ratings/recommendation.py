@@ -1,76 +1,122 @@
-"""Each regular user's best unseen movies, exact under the model without scoring all of them.
+"""Each regular user's best unseen movies, exact under the model.
 
 A movie's score for a user is its audience, which says how likely anyone is to watch it, times the
-chance that this user likes it. The score thus never exceeds the audience. Going down the movies by
-audience, a first stretch gives each user `k` scores; only movies whose audience reaches the lowest
-of those can still displace one, and a second stretch covers exactly these.
+chance that this user likes it. The movies are cut into blocks by audience. The first block gives
+each user a score to beat; any other is visited only if a bound on its scores, from its audiences,
+biases and factors, reaches that. A visit is scored inside its task and yields at most `k` rows.
 """
 
-from itertools import accumulate
+import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.operators.factorization import Factorization
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.ordering import number_rows
+from tallygrove.operators.partitioning import task_count
 from tallygrove.operators.ranking import top_n_per_group
-from tallygrove.plans.ratings.prediction import chance_above, fit_tastes
-from tallygrove.sources.workspace import checkpoint, materialize
+from tallygrove.plans.ratings.prediction import ERROR_SCALE, chance_above, fit_tastes
+from tallygrove.sources.workspace import checkpoint, checkpoint_measured, materialize
 
 LIKED_ABOVE = 3.5
-
-# No movie is ruled out entirely, which also keeps the second stretch short.
-LEAST_CHANCE = 0.05
-PLACES_PER_ROW = 4_096
-_TIERS_PER_DOUBLING = 8
+MOVIES_PER_BLOCK = 1_024
+USERS_PER_SHARD = 4_096
 
 
 def recommend(training: DataFrame, k: int = 10, min_movies: int = 20) -> DataFrame:
     """The `k` best-scoring unseen movies, with place `rk`, of users who rated `min_movies`."""
     seen = materialize(training.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")))
     model = fit_tastes(seen)
-    users = model.rows.where(F.col("row_entries") >= min_movies)
-    audience = F.col("column_entries")
-    chart = number_rows(model.columns, [audience.desc(), "movie_id"], "place")
-    liked = LEAST_CHANCE + (1 - LEAST_CHANCE) * chance_above(model.estimate(), LIKED_ABOVE)
-    score = (audience * liked).alias("score")
-
-    def unseen(stretch: DataFrame) -> DataFrame:
-        scored = stretch.select("user_id", "movie_id", score)
-        return scored.join(seen, ["user_id", "movie_id"], "left_anti")
+    users = model.rows.where(F.col("row_entries") >= min_movies).drop("row_entries")
+    chart = number_rows(model.columns, [F.desc("column_entries"), "movie_id"], "place").withColumns(
+        {
+            "block": F.expr(f"(place - 1) div {MOVIES_PER_BLOCK}"),
+            "place": (F.col("place") - 1) % MOVIES_PER_BLOCK,
+        }
+    )
+    places = chart.select("movie_id", "block", "place", "column_entries")
+    seen_places = materialize(
+        lookup(seen, places, ["movie_id"], size="column_entries")
+        .groupBy("user_id", "block")
+        .agg(F.collect_list("place").alias("seen"))
+    )
+    shards = max(1, math.ceil(users.count() / USERS_PER_SHARD))
+    visit = partial(_visit, chart=chart, seen=seen_places, model=model, k=k, shards=shards)
 
     def best(scored: DataFrame) -> DataFrame:
         return top_n_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
 
-    first_end = F.col("row_entries") + k
-    leaders = checkpoint(best(unseen(_stretch(users, chart, F.lit(1), first_end))))
-    bars = leaders.where(F.col("rk") == k).selectExpr("user_id", "score AS bar")
-    second_end = _last_place_reaching(chart, F.col("bar"))
-    rest = _stretch(users.join(bars, "user_id"), chart, first_end + 1, second_end)
-    challengers = unseen(rest.where(score >= F.col("bar")))
-    return best(leaders.drop("rk").union(challengers)).select("user_id", "rk", "movie_id", "score")
-
-
-def _stretch(users: DataFrame, chart: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Each user with the movies in chart places `first` to `last`; long stretches are split up."""
-    starts = F.sequence(first, last, F.lit(PLACES_PER_ROW))
-    places = F.sequence("start", F.least(F.col("start") + (PLACES_PER_ROW - 1), "last"))
-    tasks = users.sparkSession.sparkContext.defaultParallelism
-    wanted = (
-        users.where(first <= last)
-        .withColumns({"start": F.explode(starts), "last": last})
-        .repartition(tasks, "user_id", "start")
-        .withColumn("place", F.explode(places))
+    leaders = checkpoint(visit(users.selectExpr("*", "0L AS block")))
+    bars = leaders.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(score), 0) AS bar"))
+    hopeful = users.join(bars, "user_id", "left").withColumn("bar", F.zeroifnull("bar"))
+    challengers = visit(_promising_blocks(hopeful, chart.where("block > 0"), model))
+    return best(leaders.union(challengers)).select("user_id", "rk", "movie_id", "score")
+
+
+def _promising_blocks(users: DataFrame, chart: DataFrame, model: Factorization) -> DataFrame:
+    """Each user with every `block` whose bound reaches the user's `bar`.
+
+    Blocks share a bound in tiers that grow by a fifth each, so there are under 250 to broadcast.
+    """
+    factors = range(1, model.rank + 1)
+    extremes = [
+        F.expr(f"{end}({name}) AS {end}_{name}")
+        for name in ("block", "column_entries", "c0", *(f"c{i}" for i in factors))
+        for end in ("min", "max")
+    ]
+    tiers = chart.groupBy(F.floor(F.log(1.2, "block")).alias("tier")).agg(*extremes)
+    all_tiers = tiers.agg(F.collect_list(F.struct("*"))).scalar()
+    best_terms = (f"greatest(r{i} * min_c{i}, r{i} * max_c{i})" for i in factors)
+    best_estimate = F.expr(" + ".join(["r0", "max_c0", *best_terms])) + model.mean
+    bound = F.col("max_column_entries") * chance_above(best_estimate, LIKED_ABOVE)
+    return (
+        users.withColumn("tiers", all_tiers)
+        .select(*users.columns, F.inline("tiers"))
+        .where(bound * (1 + 1e-9) >= F.col("bar"))
+        .select(*users.drop("bar").columns, F.expr("explode(sequence(min_block, max_block)) block"))
     )
-    return lookup(wanted, chart, ["place"]).where("movie_id IS NOT NULL")
 
 
-def _last_place_reaching(chart: DataFrame, bar: Column) -> Column:
-    """A chart place after which no audience reaches `bar`, from a few hundred tiers at most."""
-
-    def tier(audience: Column) -> Column:
-        return F.floor(F.log2(F.greatest(audience, F.lit(1))) * _TIERS_PER_DOUBLING).cast("int")
-
-    sizes = dict(chart.groupBy(tier(F.col("column_entries"))).count().collect())
-    downwards = accumulate(sizes.get(level, 0) for level in range(max(sizes, default=0), -1, -1))
-    return F.lit(list(downwards)[::-1]).cast("array<bigint>")[tier(bar)]
+def _visit(
+    visits: DataFrame, chart: DataFrame, seen: DataFrame, model: Factorization, k: int, shards: int
+) -> DataFrame:
+    """Bring each block together with bounded shards of its visitors, and keep their best picks."""
+    meeting, mean, rank = ["block", "shard"], model.mean, model.rank
+    visits = visits.join(seen, ["user_id", "block"], "left")
+    visits, figures = checkpoint_measured(
+        visits.withColumn("shard", F.pmod(F.xxhash64("user_id"), shards)), n=F.count("*")
+    )
+    wanted = visits.groupBy("block").agg(F.collect_set("shard").alias("shards"))
+    blocks = chart.groupBy("block").agg(F.collect_list(F.struct("*")).alias("movies"))
+    copies = blocks.join(wanted, "block").select("block", "movies", F.expr("explode(shards) shard"))
+
+    def score(users: pa.Table, block: pa.Table) -> pa.Table:
+        movies = pa.Table.from_struct_array(block["movies"][0].values)
+        return _best_in_block(users, movies.sort_by("movie_id"), mean, rank, k)
+
+    tasks = task_count(visits.sparkSession, figures["n"] / USERS_PER_SHARD)
+    left, right = (side.repartition(tasks, *meeting).groupBy(meeting) for side in (visits, copies))
+    return left.cogroup(right).applyInArrow(score, "user_id bigint, movie_id bigint, score double")
+
+
+def _best_in_block(users: pa.Table, movies: pa.Table, mean: float, rank: int, k: int) -> pa.Table:
+    """Each user's `k` best unseen movies. Those are sorted by id, and the first of a tie wins."""
+    tastes = np.column_stack([users[f"r{i}"] for i in range(rank + 1)])
+    traits = np.column_stack([movies[f"c{i}"] for i in range(rank + 1)])
+    estimates = mean + tastes[:, :1] + traits[:, 0] + tastes[:, 1:] @ traits[:, 1:].T
+    odds_against = np.exp((LIKED_ABOVE + 0.25 - estimates) / ERROR_SCALE)
+    scores = movies["column_entries"].to_numpy() / (1 + odds_against)
+
+    seen, column_of = users["seen"].combine_chunks(), np.argsort(movies["place"].to_numpy())
+    scores[seen.value_parent_indices().to_numpy(), column_of[seen.flatten().to_numpy()]] = -1
+    last = min(k, len(movies))
+    cutoff = np.partition(scores, -last, axis=1)[:, [-last]]
+    above, tied = scores > cutoff, scores == cutoff
+    picked = above | (tied & (tied.cumsum(axis=1) <= last - above.sum(axis=1, keepdims=True)))
+    rows, columns = np.nonzero(picked & (scores >= 0))
+    picks = [users["user_id"].take(rows), movies["movie_id"].take(columns), scores[rows, columns]]
+    return pa.table(picks, names=["user_id", "movie_id", "score"])
