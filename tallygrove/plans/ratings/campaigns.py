@@ -48,7 +48,7 @@ def coordinated_groups(
     A push is at least `min_accounts` accounts that all pan, or all praise, one movie on one day.
     One push may be chance or publicity. Two are tied if that many accounts are in both, and these
     make up `min_overlap` of the smaller one. Chains of tied pushes form a campaign, and its group
-    is the accounts that took part at least twice.
+    is the accounts that took part at least twice. `group_id` is the lowest hash of its pushes.
     """
     rating = F.col("rating")
     push = F.xxhash64("movie_id", F.to_date("rated_at"), rating >= PRAISE_FROM)
@@ -63,7 +63,10 @@ def coordinated_groups(
     # With each push's size as the cell value, sx / n and sy / n are the sizes of the two pushes.
     overlaps = shared_row_sums(votes, "user_id", "push", "count", min_accounts)
     ties = overlaps.where(F.col("n") >= min_overlap * F.least("sx", "sy") / F.col("n"))
-    campaigns = pushes.join(connected_components(ties).toDF("push", "group_id"), "push", "left")
+    tied = connected_components(ties).withColumnRenamed("node", "push")
+    lowest = tied.groupBy("component").agg(F.min("push").alias("group_id"), F.count("*").alias("n"))
+    named = lookup(tied, lowest, ["component"], size="n").select("push", "group_id")
+    campaigns = checkpoint(pushes.join(named, "push", "left"))
     return (
         lookup(votes.drop("count"), campaigns, ["push"], size="count")
         .where(all_present("group_id"))
