@@ -18,6 +18,7 @@ from tallygrove.plans.text import queries as text_queries
 from tallygrove.plans.trees import inventory, register, reports
 from tallygrove.plans.trees import queries as tree_queries
 from tallygrove.session import build_session
+from tallygrove.sources.ingest import LineStore
 from tallygrove.sources.readers import read_delimited, read_lines, read_numbered_lines
 from tallygrove.sources.tables import MOVIES, read_table
 from tallygrove.sources.writers import preview, write_table
@@ -36,6 +37,7 @@ TREE_REPORTS = {
 LOADS = {
     "trees": inventory.load_inventory,
     "ratings": csv_feeds.load_ratings,
+    "ratings-by-header": csv_feeds.load_ratings_by_header,
     "movies": csv_feeds.load_movies,
 }
 STREAMS = {
@@ -117,7 +119,20 @@ def _load_clocks(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_trees(spark: SparkSession, args: Namespace) -> None:
     """Merge inventory files into the stored tree register."""
-    register.TreeRegister(spark, args.output).merge_files(read_numbered_lines(spark, args.input))
+    register.TreeRegister(spark, args.output).merge_raw_files(args.input)
+
+
+def _tree_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge inventory files into the stored history of each tree."""
+    history = register.TreeHistory(spark, args.output)
+    history.merge_raw_files(args.input)
+    preview(history.as_of(args.as_of) if args.as_of else history.result())
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Add the files that are new in a landing folder to a stored table of lines."""
+    added = LineStore(spark, args.output).ingest(args.feed, args.landing, args.separator)
+    print(f"{added} new files")
 
 
 def _merge_ratings(spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +231,10 @@ def build_parser() -> ArgumentParser:
     command("load", _load, "input", "output", kind=list(LOADS))
     command("load-clocks", _load_clocks, "data_dir", "output")
     command("merge-trees", _merge_trees, "input", "output")
+    history = command("tree-history", _tree_history, "input", "output")
+    history.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    ingest = command("ingest", _ingest, "feed", "landing", "output")
+    ingest.add_argument("--separator", help="also split each line into fields")
     command("merge-ratings", _merge_ratings, "data_dir", "output")
     command("export-catalog", _export_catalog, "data_dir", "output")
     refresh = command("refresh-scores", _refresh_scores, "data_dir", "output")

@@ -33,6 +33,11 @@ def to_long(text: Column) -> Column:
     return F.when(matches(text, INTEGER), text.try_cast("bigint"))
 
 
+def to_whole_number(text: Column) -> Column:
+    """Like `to_long`, but `.0`, `.00` and so on may follow, as spreadsheets write ids."""
+    return to_long(F.regexp_replace(text, r"\.0++\z", ""))
+
+
 def to_date(text: Column) -> Column:
     """A real calendar date written `yyyy-mm-dd`, or null."""
     return F.when(matches(text, ISO_DATE), text.try_cast("date"))

@@ -1,25 +1,37 @@
 """Ratings and movies that arrive as CSV files, parsed line by line so that faults can be named."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.csv_fields import csv_fields, unquote
-from tallygrove.functions.numbers import to_double, to_long
+from tallygrove.functions.numbers import to_double, to_long, to_whole_number
 from tallygrove.functions.strings import blank_to_null
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.ranking import greatest_per_key
 from tallygrove.operators.records import computed_once
-from tallygrove.sources.readers import drop_headers, read_csv, read_lines, read_numbered_lines
+from tallygrove.sources.readers import (
+    drop_headers,
+    fields_by_header,
+    read_first_lines,
+    read_lines,
+    read_numbered_lines,
+)
 from tallygrove.sources.workspace import materialize
 from tallygrove.sources.writers import write_with_quarantine
 
-# The usual headers of the two feeds, and the column that each field becomes.
-RATINGS_HEADER = ["userId", "movieId", "rating", "timestamp"]
-MOVIES_HEADER = ["movieId", "title", "genres"]
+# The columns of the two feeds in their usual order, with the titles that headers give them.
+RATING_TITLES = {
+    "user_id": "userId",
+    "movie_id": "movieId",
+    "rating": "rating",
+    "epoch": "timestamp",
+}
+MOVIE_TITLES = {"id": "movieId", "title": "title", "genres": "genres"}
+
 RATING_PARSERS = {"user_id": to_long, "movie_id": to_long, "rating": to_double, "epoch": to_long}
-MOVIE_PARSERS = {"movie_id": to_long, "title": blank_to_null, "genres": blank_to_null}
+LENIENT_PARSERS = {"user_id": to_whole_number, "movie_id": to_whole_number, "rating": to_double}
 
 # From narrowest to widest: each type can hold the values of those before it.
 COLUMN_TYPES = ["int", "bigint", "double", "string"]
@@ -27,42 +39,56 @@ COLUMN_TYPES = ["int", "bigint", "double", "string"]
 _RAW = ["line_id", "file_name", "line"]
 
 
-def _values(lines: DataFrame, names: list[str]) -> DataFrame:
-    """The data lines with their unquoted fields, which are all null if a line doesn't fit."""
+def _in_usual_order(lines: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Like `fields_by_header`, for files that are declared to have just these columns."""
     body = drop_headers(lines).where("line != ''")
     split = computed_once(body, fields=csv_fields(F.col("line")))
     fits = F.size("fields") == len(names)
     texts = {name: F.when(fits, unquote(F.get("fields", at))) for at, name in enumerate(names)}
-    return computed_once(split, **texts).select(*_RAW, *names)
+    fault = F.when(fits, None).otherwise("format")
+    return computed_once(split, fault=fault, **texts).select(*_RAW, "fault", *names)
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """Each data line's `status` (`ok`, `format` or `value`), and its typed values if it is `ok`."""
-    texts = {name: F.trim(name) for name in RATING_PARSERS}
-    parsed = computed_once(
-        _values(lines, list(RATING_PARSERS)),
-        **{f"typed_{name}": parse(texts[name]) for name, parse in RATING_PARSERS.items()},
-    )
-    status = F.when(F.col("user_id").isNull(), "format")
-    for name, text in texts.items():
+def _typed_ratings(texts: DataFrame, parsers: Mapping[str, Callable]) -> DataFrame:
+    """Replace `fault` and the texts by a `status`, and by typed values where that is `ok`."""
+    trimmed = {name: F.trim(name) for name in parsers}
+    numbers = {f"typed_{name}": parse(trimmed[name]) for name, parse in parsers.items()}
+    status = F.when(F.col("fault").isNotNull(), F.col("fault"))
+    for name, text in trimmed.items():
         status = status.when(F.col(f"typed_{name}").isNull() & (text != ""), "value")
-    typed = [f"if(status = 'ok', typed_{name}, NULL) AS {name}" for name in RATING_PARSERS]
-    return parsed.withColumn("status", status.otherwise("ok")).selectExpr(*_RAW, "status", *typed)
+    origin = texts.drop("fault", *parsers).columns
+    typed = [f"if(status = 'ok', typed_{name}, NULL) AS {name}" for name in parsers]
+    judged = computed_once(texts, **numbers).withColumn("status", status.otherwise("ok"))
+    return judged.selectExpr(*origin, "status", *typed)
 
 
-def _movie_lines(lines: DataFrame) -> DataFrame:
+def _typed_movies(texts: DataFrame) -> DataFrame:
     """Like `parse_movies`, before repeated ids are looked for."""
-    values = _values(lines, ["id", "title", "genres"])
-    parsed = computed_once(values, movie_id=to_long(F.trim("id")))
+    parsed = computed_once(texts, movie_id=to_long(F.trim("id")))
     usable = F.col("movie_id").isNotNull()
-    status = F.when(usable, "ok").when(F.col("id").isNull(), "format").otherwise("value")
-    texts = [F.when(usable, blank_to_null(F.col(name))).alias(name) for name in ("title", "genres")]
-    return parsed.select(*_RAW, status.alias("status"), "movie_id", *texts)
+    status = F.when(usable, "ok").otherwise(F.coalesce("fault", F.lit("value")))
+    names = [F.when(usable, blank_to_null(F.col(name))).alias(name) for name in ("title", "genres")]
+    return parsed.select(*_RAW, status.alias("status"), "movie_id", *names)
+
+
+def _ok_ratings(parsed: DataFrame) -> DataFrame:
+    return materialize(parsed.where("status = 'ok'").select(*RATING_PARSERS))
+
+
+def _first_of_each_movie(texts: DataFrame) -> DataFrame:
+    usable = _typed_movies(texts).where("status = 'ok'")
+    usable = usable.select("movie_id", "title", "genres", "line_id")
+    return greatest_per_key(usable, ["movie_id"], F.bitwise_not("line_id")).drop("line_id")
+
+
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """Each data line's `status` (`ok`, `format` or `value`), and its typed values if it is `ok`."""
+    return _typed_ratings(_in_usual_order(lines, RATING_TITLES), RATING_PARSERS)
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:
     """Each data line's `status` (`ok`, `format`, `value` or `repeat`) and its values, if any."""
-    parsed = _movie_lines(lines)
+    parsed = materialize(_typed_movies(_in_usual_order(lines, MOVIE_TITLES)))
     firsts = parsed.groupBy("movie_id").agg(
         F.min("line_id").alias("first_line"), F.count("*").alias("lines")
     )
@@ -73,14 +99,12 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
     """The ratings on the `ok` lines, parsed once and saved for the passes that follow."""
-    return materialize(parse_ratings(lines).where("status = 'ok'").select(*RATING_PARSERS))
+    return _ok_ratings(parse_ratings(lines))
 
 
 def accepted_movies(lines: DataFrame) -> DataFrame:
     """The catalogue on the `ok` lines: the first usable line of each movie."""
-    usable = _movie_lines(lines).where("status = 'ok'")
-    usable = usable.select("movie_id", "title", "genres", "line_id")
-    return greatest_per_key(usable, ["movie_id"], F.bitwise_not("line_id")).drop("line_id")
+    return _first_of_each_movie(_in_usual_order(lines, MOVIE_TITLES))
 
 
 def load_ratings(lines: DataFrame, output: str) -> DataFrame:
@@ -98,33 +122,39 @@ def load_movies(lines: DataFrame, output: str) -> DataFrame:
     )
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from CSV files: parsed strictly in the usual layout, else by their header's names."""
-    if _header(spark, path) != RATINGS_HEADER:
-        return _by_name(read_csv(spark, path), RATINGS_HEADER, RATING_PARSERS)
-    is_header = F.col("line") == ",".join(RATINGS_HEADER)
-    return accepted_ratings(read_lines(spark, path).withColumn("opens_file", is_header))
+def load_ratings_by_header(lines: DataFrame, output: str) -> DataFrame:
+    """`load_ratings` for the `read_numbered_lines` of files whose layouts differ.
 
+    Each file's header says where user, movie and rating are; a file whose header doesn't has the
+    status `header` on every line. Other columns are ignored, and ids may be written like `7.0`.
+    """
+    titles = {name: RATING_TITLES[name] for name in LENIENT_PARSERS}
+    body = drop_headers(lines).where("line != ''")
+    texts = fields_by_header(body.drop("line_id"), lines.where("line_no = 1"), titles)
+    judged = _typed_ratings(texts, LENIENT_PARSERS)
+    tables = f"{output}/ratings", f"{output}/quarantine"
+    return write_with_quarantine(judged, *tables, place=["file_name", "line_no"])
 
-def read_movies(spark: SparkSession, path: str) -> DataFrame:
-    """Movies from CSV files: parsed strictly in the usual layout, else by their header's names."""
-    if _header(spark, path) != MOVIES_HEADER:
-        return _by_name(read_csv(spark, path), MOVIES_HEADER, MOVIE_PARSERS)
-    return accepted_movies(read_numbered_lines(spark, path))
 
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """`accepted_ratings` of CSV files, each with its columns in any order. Times are optional."""
+    headers = read_first_lines(spark, path)
+    # A header line is not dropped here: it fails to parse like any other line without numbers.
+    texts = fields_by_header(read_lines(spark, path), headers, RATING_TITLES, optional=["epoch"])
+    return _ok_ratings(_typed_ratings(_with_known_headers(texts), RATING_PARSERS))
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.csv(path, header=True).columns
+
+def read_movies(spark: SparkSession, path: str) -> DataFrame:
+    """`accepted_movies` of CSV files, each with its columns in any order."""
+    lines = read_numbered_lines(spark, path)
+    texts = fields_by_header(drop_headers(lines), lines.where("line_no = 1"), MOVIE_TITLES)
+    return _first_of_each_movie(_with_known_headers(texts))
 
 
-def _by_name(table: DataFrame, header: list[str], parsers: dict[str, Callable]) -> DataFrame:
-    """Those columns of the usual header that the table has, under their usual names and types."""
-    columns = [
-        parse(F.col(title).cast("string")).alias(name)
-        for title, (name, parse) in zip(header, parsers.items())
-        if title in table.columns
-    ]
-    return table.select(columns)
+def _with_known_headers(texts: DataFrame) -> DataFrame:
+    """Without a quarantine, a file that can't be read must fail the job and not just vanish."""
+    complaint = "raise_error('Columns are missing or repeated in the header of ' || file_name)"
+    return computed_once(texts, fault=F.expr(f"if(fault = 'header', {complaint}, fault)"))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Rating deliveries as they come: with faults, repeats, revisions and late rows."""
 
 from datetime import date
+from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tallygrove.plans.ratings.polarization import (
     Evidence,
     polarization_scores,
 )
-from tallygrove.sources.stored import StoredTable, named_batches
+from tallygrove.sources.stored import StoredTable, batch_names, content_name
 from tallygrove.sources.tables import RATINGS
 from tallygrove.sources.writers import together
 
@@ -66,6 +68,11 @@ def current_ratings(rows: DataFrame) -> DataFrame:
     )
 
 
+def arrivals_of(deliveries: DataFrame, year: int) -> DataFrame:
+    """One year's rows, by a range of dates that Parquet can apply while reading."""
+    return deliveries.where(F.col("arrived_on").between(date(year, 1, 1), date(year, 12, 31)))
+
+
 def _without_recounts(counted: DataFrame) -> DataFrame:
     """Equal rows arrive on one day and so in one batch: a second count of them is a repeat."""
     return counted.groupBy(counted.drop("count").columns).agg(F.max("count").alias("count"))
@@ -75,9 +82,10 @@ class RatingStore:
     """The stored form of `current_ratings`. Batches may come in any order, late or twice."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ratings = StoredTable(spark, f"{path}/ratings", RATINGS, current_ratings)
+        key = "user_id, movie_id"
+        self.ratings = StoredTable(spark, f"{path}/ratings", RATINGS, key, current_ratings)
         self.quarantine = StoredTable(
-            spark, f"{path}/quarantine", f"{RATINGS}, count bigint", _without_recounts
+            spark, f"{path}/quarantine", f"{RATINGS}, count bigint", key, _without_recounts
         )
 
     def merge(self, delivery: DataFrame, batch: str) -> None:
@@ -92,13 +100,13 @@ class RatingStore:
 
     def merge_years(self, deliveries: DataFrame) -> DataFrame:
         """Apply a backlog by year of arrival, resuming where a stopped run left off."""
-        for name, batch in named_batches(deliveries, F.year("arrived_on")):
-            self.merge(batch, name)
+        for year, name in batch_names(deliveries, F.year("arrived_on")).items():
+            self.merge(arrivals_of(deliveries, year), name)
         return self.ratings.read()
 
 
 class ScoreStore:
-    """A stored table of polarization scores, with one version per cut-off day."""
+    """A stored table of polarization scores, with one version per state of the deliveries."""
 
     def __init__(self, spark: SparkSession, path: str, evidence: Evidence = USUAL_EVIDENCE):
         self.scores = StoredTable(spark, path, SCORES)
@@ -109,14 +117,22 @@ class ScoreStore:
 
         New ratings move their users' means, and with them the residuals on every movie those users
         ever rated. That reaches nearly all scored movies, so all are rescored in one pass: rows
-        are inserted, updated and deleted by one new version. The same deliveries add no version.
+        are inserted, updated and deleted by one new version.
+
+        Versions are named by the content of their ratings and the evidence. Repeating the last
+        refresh, or one with a cut-off day, adds no version and reports that refresh's changes.
         """
         if arrived_before:
             ratings = ratings.where(F.col("arrived_on") < arrived_before)
-        last_day, rows = ratings.agg(F.max("arrived_on"), F.count("*")).first()
-        version = f"{last_day}_{rows}"
+        scored = ratings.select("user_id", "movie_id", "rating")
+        content = scored.agg(content_name(scored)).first()[0]
+        ending = f"_{content}_{self._evidence.min_n}_{self._evidence.extreme}"
+        versions = self.scores.batches()
+        same = [name for name in versions[0 if arrived_before else -1 :] if name.endswith(ending)]
+        version = same[-1] if same else uuid4().hex[:8] + ending
         self.scores.replace(polarization_scores(ratings, self._evidence), version)
-        return score_changes(self.scores.read(before=version), self.scores.read())
+        following = dict(pairwise(versions)).get(version)
+        return score_changes(self.scores.read(before=version), self.scores.read(before=following))
 
 
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import json
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +14,25 @@ from tallygrove.plans.ratings.polarization import (
     polarization_scores,
     ranking_order,
 )
-from tallygrove.sources.stored import CsvTable
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured
-from tallygrove.sources.writers import in_report_order, preview, together, write_csv_file
+from tallygrove.sources.writers import (
+    export_csv,
+    in_report_order,
+    print_rows,
+    together,
+    write_csv_file,
+)
 
 TOP_OVERALL = 25
 TOP_PER_GROUP = 5
 
-SCORED_CATALOG = (
-    "movie_id bigint, genre_no int, genre string, title string, n bigint, controversy double"
-)
-
 
 @dataclass(frozen=True)
 class RankingFile:
-    """The name, columns and row order of a published ranking."""
+    """The name, heading, columns and row order of a published ranking."""
 
     name: str
+    heading: str
     columns: list[str]
     order: list[str]
 
@@ -43,10 +44,16 @@ class RankingFile:
         write_csv_file(lines, f"{folder}/{self.name}")
         return ranking
 
+    def show(self, ranking: DataFrame, folder: str) -> DataFrame:
+        """Print what `write` returned, under the heading and the file's path, and return it."""
+        print_rows(ranking, f"{self.heading}, written to {folder}/{self.name}")
+        return ranking
+
 
 # The file names and columns that readers of the two rankings rely on.
 OVERALL = RankingFile(
     "top_global.csv",
+    "Most polarizing movies",
     columns=[
         "movie_id",
         "title",
@@ -64,6 +71,7 @@ OVERALL = RankingFile(
 )
 BY_GENRE = RankingFile(
     "top5_by_genre.csv",
+    "Most polarizing movies by genre",
     columns=["genre", "rk", "movie_id", "title", "n", "resid_std", "balance", "controversy"],
     order=["genre", "rk"],
 )
@@ -106,12 +114,12 @@ def publish_overall(
     scores: DataFrame, movies: DataFrame, output: str, k: int = TOP_OVERALL
 ) -> DataFrame:
     """Print the overall ranking, replace its CSV file in the folder `output`, and return it."""
-    return _printed(OVERALL.write(top_polarizing(scores, movies, k), output))
+    return OVERALL.show(OVERALL.write(top_polarizing(scores, movies, k), output), output)
 
 
 def publish_by_genre(scores: DataFrame, movies: DataFrame, output: str) -> DataFrame:
     """Print the ranking by genre, replace its CSV file in the folder `output`, and return it."""
-    return _printed(BY_GENRE.write(top_by_genre(scores, movies), output))
+    return BY_GENRE.show(BY_GENRE.write(top_by_genre(scores, movies), output), output)
 
 
 def publish_rankings(
@@ -133,24 +141,17 @@ def publish_rankings(
         lambda: OVERALL.write(top_polarizing(scores, catalog, k), output),
         lambda: BY_GENRE.write(top_by_genre(scores, catalog), output),
     )
-    overall = _printed(overall).withColumn("genre", F.lit(None))
+    overall = OVERALL.show(overall, output).withColumn("genre", F.lit(None))
     return overall.selectExpr("'global' AS report", *BY_GENRE.columns).union(
-        _printed(by_genre).selectExpr("'genre'", *BY_GENRE.columns)
+        BY_GENRE.show(by_genre, output).selectExpr("'genre'", *BY_GENRE.columns)
     )
 
 
-def _printed(ranking: DataFrame) -> DataFrame:
-    preview(ranking, ranking.count())
-    return ranking
-
-
 def export_catalog(scores: DataFrame, movies: DataFrame, path: str) -> DataFrame:
     """Replace the CSV export of all movies, genre by genre with their scores, and read it back."""
     rows = (
         movies.join(scores, "movie_id", "left")
         .select("*", F.posexplode(genre_list("genres")).alias("place", "genre"))
-        .withColumn("genre_no", F.col("place") + 1)
+        .selectExpr("movie_id", "place + 1 AS genre_no", "genre", "title", "n", "controversy")
     )
-    export = CsvTable(movies.sparkSession, path, SCORED_CATALOG)
-    export.replace(rows, uuid4().hex)
-    return export.read()
+    return export_csv(rows, path)

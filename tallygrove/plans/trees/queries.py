@@ -58,7 +58,16 @@ def tree_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tree as last seen, from a stored register that takes files in any order."""
-    return register.TreeRegister(spark, scratch(spark)).merge_files(_lines(spark, data_dir))
+    store = register.TreeRegister(spark, scratch(spark))
+    store.merge_lines(_lines(spark, data_dir))
+    return store.result()
+
+
+def tree_survey_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tree's recorded states with their dates, to report the inventory as of any day."""
+    store = register.TreeHistory(spark, scratch(spark))
+    store.merge_lines(_lines(spark, data_dir))
+    return store.result()
 
 
 def tree_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,21 @@
-"""From visits to trees: the register of each tree's latest state, and its growth over time."""
+"""From visits to trees: each tree's latest state, its history and its growth."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.operators.ranking import greatest_per_key
 from tallygrove.operators.records import all_present
 from tallygrove.plans.trees.inventory import visits
-from tallygrove.sources.stored import StoredTable, named_batches
+from tallygrove.sources.readers import read_numbered_lines
+from tallygrove.sources.stored import StoredTable, batch_names
 from tallygrove.sources.tables import LINES
+from tallygrove.sources.workspace import materialize
 from tallygrove.sources.writers import together
 
-REGISTER = (
-    "tree_no string, line_id bigint, district int, lat double, lon double, address string, "
-    "circumference double, height_m double, genus string, species string, surveyed_on date"
-)
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, ["tree_no"], "surveyed_on", "line_id")
-
 
 def _each_once(lines: DataFrame) -> DataFrame:
     return lines.distinct()
@@ -27,30 +24,118 @@ def _each_once(lines: DataFrame) -> DataFrame:
 def current_trees(lines: DataFrame, *columns: str) -> DataFrame:
     """One row per `tree_no`, with `line_id`, `surveyed_on` and `columns` of its latest visit."""
     numbered = visits(lines).where(all_present("tree_no"))
-    return _latest(numbered.select("tree_no", "line_id", "surveyed_on", *columns))
+    rows = numbered.select("tree_no", "line_id", "surveyed_on", *columns)
+    return greatest_per_key(rows, ["tree_no"], "surveyed_on", "line_id")
+
+
+class SurveyStore:
+    """A stored table of `trees` that takes batches of inventory lines in any order, late or twice.
 
+    Of two lines, the one with the higher `line_id` was read later. For raw files, whose lines have
+    no lasting number, it is the one in the later file by name, or else further down the same file.
+    """
 
-class TreeRegister:
-    """The stored form of `current_trees`. Batches may come in any order, late or twice."""
+    schema: str
+    # Visits that lack one of these columns go to quarantine.
+    required: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.trees = StoredTable(spark, f"{path}/trees", REGISTER, _latest)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", LINES, _each_once)
-
-    def merge(self, lines: DataFrame, batch: str) -> None:
-        """Apply one batch of lines. Visits without a tree number go to quarantine."""
-        parsed = visits(lines)
-        together(
-            lines.sparkSession,
-            lambda: self.trees.merge(parsed.where("tree_no IS NOT NULL"), batch),
-            lambda: self.quarantine.merge(parsed.where("tree_no IS NULL"), batch),
+        self._spark = spark
+        self.trees = StoredTable(spark, f"{path}/trees", self.schema, "tree_no", self.combine)
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", LINES, "line_id", _each_once)
+
+    def merge_lines(self, lines: DataFrame, batches: int = 2) -> None:
+        """Apply a table of lines in batches of whole files, resuming where a stopped run ended."""
+        self._merge(visits(lines).withColumn("raw_file", F.lit("")), batches)
+
+    def merge_raw_files(self, path: str) -> None:
+        """Apply inventory files. It makes no difference which of them are offered together."""
+        lines = read_numbered_lines(self._spark, path).withColumn("line_id", F.col("line_no"))
+        self._merge(visits(lines).withColumn("raw_file", F.col("file_name")), batches=1)
+
+    def _merge(self, parsed: DataFrame, batches: int) -> None:
+        usable = all_present(*self.required)
+        batch = F.pmod(F.hash("file_name"), batches)
+        parsed = parsed.withColumns({"line": F.when(~usable, F.col("line")), "batch": batch})
+        parsed = materialize(parsed, partition_by=["batch"])
+        for number, name in batch_names(parsed, F.col("batch")).items():
+            rows = parsed.where(F.col("batch") == number)
+            together(
+                self._spark,
+                partial(self.trees.merge, self._entries(rows.where(usable)), name),
+                partial(self.quarantine.merge, rows.where(~usable), name),
+            )
+
+    def _entries(self, usable: DataFrame) -> DataFrame:
+        return usable
+
+
+class TreeRegister(SurveyStore):
+    """The stored form of `current_trees`."""
+
+    schema = (
+        "tree_no string, line_id bigint, district int, lat double, lon double, address string, "
+        "circumference double, height_m double, genus string, species string, surveyed_on date, "
+        "raw_file string"
+    )
+    required = ("tree_no",)
+
+    @staticmethod
+    def combine(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, ["tree_no"], "surveyed_on", "raw_file", "line_id")
+
+    def result(self) -> DataFrame:
+        """Each tree as last seen."""
+        return self.trees.read().drop("raw_file")
+
+
+class TreeHistory(SurveyStore):
+    """Each tree's versions: the periods over which its surveys recorded one and the same state.
+
+    A version keeps the dates and lines of its `surveys`, so a late one can split it or join two.
+    """
+
+    STATE = ("district", "genus", "species", "circumference", "height_m")
+    schema = (
+        "tree_no string, valid_from date, valid_to date, district int, genus string, "
+        "species string, circumference double, height_m double, "
+        "surveys array<struct<surveyed_on: date, raw_file: string, line_id: bigint>>"
+    )
+    required = ("tree_no", "surveyed_on")
+
+    @classmethod
+    def combine(cls, versions: DataFrame) -> DataFrame:
+        lines = versions.select("tree_no", F.struct(*cls.STATE).alias("state"), F.inline("surveys"))
+        # One row per day is left, so the calendar bounds each tree's window.
+        daily = greatest_per_key(lines, ["tree_no", "surveyed_on"], "raw_file", "line_id")
+        tree = Window.partitionBy("tree_no")
+        by_day = tree.orderBy("surveyed_on")
+        return (
+            daily.withColumn("opens", ~F.col("state").eqNullSafe(F.lag("state").over(by_day)))
+            .withColumn("valid_from", F.max(F.expr("if(opens, surveyed_on, NULL)")).over(by_day))
+            .groupBy("tree_no", "valid_from", "state")
+            .agg(F.sort_array(F.collect_list(_survey())).alias("surveys"))
+            .withColumn("valid_to", F.lead("valid_from").over(tree.orderBy("valid_from")))
+            .select("tree_no", "valid_from", "valid_to", "state.*", "surveys")
         )
 
-    def merge_files(self, lines: DataFrame, batches: int = 2) -> DataFrame:
-        """Apply a backlog in batches of whole files, resuming where a stopped run left off."""
-        for name, batch in named_batches(lines, F.pmod(F.hash("file_name"), F.lit(batches))):
-            self.merge(batch, name)
-        return self.trees.read()
+    def _entries(self, usable: DataFrame) -> DataFrame:
+        return usable.withColumn("surveys", F.array(_survey()))
+
+    def result(self) -> DataFrame:
+        """All versions with their number of survey dates. The current ones have no `valid_to`."""
+        versions = self.trees.read()
+        return versions.withColumn("n_surveys", F.size("surveys").cast("bigint")).drop("surveys")
+
+    def as_of(self, day: date) -> DataFrame:
+        """The inventory as the surveys up to and including that day describe it."""
+        has_ended = F.coalesce(F.col("valid_to") <= day, F.lit(False))
+        return self.result().where((F.col("valid_from") <= day) & ~has_ended)
+
+
+def _survey() -> Column:
+    return F.struct("surveyed_on", "raw_file", "line_id")
 
 
 def growth_rates(lines: DataFrame, min_days: int = 365) -> DataFrame:

@@ -1,14 +1,14 @@
 """The three standing reports. They read raw lines, and each skips the lines it can't use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.districts import LAST_DISTRICT
 from tallygrove.functions.strings import caseless_order, join_list
 from tallygrove.operators.grouping import sorted_set_by
-from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.ranking import argmax_row, top_k
 from tallygrove.plans.trees.inventory import in_districts, measured, named, records
+from tallygrove.sources.workspace import materialize
 from tallygrove.sources.writers import in_report_order, require_new, write_report
 
 # The line formats of the reports.
@@ -34,7 +34,9 @@ def at_district_max(rows: DataFrame) -> DataFrame:
 
 def thickest_by_district(lines: DataFrame) -> DataFrame:
     """For each district, the positions of all trees tied for the largest circumference."""
-    thickest = at_district_max(in_districts(measured(lines, "circumference")))
+    girths = in_districts(measured(lines, "circumference"))
+    # Saved, so that finding the maxima and finding their holders don't each parse every line.
+    thickest = at_district_max(materialize(girths.select("district", "circumference", "gps")))
     positions = sorted_set_by(thickest, "district", "gps", "gps_list")
     text = F.format_string(THICKEST_LINE, "district", join_list("gps_list"))
     return top_k(positions, ["district"], LAST_DISTRICT).select(
@@ -47,9 +49,9 @@ def species_by_genus(lines: DataFrame) -> DataFrame:
     names = named(records(lines))
     species = sorted_set_by(names, "genus", "species", "species_list", ignore_case=True)
     text = F.format_string(SPECIES_LINE, "genus", join_list("species_list"))
-    return number_rows(species, caseless_order("genus"), "line_no").select(
-        "genus", F.col("line_no").cast("int"), "species_list", text.alias("report_line")
-    )
+    # The report is a single file, so its lines are numbered in the sort that the file needs anyway.
+    line_no = F.row_number().over(Window.orderBy(*caseless_order("genus"))).alias("line_no")
+    return species.select("genus", line_no, "species_list", text.alias("report_line"))
 
 
 def publish(report: DataFrame, path: str) -> DataFrame:

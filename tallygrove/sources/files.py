@@ -28,17 +28,18 @@ class Folder:
         """Whether anything is at this path."""
         return self._system.exists(self._location)
 
-    def names(self) -> list[str]:
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._system.mkdirs(self._location)
+
+    def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names of the entries, without the hidden ones that Spark's readers skip."""
-        if not self.exists():
+        location = self._to_path(self._location, subfolder)
+        if not self._system.exists(location):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes in an entry, including everything below it."""
-        return self._system.getContentSummary(self._to_path(self.child(name))).getLength()
-
     def adopt(self, source: str, name: str, replace: bool = False) -> None:
         """Move a finished file or folder here under `name`, in one step.
 
@@ -46,7 +47,7 @@ class Folder:
         """
         origin, target = self._to_path(source), self._to_path(self.child(name))
         if not self._system.exists(target):
-            self._system.mkdirs(self._location)
+            self.create()
             if not self._system.rename(origin, target):
                 raise OSError(f"Could not move {source} to {self.child(name)}")
             self._created.add(name)

@@ -1,12 +1,16 @@
 """Text and CSV sources. A path is a file, a folder or a glob on any file system Spark reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygrove.functions.csv_fields import csv_fields, unquote
 from tallygrove.operators.joins import broadcast_if_small
 from tallygrove.operators.ordering import sum_before
-from tallygrove.operators.records import split_records
+from tallygrove.operators.records import computed_once, split_records
 from tallygrove.sources.workspace import materialize
 
 # Standard CSV doubles inner quotes and gives backslashes no meaning. Spark's defaults differ.
@@ -18,7 +22,7 @@ CSV_DIALECT = {
 }
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row of `line_id`, `file_name` and `line` per line, empty lines included.
 
     This `line_id` is a struct that sorts in reading order, files by path. It costs nothing, but
@@ -31,8 +35,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.select(position.alias("line_id"), file_name, F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lines` with a lasting `line_id` that counts from 1, and `opens_file` on first lines.
+def plain_file_name(url: Column | str) -> Column:
+    """A file's own name, from the URL that `read_lines` gives. A plus in it is not a space."""
+    return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """`read_lines` with a lasting `line_id` over all files and a `line_no` in each, both from 1.
 
     The lines are saved as read and counted per file split. So large files are still read in
     parallel, and no line is shuffled.
@@ -40,32 +49,86 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_name", "split"]
     lines = materialize(read_lines(spark, path).select("line_id.*", "line"))
     splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.min("row").alias("first"))
-    offsets = sum_before(splits, [], split, "lines", "earlier")
-    place = F.col("row") - F.col("first")
-    return lines.join(broadcast_if_small(offsets), split).select(
-        (F.col("earlier") + place + 1).alias("line_id"),
-        "file_name",
-        "line",
-        ((F.col("split") == 0) & (place == 0)).alias("opens_file"),
+    offsets = sum_before(splits, [], split, "lines", "earlier").withColumn(
+        "in_earlier_files", F.min("earlier").over(Window.partitionBy("file_name"))
+    )
+    return (
+        lines.join(broadcast_if_small(offsets), split)
+        .withColumn("line_id", F.expr("earlier + row - first + 1"))
+        .selectExpr("line_id", "file_name", "line", "line_id - in_earlier_files AS line_no")
     )
 
 
+def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `file_name` and first `line`. Only the first split of a file is read."""
+    opening = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    lines = opening.selectExpr(
+        "_metadata.file_path AS file_name", "value", "monotonically_increasing_id() AS row"
+    )
+    return lines.groupBy("file_name").agg(F.min_by("value", "row").alias("line"))
+
+
 def drop_headers(lines: DataFrame) -> DataFrame:
     """Remove the first line of each file from a table of numbered lines."""
-    if "opens_file" in lines.columns:
-        return lines.where(~F.col("opens_file"))
+    if "line_no" in lines.columns:
+        return lines.where("line_no > 1")
     headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
     return lines.join(broadcast_if_small(headers), "line_id", "left_anti")
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ";", header: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    separator: str = ";",
+    header: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """Lines with their `fields`: no quoting, and rows of any width."""
-    lines = drop_headers(read_numbered_lines(spark, path)) if header else read_lines(spark, path)
-    return split_records(lines, separator)
+    lines = read_numbered_lines(spark, path) if header or numbered else read_lines(spark, path)
+    return split_records(drop_headers(lines) if header else lines, separator)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV files with a header. Without a schema, an extra pass infers the column types."""
-    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, inferSchema=schema is None)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str | bool
+) -> DataFrame:
+    """CSV files that share one header; a file with another is an error, never a silent mix-up.
+
+    Without a schema, an extra pass infers the column types.
+    """
+    reader = spark.read.options(**CSV_DIALECT, **options, enforceSchema=False)
+    return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+
+def fields_by_header(
+    lines: DataFrame, headers: DataFrame, titles: Mapping[str, str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """Add each CSV line's unquoted text under the given titles, wherever its own file has them.
+
+    `headers` holds each `file_name` and its first `line`, and `titles` maps new column names to
+    titles, which match whatever their ASCII case and padding. The new `fault` is `header` if the
+    file doesn't have every title once, or `format` if the line is malformed or of another width.
+    The texts are then null. An `optional` column may be missing, and is then empty.
+    """
+
+    def folded(field: Column) -> Column:
+        return F.translate(F.trim(unquote(field)), ascii_uppercase, ascii_lowercase)
+
+    def is_clear(name: str) -> Column:
+        times = F.size("titles") - F.size(F.array_remove("titles", titles[name].lower()))
+        return times.between(int(name not in optional), 1)
+
+    places = (F.array_position("titles", title.lower()) for title in titles.values())
+    layouts = headers.withColumn("titles", F.transform(csv_fields(F.col("line")), folded)).select(
+        "file_name",
+        F.when(F.array_min(F.array(*map(is_clear, titles))), F.size("titles")).alias("width"),
+        F.array(*places).alias("at"),
+    )
+    fits = F.size("fields") == F.col("width")
+    fault = F.when(fits, None).when(F.col("width").isNull(), "header").otherwise("format")
+    texts = {
+        name: F.when(fits, unquote(F.expr(f"coalesce(get(fields, int(at[{index}]) - 1), '')")))
+        for index, name in enumerate(titles)
+    }
+    laid_out = lines.join(broadcast_if_small(layouts), "file_name")
+    split = computed_once(laid_out, fields=csv_fields(F.col("line")))
+    return computed_once(split, fault=fault, **texts).select(*lines.columns, "fault", *titles)

@@ -1,19 +1,17 @@
 """Parquet tables that incremental jobs change one whole batch at a time."""
 
 import re
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
-from uuid import uuid4
+from collections import defaultdict
+from collections.abc import Callable, Container
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygrove.operators.joins import prefilter
 from tallygrove.sources.files import Folder
-from tallygrove.sources.readers import CSV_DIALECT
-
-REWRITE_BELOW_BYTES = 128 * 2**20
-MAX_PENDING_PARTS = 64
+from tallygrove.sources.workspace import checkpoint_measured
 
 _PART_NAME = re.compile(r"([0-9]+)-(full|added)-(.+)")
 
@@ -31,11 +29,14 @@ class _Part(NamedTuple):
 class StoredTable:
     """A folder with one Parquet subfolder per applied batch, for a single writer.
 
-    A `full` part holds the whole table and an `added` part holds further rows, so the table is its
-    last full part and all parts after it. A part appears by one rename when it is complete, and it
-    bears its batch's name: a stop leaves nothing half-applied, and a replayed batch is skipped.
+    A part appears by one rename when it is complete, and it bears its batch's name: a stop leaves
+    nothing half-applied, and a replayed batch is skipped. An `added` part holds further rows, and
+    a `full` part replaces the earlier ones.
+
+    A table with a `key` is hashed into buckets, one for each core of the session that first writes
+    it. A part then holds, and replaces, only the buckets that its batch touched.
 
-    `combine` reduces rows to one per key. It must give the same result however the rows are
+    `combine` reduces the rows of each key. It must give the same result however the rows are
     divided among repeated applications, as sums and maxima do.
     """
 
@@ -44,49 +45,58 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        key: str | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._key = key.split(", ") if key else []
         self._combine = combine
+        self._buckets_of: dict[_Part, list[str]] = {}
 
-    def has(self, batch: int | str) -> bool:
-        """Whether the batch has been applied."""
-        return any(part.batch == str(batch) for part in self._parts())
+    def batches(self) -> list[str]:
+        """The names of the applied batches, in order."""
+        return [part.batch for part in self._parts()]
 
     def read(self, before: int | str | None = None) -> DataFrame:
         """The current rows, or those that the table held before the given batch."""
-        parts = self._live_parts(before)
-        rows = self._scan(parts)
-        return self._combine(rows) if self._combine and len(parts) > 1 else rows
+        return self._scan(self._parts(), before)
+
+    def read_keys(self, keys: DataFrame, before: int | str | None = None) -> DataFrame:
+        """The rows with one of the given keys and a few others, picked without any shuffle."""
+        parts = self._parts()
+        touched = keys.agg(F.collect_set(self._bucket(parts))).first()[0] if parts else []
+        return prefilter(self._scan(parts, before, set(touched)), keys, self._key)
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add the rows of a batch."""
-        self._commit(rows, "added", batch)
+        self._commit(rows, "added", batch, self._parts())
 
     def replace(self, rows: DataFrame, batch: int | str) -> None:
-        """Make the rows the table's whole content."""
-        self._commit(rows, "full", batch)
+        """Make the rows the whole content of a table without a key."""
+        self._commit(rows, "full", batch, self._parts())
 
     def merge(self, rows: DataFrame, batch: int | str) -> None:
-        """Insert new keys and update known ones, as `combine` decides.
-
-        A large table is rewritten only when enough changes are pending, and `read` applies them
-        until then. The cost of a batch thus follows the batch's size and not the table's.
-        """
-        rows = rows.select(self._schema.names)
-        parts = self._live_parts()
-        if self._worth_rewriting(parts):
-            self.replace(self._combine(self._scan(parts).unionByName(rows)), batch)
-        else:
-            self.append(self._combine(rows), batch)
+        """Insert new keys and update known ones, by rewriting the buckets that they fall in."""
+        parts = self._parts()
+        if all(part.batch != str(batch) for part in parts):
+            changes, touched = checkpoint_measured(
+                self._combine(rows.to(self._schema)),
+                buckets=F.array_join(F.collect_set(self._bucket(parts)), " "),
+            )
+            known = self._scan(parts, None, set(touched["buckets"].split()))
+            self._commit(self._combine(known.unionByName(changes)), "full", batch, parts)
+
+    def live_folders(self) -> list[str]:
+        """The folders whose Parquet files hold exactly the current rows, for other readers."""
+        return [self._path(*piece) for piece in self._live(self._parts(), None)]
 
     def superseded(self) -> list[str]:
         """The subfolders that neither the current version nor the one before it needs."""
-        live = self._live_parts()
-        still_needed = {*live, *self._live_parts(before=live[-1].batch)} if live else set()
-        return [part.name for part in self._parts() if part not in still_needed]
+        parts = self._parts()
+        needed = {part for known in (parts, parts[:-1]) for part, _ in self._live(known, None)}
+        return [part.name for part in parts if part not in needed]
 
     def tidy(self) -> None:
         """Remove the `superseded` parts that this run wrote. Those of earlier runs stay."""
@@ -97,67 +107,68 @@ class StoredTable:
         matches = map(_PART_NAME.fullmatch, self._folder.names())
         return [_Part(*match.groups()) for match in matches if match]
 
-    def _live_parts(self, before: int | str | None = None) -> list[_Part]:
-        live: list[_Part] = []
-        for part in self._parts():
+    def _buckets(self, part: _Part) -> list[str]:
+        """The names of a part's buckets, such as `3of8`. Parts never change, so one look does."""
+        if part not in self._buckets_of:
+            names = self._folder.names(part.name) if self._key else [""]
+            self._buckets_of[part] = [name.removeprefix("bucket=") for name in names]
+        return self._buckets_of[part]
+
+    def _bucket(self, parts: list[_Part]) -> Column:
+        counts = (int(name.split("of")[1]) for part in parts for name in self._buckets(part))
+        count = next(counts, self._spark.sparkContext.defaultParallelism)
+        key = (F.col(name).cast(self._schema[name].dataType) for name in self._key)
+        return F.concat(F.pmod(F.xxhash64(*key), count).cast("string"), F.lit(f"of{count}"))
+
+    def _live(self, parts: list[_Part], before: int | str | None) -> list[tuple[_Part, str]]:
+        live = defaultdict(list)
+        for part in parts:
             if before is not None and part.batch == str(before):
                 break
-            if part.kind == "full":
-                live.clear()
-            live.append(part)
-        return live
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+            for bucket in self._buckets(part):
+                if part.kind == "full":
+                    live[bucket].clear()
+                live[bucket].append(part)
+        return [(part, bucket) for bucket, holders in live.items() for part in holders]
+
+    def _path(self, part: _Part, bucket: str) -> str:
+        return self._folder.child(f"{part.name}/bucket={bucket}" if bucket else part.name)
+
+    def _scan(
+        self, parts: list[_Part], before: int | str | None, buckets: Container[str] | None = None
+    ) -> DataFrame:
+        live = self._live(parts, before)
+        paths = [self._path(*piece) for piece in live if buckets is None or piece[1] in buckets]
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(nulls).limit(0)
-        return self._load([self._folder.child(part.name) for part in parts])
-
-    def _load(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
-    def _worth_rewriting(self, parts: list[_Part]) -> bool:
-        sizes = [self._folder.size(part.name) for part in parts]
-        return (
-            sum(sizes) <= REWRITE_BELOW_BYTES
-            or len(sizes) > MAX_PENDING_PARTS
-            or 2 * sum(sizes[1:]) >= sizes[0]
-        )
-
-    def _commit(self, rows: DataFrame, kind: str, batch: int | str) -> None:
-        if self.has(batch):
+    def _commit(self, rows: DataFrame, kind: str, batch: int | str, parts: list[_Part]) -> None:
+        if any(part.batch == str(batch) for part in parts):
             return
-        number = 1 + max((int(part.number) for part in self._parts()), default=0)
+        rows, layout = rows.to(self._schema), []
+        if self._key:
+            layout = ["bucket"]
+            rows = rows.withColumn("bucket", self._bucket(parts)).hint("rebalance", "bucket")
+        number = 1 + max((int(part.number) for part in parts), default=0)
         with self._folder.staging() as staging:
-            self._save(rows.to(self._schema), staging)
+            rows.write.partitionBy(layout).parquet(staging)
             self._folder.adopt(staging, _Part(f"{number:09d}", kind, str(batch)).name)
 
 
-class CsvTable(StoredTable):
-    """A stored table in standard CSV, for other tools to read. Every value reads back unchanged.
-
-    Null is an empty field, and the empty string is `""`.
-    """
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        # Spark reads `""` as null too, unless null has some other spelling that never occurs.
-        options = {"nullValue": uuid4().hex, "multiLine": True, "lineSep": "\n"}
-        return self._spark.read.options(**CSV_DIALECT, **options).csv(paths, self._schema)
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**CSV_DIALECT, lineSep="\n").csv(path)
+def content_name(rows: DataFrame) -> Column:
+    """An aggregate that names rows by their number and a checksum, whatever their order."""
+    # The hash skips nulls, so their places are hashed too.
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
+    return F.concat_ws("_", F.count("*"), F.hex(F.xxhash64(F.sum(digest))))
 
 
-def named_batches(rows: DataFrame, batch: Column) -> Iterator[tuple[str, DataFrame]]:
+def batch_names(rows: DataFrame, batch: Column) -> dict[Any, str]:
     """Divide rows by a column with few values, none null, and name each batch by its content.
 
     A rerun gives the same names, so a `StoredTable` skips what it has; a batch that has gained or
     changed rows since gets a new name and is applied.
     """
-    checksum = F.sum(F.hash(*rows.columns).cast("decimal(10, 0)"))
-    batches = rows.groupBy(batch.alias("batch")).agg(F.count("*"), checksum)
-    for value, size, content in sorted(batches.collect()):
-        yield f"{value}_{size}_{int(content) % 2**64:x}", rows.where(batch == value)
+    contents = rows.groupBy(batch).agg(content_name(rows)).collect()
+    return {value: f"{value}_{content}" for value, content in sorted(contents)}

@@ -4,7 +4,7 @@ Everything saved here outlives the executor that computed it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -44,10 +44,10 @@ def checkpoint_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut lineage through a Parquet table, which later steps can prune and whose size is known."""
     path = scratch(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

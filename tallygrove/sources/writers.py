@@ -3,14 +3,17 @@
 import posixpath
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygrove.sources.files import Folder
-from tallygrove.sources.readers import CSV_DIALECT
-from tallygrove.sources.workspace import checkpoint
+from tallygrove.sources.readers import CSV_DIALECT, read_csv
+from tallygrove.sources.workspace import checkpoint, materialize
 
 
 def require_new(spark: SparkSession, path: str) -> None:
@@ -51,6 +54,24 @@ def write_csv_file(report: DataFrame, path: str) -> None:
         folder.adopt(f"{staging}/{part}", name, replace=True)
 
 
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Publish standard CSV files as `<path>/current`, and return the rows as read from there.
+
+    Every value reads back unchanged: null is an empty field, and the empty string is `""`. Once
+    the new export is complete, the one before it moves to the hidden archive `<path>/_earlier`.
+    """
+    spark, home = rows.sparkSession, Folder(rows.sparkSession, path)
+    with home.staging() as staging:
+        rows.write.options(**CSV_DIALECT, lineSep="\n").csv(staging)
+        if "current" in home.names():
+            replaced_at = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+            Folder(spark, home.child("_earlier")).adopt(home.child("current"), replaced_at)
+        home.adopt(staging, "current")
+    # Spark reads `""` as null too, unless null has some other spelling that never occurs.
+    exactly = {"nullValue": uuid4().hex, "multiLine": True, "lineSep": "\n"}
+    return read_csv(spark, home.child("current"), rows.schema, **exactly)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table that must not exist yet, and return it as read from there."""
     rows.write.parquet(path)
@@ -65,27 +86,41 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def write_with_quarantine(
-    judged: DataFrame, table_path: str, quarantine_path: str, also_quarantine: Sequence[str] = ()
+    judged: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    also_quarantine: Sequence[str] = (),
+    place: Sequence[str] = ("line_id",),
 ) -> DataFrame:
     """Store parsed lines by their `status`, and return what both tables then hold.
 
     Rows with status `ok` go to the typed table. The others go to quarantine with their file name,
-    text and status, and any parsed columns named in `also_quarantine`.
+    text and status, and any parsed columns named in `also_quarantine`. The columns in `place`
+    identify a line in both.
     """
-    raw = ["line_id", "file_name", "line", "status"]
-    typed = [name for name in judged.columns if name not in raw]
-    accepted = judged.where("status = 'ok'").select("line_id", *typed)
-    rejected = judged.where("status != 'ok'").select(*raw, *also_quarantine)
+    raw = [name for name in ("file_name", "line") if name not in place]
+    typed = judged.drop(*place, *raw, "status").columns
+    # Saved so that the lines are parsed once, and without the text of those that are accepted.
+    judged = materialize(judged.withColumn("line", F.expr("if(status = 'ok', NULL, line)")))
+    accepted = judged.where("status = 'ok'").select(*place, *typed)
+    rejected = judged.where("status != 'ok'").select(*place, *raw, "status", *also_quarantine)
     table, quarantine = together(
         judged.sparkSession,
         lambda: write_table(accepted, table_path),
         lambda: write_table(rejected, quarantine_path),
     )
-    return table.selectExpr("line_id", "'ok' AS status", *typed).unionByName(
-        quarantine.drop("file_name", "line"), allowMissingColumns=True
+    return table.selectExpr(*place, "'ok' AS status", *typed).unionByName(
+        quarantine.drop(*raw), allowMissingColumns=True
     )
 
 
+def print_rows(rows: DataFrame, heading: str) -> None:
+    """Print a heading and all rows in full, fetching one partition at a time."""
+    print(heading, " | ".join(rows.columns), sep="\n")
+    for row in rows.toLocalIterator():
+        print(" | ".join("" if value is None else str(value) for value in row))
+
+
 def preview(rows: DataFrame, limit: int = 20) -> None:
     """Print the first rows as a table, without shortening any value."""
     rows.show(limit, truncate=False)

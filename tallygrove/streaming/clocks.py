@@ -21,7 +21,7 @@ class ClockValidation(StatefulJob):
         self.entries = self.table("entries", ACCEPTED)
         self.quarantine = self.table("quarantine", REJECTED)
         schema = "sent_on date, outcome string, n_entries bigint"
-        self.outcomes = self.table("outcomes", schema, summed("sent_on", "outcome"))
+        self.outcomes = self.table("outcomes", schema, "sent_on", summed("sent_on", "outcome"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clock_seconds(self.first_arrivals(stream, stream.columns))

@@ -47,10 +47,14 @@ class StreamJob(ABC):
         """The job's answer over everything it has read."""
 
     def table(
-        self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        schema: str,
+        key: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StoredTable:
         """Declare one of the job's stored tables."""
-        self.tables.append(StoredTable(self.spark, f"{self.output}/{name}", schema, combine))
+        self.tables.append(StoredTable(self.spark, f"{self.output}/{name}", schema, key, combine))
         return self.tables[-1]
 
     def start(self, landing: str, **trigger) -> StreamingQuery:

@@ -20,7 +20,8 @@ class TopPolarizing(RatingJob):
 
     A batch moves the means of its own users only. Their earlier ratings are taken out of the movie
     sums under the old mean and put back under the new one. A minimum can't be taken out again, so
-    the sums count the residuals beyond each extreme instead.
+    the sums count the residuals beyond each extreme instead. The history is bucketed by user, and
+    other users' rows are dropped as it is read, so only the batch's users are ever shuffled.
     """
 
     def __init__(
@@ -33,14 +34,15 @@ class TopPolarizing(RatingJob):
     ):
         super().__init__(spark, output)
         self.movies, self.evidence, self.k = movies, evidence, k
-        self.history = self.table("history", "user_id bigint, movie_id bigint, rating double")
-        self.user_sums = self.table(
-            "user_sums", "user_id bigint, n bigint, rated bigint, total double", summed("user_id")
-        )
+        tallies = "user_id bigint, movie_id bigint, rating double, count bigint"
+        self.history = self.table("history", tallies, "user_id")
+        sums = "user_id bigint, n bigint, rated bigint, total double"
+        self.user_sums = self.table("user_sums", sums, "user_id", summed("user_id"))
         self.movie_sums = self.table(
             "movie_sums",
             "movie_id bigint, n bigint, rated bigint, total double, squares double, "
             "positive bigint, low bigint, high bigint",
+            "movie_id",
             summed("movie_id"),
         )
         self.ranking = self.table(
@@ -53,11 +55,12 @@ class TopPolarizing(RatingJob):
         return stream.where(all_present("user_id")).select("user_id", "movie_id", "rating")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        rows = checkpoint(rows.groupBy(rows.columns).count())
         arrived = checkpoint(
             rows.groupBy("user_id").agg(
-                F.count("*").alias("n"),
-                F.count("rating").alias("rated"),
-                F.sum("rating").alias("total"),
+                F.expr("sum(count) AS n"),
+                F.expr("sum(if(rating IS NULL, 0, count)) AS rated"),
+                F.expr("sum(count * rating) AS total"),
             )
         )
         together(
@@ -75,7 +78,7 @@ class TopPolarizing(RatingJob):
         def with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
             return earlier.selectExpr("*", "true AS old").union(new.selectExpr("*", "false"))
 
-        known = self.user_sums.read(before=batch).join(arrived, "user_id", "left_semi")
+        known = self.user_sums.read_keys(arrived, batch).join(arrived, "user_id", "left_semi")
         moved = (
             with_earlier(arrived, known)
             .groupBy("user_id")
@@ -85,24 +88,24 @@ class TopPolarizing(RatingJob):
                 F.expr("try_divide(sum(total), sum(rated)) AS new_mean"),
             )
         )
-        ratings = with_earlier(rows, self.history.read(before=batch))
+        ratings = with_earlier(rows, self.history.read_keys(arrived, batch))
         postings = (
             lookup(ratings, moved, ["user_id"], size="user_rows")
             .where(all_present("user_rows"))
-            .selectExpr("*", "stack(2, 1, new_mean, -1, old_mean) AS (sign, mean)")
-            .where("old OR sign = 1")
+            .selectExpr("*", "stack(2, count, new_mean, -count, old_mean) AS (times, mean)")
+            .where("old OR times > 0")
         )
         resid = snap_to_zero(F.col("rating") - F.col("mean"))
 
         def signed(condition: Column) -> Column:
-            return F.when(condition, F.col("sign")).otherwise(0)
+            return F.when(condition, F.col("times")).otherwise(0)
 
         return postings.select(
             "movie_id",
-            F.col("sign").alias("n"),
+            F.col("times").alias("n"),
             signed(resid.isNotNull()).alias("rated"),
-            (F.col("sign") * resid).alias("total"),
-            (F.col("sign") * resid * resid).alias("squares"),
+            (F.col("times") * resid).alias("total"),
+            (F.col("times") * resid * resid).alias("squares"),
             signed(resid > 0).alias("positive"),
             signed(resid < -self.evidence.extreme).alias("low"),
             signed(resid > self.evidence.extreme).alias("high"),

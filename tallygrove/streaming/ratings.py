@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.aggregates import spread_from_sums
 from tallygrove.functions.numbers import snap_to_zero
-from tallygrove.operators.joins import lookup
+from tallygrove.operators.joins import lookup, prefilter
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.deliveries import is_late
 from tallygrove.sources.tables import RATINGS
-from tallygrove.sources.workspace import checkpoint, checkpoint_measured
+from tallygrove.sources.workspace import checkpoint
 from tallygrove.sources.writers import together
-from tallygrove.streaming.job import StreamJob, summed
+from tallygrove.streaming.job import StatefulJob, StreamJob, summed
 
 SITTING_GAP = "INTERVAL 30 MINUTES"
 
@@ -33,7 +33,7 @@ class DailyRatings(RatingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         sums = "rated_on date, n bigint, n_late bigint, rated bigint, total double, squares double"
-        self.days = self.table("days", sums, summed("rated_on"))
+        self.days = self.table("days", sums, "rated_on", summed("rated_on"))
         self.set_aside = self.table("set_aside", RATINGS)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -63,10 +63,11 @@ class DailyRatings(RatingJob):
         )
 
 
-class RatingFeed(RatingJob):
+class RatingFeed(RatingJob, StatefulJob):
     """Appends each rating once, however often it is delivered, with its movie's title and genres.
 
-    Files must land in order of `arrived_on`.
+    Known ratings are looked up in the job's state, so a batch never reads the feed, however late
+    its rows are. Files must land in order of `arrived_on`.
     """
 
     EVENT = ["user_id", "movie_id", "rated_at", "rating"]
@@ -81,33 +82,24 @@ class RatingFeed(RatingJob):
         )
         self.quarantine = self.table("quarantine", RATINGS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # An incomplete row is no event. Its day and batch join its key, so it is always passed on.
+        stray = F.when(~all_present(*self.EVENT), F.expr("(arrived_on, now() AS batch)"))
+        figures = F.min("arrived_on").alias("arrived_on"), F.count("*").alias("copies")
+        keys = [*self.EVENT, "stray"]
+        return self.first_arrivals(stream.withColumn("stray", stray), keys, *figures)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        complete = all_present(*self.EVENT)
+        rows = checkpoint(rows)
+        events = rows.where("stray IS NULL")
+        strays = rows.where("stray IS NOT NULL").selectExpr("*", "explode(sequence(1, copies))")
+        rated = events.groupBy("movie_id").count()
+        catalog = rated.join(prefilter(self.movies, events, ["movie_id"]), "movie_id", "left")
         together(
             self.spark,
-            lambda: self.feed.append(self._new_events(rows.where(complete), batch), batch),
-            lambda: self.quarantine.append(rows.where(~complete), batch),
-        )
-
-    def _new_events(self, rows: DataFrame, batch: int) -> DataFrame:
-        rated, figures = checkpoint_measured(
-            rows.groupBy("movie_id").agg(F.count("*").alias("n"), F.min("rated_at").alias("since")),
-            since=F.min("since").cast("string"),
-        )
-        # The feed is its own memory. A copy bears the time of its original, so Parquet statistics
-        # skip all of the feed that is older than the batch's oldest rating.
-        since = F.lit(figures["since"]).cast("timestamp_ntz")
-        known = self.feed.read(before=batch).where(F.col("rated_at") >= since)
-        events = (
-            rows.unionByName(known.select(self.EVENT), allowMissingColumns=True)
-            .groupBy(self.EVENT)
-            .agg(
-                F.min("arrived_on").alias("arrived_on"),
-                F.bool_and(all_present("arrived_on")).alias("is_new"),
-            )
+            lambda: self.feed.append(lookup(events, catalog, ["movie_id"], size="count"), batch),
+            lambda: self.quarantine.append(strays, batch),
         )
-        catalog = rated.join(self.movies, "movie_id", "left")
-        return lookup(events.where("is_new"), catalog, ["movie_id"], size="n")
 
     def result(self) -> DataFrame:
         return self.feed.read()
@@ -130,7 +122,7 @@ class RunningResiduals(RatingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "user_id bigint, arrived_on date, n bigint, total double"
-        self.tallies = self.table("tallies", schema, _close_past_days)
+        self.tallies = self.table("tallies", schema, "user_id", _close_past_days)
         self.residuals = self.table(
             "residuals",
             "user_id bigint, movie_id bigint, rating double, arrived_on date, "
@@ -147,7 +139,7 @@ class RunningResiduals(RatingJob):
         )
         by_arrival = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("arrived_on"))
         earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
-        known = self.tallies.read(before=batch).join(arrived, "user_id", "left_semi")
+        known = self.tallies.read_keys(arrived, batch).join(arrived, "user_id", "left_semi")
         days = summed(*user_day)(arrived.unionByName(known).repartition("user_id"))
         priors = days.select(
             *user_day,
@@ -199,6 +191,7 @@ class RatingSittings(RatingJob):
             "sittings",
             "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "n bigint, rated bigint, total double",
+            "user_id",
             merge_sittings,
         )
 

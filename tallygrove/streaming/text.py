@@ -23,7 +23,7 @@ class WordCounts(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "word string, count bigint, first_line_id bigint"
-        self.counts = self.table("counts", schema, _add_counts)
+        self.counts = self.table("counts", schema, "word", _add_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(

@@ -64,7 +64,7 @@ class ThickestTrees(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "district int, gps string, circumference double, n_lines bigint"
-        self.standings = self.table("standings", schema, _keep_holders)
+        self.standings = self.table("standings", schema, "district", _keep_holders)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         girths = in_districts(measured(stream, "circumference"))

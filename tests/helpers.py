@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.operators import components, cooccurrence, group_fits, joins, matrix, proximity
-from tallygrove.sources import stored
 from tallygrove.sources.tables import SCHEMAS
 from tallygrove.statements import statement
 
@@ -76,8 +75,12 @@ def stated(data_dir: str, name: str) -> pd.DataFrame:
 
 def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> None:
     """The same columns, types and rows as the SQL statement of that name gives."""
+    assert_matches_sql(result, data_dir, statement(name))
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     database = connect(data_dir)
-    expected = database.sql(statement(name))
+    expected = database.sql(sql)
     types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_rows(result, expected.fetchall())
@@ -106,13 +109,14 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "HOT_KEY_ROWS", 5)
         patch.setattr(joins, "KEY_SLOTS", 256)
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+        patch.setattr(joins, "BITMAP_WORDS", 2)
         patch.setattr(matrix, "ENTRIES_PER_TASK", 700)
         patch.setattr(components, "EDGES_PER_TASK", 100)
         patch.setattr(components, "LAST_PASS_EDGES", 100)
         patch.setattr(cooccurrence, "PRODUCTS_PER_TASK", 4_000)
+        patch.setattr(cooccurrence, "CELLS_PER_PIECE", 8)
         patch.setattr(cooccurrence, "LONG_ROW_ENTRIES", 25)
         patch.setattr(proximity, "SITES_PER_CUBE", 30)
         patch.setattr(proximity, "TESTS_PER_SHARD", 500)
         patch.setattr(group_fits, "VALUES_PER_TASK", 70)
-        patch.setattr(stored, "REWRITE_BELOW_BYTES", 0)
         yield

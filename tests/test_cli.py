@@ -1,11 +1,13 @@
 """The commands, from small made-up files to the files they write."""
 
 import csv
+from datetime import date
 
 import pytest
 
 from tallygrove import cli
-from tallygrove.plans.trees.register import TreeRegister
+from tallygrove.plans.ratings import csv_feeds
+from tallygrove.plans.trees.register import TreeHistory, TreeRegister
 from tests.awkward_tables import tree_line
 from tests.helpers import assert_matches_statement, assert_rows, stated
 
@@ -89,7 +91,9 @@ def test_polarizing_movies(run, tmp_path, monkeypatch, capsys, header):
     monkeypatch.setenv("TALLYGROVE_DATA_DIR", str(tmp_path))
 
     run("polarizing", "--min-n", 4, "--output", tmp_path)
-    assert capsys.readouterr().out.count('Say "Hi", Bob') == 3
+    printed = capsys.readouterr().out
+    assert printed.count('Say "Hi", Bob') == 3
+    assert f"movies, written to {overall}" in printed and f"genre, written to {by_genre}" in printed
     assert written_rows(overall, "movieId", "title") == [("10", 'Say "Hi", Bob'), ("20", "")]
     scores = [float(score) for (score,) in written_rows(overall, "controversy")]
     assert scores == pytest.approx([1.825742, 0.645497])
@@ -114,6 +118,28 @@ def test_raw_files_give_the_same_rankings_as_their_table_of_lines(run, sample_di
         assert written == list(zip(lines.title, map(str, lines.n)))
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "ratings1.csv").write_text("userId,movieId,rating\n1,10,4\n7.0,10,3\n2,20,5\n")
+    (tmp_path / "ratings2.csv").write_text('MOVIEID,"userId",note,rating,timestamp\n30,3,x,1,99\n')
+    (tmp_path / "movies.csv").write_text("title,genres,movieId\nFirst,A,10\nAgain,B,10\n")
+    ratings = csv_feeds.read_ratings(spark, f"{tmp_path}/ratings*.csv")
+    assert_rows(ratings, [(1, 10, 4.0, None), (2, 20, 5.0, None), (3, 30, 1.0, 99)])
+    assert_rows(csv_feeds.read_movies(spark, f"{tmp_path}/movies.csv"), [(10, "First", "A")])
+    with pytest.raises(Exception, match="header of .*movies.csv"):
+        csv_feeds.read_ratings(spark, str(tmp_path))
+
+
+def test_load_by_header_keeps_spreadsheet_ids_and_quarantines_the_rest(spark, run, tmp_path):
+    (tmp_path / "a.csv").write_text("rating,movieId,userId\n4, 10.00,7.0\n\n4,10,7.5\n4,10\n")
+    (tmp_path / "b.csv").write_text("userId,userId,movieId,rating\n1,1,2,3\n")
+    run("load", "ratings-by-header", tmp_path / "*.csv", tmp_path)
+    loaded = spark.read.parquet(str(tmp_path / "ratings")).drop("file_name")
+    assert_rows(loaded, [(2, 7, 10, 4.0)])
+    rejected = spark.read.parquet(str(tmp_path / "quarantine")).drop("file_name")
+    expected = [(4, "4,10,7.5", "value"), (5, "4,10", "format"), (2, "1,1,2,3", "header")]
+    assert_rows(rejected, expected)
+
+
 def test_flags_beat_the_environment_which_beats_defaults(monkeypatch):
     monkeypatch.setenv("TALLYGROVE_MIN_N", "5")
     monkeypatch.setenv("TALLYGROVE_TOP", "3")
@@ -150,6 +176,34 @@ def test_a_late_file_never_replaces_a_newer_visit(spark, run, tmp_path):
     assert register.quarantine.read().count() == 2
 
 
+def test_files_merge_alike_one_by_one_together_and_again(spark, run, tmp_path):
+    for name, height, place in (("a.csv", 10, 3), ("b.csv", 20, 0)):
+        lines = [tree_line(tree_no=number, height=height, day="2024-05-01") for number in ("7", "")]
+        (tmp_path / name).write_text("\n" * place + "\n".join(lines))
+    for output, offers in (("apart", ["b.csv", "a.csv"]), ("together", ["*.csv", "b.csv"])):
+        for files in offers:
+            run("merge-trees", tmp_path / files, tmp_path / output)
+        register = TreeRegister(spark, str(tmp_path / output))
+        assert_rows(register.result().select("line_id", "height_m"), [(1, 20.0)])
+        assert_rows(register.quarantine.read().select("line_id"), [(5,), (2,)])
+
+
+def test_late_surveys_split_and_join_versions(spark, run, tmp_path):
+    history = TreeHistory(spark, str(tmp_path / "history"))
+
+    def versions_after(name: str, heights: dict[int, int]):
+        lines = [tree_line(tree_no="7", height=h, day=f"{y}-01-01") for y, h in heights.items()]
+        (tmp_path / name).write_text("\n".join(lines))
+        run("tree-history", tmp_path / name, tmp_path / "history")
+        return history.result().selectExpr("year(valid_from)", "year(valid_to)", "n_surveys")
+
+    assert_rows(versions_after("a.csv", {2021: 9, 2023: 9}), [(2021, None, 2)])
+    split = [(2021, 2022, 1), (2022, 2023, 1), (2023, None, 1)]
+    assert_rows(versions_after("b.csv", {2022: 90}), split)
+    assert_rows(history.as_of(date(2022, 1, 1)).select("height_m"), [(90.0,)])
+    assert_rows(versions_after("c.csv", {2022: 9}), [(2021, None, 3)])
+
+
 def test_named_query(spark, run, awkward_dir, tmp_path):
     run("query", "rating_bursts", awkward_dir, "--output", tmp_path / "bursts")
     written = spark.read.parquet(str(tmp_path / "bursts"))

@@ -1,22 +1,27 @@
 """What the plans must look like to hold up on large tables."""
 
+import os
 import re
+from pathlib import Path
 
 import pytest
 
+from tallygrove.operators import joins
 from tallygrove.plans.clocks.conversion import clock_seconds
-from tallygrove.plans.ratings import campaigns, csv_feeds, rankings
+from tallygrove.plans.ratings import campaigns, csv_feeds, deliveries, rankings
 from tallygrove.plans.ratings.polarization import polarization_scores
 from tallygrove.plans.text.counts import word_count
-from tallygrove.plans.trees import reports, stock
+from tallygrove.plans.trees import inventory, register, reports, stock
 from tallygrove.sources.tables import read_table
+from tallygrove.streaming.polarization import TopPolarizing
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, settings
 
 
 @pytest.fixture
-def table(spark, sample_dir):
+def table(spark):
+    largest = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     with settings(spark, NO_AUTOMATIC_BROADCASTS):
-        yield lambda name: read_table(spark, sample_dir, name)
+        yield lambda name: read_table(spark, largest, name)
 
 
 @pytest.fixture
@@ -59,10 +64,12 @@ def test_csv_lines_are_parsed_where_they_lie(table, plan):
     assert "Exchange hashpartitioning" not in text
 
 
-def test_scores_prune_their_scan_and_compute_user_means_once(table, plan):
+def test_scores_prune_their_scan_and_compute_user_means_once(table, plan, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     text = plan(polarization_scores(table("ratings")))
     assert "rated_at" not in text and "PushedFilters: [IsNotNull(user_id)]" in text
-    assert "ReusedExchange" in text and "Window" not in text
+    assert re.search(r"ReusedExchange .*hashpartitioning\(user_id", text) and "Window" not in text
+    assert text.count("FileScan") == 2
 
 
 def test_group_rankings_are_limited_before_the_shuffle(table, plan):
@@ -74,3 +81,47 @@ def test_group_rankings_are_limited_before_the_shuffle(table, plan):
 def test_bursts_run_their_window_over_days_not_ratings(table, plan):
     text = plan(campaigns.rating_bursts(table("ratings")))
     assert text.index("Window") < text.index("partial_count")
+
+
+def test_a_year_of_deliveries_is_picked_by_the_parquet_reader(table, plan):
+    text = plan(deliveries.arrivals_of(table("ratings"), 2021).groupBy().count())
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(arrived_on,2021-01-01\), Less", text)
+
+
+def test_other_users_history_is_dropped_before_any_shuffle(spark, table, plan, tmp_path):
+    job = TopPolarizing(spark, str(tmp_path), table("movies"))
+    rows = spark.range(1_000).selectExpr("id AS user_id", "1L movie_id", "3D rating", "1L count")
+    job.history.append(rows, 0)
+    batch = rows.where("user_id < 3")
+    arrived = batch.selectExpr("user_id", "1L AS n", "1L AS rated", "3D AS total")
+    steps = plan(job._movie_changes(batch, arrived, 1)).splitlines()
+    scan = next(place for place, step in enumerate(steps) if "FileScan" in step)
+    first = next(step for step in steps[scan::-1] if re.search("Join|Exchange", step))
+    assert re.search("BroadcastHashJoin.*LeftSemi", first)
+
+
+LINE_JOBS = {
+    "thickest": ("tree_lines", lambda lines, _: reports.thickest_by_district(lines).collect()),
+    "inventory": ("tree_lines", inventory.load_inventory),
+    "ratings": ("rating_csv_lines", csv_feeds.load_ratings),
+    "movies": ("movie_csv_lines", csv_feeds.load_movies),
+    "register": (
+        "tree_lines",
+        lambda lines, path: register.TreeRegister(lines.sparkSession, path).merge_lines(lines),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", LINE_JOBS)
+def test_raw_lines_are_scanned_once(spark, awkward_dir, tmp_path, name):
+    source, job = LINE_JOBS[name]
+    lines = read_table(spark, awkward_dir, source).selectExpr("*", "line_id AS line_no")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    job(lines.mapInArrow(counted, lines.schema), str(tmp_path))
+    assert scanned.value == lines.count()

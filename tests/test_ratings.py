@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrove.plans.ratings import campaigns, prediction, raters, recommendation
+from tallygrove.operators.factorization import Factorization
+from tallygrove.plans.ratings import audiences, campaigns, prediction, raters, recommendation
 from tallygrove.plans.ratings.deliveries import RatingStore, ScoreStore
 from tallygrove.plans.ratings.polarization import Evidence, polarization_scores
 from tallygrove.sources.tables import RATINGS, read_table
@@ -50,28 +51,72 @@ def test_refresh_inserts_updates_and_deletes_once(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 2
 
 
-def test_recommendations_equal_scoring_every_movie(spark, sample_dir, monkeypatch):
-    models = []
-
-    def fit_and_keep(training):
-        models.append(prediction.fit_tastes(training))
-        return models[0]
-
-    monkeypatch.setattr(recommendation, "fit_tastes", fit_and_keep)
-    monkeypatch.setattr(recommendation, "PLACES_PER_ROW", 16)
-    training, _ = prediction.split_by_time(read_table(spark, sample_dir, "ratings"))
-    picks = recommendation.recommend(training).toPandas().sort_values("rk")
-    users = models[0].rows.toPandas().set_index("user_id").drop(columns="row_entries")
-    movies = models[0].columns.toPandas().set_index("movie_id")
-    audience, seen = movies.pop("column_entries"), training.toPandas().groupby("user_id").movie_id
-    for user, own in picks.groupby("user_id"):
-        bias, *tastes = users.loc[user]
-        estimate = models[0].mean + bias + movies @ [1, *tastes]
-        liked = 1 / (1 + np.exp((3.75 - estimate) / prediction.ERROR_SCALE))
-        scores = audience * (liked + recommendation.LEAST_CHANCE * (1 - liked))
+def test_refresh_follows_corrections_and_replays_truthfully(spark, tmp_path):
+    early, late, evidence = date(2024, 1, 1), date(2024, 6, 1), Evidence(min_n=2)
+    rows = [(1, 10, 5.0, early), (1, 20, 3.0, early), (2, 10, 1.0, early), (2, 20, 5.0, early)]
+    rows = [(*row[:3], None, row[3]) for row in [*rows, (3, 10, 2.0, late)]]
+    original = spark.createDataFrame(rows, RATINGS)
+    store = ScoreStore(spark, str(tmp_path), evidence)
+    first_changes = store.refresh(original, arrived_before=late).collect()
+    for deliveries in (original, original.replace(3.0, 0.5, "rating"), original):
+        store.refresh(deliveries)
+        assert_rows(store.scores.read(), polarization_scores(deliveries, evidence))
+    assert_rows(store.refresh(original, arrived_before=late), first_changes)
+    assert len(store.scores.batches()) == 4
+    stricter = ScoreStore(spark, str(tmp_path), Evidence(min_n=3)).refresh(original)
+    assert_rows(stricter.select("movie_id", "change"), [(10, "stayed"), (20, "left")])
+
+
+@pytest.mark.parametrize("audience", ["30L", "3000 div (id + 1)"])
+def test_recommendations_equal_scoring_every_movie(spark, monkeypatch, audience):
+    def side(size: int, key: str, prefix: str, entries: str):
+        drawn = [f"hash(id, '{prefix}{i}') / 3e9 AS {prefix}{i}" for i in range(3)]
+        return spark.range(size).selectExpr(f"id AS {key}", entries, *drawn)
+
+    users = side(200, "user_id", "r", "20L AS row_entries")
+    movies = side(300, "movie_id", "c", f"{audience} AS column_entries")
+    # User 0 has seen all movies but the last four, and every other user a tenth of them.
+    pairs = spark.range(60_000).selectExpr("id div 300 user_id", "id % 300 movie_id", "3D rating")
+    training = pairs.where("if(user_id = 0, movie_id < 296, hash(user_id, movie_id) % 10 = 0)")
+    visit, emitted = recommendation._visit, []
+
+    def visit_and_keep(*arguments, **options):
+        emitted.append(visit(*arguments, **options).cache())
+        return emitted[-1]
+
+    model = Factorization(3.4, 2, users, movies)
+    monkeypatch.setattr(recommendation, "fit_tastes", lambda _: model)
+    monkeypatch.setattr(recommendation, "MOVIES_PER_BLOCK", 75)
+    monkeypatch.setattr(recommendation, "USERS_PER_SHARD", 64)
+    monkeypatch.setattr(recommendation, "_visit", visit_and_keep)
+    picks = recommendation.recommend(training).toPandas().sort_values("rk").groupby("user_id")
+    assert sum(rows.count() for rows in emitted) <= 200 * 4 * 10 and len(picks) == 200
+
+    tastes, traits = users.toPandas(), movies.toPandas()
+    seen = training.toPandas().groupby("user_id").movie_id
+    for user, own in picks:
+        bias, *factors = tastes.loc[user, ["r0", "r1", "r2"]]
+        estimate = 3.4 + bias + traits[["c0", "c1", "c2"]] @ [1, *factors]
+        scores = traits.column_entries / (1 + np.exp((3.75 - estimate) / prediction.ERROR_SCALE))
         assert list(own.movie_id) == list(scores.drop(seen.get_group(user)).nlargest(10).index)
 
 
+def test_users_are_nearest_their_own_audience_among_thousands_of_genres(spark):
+    generator = np.random.default_rng(0)
+    watched = np.array([generator.choice(2_000, 25, replace=False) for _ in range(1_000)])
+    stars = generator.integers(1, 11, watched.shape) / 2
+    rows = [(at[0], int(movie), float(stars[at])) for at, movie in np.ndenumerate(watched)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    movies = spark.range(2_000).selectExpr("id AS movie_id", "'genre' || id AS genres")
+    clusters = audiences.taste_clusters(ratings, movies).orderBy("user_id").toPandas().cluster_id
+
+    tastes = np.zeros((1_000, 2_000))
+    np.put_along_axis(tastes, watched, (stars - stars.mean(axis=1, keepdims=True)) / 6, axis=1)
+    centres = (tastes[clusters == cluster].mean(axis=0) for cluster in range(6))
+    nearest = np.argmin([((tastes - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+    assert (nearest == clusters).mean() >= 0.95
+
+
 def test_a_campaign_is_told_from_a_crowd_and_from_real_division(spark):
     random, start = Random(1), datetime(2023, 1, 1)
 
@@ -93,10 +138,33 @@ def test_a_campaign_is_told_from_a_crowd_and_from_real_division(spark):
     groups = campaigns.coordinated_groups(ratings)
     extents = groups.groupBy("group_id").agg(F.min("user_id"), F.max("user_id"), F.count("*"))
     assert_rows(extents.drop("group_id"), [(1_000, 1_019, 20), (2_000, 2_009, 10)])
+    push = F.xxhash64("movie_id", "arrived_on", F.col("rating") == 5)
+    lowest = ratings.where("user_id IN (1001, 2001)").groupBy("user_id").agg(F.min(push))
+    assert_rows(extents.select("group_id"), lowest.drop("user_id"))
     verdicts = campaigns.rescore_without(ratings, groups).select("movie_id", "verdict")
     assert_rows(verdicts, [(1, "genuine"), (2, "manufactured")])
 
 
+def test_each_effect_of_suspect_accounts_gets_its_verdict(spark):
+    # The stars that honest users and suspects give each movie.
+    cases = {
+        "untouched": ([1, 5] * 20, []),
+        "genuine": ([1, 5] * 20, [1, 5]),
+        "manufactured": ([3] * 40, [1, 5] * 5),
+        "inflated": ([1] * 5 + [5] * 35, [1] * 30),
+        "masked": ([1, 5] * 20, [5] * 40),
+    }
+    rows = []
+    for movie, (honest, suspects) in enumerate(cases.values()):
+        for sign, stars in [*((1, n) for n in honest), *((-1, n) for n in suspects)]:
+            # A second rating, of no movie, brings every user's mean to 3.
+            user = sign * (len(rows) + 1)
+            rows += [(user, movie, float(stars)), (user, None, 6.0 - stars)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    verdicts = campaigns.rescore_without(ratings, ratings.where("user_id < 0"))
+    assert_rows(verdicts.select("movie_id", "verdict"), enumerate(cases))
+
+
 def test_offers_refuse_more_candidates_than_they_can_cover(spark, ratings):
     movies = spark.range(raters.MAX_OFFERS + 1).selectExpr("id AS movie_id", "'Drama' AS genres")
     with pytest.raises(ValueError, match="candidates"):

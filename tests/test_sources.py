@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallygrove.sources import readers, workspace, writers
-from tallygrove.sources.stored import CsvTable, StoredTable, named_batches
+from tallygrove.sources.ingest import LineStore
+from tallygrove.sources.stored import StoredTable, batch_names
 from tallygrove.streaming.job import summed
 from tests.awkward_tables import TITLES
 from tests.helpers import assert_rows, settings
@@ -27,7 +28,23 @@ def test_lines_are_numbered_in_reading_order_across_files_and_splits(spark, tmp_
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         numbered = readers.read_numbered_lines(spark, str(tmp_path))
         assert_rows(numbered.select("line_id", "line"), enumerate(sum(files.values(), []), 1))
-        assert_rows(numbered.where("opens_file").select("line"), [("first",), ("line 0",)])
+        places = [place for lines in files.values() for place in enumerate(lines, 1)]
+        assert_rows(numbered.select("line_no", "line"), places)
+        first_lines = readers.read_first_lines(spark, str(tmp_path)).select("line")
+        assert_rows(first_lines, [("first",), ("line 0",)])
+
+
+def test_each_landed_file_is_ingested_once(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    added = []
+    for name, content in (("a b+[1]%.csv", "\ufeffx;;\n\n"), ("é.csv", '"y;z"'), ("empty", "")):
+        (landing / name).write_text(content, "utf-8")
+        store = LineStore(spark, str(tmp_path / "lines"))
+        added.append(store.ingest("trees", str(landing), ";"))
+    assert added == [1, 1, 0] and len(store.lines.batches()) == 2
+    expected = [("a b+[1]%.csv", 1, ["x", "", ""]), ("a b+[1]%.csv", 2, [""])]
+    stored = store.lines.read().select("file_name", "line_no", "fields")
+    assert_rows(stored, [*expected, ("é.csv", 1, ['"y', 'z"'])])
 
 
 def test_delimited_rows_keep_their_width_and_quotes(spark, tmp_path):
@@ -43,6 +60,9 @@ def test_csv_types_are_inferred_or_declared(spark, tmp_path):
     assert_rows(inferred, [(10, 'Say "Hi", Bob\\', 2.5)])
     declared = readers.read_csv(spark, str(tmp_path), "id string, title string, stars string")
     assert declared.first().stars == "2.5"
+    (tmp_path / "more.csv").write_text("stars,title,id\n3,Swapped,20\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        readers.read_csv(spark, str(tmp_path), declared.schema).collect()
 
 
 def test_text_output_never_replaces_a_folder(spark, tmp_path):
@@ -73,14 +93,16 @@ def test_preview_shortens_nothing(spark, capsys):
     assert "long " * 50 in capsys.readouterr().out
 
 
-def test_csv_table_reads_back_unchanged_in_any_reader(spark, tmp_path):
+def test_an_export_replaces_the_last_and_reads_back_unchanged_in_any_reader(spark, tmp_path):
     titles = [*TITLES, "\\", '\\"', '"', " ", "a\rb", "null", "\\N", "x" * 100_000]
-    rows, schema = list(enumerate(titles)), "id int, title string"
-    export = CsvTable(spark, str(tmp_path), schema)
-    export.replace(spark.createDataFrame([(-1, "earlier")], schema), "first")
-    export.replace(spark.createDataFrame(rows, schema).coalesce(1), "second")
-    assert_rows(export.read(), rows)
-    (part,) = tmp_path.glob("*second/part-*")
+    rows, schema, path = list(enumerate(titles)), "id int, title string", str(tmp_path)
+    writers.export_csv(spark.createDataFrame([(-1, "earlier")], schema), path)
+    assert_rows(writers.export_csv(spark.createDataFrame(rows, schema).coalesce(1), path), rows)
+    with pytest.raises(Exception, match="made-up failure"):
+        writers.export_csv(failing(spark.range(5)), path)
+    assert spark.read.csv(f"{path}/*", header=True, multiLine=True, escape='"').count() == len(rows)
+    (part,) = tmp_path.glob("*/part-*")
+    assert part.parent.name == "current"
     with part.open(newline="", encoding="utf-8") as file:
         assert [row["title"] for row in csv.DictReader(file)] == [title or "" for title in titles]
 
@@ -92,21 +114,26 @@ def test_stored_table_shows_whole_batches_once(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         table.append(failing(spark.range(1, 4)), "2024-b")
     assert_rows(table.read(), [(0,)])
-    assert table.has("2024-a") and not table.has("2024-b")
+    assert table.batches() == ["2024-a"]
     for _ in range(2):
         table.append(spark.range(1, 4), "2024-b")
     assert_rows(table.read(), spark.range(4))
     assert_rows(table.read(before="2024-b"), [(0,)])
 
 
-def test_large_table_is_rewritten_only_when_changes_pile_up(spark, tmp_path, as_if_huge):
-    table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", summed("id"))
-    for batch, size in enumerate([20_000, 5, 5, 20_000, 5, 5]):
+def test_a_merge_rewrites_only_its_buckets_and_leaves_no_stale_row_live(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", "id", summed("id"))
+    for batch, size in enumerate([100, 1, 0, 1, 1]):
         table.merge(spark.range(size).withColumn("n", F.lit(1)), batch)
-        assert_rows(table.read().where("id = 0"), [(0, batch + 1)])
+    expected = [(0, 4), *((key, 1) for key in range(1, 100))]
+    assert_rows(spark.read.parquet(*table.live_folders()), expected)
     parts = sorted(tmp_path.iterdir())
-    assert [part.name.split("-")[1] for part in parts] == ["full", *["added"] * 3, "full", "added"]
-    assert table.superseded() == [part.name for part in parts[:4]]
+    assert [len(list(part.glob("bucket=*"))) for part in parts] == [4, 1, 0, 1, 1]
+    assert table.superseded() == [part.name for part in parts[1:3]]
+
+    few = table.read_keys(spark.range(1))
+    assert_rows(few, [(0, 4)])
+    assert len(few.inputFiles()) == 1
 
 
 def test_tidying_removes_only_versions_from_the_same_run(spark, tmp_path):
@@ -122,7 +149,7 @@ def test_tidying_removes_only_versions_from_the_same_run(spark, tmp_path):
 def test_batches_are_renamed_only_when_their_content_changes(spark):
     def names(ids):
         rows = spark.createDataFrame([(value,) for value in ids], "id int")
-        return [name for name, _ in named_batches(rows, F.col("id") % 2)]
+        return list(batch_names(rows, F.col("id") % 2).values())
 
     even, odd = names([0, 2, 1, 1])
     assert names([1, 2, 1, 0]) == [even, odd]

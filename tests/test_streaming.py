@@ -116,6 +116,17 @@ def test_a_late_rating_joins_two_sittings(spark, tmp_path):
     assert job.result().count() == 2
     deliver(job, tmp_path / "landing", (1, 3, None, middle, date(2024, 12, 31)))
     assert_rows(job.result(), [(1, first, last, 3, 2.5)])
+    assert spark.read.parquet(*job.sittings.live_folders()).count() == 1
+
+
+def test_a_batch_of_the_feed_never_reads_the_feed(spark, awkward_dir, tmp_path, monkeypatch):
+    old, new = ((1, 1, 4.0, datetime(year, 1, 1)) for year in (2021, 2024))
+    job = RatingFeed(spark, str(tmp_path / "output"), read_table(spark, awkward_dir, "movies"))
+    deliver(job, tmp_path / "landing", (*old, date(2021, 1, 1)))
+    with monkeypatch.context() as patch:
+        patch.setattr(job.feed, "_scan", None)
+        deliver(job, tmp_path / "landing", (*old, date(2024, 1, 1)), (*new, date(2024, 1, 1)))
+    assert_rows(job.result().selectExpr("year(arrived_on)"), [(2021,), (2024,)])
 
 
 def test_rows_of_one_day_dont_see_each_other_across_batches(spark, tmp_path):
