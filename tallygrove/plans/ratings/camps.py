@@ -6,9 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.functions.numbers import snap_to_zero
+from tallygrove.functions.catalog import genre_set
+from tallygrove.functions.numbers import denoised, snap_to_zero
 from tallygrove.operators.group_fits import GroupFit, fit_groups
 from tallygrove.operators.grouping import count_by
+from tallygrove.operators.joins import lookup
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import (
     USUAL_EVIDENCE,
@@ -16,7 +18,7 @@ from tallygrove.plans.ratings.polarization import (
     polarization_scores,
     residuals,
 )
-from tallygrove.sources.workspace import checkpoint
+from tallygrove.sources.workspace import checkpoint, materialize
 
 QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -41,6 +43,70 @@ def movie_camps(ratings: DataFrame, evidence: Evidence = USUAL_EVIDENCE) -> Data
     return scores.where(all_present("movie_id")).select("movie_id", *figures)
 
 
+def camp_tastes(
+    ratings: DataFrame,
+    movies: DataFrame,
+    evidence: Evidence = USUAL_EVIDENCE,
+    min_ratings: int = 5,
+    min_users: int = 5,
+) -> DataFrame:
+    """For each scored movie and any genre, how its two camps like that genre's other movies.
+
+    A user joins a camp by a mean residual beyond the extreme. A taste needs `min_ratings`, and
+    each camp needs `min_users` with one. Users' genre totals are summed once, and the movie's own
+    share is then subtracted, so no user's ratings are ever paired with each other.
+    """
+    given = residuals(ratings).where(all_present("movie_id"))
+    per_user = materialize(
+        given.groupBy("user_id", "movie_id").agg(
+            F.count("*").alias("rows"),
+            F.count("resid").alias("own_n"),
+            F.sum("resid").alias("own_sum"),
+            F.min("resid").alias("low"),
+            F.max("resid").alias("high"),
+        )
+    )
+    rated = per_user.groupBy("movie_id").agg(
+        F.count("*").alias("users"),
+        F.sum("rows").alias("n"),
+        F.min("low").alias("min_resid"),
+        F.max("high").alias("max_resid"),
+    )
+    catalog = rated.join(movies, "movie_id", "left").select(
+        "movie_id", "users", evidence.is_met().alias("scored"), genre_set("genres").alias("own")
+    )
+    opinions = materialize(
+        lookup(per_user.where("own_n > 0"), checkpoint(catalog), ["movie_id"], size="users")
+    )
+    totals = (
+        opinions.withColumn("genre", F.explode("own"))
+        .groupBy("user_id", "genre")
+        .agg(F.sum("own_n").alias("n"), F.sum("own_sum").alias("total"))
+        .where(F.col("n") >= min_ratings)
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("genre", "n", "total")).alias("totals"))
+    )
+    opinion = denoised(F.col("own_sum") / F.col("own_n"))
+    members = opinions.where(F.col("scored") & (F.abs(opinion) > evidence.extreme))
+    others = F.expr("n - if(array_contains(own, genre), own_n, 0)")
+    taste = F.expr("total - if(array_contains(own, genre), own_sum, 0)") / others
+    in_favour, against = F.when(F.col("own_sum") > 0, taste), F.when(F.col("own_sum") < 0, taste)
+    return (
+        lookup(members, totals, ["user_id"])
+        .select("movie_id", "own", "own_n", "own_sum", F.inline("totals"))
+        .where(others >= min_ratings)
+        .groupBy("movie_id", "genre")
+        .agg(
+            F.count(in_favour).alias("n_for"),
+            F.count(against).alias("n_against"),
+            snap_to_zero(F.avg(in_favour)).alias("taste_for"),
+            snap_to_zero(F.avg(against)).alias("taste_against"),
+        )
+        .where(F.least("n_for", "n_against") >= min_users)
+        .withColumn("gap", snap_to_zero(F.col("taste_for") - F.col("taste_against")))
+    )
+
+
 def residual_quantiles(ratings: DataFrame, min_n: int = 30) -> DataFrame:
     """Quantiles of each movie's residuals from a mergeable summary, within 0.2% of their rank."""
     estimates = F.percentile_approx("resid", list(QUANTILES.values()), accuracy=500)

@@ -143,6 +143,11 @@ def movie_camps(spark: SparkSession, data_dir: str) -> DataFrame:
     return camps.movie_camps(_ratings(spark, data_dir))
 
 
+def camp_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who each scored movie divides: the genre tastes of its two camps, seen on other movies."""
+    return camps.camp_tastes(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five sketched percentiles of each movie's residuals, as a spread that outliers don't move."""
     return camps.residual_quantiles(_ratings(spark, data_dir))
