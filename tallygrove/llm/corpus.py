@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.operators.joins import lookup
+from tallygrove.operators.joins import lookup, prefilter
 from tallygrove.operators.ordering import sum_before
 from tallygrove.sources.workspace import materialize
 
-_BITMAP_WORDS = 2**18
-
 
 def document_key() -> Column:
     """What identifies a document. Keys sort by id, with null ids last."""
@@ -54,11 +52,7 @@ def join_sparse(rows: DataFrame, table: DataFrame, key: str, size: str) -> DataF
     A bitmap of the table's keys, of fixed maximum size, stops most other rows before the shuffle.
     """
     table = materialize(table)
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _BITMAP_WORDS)
-    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
-    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    likely = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    likely = prefilter(rows, table, [key])
     return lookup(likely, table, [key], size=size).where(F.col(size).isNotNull())
 
 
