@@ -98,7 +98,7 @@ def _masked(tokens: Column, line: Column) -> Column:
 def _templates(wordings: DataFrame, similarity: float) -> DataFrame:
     """The `template` of each distinct wording.
 
-    A token's support is the number of lines in its leaf that have it in the same position. The
+    A token's support is the number of wordings in its leaf that have it in the same position. The
     best supported tokens of a line are constants; so is any other with over half the support of
     the weakest of them.
     """
@@ -106,10 +106,10 @@ def _templates(wordings: DataFrame, similarity: float) -> DataFrame:
     cell = ["leaf", "at", "token"]
     shared = (
         cells.groupBy(cell)
-        .agg(F.sum("lines").alias("support"), F.count("*").alias("wordings"))
+        .agg(F.count("*").alias("wordings"))
         .where("wordings > 1")
     )
-    field = F.struct("at", "token", F.coalesce("support", "lines").alias("support"))
+    field = F.struct("at", "token", F.coalesce("wordings", F.lit(1)).alias("support"))
     constants = F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7, 6)")).cast("int")
     weakest = F.element_at(F.sort_array("fields.support", False), F.greatest(constants, F.lit(1)))
 
