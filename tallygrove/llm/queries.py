@@ -146,6 +146,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        personal_data_spans,
+        template_line_removal,
+        secret_spans,
+        repeated_span_removal,
+        shard_assignment,
+        quality_verdicts,
+        source_mixture,
+        benchmark_contamination,
+        simhash_components,
+        toxicity_scores,
+    )
+}
+
+
 def _counts(spans: str, values: Sequence[str], field: str = "kind") -> list[Column]:
     """A column `n_<value>` for each value: the number of spans that have it in `field`."""
     return [
