@@ -5,6 +5,7 @@ return just the columns they were given, extra ones included and unchanged whate
 Nulls, empty texts and repeated rows fare as the stage's operator says; no rows give no rows.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from tallygrove.llm import queries
 from tallygrove.llm.decontamination import find_contamination, remove_contamination
 from tallygrove.llm.mixing import take_copies
+from tallygrove.llm.sharding import write_shards
 from tallygrove.llm.simhash import drop_near_duplicates
+from tallygrove.session import build_session
 from tallygrove.sources.workspace import materialize
+from tallygrove.sources.writers import require_new
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +60,29 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read again."""
+    """Apply the stages to `documents`. Each hands its rows to the next as a Parquet table."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole `row`, where none of their outputs can replace it."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    """Turn a folder of tables into one folder of Parquet files per shard."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder")
+    args = parser.parse_args()
+    spark = build_session("tallygrove corpus pipeline")
+    require_new(spark, args.output)
+    write_shards(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
