@@ -20,8 +20,8 @@ from tallygrove.sources.workspace import materialize
 _LOOKALIKE = (
     r"(?U)(?<![\w.+@-])(?:"
     r"[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"
-    r"|[0-9A-Fa-f]{1,4}+(?:::?+[0-9A-Fa-f]{1,4}+){2,}+(?!\w)"
-    r"|\+?\(?[0-9]++(?:\)?+[ ./-]?+\(?+[0-9]++)*+(?![.+-]?[\w@])"
+    r"|[0-9A-Fa-f]{1,4}+(?:::?+[0-9A-Fa-f]{1,4}+){2,7}+(?!\w)"
+    r"|\+?\(?[0-9]++(?:\)?+[ ./-]?+\(?+[0-9]++){0,9}+(?![.+-]?[\w@])"
     r"|(?=[\p{L}_.+-]*+[0-9@])\w++(?:[.+@-]\w++)*+)"
 )
 _LOOKALIKE_CLUE = r"[0-9@\[(]"

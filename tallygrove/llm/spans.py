@@ -3,6 +3,7 @@
 A span is a struct with `start` and `end`, counted in code points from 0, the end exclusive.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 # Anything but a space or U+0009 to U+000D.
 WORD = r"\S+"
 
-_SUMS_PER_BLOCK = 128
+_TERMS_PER_BLOCK = 128
 
 
 class Detector(NamedTuple):
@@ -50,7 +51,7 @@ def matches(text: Column, pattern: str) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(
-            _running_totals(steps),
+            _running(steps, lambda a, b: a + b),
             lambda end, i: F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
@@ -67,25 +68,25 @@ def matches(text: Column, pattern: str) -> Column:
     return let(find_all(text, pattern), locate_any)
 
 
-def _running_totals(numbers: Column) -> Column:
-    """The running totals of a non-empty array. Appending copies an array, hence the blocks."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima, from 0, of a non-empty array. Appending copies, hence the blocks."""
 
-    def totals_from(first: Column, terms: Column) -> Column:
-        return F.aggregate(
-            terms, F.array(first), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
-        )
+    def onward(first: Column, terms: Column) -> Column:
+        def extend(results: Column, term: Column) -> Column:
+            return F.array_append(results, combine(F.element_at(results, -1), term))
+
+        return F.aggregate(terms, F.array(first), extend)
 
     def cut(terms: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(terms), F.lit(_SUMS_PER_BLOCK))
-        return F.transform(starts, lambda start: F.slice(terms, start, _SUMS_PER_BLOCK))
+        starts = F.sequence(F.lit(1), F.size(terms), F.lit(_TERMS_PER_BLOCK))
+        return F.transform(starts, lambda start: F.slice(terms, start, _TERMS_PER_BLOCK))
 
-    def add_up(blocks: Column) -> Column:
-        sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
-        carried = F.slice(totals_from(F.lit(0), sums), 1, F.size(blocks))
-        totals = F.zip_with(carried, blocks, totals_from)
-        return F.flatten(F.transform(totals, lambda block: F.slice(block, 2, _SUMS_PER_BLOCK)))
+    def run_through(blocks: Column) -> Column:
+        wholes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        results = F.zip_with(F.slice(onward(F.lit(0), wholes), 1, F.size(blocks)), blocks, onward)
+        return F.flatten(F.transform(results, lambda block: F.slice(block, 2, _TERMS_PER_BLOCK)))
 
-    return let(let(numbers, cut), add_up)
+    return let(let(numbers, cut), run_through)
 
 
 def detect(text: Column, detectors: Sequence[Detector]) -> Column:
@@ -113,24 +114,39 @@ def fields(struct: Column, *names: str) -> list[Column]:
 def merge_spans(spans: Column) -> Column:
     """The stretches that the spans cover, in order. Spans that overlap or touch become one."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        touches = span["start"] <= last["end"]
-        return F.when(touches, extended).otherwise(F.array_append(merged, span))
+    def merge(starts: Column, reach: Column) -> Column:
+        def gap_before(i: Column) -> Column:
+            return F.coalesce(F.get(starts, i) > F.get(reach, i - 1), F.lit(True))
+
+        opening = F.filter(starts, lambda _, i: gap_before(i))
+        closing = F.filter(reach, lambda _, i: gap_before(i + 1))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    def merge_any(ordered: Column) -> Column:
+        reach = _running(ordered["end"], lambda a, b: F.greatest(a, b))
+        merged = let(F.array(ordered["start"], reach), lambda both: merge(both[0], both[1]))
+        return F.when(F.size(ordered) > 0, merged).otherwise(F.array())
 
     plain = F.transform(spans, lambda span: F.struct(*fields(span, "start", "end")))
-    return F.aggregate(F.sort_array(plain), F.array().cast("array<struct<start:int,end:int>>"), add)
+    return let(F.sort_array(plain), merge_any)
 
 
 def replace_spans(text: Column, spans: Column, filler: str = "") -> Column:
-    """The text with `filler` in place of each stretch that the spans cover."""
+    """The text with `filler` in place of each stretch that the spans cover.
+
+    Pieces are cut from UTF-32, where finding a position doesn't mean reading all before it.
+    """
+
+    def around(merged: Column, wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            raw = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), raw), "UTF-32")
 
-    def around(merged: Column) -> Column:
         starts = F.array_prepend(merged["end"], 0)
         ends = F.array_append(merged["start"], F.length(text))
-        kept = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
-        return F.array_join(kept, filler)
+        return F.array_join(F.zip_with(starts, ends, piece), filler)
+
+    def rewrite(merged: Column) -> Column:
+        return let(F.encode(text, "UTF-32"), lambda wide: around(merged, wide))
 
-    return F.when(F.size(spans) > 0, let(merge_spans(spans), around)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(merge_spans(spans), rewrite)).otherwise(text)
