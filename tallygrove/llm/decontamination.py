@@ -76,12 +76,13 @@ def find_contamination(
 
 
 def remove_contamination(found: DataFrame, max_share: float = 0.5) -> DataFrame:
-    """Put a line break in place of each span that `find_contamination` added.
+    """Put an ellipsis in place of each span that `find_contamination` added.
 
-    A document with over `max_share` of its words in matches is little but a test, and is dropped.
+    It counts as a word, so the words around a cut can't join into a new match. A document with
+    over `max_share` of its words in matches is little but a test, and is dropped.
     """
     worth_keeping = F.col("n_hit") <= max_share * F.col("n_words")
-    text = replace_spans(F.col("text"), F.col("hit_spans"), "\n")
+    text = replace_spans(F.col("text"), F.col("hit_spans"), "…")
     return found.where(worth_keeping).withColumn("text", text)
 
 

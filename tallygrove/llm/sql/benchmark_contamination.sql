@@ -10,13 +10,15 @@ WITH texts AS (
 numbered AS MATERIALIZED (FROM texts),
 windows AS (
     SELECT DISTINCT CAST(id AS VARCHAR) AS item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i : i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
+        unnest([array_to_string(words[i : i + 9], ' ')
+                FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
     FROM numbered
     WHERE is_item AND len(words) > 0
 ),
 runs AS (
     SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+        unnest([array_to_string(words[i : i + width - 1], ' ')
+                FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM numbered, (SELECT DISTINCT width FROM windows)
     WHERE NOT is_item
 ),

@@ -1,14 +1,15 @@
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^ \t-\r]+') AS words,
-        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+        [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^ \t-\r]')] AS lines
     FROM documents
 ),
 places AS (
     SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ),
 windows AS (
-    SELECT row_no, place, word, lead(word) OVER onward AS second, lead(word, 2) OVER onward AS third
+    SELECT row_no, place, word,
+        lead(word) OVER onward AS second, lead(word, 2) OVER onward AS third
     FROM places
     WINDOW onward AS (PARTITION BY row_no ORDER BY place)
 ),

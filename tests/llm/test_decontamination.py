@@ -38,7 +38,7 @@ def test_spans_over_the_length_or_coverage_limit_are_cut_in_one_scan(spark, caps
     ]
     found = find_contamination(corpus(spark, enumerate(texts)), benchmark, min_coverage=0.75)
     cleaned = remove_contamination(found).select("text", "item_ids")
-    assert_rows(cleaned, [(f"😀 é \n {host}", ["1"]), (f"{host} Q: \n?", ["2"]), (texts[2], [])])
+    assert_rows(cleaned, [(f"😀 é … {host}", ["1"]), (f"{host} Q: …?", ["2"]), (texts[2], [])])
     cleaned.explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
