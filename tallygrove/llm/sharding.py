@@ -9,8 +9,10 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -19,7 +21,8 @@ from tallygrove.llm.spans import let
 from tallygrove.operators.joins import broadcast_if_small
 from tallygrove.sources.workspace import materialize
 
-HISTOGRAM_CELLS = 4_096
+# The searches of one pass share this many cells, but each gets at least the second number.
+HISTOGRAM_CELLS, _FEWEST_CELLS = 16_384, 8
 SLICE_BYTES = 64 * 2**20
 # A position on an axis is a scaled coordinate, followed by bits of a ticket that break ties.
 _COORDINATE_BITS, _TICKET_BITS = 24, 38
@@ -169,33 +172,35 @@ def _grow(points: DataFrame, n_axes: int, shards: int) -> list[_Box]:
 def _medians(located: DataFrame, searches: list[_Search | None]) -> dict[int, tuple[int, int]]:
     """Each node's axis and exact cut. A pass narrows every search to one cell of a histogram."""
     searches, cuts = list(searches), {}
-    earlier = Window.partitionBy("node").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     while any(searches):
-        search = _table(searches, "struct<axis:int,low:bigint,high:bigint,wanted:bigint>")
-        cell = F.expr(f"(position - low) div ((high - low) div {HISTOGRAM_CELLS} + 1) AS cell")
-        middles = (
-            located.select("*", F.inline(F.array(search[F.col("node")])))
-            .withColumn("position", F.expr("positions[axis]"))
-            .where("position BETWEEN low AND high")
-            .groupBy("node", "axis", "wanted", cell)
-            .agg(
-                F.min("position").alias("low"),
-                F.max("position").alias("high"),
-                F.sum("size").alias("size"),
-            )
-            .withColumn("rest", F.col("wanted") - F.zeroifnull(F.sum("size").over(earlier)))
-            .where("rest > 0 AND rest <= size")
-        )
-        for middle in middles.collect():
-            if middle.low < middle.high:
-                searches[middle.node] = _Search(middle.axis, middle.low, middle.high, middle.rest)
+        for node, cells in groupby(_histograms(located, searches), key=itemgetter("node")):
+            axis, wanted = searches[node].axis, searches[node].wanted
+            for cell in cells:
+                if wanted <= cell.size:
+                    break
+                wanted -= cell.size
+            if cell.low < cell.high:
+                searches[node] = _Search(axis, cell.low, cell.high, wanted)
             else:
-                searches[middle.node] = None
-                goes_left = 2 * middle.rest >= middle.size
-                cuts[middle.node] = middle.axis, middle.low if goes_left else middle.low - 1
+                searches[node] = None
+                cuts[node] = axis, cell.low if 2 * wanted >= cell.size else cell.low - 1
     return cuts
 
 
+def _histograms(located: DataFrame, searches: list[_Search | None]) -> list[Row]:
+    """The occupied cells of each search in order: `node`, `low`, `high` and their bytes, `size`."""
+    cells = max(_FEWEST_CELLS, HISTOGRAM_CELLS // sum(map(bool, searches)))
+    search = _table(searches, "struct<axis:int,low:bigint,high:bigint>")[F.col("node")]
+    histograms = (
+        located.select("*", F.inline(F.array(search)))
+        .withColumn("position", F.expr("positions[axis]"))
+        .where("position BETWEEN low AND high")
+        .groupBy("node", F.expr(f"(position - low) div ((high - low) div {cells} + 1) AS cell"))
+        .agg(F.min("position"), F.max("position"), F.sum("size"))
+    )
+    return sorted(histograms.drop("cell").toDF("node", "low", "high", "size").collect())
+
+
 def _with_slots(docs: DataFrame, counts: DataFrame, part: str, order: Column) -> DataFrame:
     """Number each slice `part` of a shard in its own task, after the `counts` of earlier slices."""
     before = F.sum("count").over(Window.partitionBy("shard").orderBy(part)) - F.col("count")
