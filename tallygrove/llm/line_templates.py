@@ -3,10 +3,10 @@
 Lines descend a tree of fixed depth, first by token count and then by their leading tokens (He,
 Zhu, Zheng and Lyu, "Drain", ICWS 2017). Within a leaf, fields on which lines disagree become
 wildcards. Drain finds them by comparing lines one by one; here they follow from counts of tokens
-by position, so the order of the lines doesn't matter and no task needs a whole leaf.
+by position, so the order of the lines doesn't matter and a crowded leaf can be split.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.llm.corpus import attach, document_key, join_sparse, once
@@ -15,6 +15,8 @@ from tallygrove.operators.joins import lookup
 from tallygrove.sources.workspace import materialize
 
 WILDCARD = "<*>"
+# A leaf with more lines is spread over tasks token by token.
+LINES_PER_TASK = 2_000
 
 
 def drop_template_lines(
@@ -59,12 +61,12 @@ def recurring_lines(
     tokens = _masked(find_all(F.col("line"), WORD), F.col("line"))
     candidates = materialize(
         join_sparse(lines, leaves, "leaf", "count")
-        .select("key", "line_no", "leaf", tokens.alias("tokens"))
+        .select("key", "line_no", "leaf", "count", tokens.alias("tokens"))
         .withColumn("wording", F.unhex(F.md5(F.array_join("tokens", " "))))
     )
-    wordings = candidates.groupBy("wording", "leaf", "tokens").agg(F.count("*").alias("lines"))
+    alike = candidates.groupBy("wording", "leaf", "count", "tokens")
+    templates = materialize(_templates(alike.agg(F.count("*").alias("lines")), similarity))
     places = candidates.select("key", "line_no", "wording")
-    templates = materialize(_templates(wordings, similarity))
     parsed = lookup(places, templates, ["wording"], size="lines").drop("wording", "lines")
     recurring = (
         parsed.groupBy("template")
@@ -102,14 +104,21 @@ def _templates(wordings: DataFrame, similarity: float) -> DataFrame:
     best supported tokens of a line are constants; so is any other with over half the support of
     the weakest of them.
     """
-    cells = wordings.select("wording", "lines", "leaf", F.posexplode("tokens").alias("at", "token"))
-    cell = ["leaf", "at", "token"]
-    shared = (
-        cells.groupBy(cell)
-        .agg(F.count("*").alias("wordings"))
-        .where("wordings > 1")
-    )
-    field = F.struct("at", "token", F.coalesce("wordings", F.lit(1)).alias("support"))
+    cell, is_crowded = ["leaf", "at", "token"], F.col("count") > LINES_PER_TASK
+
+    def cells_of(rows: DataFrame) -> DataFrame:
+        return rows.select("leaf", "wording", "lines", F.posexplode("tokens").alias("at", "token"))
+
+    # An ordinary leaf is worked out in one task, so its tokens are never shuffled one by one.
+    ordinary = cells_of(wordings.where(~is_crowded).repartition("leaf"))
+    ordinary = ordinary.withColumn("support", F.count("*").over(Window.partitionBy(cell)))
+    crowded = cells_of(wordings.where(is_crowded))
+    supports = crowded.groupBy(cell).agg(F.count("*").alias("support"))
+    crowded = lookup(crowded, supports, cell, size="support")
+    return _generalised(ordinary, similarity).union(_generalised(crowded, similarity))
+
+
+def _generalised(cells: DataFrame, similarity: float) -> DataFrame:
     constants = F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7, 6)")).cast("int")
     weakest = F.element_at(F.sort_array("fields.support", False), F.greatest(constants, F.lit(1)))
 
@@ -117,9 +126,8 @@ def _templates(wordings: DataFrame, similarity: float) -> DataFrame:
         return F.when(2 * field["support"] > F.col("weakest"), field["token"]).otherwise(WILDCARD)
 
     return (
-        lookup(cells, shared, cell, size="wordings")
-        .groupBy("wording", "lines")
-        .agg(F.sort_array(F.collect_list(field)).alias("fields"))
+        cells.groupBy("leaf", "wording", "lines")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "token", "support"))).alias("fields"))
         .withColumn("weakest", once(weakest))
         .withColumn("template", F.array_join(F.transform("fields", generalise), " "))
         .select("wording", "lines", "template")
