@@ -1,8 +1,8 @@
 """Exact joint statistics of the columns of a sparse matrix, by block multiplication.
 
 A self-join would shuffle one row for every two entries of a matrix row. Instead, the columns are
-hashed into blocks, and a matrix row sends each of its blocks one stripe, so never more stripes than
-it has cells. A long row is first cut into pieces, of which every two meet in a task of their own.
+hashed into blocks, and a short row sends each of its blocks one stripe, so never more stripes than
+it has cells. A long row is first cut into pieces, whose meetings are spread over all tasks.
 Each block is multiplied with NumPy, and passes on only the pairs with enough rows in common.
 """
 
