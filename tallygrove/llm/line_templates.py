@@ -15,8 +15,8 @@ from tallygrove.operators.joins import lookup
 from tallygrove.sources.workspace import materialize
 
 WILDCARD = "<*>"
-# A leaf with more lines is spread over tasks token by token.
-LINES_PER_TASK = 2_000
+# A leaf with more distinct lines is spread over tasks token by token.
+WORDINGS_PER_TASK = 2_000
 
 
 def drop_template_lines(
@@ -61,11 +61,10 @@ def recurring_lines(
     tokens = _masked(find_all(F.col("line"), WORD), F.col("line"))
     candidates = materialize(
         join_sparse(lines, leaves, "leaf", "count")
-        .select("key", "line_no", "leaf", "count", tokens.alias("tokens"))
+        .select("key", "line_no", "leaf", tokens.alias("tokens"))
         .withColumn("wording", F.unhex(F.md5(F.array_join("tokens", " "))))
     )
-    alike = candidates.groupBy("wording", "leaf", "count", "tokens")
-    templates = materialize(_templates(alike.agg(F.count("*").alias("lines")), similarity))
+    templates = materialize(_templates(candidates, similarity))
     places = candidates.select("key", "line_no", "wording")
     parsed = lookup(places, templates, ["wording"], size="lines").drop("wording", "lines")
     recurring = (
@@ -97,14 +96,18 @@ def _masked(tokens: Column, line: Column) -> Column:
     return F.when(line.rlike(r"\p{L}"), masked).otherwise(tokens)
 
 
-def _templates(wordings: DataFrame, similarity: float) -> DataFrame:
-    """The `template` of each distinct wording.
+def _templates(lines: DataFrame, similarity: float) -> DataFrame:
+    """The `template` of each distinct `wording`, with its number of `lines`.
 
     A token's support is the number of wordings in its leaf that have it in the same position. The
     best supported tokens of a line are constants; so is any other with over half the support of
     the weakest of them.
     """
-    cell, is_crowded = ["leaf", "at", "token"], F.col("count") > LINES_PER_TASK
+    sizes = lines.groupBy("leaf").agg(F.count_distinct("wording").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > WORDINGS_PER_TASK))
+    wordings = lines.groupBy("wording", "leaf", "tokens").agg(F.count("*").alias("lines"))
+    wordings = lookup(wordings, crowds, ["leaf"], size="crowd")
+    cell, is_crowded = ["leaf", "at", "token"], F.col("crowd").isNotNull()
 
     def cells_of(rows: DataFrame) -> DataFrame:
         return rows.select("leaf", "wording", "lines", F.posexplode("tokens").alias("at", "token"))
