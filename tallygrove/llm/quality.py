@@ -122,17 +122,21 @@ def judge_quality(
     rows and null ids make no difference. Columns named like the new ones are replaced.
     """
     measured, conditions = _conditions(docs, rules, report)
-    steps = _order(measured, conditions, sample_size)
+    steps = plan_cascade(docs, rules, report, sample_size)
     verdicts = (F.when(conditions[step.rule], step.rule) for step in steps)
     judged = measured.withColumn("rejected_by", F.coalesce(*verdicts, F.lit(None).cast("string")))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
 def plan_cascade(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = 2_000
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    report: Sequence[str] = (),
+    sample_size: int = 2_000,
 ) -> list[Step]:
     """The order in which to apply the rules, estimated on about `sample_size` documents."""
-    return _order(*_conditions(docs, rules, ()), sample_size)
+    sample = docs.sample(min(1.0, sample_size / max(1, docs.count())), seed=0)
+    return _order(*_conditions(sample, rules, report))
 
 
 def _conditions(
@@ -146,9 +150,9 @@ def _conditions(
     return measured, {rule.name: rule.rejects(inputs) for rule in rules}
 
 
-def _order(docs: DataFrame, conditions: Mapping[str, Column], sample_size: int) -> list[Step]:
+def _order(sample: DataFrame, conditions: Mapping[str, Column]) -> list[Step]:
     """Pick, again and again, the rule that rejects the most remaining documents for its cost."""
-    outcomes = _try_rules(docs, conditions, sample_size)
+    outcomes = _try_rules(sample, conditions)
     sampled = max(1, sum(outcome.n for outcome in outcomes))
     cost = {name: max(1, sum(row.costs[name] for row in outcomes)) / sampled for name in conditions}
     steps = []
@@ -161,7 +165,7 @@ def _order(docs: DataFrame, conditions: Mapping[str, Column], sample_size: int)
     return steps
 
 
-def _try_rules(docs: DataFrame, conditions: Mapping[str, Column], sample_size: int) -> list:
+def _try_rules(sample: DataFrame, conditions: Mapping[str, Column]) -> list:
     """For each set of rules `broken` in the sample: its `n` documents and each rule's `costs`."""
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
 
@@ -171,7 +175,6 @@ def _try_rules(docs: DataFrame, conditions: Mapping[str, Column], sample_size: i
 
         return let(clock, trial).alias(name)
 
-    sample = docs.sample(min(1.0, sample_size / max(1, docs.count())), seed=0)
     trials = sample.select(*map(timed, conditions))
     broken = F.struct(*(trials[name]["broken"].alias(name) for name in conditions)).alias("broken")
     costs = F.struct(*(F.sum(trials[name]["cost"]).alias(name) for name in conditions))
