@@ -1,17 +1,22 @@
 """Passages that repeat anywhere in a corpus, found as runs of consecutive sentences.
 
-This follows the cleaning of C4 (Raffel et al., JMLR 2020), with one refinement. Three short
+This follows the cleaning of C4 (Raffel et al., JMLR 2020), with two refinements. Three short
 sentences can recur by chance and one long sentence can't, so a run's length depends on its words.
+And where sentences are so long that a passage could hide inside them, runs of words fill the gap.
+These are picked by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003), alike in every copy.
 """
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +32,45 @@ _DOCUMENTS_PER_BATCH = 500
 
 @dataclass(frozen=True)
 class RunLength:
-    """A run is long enough with `sentences` sentences and `words` words, or with `ample_words`."""
+    """A run is long enough with `sentences` sentences and `words` words, or with `ample_words`.
+
+    Any `passage_words` consecutive words hold a run, wherever they start and end.
+    """
 
     sentences: int = 3
     words: int = 24
     ample_words: int = 32
-
-    def shortest_runs(self, counts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The range of the shortest such run from each sentence, given their word counts."""
-        first = np.arange(len(counts))
-        before = np.concatenate([[0], np.cumsum(counts)])
-        usual = np.maximum(first + self.sentences, before.searchsorted(before[:-1] + self.words))
-        stop = np.minimum(usual, before.searchsorted(before[:-1] + self.ample_words))
-        fits = stop <= len(counts)
-        return zip(first[fits].tolist(), stop[fits].tolist())
+    passage_words: int = 51
+
+    def __post_init__(self) -> None:
+        if not 0 < self.ample_words <= self.passage_words:
+            raise ValueError("ample_words must lie between 1 and passage_words.")
+
+    def sentence_runs(self, bounds: np.ndarray) -> np.ndarray:
+        """The shortest run from each sentence, as rows of first word and stop.
+
+        `bounds` holds the number of words before each sentence, and then the number of all.
+        """
+        starts = bounds[:-1]
+        by_count = np.arange(len(starts)) + self.sentences
+        usual = np.maximum(by_count, bounds.searchsorted(starts + self.words))
+        stops = np.minimum(usual, bounds.searchsorted(starts + self.ample_words))
+        fits = stops < len(bounds)
+        return np.column_stack([starts[fits], bounds[stops[fits]]])
+
+    def word_runs(self, words: list[bytes], sentence_runs: np.ndarray) -> np.ndarray:
+        """For each passage without a run of sentences, `ample_words` from its lowest hash."""
+        passages = np.arange(len(words) - self.passage_words + 1)
+        # A run that touches a passage's edge doesn't count: a copy may have no sentence end there.
+        next_run = sentence_runs[:, 0].searchsorted(passages, side="right")
+        bare = np.append(sentence_runs[:, 1], len(words))[next_run] >= passages + self.passage_words
+        if not bare.any():
+            return np.empty((0, 2), int)
+        hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+        ranks = hashes * len(words) + np.arange(len(words))
+        lowest = sliding_window_view(ranks, self.passage_words - self.ample_words + 1).min(axis=1)
+        starts = np.unique(lowest[passages[bare]] % len(words))
+        return np.column_stack([starts, starts + self.ample_words])
 
 
 def remove_repeated_spans(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
@@ -51,6 +81,9 @@ def remove_repeated_spans(docs: DataFrame, length: RunLength = RunLength()) -> D
     occurrence that stays is the earliest in the document with the lowest id; null ids come last,
     and a hash of the text orders equal ids. Spans refer to the original text.
 
+    Every verbatim repeat of `length.passage_words` words is caught, even in the middle of a
+    sentence or in text without punctuation. There, the repeated run goes and the rest stays.
+
     Null texts and texts too short for a run stay as they are. Repeated rows are one document, so
     they don't empty each other. A column `removed_spans` is replaced.
     """
@@ -86,20 +119,36 @@ def _hash_batches(batches: Iterable[pa.RecordBatch], length: RunLength) -> Itera
 
 
 def _hashed_runs(text: str, length: RunLength) -> list[tuple[bytes, int, int]]:
-    """The 128-bit hash and span of the shortest run from, and up to, each sentence.
+    """The 128-bit hash and span of each run.
 
-    Together the two directions cover a repeated passage from its first sentence to its last.
+    Runs lead both from and up to each sentence, so that they cover a repeated passage from its
+    first sentence to its last.
     """
     start = len(text) - len(text.lstrip())
-    bounds = [start, *(mark.end() for mark in _SENTENCE_END.finditer(text, start))]
-    if bounds[-1] < len(text):
-        bounds.append(len(text))
-    sentences = [text[a:b].split() for a, b in zip(bounds, bounds[1:])]
-    digests = b"".join(xxhash.xxh3_128_digest(" ".join(words).encode()) for words in sentences)
-
-    n, counts = len(sentences), np.fromiter(map(len, sentences), int)
-    backwards = [(n - stop, n - first) for first, stop in length.shortest_runs(counts[::-1])]
-    return [
-        (xxhash.xxh3_128_digest(digests[16 * first : 16 * stop]), bounds[first], bounds[stop])
-        for first, stop in sorted({*length.shortest_runs(counts), *backwards})
-    ]
+    cuts = [start, *(mark.end() for mark in _SENTENCE_END.finditer(text, start))]
+    if cuts[-1] < len(text):
+        cuts.append(len(text))
+    sentences = [" ".join(text[a:b].split()) for a, b in pairwise(cuts)]
+    bounds = np.cumsum([0, *(sentence.count(" ") + 1 for sentence in sentences)])
+    plain = " ".join([*sentences, ""]).encode()
+
+    forwards = length.sentence_runs(bounds)
+    backwards = bounds[-1] - length.sentence_runs(bounds[-1] - bounds[::-1])[:, ::-1]
+    runs = np.concatenate([forwards, backwards, length.word_runs(plain.split(), forwards)])
+    in_plain, in_text = _word_offsets(plain, text)
+    pieces = dict(zip(map(tuple, in_text[runs].tolist()), in_plain[runs].tolist()))
+    return [(xxhash.xxh3_128_digest(plain[a:b]), *span) for span, (a, b) in sorted(pieces.items())]
+
+
+def _word_offsets(plain: bytes, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and then where all end, in `plain` and in the `text` it came from.
+
+    `plain` is UTF-8 with one space after each word, and otherwise has the same characters.
+    """
+    raw = np.frombuffer(plain, np.uint8)
+    first_bytes = raw[raw & 0xC0 != 0x80]
+    ends = np.flatnonzero(first_bytes == ord(" "))
+    characters_before = np.append(0, ends - np.arange(len(ends)))
+    visible = np.flatnonzero(~np.strings.isspace(np.frombuffer(text.encode("utf-32-le"), "<U1")))
+    in_plain = np.append(0, np.flatnonzero(raw == ord(" ")) + 1)
+    return in_plain, np.append(visible, len(text))[characters_before]

@@ -120,19 +120,29 @@ def repeated_span_removal(rows: Rows, table: Tables) -> None:
                     yield range(first, first + length)
                     break
 
+    def all_runs(counts: list[int], tokens: list[str]) -> list[tuple[int, int]]:
+        n, before = len(counts), [0, *accumulate(counts)]
+        forwards = {before[run.start]: before[run.stop] for run in shortest_runs(counts)}
+        runs = {(before[n - r.stop], before[n - r.start]) for r in shortest_runs(counts[::-1])}
+        hashes = [zlib.crc32(token.encode()) for token in tokens]
+        for start in range(len(tokens) - 50):
+            inside = forwards.keys() & range(start + 1, start + 51)
+            if all(forwards[first] >= start + 51 for first in inside):
+                first = min(range(start, start + 20), key=hashes.__getitem__)
+                runs.add((first, first + 32))
+        return sorted(runs | forwards.items())
+
     docs, seen, cleaned = columns(table("documents"), "doc_id", "text"), set(), {}
     for doc_id, text in sorted(set(docs), key=document_order):
         body = (text or "").lstrip()
         sentences = re.findall(r"""(?s)(?=.).*?(?:[.!?]["')\]]{0,3}\s+|\n\s*|\Z)""", body)
-        counts = [len(sentence.split()) for sentence in sentences]
-        n = len(sentences)
-        backwards = (range(n - run.stop, n - run.start) for run in shortest_runs(counts[::-1]))
-        repeated = set()
-        for run in sorted({*shortest_runs(counts), *backwards}, key=lambda run: run.start):
-            content = tuple(tuple(sentences[place].split()) for place in run)
-            repeated.update(run if content in seen else ())
+        tokens, repeated = body.split(), set()
+        for first, stop in all_runs([len(sentence.split()) for sentence in sentences], tokens):
+            content = tuple(tokens[first:stop])
+            repeated.update(range(first, stop) if content in seen else ())
             seen.add(content)
-        kept = "".join(sentences[place] for place in range(n) if place not in repeated)
+        spaced = enumerate(re.findall(r"\S+\s*", body))
+        kept = "".join(word for place, word in spaced if place not in repeated)
         cleaned[doc_id, text] = text and text.removesuffix(body) + kept
     assert_rows(columns(rows, "doc_id", "text"), [(doc[0], cleaned[doc]) for doc in docs])
 
