@@ -19,6 +19,8 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallygrove.llm.corpus import attach, document_key, join_sparse
 from tallygrove.llm.spans import merge_spans, replace_spans
@@ -28,6 +30,16 @@ from tallygrove.sources.workspace import materialize
 # A sentence takes in the closing quotes and white space after its last mark.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]{0,3}\s)\s*""")
 _DOCUMENTS_PER_BATCH = 500
+# The two halves of a run's hash, its span, and whether it only echoes its own document.
+_RUN = pa.schema(
+    {
+        "high": pa.int64(),
+        "low": pa.int64(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "echo": pa.bool_(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -88,16 +100,11 @@ def remove_repeated_spans(docs: DataFrame, length: RunLength = RunLength()) -> D
     they don't empty each other. A column `removed_spans` is replaced.
     """
     keyed = docs.select(document_key().alias("key"), "text")
-    schema = f"key {keyed.schema['key'].dataType.simpleString()}, hash binary, start int, end int"
+    schema = StructType([keyed.schema["key"], *from_arrow_schema(_RUN)])
     runs = materialize(keyed.mapInArrow(partial(_hash_batches, length=length), schema))
-
-    repeated = runs.groupBy("hash").count().where("count > 1")
-    occurrences = materialize(join_sparse(runs, repeated, "hash", "count").drop("count"))
-    place = F.struct("key", "start")
-    firsts = occurrences.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     findings = (
-        lookup(occurrences, firsts, ["hash"], size="n")
-        .where(place != F.col("first"))
+        _in_earlier_documents(runs.where("NOT echo"))
+        .unionByName(runs.where("echo"))
         .groupBy("key")
         .agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
     )
@@ -107,19 +114,45 @@ def remove_repeated_spans(docs: DataFrame, length: RunLength = RunLength()) -> D
     )
 
 
+def _in_earlier_documents(runs: DataFrame) -> DataFrame:
+    """The runs that an earlier document has too. Half of the hash rules out most, all decides."""
+    repeated = runs.groupBy("high").count().where("count > 1")
+    suspects = materialize(join_sparse(runs, repeated, "high", "count").drop("count"))
+    whole_hash = ["high", "low"]
+    firsts = suspects.groupBy(whole_hash).agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    return lookup(suspects, firsts, whole_hash, size="n").where("key != first").select(runs.columns)
+
+
 def _hash_batches(batches: Iterable[pa.RecordBatch], length: RunLength) -> Iterator[pa.RecordBatch]:
-    run = pa.struct({"hash": pa.binary(), "start": pa.int32(), "end": pa.int32()})
     for batch in batches:
         for offset in range(0, len(batch), _DOCUMENTS_PER_BATCH):
             part = batch.slice(offset, _DOCUMENTS_PER_BATCH)
-            hashed = [_hashed_runs(text.as_py() or "", length) for text in part["text"]]
-            runs = pa.array(hashed, pa.list_(run))
-            keys = part["key"].take(runs.value_parent_indices())
-            yield pa.RecordBatch.from_struct_array(runs.flatten()).add_column(0, "key", keys)
+            texts = (text.as_py() or "" for text in part["text"])
+            tables = [_run_table(*_hashed_runs(text, length)) for text in texts]
+            keys = part["key"].take(np.repeat(np.arange(len(part)), list(map(len, tables))))
+            runs = pa.record_batch(list(np.concatenate(tables).T), names=_RUN.names)
+            yield runs.cast(_RUN).add_column(0, "key", keys)
+
+
+def _run_table(hashes: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """One document's rows of `_RUN`: each distinct run, and the merged spans of their echoes.
+
+    An echo repeats a run of its own document, so it is cut without asking the rest of the corpus.
+    """
+    firsts = np.sort(np.unique(hashes, return_index=True)[1])
+    halves = hashes[firsts].view(np.int64).reshape(-1, 2)
+    distinct = np.column_stack([halves, spans[firsts], np.zeros_like(firsts)])
+    if len(firsts) == len(hashes):
+        return distinct
+    starts, ends = np.delete(spans, firsts, axis=0).T
+    reach = np.maximum.accumulate(ends)
+    opens = np.append(True, starts[1:] > reach[:-1])
+    echoes = np.broadcast_arrays(0, 0, starts[opens], reach[np.roll(opens, -1)], 1)
+    return np.concatenate([distinct, np.column_stack(echoes)])
 
 
-def _hashed_runs(text: str, length: RunLength) -> list[tuple[bytes, int, int]]:
-    """The 128-bit hash and span of each run.
+def _hashed_runs(text: str, length: RunLength) -> tuple[np.ndarray, np.ndarray]:
+    """The 128-bit hashes and the spans of the runs, in text order.
 
     Runs lead both from and up to each sentence, so that they cover a repeated passage from its
     first sentence to its last.
@@ -135,9 +168,11 @@ def _hashed_runs(text: str, length: RunLength) -> list[tuple[bytes, int, int]]:
     forwards = length.sentence_runs(bounds)
     backwards = bounds[-1] - length.sentence_runs(bounds[-1] - bounds[::-1])[:, ::-1]
     runs = np.concatenate([forwards, backwards, length.word_runs(plain.split(), forwards)])
+    scale = bounds[-1] + 1
+    runs = np.column_stack(np.divmod(np.unique(runs[:, 0] * scale + runs[:, 1]), scale))
     in_plain, in_text = _word_offsets(plain, text)
-    pieces = dict(zip(map(tuple, in_text[runs].tolist()), in_plain[runs].tolist()))
-    return [(xxhash.xxh3_128_digest(plain[a:b]), *span) for span, (a, b) in sorted(pieces.items())]
+    hashes = [xxhash.xxh3_128_digest(plain[a:b]) for a, b in zip(*in_plain[runs.T].tolist())]
+    return np.frombuffer(b"".join(hashes), "V16"), in_text[runs]
 
 
 def _word_offsets(plain: bytes, text: str) -> tuple[np.ndarray, np.ndarray]:
