@@ -7,9 +7,10 @@ letters and non-ASCII characters, with A to Z lower-cased.
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,14 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from tallygrove.llm.corpus import attach, document_key, once, unused_name
 from tallygrove.llm.spans import replace_spans
 from tallygrove.llm.suffix_automaton import Item, SuffixAutomaton
+from tallygrove.llm.window_filter import WindowFilter
 from tallygrove.operators.ordering import sum_before
 from tallygrove.sources.workspace import materialize
 
 # One automaton holds this much of the benchmark, plus at most one item.
 BLOCK_BYTES = 2**20
+# The filter in front of several blocks is as large as they are, up to this size.
+MAX_FILTER_BYTES = 2**26
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _FOLD = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -45,7 +49,9 @@ def find_contamination(
 
     A match is a run of an item's words that is `min_words` long or makes up `min_coverage` of the
     item. `benchmark` has `item_id` and `text`; the ids are listed once each, as sorted strings.
-    Each further `BLOCK_BYTES` of benchmark cost another scan; one block needs no shuffle.
+
+    A benchmark of up to `BLOCK_BYTES` takes one scan and no shuffle. Any larger one takes two
+    scans: the first sets aside the documents that the further blocks' automata need to read.
 
     Null texts have no words, and items without words match nothing. An item with a null id makes
     hits but is not listed. Repeated rows get equal results, and document ids may be null. Columns
@@ -57,17 +63,22 @@ def find_contamination(
         words = _words(text.encode())
         return Item(item_id, words, max(1, min(min_words, math.ceil(min_coverage * len(words)))))
 
+    def items_of(block: DataFrame) -> list[Item]:
+        return [item(row.item_id, row.text) for row in block.collect()]
+
     def scan(block: DataFrame, earlier: Column) -> Column:
-        automaton = SuffixAutomaton.of([item(row.item_id, row.text) for row in block.collect()])
+        automaton = SuffixAutomaton.of(items_of(block))
         return once(_scanner(docs.sparkSession, automaton)(F.col("text").cast("binary"), earlier))
 
-    def hits_of(block: DataFrame) -> DataFrame:
-        scanned = docs.select(document_key().alias("key"), scan(block, nothing).alias("scan"))
+    def hits_of(block: DataFrame, suspects: DataFrame) -> DataFrame:
+        scanned = suspects.select("key", scan(block, nothing).alias("scan"))
         return materialize(scanned.where("scan.n_hit > 0"))
 
     earlier = nothing = F.lit(None).cast(ArrayType(_SCAN))
     if others:
-        hits = reduce(DataFrame.union, map(hits_of, others))
+        filter_bytes = min(len(others) * BLOCK_BYTES, MAX_FILTER_BYTES)
+        suspects = _suspects(docs, map(items_of, others), filter_bytes)
+        hits = reduce(DataFrame.union, (hits_of(block, suspects) for block in others))
         docs = attach(docs, hits.groupBy("key").agg(F.collect_set("scan").alias("hit_spans")))
         earlier = F.col("hit_spans")
     result = unused_name(docs, "scan")
@@ -101,6 +112,21 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
+def _suspects(docs: DataFrame, blocks: Iterable[list[Item]], filter_bytes: int) -> DataFrame:
+    """The `key` and `text` of every document with a match in the blocks, and of a few others."""
+    windows = WindowFilter(np.zeros(filter_bytes, np.uint8))
+    for items in blocks:
+        windows.add(items)
+    tables = docs.sparkSession.sparkContext.broadcast(vars(windows))
+
+    def screen_batch(texts: pa.Array) -> pa.Array:
+        may_match = WindowFilter(**tables.value).may_match
+        return pa.array([may_match(_words(text.as_py() or b"")) for text in texts], pa.bool_())
+
+    passes = F.arrow_udf(screen_batch, "boolean")(F.col("text").cast("binary"))
+    return materialize(docs.where(passes).select(document_key().alias("key"), "text"))
+
+
 def _scanner(spark: SparkSession, automaton: SuffixAutomaton) -> Callable[..., Column]:
     # Plain lists and dictionaries, which executors can unpickle without this package.
     tables = spark.sparkContext.broadcast(vars(automaton))

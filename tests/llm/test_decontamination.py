@@ -1,10 +1,13 @@
 """The automaton against a plain search, and the removal of what it finds."""
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallygrove.llm import decontamination
 from tallygrove.llm.decontamination import find_contamination, remove_contamination
 from tallygrove.llm.suffix_automaton import Item, SuffixAutomaton
+from tallygrove.llm.window_filter import WindowFilter
 from tests.helpers import assert_rows
 from tests.llm.corpora import corpus, prose
 
@@ -42,3 +45,39 @@ def test_spans_over_the_length_or_coverage_limit_are_cut_in_one_scan(spark, caps
     cleaned.explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(WORDS, st.integers(1, 5)), max_size=5), WORDS, st.integers(1, 300))
+def test_a_filter_of_any_size_passes_every_text_with_a_window(items, text, filter_bytes):
+    items = [Item(None, *item) for item in items]
+    windows = WindowFilter(np.zeros(filter_bytes, np.uint8))
+    windows.add(items)
+    assert windows.may_match(text) or not list(SuffixAutomaton.of(items).matches(text))
+
+
+def test_a_filter_as_large_as_its_items_turns_other_texts_away():
+    items = [prose(seed, 40).encode() for seed in range(500)]
+    windows = WindowFilter(np.zeros(sum(map(len, items)), np.uint8))
+    windows.add(Item(None, item.split(), 10) for item in items)
+    others = (prose(seed, 500).encode().split() for seed in range(500, 800))
+    assert sum(map(windows.may_match, others)) <= 3
+
+
+def test_many_blocks_of_benchmark_take_two_scans_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 250)
+    items = [(n, prose(100 + n, 40)) for n in range(5)]
+    texts = [f"{prose(n, 20)} {prose(100 + n, 12)} {prose(104, 10)}" for n in range(4)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = corpus(spark, enumerate([*texts, prose(9), None]))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark)
+    expected = [*((n, 22, [str(n), "4"]) for n in range(4)), (4, 0, []), (5, 0, [])]
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
+    assert rows_read.value == 2 * len(expected)
