@@ -6,15 +6,15 @@ And where sentences are so long that a passage could hide inside them, runs of w
 These are picked by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003), alike in every copy.
 """
 
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -23,13 +23,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallygrove.llm.corpus import attach, document_key, join_sparse
+from tallygrove.llm.sentences import Layout, lay_out
 from tallygrove.llm.spans import merge_spans, replace_spans
 from tallygrove.operators.joins import lookup
 from tallygrove.sources.workspace import materialize
 
-# A sentence takes in the closing quotes and white space after its last mark.
-_SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]{0,3}\s)\s*""")
-_DOCUMENTS_PER_BATCH = 500
+# Texts are split and hashed this many bytes at a time. A longer text is still taken whole.
+_BYTES_PER_STEP = 2**17
 # The two halves of a run's hash, its span, and whether it only echoes its own document.
 _RUN = pa.schema(
     {
@@ -58,8 +58,28 @@ class RunLength:
         if not 0 < self.ample_words <= self.passage_words:
             raise ValueError("ample_words must lie between 1 and passage_words.")
 
-    def sentence_runs(self, bounds: np.ndarray) -> np.ndarray:
-        """The shortest run from each sentence, as rows of first word and stop.
+    def runs(self, layout: Layout) -> np.ndarray:
+        """The runs of all texts in order, as rows of first word and stop.
+
+        Runs lead both from and up to each sentence, so that they cover a repeated passage from its
+        first sentence to its last.
+        """
+        bounds, n_words = layout.sentences, layout.sentences[-1]
+        text_of = layout.text_at(layout.words[:-1])
+
+        def in_one_text(runs: np.ndarray) -> np.ndarray:
+            return runs[text_of[runs[:, 0]] == text_of[runs[:, 1] - 1]]
+
+        forwards = in_one_text(self._sentence_runs(bounds))
+        backwards = in_one_text(n_words - self._sentence_runs(n_words - bounds[::-1])[:, ::-1])
+        last_words = text_of[self.passage_words - 1 :]
+        passages = np.flatnonzero(text_of[: len(last_words)] == last_words)
+        fillers = self._word_runs(layout.plain.split(), passages, forwards)
+        firsts, stops = np.concatenate([forwards, backwards, fillers]).T
+        return np.column_stack(np.divmod(np.unique(firsts * (n_words + 1) + stops), n_words + 1))
+
+    def _sentence_runs(self, bounds: np.ndarray) -> np.ndarray:
+        """The shortest run from each sentence.
 
         `bounds` holds the number of words before each sentence, and then the number of all.
         """
@@ -70,9 +90,10 @@ class RunLength:
         fits = stops < len(bounds)
         return np.column_stack([starts[fits], bounds[stops[fits]]])
 
-    def word_runs(self, words: list[bytes], sentence_runs: np.ndarray) -> np.ndarray:
+    def _word_runs(
+        self, words: list[bytes], passages: np.ndarray, sentence_runs: np.ndarray
+    ) -> np.ndarray:
         """For each passage without a run of sentences, `ample_words` from its lowest hash."""
-        passages = np.arange(len(words) - self.passage_words + 1)
         # A run that touches a passage's edge doesn't count: a copy may have no sentence end there.
         next_run = sentence_runs[:, 0].searchsorted(passages, side="right")
         bare = np.append(sentence_runs[:, 1], len(words))[next_run] >= passages + self.passage_words
@@ -80,8 +101,8 @@ class RunLength:
             return np.empty((0, 2), int)
         hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
         ranks = hashes * len(words) + np.arange(len(words))
-        lowest = sliding_window_view(ranks, self.passage_words - self.ample_words + 1).min(axis=1)
-        starts = np.unique(lowest[passages[bare]] % len(words))
+        choices = sliding_window_view(ranks, self.passage_words - self.ample_words + 1)
+        starts = np.unique(reduce(np.minimum, choices.T)[passages[bare]] % len(words))
         return np.column_stack([starts, starts + self.ample_words])
 
 
@@ -125,65 +146,35 @@ def _in_earlier_documents(runs: DataFrame) -> DataFrame:
 
 def _hash_batches(batches: Iterable[pa.RecordBatch], length: RunLength) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for offset in range(0, len(batch), _DOCUMENTS_PER_BATCH):
-            part = batch.slice(offset, _DOCUMENTS_PER_BATCH)
-            texts = (text.as_py() or "" for text in part["text"])
-            tables = [_run_table(*_hashed_runs(text, length)) for text in texts]
-            keys = part["key"].take(np.repeat(np.arange(len(part)), list(map(len, tables))))
-            runs = pa.record_batch(list(np.concatenate(tables).T), names=_RUN.names)
-            yield runs.cast(_RUN).add_column(0, "key", keys)
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
+        starts = np.unique(sizes.cumsum() // _BYTES_PER_STEP, return_index=True)[1]
+        for start, stop in pairwise([*starts, len(batch)]):
+            layout = lay_out([text or "" for text in batch["text"][start:stop].to_pylist()])
+            text_no, *columns = _run_columns(layout, length.runs(layout))
+            runs = pa.record_batch(columns, names=_RUN.names).cast(_RUN)
+            yield runs.add_column(0, "key", batch["key"].take(start + text_no))
 
 
-def _run_table(hashes: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """One document's rows of `_RUN`: each distinct run, and the merged spans of their echoes.
+def _run_columns(layout: Layout, runs: np.ndarray) -> list[np.ndarray]:
+    """A text's number and the columns of `_RUN`, for its distinct runs and their merged echoes.
 
     An echo repeats a run of its own document, so it is cut without asking the rest of the corpus.
     """
-    firsts = np.sort(np.unique(hashes, return_index=True)[1])
-    halves = hashes[firsts].view(np.int64).reshape(-1, 2)
-    distinct = np.column_stack([halves, spans[firsts], np.zeros_like(firsts)])
-    if len(firsts) == len(hashes):
-        return distinct
-    starts, ends = np.delete(spans, firsts, axis=0).T
-    reach = np.maximum.accumulate(ends)
-    opens = np.append(True, starts[1:] > reach[:-1])
-    echoes = np.broadcast_arrays(0, 0, starts[opens], reach[np.roll(opens, -1)], 1)
-    return np.concatenate([distinct, np.column_stack(echoes)])
-
-
-def _hashed_runs(text: str, length: RunLength) -> tuple[np.ndarray, np.ndarray]:
-    """The 128-bit hashes and the spans of the runs, in text order.
-
-    Runs lead both from and up to each sentence, so that they cover a repeated passage from its
-    first sentence to its last.
-    """
-    start = len(text) - len(text.lstrip())
-    cuts = [start, *(mark.end() for mark in _SENTENCE_END.finditer(text, start))]
-    if cuts[-1] < len(text):
-        cuts.append(len(text))
-    sentences = [" ".join(text[a:b].split()) for a, b in pairwise(cuts)]
-    bounds = np.cumsum([0, *(sentence.count(" ") + 1 for sentence in sentences)])
-    plain = " ".join([*sentences, ""]).encode()
-
-    forwards = length.sentence_runs(bounds)
-    backwards = bounds[-1] - length.sentence_runs(bounds[-1] - bounds[::-1])[:, ::-1]
-    runs = np.concatenate([forwards, backwards, length.word_runs(plain.split(), forwards)])
-    scale = bounds[-1] + 1
-    runs = np.column_stack(np.divmod(np.unique(runs[:, 0] * scale + runs[:, 1]), scale))
-    in_plain, in_text = _word_offsets(plain, text)
-    hashes = [xxhash.xxh3_128_digest(plain[a:b]) for a, b in zip(*in_plain[runs.T].tolist())]
-    return np.frombuffer(b"".join(hashes), "V16"), in_text[runs]
-
-
-def _word_offsets(plain: bytes, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and then where all end, in `plain` and in the `text` it came from.
-
-    `plain` is UTF-8 with one space after each word, and otherwise has the same characters.
-    """
-    raw = np.frombuffer(plain, np.uint8)
-    first_bytes = raw[raw & 0xC0 != 0x80]
-    ends = np.flatnonzero(first_bytes == ord(" "))
-    characters_before = np.append(0, ends - np.arange(len(ends)))
-    visible = np.flatnonzero(~np.strings.isspace(np.frombuffer(text.encode("utf-32-le"), "<U1")))
-    in_plain = np.append(0, np.flatnonzero(raw == ord(" ")) + 1)
-    return in_plain, np.append(visible, len(text))[characters_before]
+    plain, places = layout.plain, zip(*layout.plain_words[runs.T].tolist())
+    hashes = b"".join([xxhash.xxh3_128_digest(plain[start:stop]) for start, stop in places])
+    high, low = np.frombuffer(hashes, np.int64).reshape(-1, 2).T
+    starts, ends = layout.words[runs.T]
+    text_no = layout.text_at(starts)
+    ends = np.minimum(ends, layout.texts[text_no + 1] - 1)
+
+    order, echo = np.lexsort((low, high)), np.zeros(len(runs), bool)
+    identities = np.stack([high, low, text_no])[:, order]
+    echo[order[1:]] = (identities[:, 1:] == identities[:, :-1]).all(axis=0)
+
+    # Of echoes that overlap, only the first is passed on, stretched to where the last one ends.
+    listed, echoes = ~echo, np.flatnonzero(echo)
+    reach = np.maximum.accumulate(ends[echoes])
+    opens = starts[echoes] > np.append(-1, reach)[:-1]
+    listed[echoes[opens]], ends[echoes[opens]] = True, reach[np.roll(opens, -1)]
+    origin = layout.texts[text_no]
+    return [column[listed] for column in (text_no, high, low, starts - origin, ends - origin, echo)]
