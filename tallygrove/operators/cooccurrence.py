@@ -1,6 +1,9 @@
 """Exact joint statistics of the columns of a sparse matrix, by block multiplication.
 
-A self-join would shuffle one row for every two entries of a matrix row. Instead, the columns are
+A self-join would shuffle one row for every two entries of a matrix row. Instead, the matrix is
+stored once in `bands`, as long as there are fewer of those than a cell has partners in its row.
+
+In a sparser matrix, reading every band beside every other would cost more. There, the columns are
 hashed into blocks, and a short row sends each of its blocks one stripe, so never more stripes than
 it has cells. A long row is first cut into pieces, whose meetings are spread over all tasks.
 Each block is multiplied with NumPy, and passes on only the pairs with enough rows in common.
@@ -13,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tallygrove.operators.bands import band_count, multiply_bands
 from tallygrove.operators.joins import lookup
 from tallygrove.operators.partitioning import task_count
 from tallygrove.sources.workspace import checkpoint, checkpoint_measured
@@ -36,7 +41,8 @@ def shared_row_sums(
     `n` counts those rows, and `sx`, `sy`, `sxx`, `syy` and `sxy` sum the values, squares and
     products over them. Columns are 64-bit integers, and a row has at most one cell in each.
     """
-    cells = checkpoint(cells.selectExpr(f"{row} AS r", f"{column} AS c", f"double({value}) AS v"))
+    cells = cells.selectExpr(f"{row} AS r", f"{column} AS c", f"double({value}) AS v")
+    cells, size = checkpoint_measured(cells.where("r IS NOT NULL"), cells=F.count("*"))
     lengths, figures = checkpoint_measured(
         cells.groupBy("r").count().where("count > 1"),
         squares=F.zeroifnull(F.sum(F.col("count") ** 2)),
@@ -50,13 +56,40 @@ def shared_row_sums(
         long_rows = dict(ranked.take(min_shared // 2))
     products = (figures["squares"] - sum(length**2 for length in long_rows.values())) / 2
     is_long = F.col("r").isin(list(long_rows))
-    sized = lookup(cells.where(~is_long), lengths, ["r"], size="count").where("count > 1")
-    pairs = _multiply(sized, products, min_shared - len(long_rows))
+    needed = min_shared - len(long_rows)
+    bands = band_count(cells.sparkSession, size["cells"])
+    numbered = isinstance(cells.schema["r"].dataType, IntegralType)
+    if numbered and bands * size["cells"] < 2 * products:
+        pairs = _multiply_in_bands(cells.where(~is_long), size["cells"], bands, needed)
+    else:
+        sized = lookup(cells.where(~is_long), lengths, ["r"], size="count").where("count > 1")
+        pairs = _multiply(sized, products, needed)
     if long_rows:
         pairs = _add_rows(checkpoint(pairs), cells.where(is_long))
     return pairs.where(F.col("n") >= min_shared)
 
 
+def _multiply_in_bands(cells: DataFrame, size: int, bands: int, min_shared: int) -> DataFrame:
+    """The sums over about `size` cells. A column that would fill half a band is joined by row.
+
+    There are fewer than two such columns per band, so the join has a bounded fan-out.
+    """
+    crowded = cells.groupBy("c").count().where(F.col("count") > size / bands / 2)
+    hot = [column.c for column in crowded.collect()]
+    pairs = multiply_bands(cells.where(~F.col("c").isin(hot)), bands, min_shared)
+    if hot:
+        partners = cells.where(F.col("c").isin(hot)).toDF("r", "b", "y")
+        pairs = pairs.union(
+            cells.toDF("r", "a", "x")
+            .join(partners.hint("merge"), "r")
+            .where(~F.col("a").isin(hot) | (F.col("a") < F.col("b")))
+            .groupBy("a", "b")
+            .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()))
+            .where(F.col("n") >= min_shared)
+        )
+    return _in_order(pairs)
+
+
 def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
     """The sums over cells that know their row's length as `count`."""
     tasks = task_count(cells.sparkSession, products / PRODUCTS_PER_TASK)
@@ -69,9 +102,14 @@ def _multiply(cells: DataFrame, products: float, min_shared: int) -> DataFrame:
         .groupBy("a", "b")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
+    return _in_order(totals.where(F.col("n") >= min_shared))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    """Turn each pair so that `a` < `b`."""
     mirror = {"a": "b", "b": "a", "sx": "sy", "sy": "sx", "sxx": "syy", "syy": "sxx"}
     in_order = {name: F.expr(f"if(a < b, {name}, {twin})") for name, twin in mirror.items()}
-    return totals.where(F.col("n") >= min_shared).withColumns(in_order)
+    return pairs.withColumns(in_order)
 
 
 def _pieces(cells: DataFrame, blocks: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.numbers import snap_to_zero
 from tallygrove.functions.strings import sort_ignoring_case
-from tallygrove.operators.joins import lookup
+from tallygrove.operators.joins import bounded_lookup, lookup
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], min_count: int | None = None) -> DataFrame:
@@ -29,12 +29,23 @@ def sorted_set_by(
     return rows.select(key, value).distinct().groupBy(key).agg(ordered.alias(name))
 
 
-def center_by_group(rows: DataFrame, key: str, value: str, mean: str, residual: str) -> DataFrame:
+def center_by_group(
+    rows: DataFrame,
+    key: str,
+    value: str,
+    mean: str,
+    residual: str,
+    bounded: bool = False,
+    among: DataFrame | None = None,
+) -> DataFrame:
     """Add each group's `mean`, the row's `residual` from it and the group's size, `group_rows`.
 
-    Rows without a key belong to no group and are dropped.
+    Rows without a key belong to no group and are dropped. `bounded` joins by `bounded_lookup`.
+    The groups are measured in `among`, if the rows were selected or derived from that table.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    means = keyed.groupBy(key).agg(F.avg(value).alias(mean), F.count("*").alias("group_rows"))
-    centered = lookup(keyed, means, [key], size="group_rows")
+    has_key = F.col(key).isNotNull()
+    groups = (rows if among is None else among).where(has_key).groupBy(key)
+    means = groups.agg(F.avg(value).alias(mean), F.count("*").alias("group_rows"))
+    join = bounded_lookup if bounded else lookup
+    centered = join(rows.where(has_key), means, [key], size="group_rows")
     return centered.withColumn(residual, snap_to_zero(F.col(value) - F.col(mean)))

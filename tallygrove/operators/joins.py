@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.operators.partitioning import task_count
 from tallygrove.operators.records import all_present
 from tallygrove.sources.workspace import checkpoint_measured
 
 HOT_KEY_ROWS = 200_000
+ROWS_PER_TASK = 500_000
 # A power of two. Keys are hashed into slots, which bounds the broadcast of their shard counts.
 KEY_SLOTS = 2**20
 MAX_BROADCAST_ROWS = 1_000_000
@@ -69,6 +71,7 @@ def lookup(
     keys: Sequence[str],
     size: str | None = None,
     null_safe: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left-join `rows` to a table with one narrow row per key, however unevenly the keys occur.
 
@@ -77,7 +80,7 @@ def lookup(
     so any number of keys may be hot.
 
     `size` names a column of `table` that counts each key's rows. Without it, they are counted in
-    an extra pass.
+    an extra pass. `tasks` fixes the number of joining tasks, which Spark otherwise chooses.
     """
     keys = list(keys)
     values = [name for name in table.columns if name not in keys]
@@ -103,6 +106,26 @@ def lookup(
     # Unlike a random salt, the source partition is the same when a lost task is run again.
     probes = sharded(rows, "spark_partition_id() % coalesce(_shards, 1)")
     entries = sharded(table, "explode(sequence(0, coalesce(_shards, 1) - 1))")
+    if tasks:
+        probes, entries = (side.repartition(tasks, *keys, "_shard") for side in (probes, entries))
     on = _same_key([*keys, "_shard"], "_entry_", null_safe)
     found = [F.col(f"_entry_{name}").alias(name) for name in values]
     return probes.join(_prefixed(entries, "_entry_"), on, "left").select(*rows.columns, *found)
+
+
+def bounded_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """`lookup` in tasks of about `ROWS_PER_TASK` rows, for results that go on to form many groups.
+
+    Spark sizes a join's tasks by compressed bytes, which says little about the memory that such
+    groups take. Unless a key is hot, the result also stays partitioned by `keys`, so that groups
+    within a key need no further shuffle. The table is computed at once.
+    """
+    table, figures = checkpoint_measured(
+        table, total=F.zeroifnull(F.sum(size)), largest=F.zeroifnull(F.max(size))
+    )
+    tasks = task_count(rows.sparkSession, figures["total"] / ROWS_PER_TASK)
+    if figures["largest"] > HOT_KEY_ROWS:
+        return lookup(rows, table, keys, size, tasks=tasks)
+    probes, entries = (side.repartition(tasks, *keys) for side in (rows, table))
+    values = table.drop(*keys).columns
+    return probes.join(entries, list(keys), "left").select(*rows.columns, *values)

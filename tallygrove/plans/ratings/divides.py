@@ -21,8 +21,9 @@ FLAT = 1e-6
 def _opinions(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each user's mean residual on each scored movie, and the scored movies with their figures."""
     extremes = [F.min("min_resid").alias("min_resid"), F.max("max_resid").alias("max_resid")]
+    rows = residuals(ratings, bounded=True).where(all_present("movie_id"))
     opinions = materialize(
-        residual_stats(residuals(ratings).where(all_present("movie_id")), ["user_id", "movie_id"])
+        residual_stats(rows, ["user_id", "movie_id"])
         .withColumnRenamed("mean_resid", "opinion")
         .select("user_id", "movie_id", "opinion", "n", "min_resid", "max_resid")
     )

@@ -50,9 +50,15 @@ class Evidence:
 USUAL_EVIDENCE = Evidence()
 
 
-def residuals(ratings: DataFrame) -> DataFrame:
-    """Each rating that has a user, with `user_mean`, `resid` and the user's count `user_rows`."""
-    centered = center_by_group(ratings, "user_id", "rating", mean="user_mean", residual="resid")
+def residuals(
+    ratings: DataFrame, bounded: bool = False, among: DataFrame | None = None
+) -> DataFrame:
+    """Each rating that has a user, with `user_mean`, `resid` and the user's count `user_rows`.
+
+    Set `bounded` before forming nearly as many groups as there are ratings. Users are measured in
+    `among`, if the ratings were selected or derived from that table.
+    """
+    centered = center_by_group(ratings, "user_id", "rating", "user_mean", "resid", bounded, among)
     return centered.withColumnRenamed("group_rows", "user_rows")
 
 
