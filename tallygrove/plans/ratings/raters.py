@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.aggregates import share_where
 from tallygrove.functions.catalog import genre_set
 from tallygrove.functions.numbers import NOISE, denoised, snap_to_zero
-from tallygrove.operators.joins import lookup
+from tallygrove.operators.joins import bounded_lookup, lookup
 from tallygrove.operators.ranking import top_k
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import residuals
@@ -79,16 +79,20 @@ def offers(
     chosen = dict(described.take(MAX_OFFERS + 1))
     if len(chosen) > MAX_OFFERS:
         raise ValueError(f"Advice covers at most {MAX_OFFERS} candidates at a time.")
+    given = ratings.where(all_present("user_id"))
+    raters = given.groupBy("user_id").agg(
+        F.count("*").alias("rows"),
+        F.count("rating").alias("rated"),
+        F.avg("rating").alias("user_mean"),
+    )
+    stars = given.select("user_id", "movie_id", "rating")
+    marked = lookup(stars, _marked(movies, chosen), ["movie_id"])
+    # A user's tallies are far wider than a rating, so the ratings are brought together first.
     users = (
-        lookup(ratings.where(all_present("user_id")), _marked(movies, chosen), ["movie_id"])
-        .groupBy("user_id")
-        .agg(
-            F.count("rating").alias("rated"),
-            F.avg("rating").alias("user_mean"),
-            F.bit_or("own").alias("seen"),
-            _tallies(chosen).alias("tallies"),
-        )
+        bounded_lookup(marked, raters, ["user_id"], size="rows")
         .where(F.col("rated") >= min_n)
+        .groupBy("user_id", "user_mean")
+        .agg(F.bit_or("own").alias("seen"), _tallies(chosen).alias("tallies"))
     )
     affinity = snap_to_zero(F.expr("tally.total / tally.n - user_mean"))
     advice = (

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tallygrove.operators import bands, cooccurrence, joins
-from tallygrove.plans.ratings import divides
+from tallygrove.plans.ratings import divides, raters
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, assert_rows, settings
 from tests.traffic import measure_traffic
 
@@ -23,6 +23,20 @@ def ratings(spark):
     )
 
 
+@pytest.fixture
+def movies(spark):
+    genres = "concat_ws('|', 'a' || id % 5, 'b' || id % 7) AS genres"
+    return spark.range(MOVIES).selectExpr("id AS movie_id", genres)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Joins run in many tasks, as they do on large tables."""
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "48", **uncoalesced}):
+        yield
+
+
 @pytest.fixture
 def traffic(spark, tmp_path_factory, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", ROWS // 16)
@@ -52,3 +66,8 @@ def test_bands_and_stripes_give_the_same_sums(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "CELLS_PER_PIECE", 8)
     monkeypatch.setattr(cooccurrence, "_multiply_in_bands", None)
     assert_rows(cooccurrence.shared_row_sums(cells, "r", "c", "v", 5), expected)
+
+
+def test_offers_shuffle_ratings_and_not_wide_tallies(ratings, movies, traffic, many_tasks):
+    moved = traffic(lambda: raters.offers(ratings, movies, movies.where("movie_id < 40")).collect())
+    assert moved.size < 40 * ROWS
