@@ -6,7 +6,7 @@ Here each key's normal equations are ordinary sums, which Spark pre-aggregates i
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallygrove.operators.matrix import SparseMatrix
@@ -50,17 +50,21 @@ def factorize(
             (F.xxhash64(column, F.lit(index)) / float(2**64)).alias(f"c{index}")
             for index in range(1, rank + 1)
         ]
-        columns = matrix.entries.groupBy(column).agg(first_bias).select("*", *first_factors)
+        columns = matrix.by_column(matrix.entries).agg(first_bias).select("*", *first_factors)
 
-        def fit(key: str, prefix: str, other: DataFrame, other_key: str) -> DataFrame:
-            known = [name for name in other.columns if name not in (other_key, "n")]
-            joined = matrix.join(other.drop("n"), other_key)
-            target = f"{centered} - {known[0]}"
-            return _ridge_by_key(joined, key, ["1D", *known[1:]], target, penalty, prefix)
+        def fit(groups: GroupedData, prefix: str, known: str) -> DataFrame:
+            features = ["1D", *(f"{known}{index}" for index in range(1, rank + 1))]
+            return _ridge_by_key(groups, features, f"{centered} - {known}0", penalty, prefix)
+
+        def fit_rows(columns: DataFrame) -> DataFrame:
+            return fit(matrix.by_row(matrix.join(columns.drop("n"), column)), "r", "c")
+
+        def fit_columns(rows: DataFrame) -> DataFrame:
+            return fit(matrix.by_column(matrix.join(rows.drop("n"), row)), "c", "r")
 
         for _ in range(sweeps):
-            columns = checkpoint(fit(column, "c", fit(row, "r", columns, column), row))
-        rows = checkpoint(fit(row, "r", columns, column))
+            columns = checkpoint(fit_columns(fit_rows(columns)))
+        rows = checkpoint(fit_rows(columns).drop("_part"))
     return Factorization(
         mean,
         rank,
@@ -70,7 +74,7 @@ def factorize(
 
 
 def _ridge_by_key(
-    rows: DataFrame, key: str, features: list[str], target: str, penalty: float, prefix: str
+    groups: GroupedData, features: list[str], target: str, penalty: float, prefix: str
 ) -> DataFrame:
     """One ridge regression per key, with its row count `n`. Features and target are SQL text."""
     size = len(features)
@@ -80,7 +84,8 @@ def _ridge_by_key(
         F.expr(f"sum({terms[i]} * {terms[j]}) + {penalty * (i == j)!r}D AS a{i}_{j}")
         for i, j in upper
     ]
-    system = rows.groupBy(key).agg(F.count("*").alias("n"), *sums)
+    system = groups.agg(F.count("*").alias("n"), *sums)
+    kept = system.columns[: -len(sums)]
 
     # Gaussian elimination, one projection per pivot. The penalty keeps every pivot positive.
     for pivot in range(size - 1):
@@ -90,8 +95,8 @@ def _ridge_by_key(
             else f"a{i}_{j}"
             for i, j in upper
         ]
-        system = system.selectExpr(key, "n", *reduced)
+        system = system.selectExpr(*kept, *reduced)
     for i in reversed(range(size)):
         solved = "".join(f" - a{i}_{j} * {prefix}{j}" for j in range(i + 1, size))
         system = system.selectExpr("*", f"(a{i}_{size}{solved}) / a{i}_{i} AS {prefix}{i}")
-    return system.select(key, "n", *(f"{prefix}{i}" for i in range(size)))
+    return system.select(*kept, *(f"{prefix}{i}" for i in range(size)))

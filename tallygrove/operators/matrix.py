@@ -1,9 +1,11 @@
 """A sparse matrix that iterative jobs join with per-key vectors, again and again."""
 
+import math
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallygrove.operators import joins
@@ -13,14 +15,22 @@ from tallygrove.sources.workspace import cached, checkpoint_measured
 ENTRIES_PER_TASK = 1_000_000
 # Shards are hashed to tasks, and several small ones per task even out better than one large one.
 SHARDS_PER_TASK = 16
+# A task exchanges one row for every column that it touches, so it gets at least this many entries
+# per column of the matrix: when it receives a vector, and when it sends its wider sums.
+RECEIVING_DEPTH = 2
+SENDING_DEPTH = 8
+# More columns than this are summed in several scans, each over its own share of them.
+COLUMNS_PER_SCAN = 1_000_000
+MAX_SCANS = 16
 
 
 class SparseMatrix(ExitStack):
     """Entries with a row key and a column key, cached so that only vectors move between steps.
 
-    The entries are partitioned and sorted by row key. A vector over the columns is broadcast if
-    the columns are counted and found few; otherwise a second copy is laid out by column key. A key
-    with more entries than suit one task is spread over shards, each with a copy of its vector row.
+    The entries are divided into parts, and sorted, by row key. A vector over the columns is
+    broadcast if the columns are counted and found few; otherwise each part is sent the values that
+    it needs. A row with more entries than suit one task is spread over shards, each with a copy of
+    its vector row.
 
     Use it in a `with` block, and checkpoint any result before the block ends.
     """
@@ -28,50 +38,82 @@ class SparseMatrix(ExitStack):
     def __init__(self, entries: DataFrame, row: str, column: str):
         super().__init__()
         self.row, self.column = row, column
-        self.size = entries.count()
-        self._source = entries
-        self._tasks = task_count(entries.sparkSession, self.size / ENTRIES_PER_TASK)
-        self._hot_keys: dict[str, DataFrame | None] = {}
-        self._layouts: dict[str, DataFrame] = {}
-        self.entries = self._lay_out(row)
-        limit = joins.MAX_BROADCAST_ROWS
-        if self.size > limit and entries.select(column).distinct().count() > limit:
-            self._lay_out(column)
+        self._row_type = entries.schema[row].dataType
+        counts = entries.groupBy(column).count()
+        self.size, columns = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+        def tasks(depth: int) -> int:
+            share = max(ENTRIES_PER_TASK, depth * columns)
+            return task_count(entries.sparkSession, self.size // share)
+
+        self._senders = tasks(SENDING_DEPTH)
+        self._tasks = self._senders * math.ceil(tasks(RECEIVING_DEPTH) / self._senders)
+        self._scans = min(math.ceil(columns / COLUMNS_PER_SCAN), MAX_SCANS)
+        self._hot_rows = self._count_shards(entries)
+        # The source partition is part of the salt, so that identical entries spread too.
+        salt = F.hash(row, column, F.spark_partition_id())
+        layout = self._in_parts(entries, lambda shards: F.pmod(salt, shards))
+        self.entries = _filled(layout.sortWithinPartitions("_part", row), self)
+        self._routes = None
+        if columns > joins.MAX_BROADCAST_ROWS:
+            touched = self.entries.select("_part", column).distinct().groupBy(column)
+            self._routes = _filled(touched.agg(F.collect_list("_part").alias("_part")), self)
+        self._last_vector = self.enter_context(ExitStack())
 
     def join(self, vector: DataFrame, key: str) -> DataFrame:
         """The entries with the columns of `vector`, which has one row for each value of `key`."""
-        if key not in self._layouts:
-            return self.entries.join(F.broadcast(vector), key)
-        on = [key]
-        if (hot := self._hot_keys[key]) is not None:
-            on.append("_shard")
-            vector = _sharded(vector, hot, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
-        return self._layouts[key].join(vector.hint("merge"), on)
-
-    def _lay_out(self, key: str) -> DataFrame:
-        entries, on = self._source, [key]
-        self._hot_keys[key] = hot = self._count_shards(key)
-        if hot is not None:
-            on.append("_shard")
-            # The source partition is part of the salt, so that identical entries spread too.
-            salt = F.hash(self.row, self.column, F.spark_partition_id())
-            entries = _sharded(entries, hot, lambda shards: F.pmod(salt, shards))
-        layout = entries.repartition(self._tasks, *on).sortWithinPartitions(*on)
-        self._layouts[key] = self.enter_context(cached(layout))
-        return self._layouts[key]
-
-    def _count_shards(self, key: str) -> DataFrame | None:
-        """The keys that need several `_shards`, if any: fewer than `SHARDS_PER_TASK` per task."""
+        on = ["_part", key]
+        if key == self.column:
+            if self._routes is None:
+                return self.entries.join(F.broadcast(vector), key)
+            copies = self._routes.join(vector, key).withColumn("_part", F.explode("_part"))
+            copies = copies.repartitionById(self._tasks, "_part")
+            return self.entries.join(copies.hint("shuffle_hash"), on)
+        if "_part" not in vector.columns:
+            vector = self._in_parts(vector, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+        if self._senders < self._tasks:
+            # Otherwise the vector would be computed within the few large tasks of `by_column`.
+            self._last_vector.close()
+            vector = _filled(vector.sortWithinPartitions(*on), self._last_vector)
+        return self.entries.join(vector.hint("merge"), on)
+
+    def by_row(self, entries: DataFrame) -> GroupedData:
+        """Group the entries, joined or not, by row. A column `_part` may say where it lies."""
+        return entries.groupBy(["_part", self.row] if self._hot_rows is None else [self.row])
+
+    def by_column(self, entries: DataFrame) -> GroupedData:
+        """Group the entries, joined or not, by column, in tasks large enough to reduce them."""
+        shares = [entries]
+        if self._scans > 1:
+            share = F.pmod(F.xxhash64(self.column), self._scans)
+            shares = [entries.where(share == scan) for scan in range(self._scans)]
+        merged = (rows.coalesce(self._senders) for rows in shares)
+        return reduce(lambda rows, more: rows.union(more), merged).groupBy(self.column)
+
+    def _in_parts(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
+        """A row's shards go to consecutive parts, so that no part has two copies of its vector."""
+        place = F.hash(F.col(self.row).try_cast(self._row_type))
+        if self._hot_rows is not None:
+            place += F.col("_shard")
+            rows = rows.join(F.broadcast(self._hot_rows), self.row, "left")
+            rows = rows.withColumn("_shard", shard(F.coalesce("_shards", F.lit(1))))
+        placed = rows.withColumn("_part", F.pmod(place, self._tasks).cast("int"))
+        return placed.drop("_shard", "_shards").repartitionById(self._tasks, "_part")
+
+    def _count_shards(self, entries: DataFrame) -> DataFrame | None:
+        """The rows that need several `_shards`, if any: fewer than `SHARDS_PER_TASK` per task."""
         if self.size <= ENTRIES_PER_TASK:
             return None
         shard_size = self.size / (self._tasks * SHARDS_PER_TASK)
-        counts = self._source.groupBy(key).count()
+        counts = entries.groupBy(self.row).count()
         hot = counts.where(F.col("count") > max(joins.HOT_KEY_ROWS, shard_size))
-        shards = F.ceil(F.col("count") / shard_size).alias("_shards")
-        hot, figures = checkpoint_measured(hot.select(key, shards), n=F.count("*"))
+        shards = F.least(F.ceil(F.col("count") / shard_size), F.lit(self._tasks)).alias("_shards")
+        hot, figures = checkpoint_measured(hot.select(self.row, shards), n=F.count("*"))
         return hot if figures["n"] else None
 
 
-def _sharded(rows: DataFrame, hot: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), hot.columns[0], "left")
-    return marked.withColumn("_shard", shard(F.coalesce("_shards", F.lit(1)))).drop("_shards")
+def _filled(rows: DataFrame, owner: ExitStack) -> DataFrame:
+    """Cache the rows at once, so that later plans know their partitions and order."""
+    rows = owner.enter_context(cached(rows))
+    rows.count()
+    return rows

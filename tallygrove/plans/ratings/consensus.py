@@ -27,16 +27,15 @@ def fit_biases(ratings: DataFrame, penalty: float = 10) -> DataFrame:
 
         def user_biases(rows: DataFrame, unexplained: Column) -> DataFrame:
             bias = F.sum(unexplained) / (n + penalty)
-            return rows.groupBy("user_id").agg(n.alias("n"), bias.alias("bias"))
+            return matrix.by_row(rows).agg(n.alias("n"), bias.alias("bias"))
 
         def absorbed_by_users(movie_values: DataFrame) -> DataFrame:
             users = user_biases(matrix.join(movie_values, "movie_id"), value)
-            return matrix.join(users, "user_id").selectExpr("movie_id", "bias AS term")
+            return matrix.by_column(matrix.join(users, "user_id")).agg(F.sum("bias").alias("term"))
 
+        explained = matrix.join(user_biases(matrix.entries, centered), "user_id")
         system = checkpoint(
-            matrix.join(user_biases(matrix.entries, centered), "user_id")
-            .groupBy("movie_id")
-            .agg(
+            matrix.by_column(explained).agg(
                 n.alias("n"),
                 (n + penalty).alias("diagonal"),
                 F.sum(centered - F.col("bias")).alias("target"),
@@ -64,6 +63,6 @@ def reputation_weighted(
         score = F.expr("try_divide(sum(weight * rating), sum(weight)) AS score")
         for _ in range(iterations):
             scored = matrix.join(movies.select("movie_id", "score"), "movie_id")
-            weighted = matrix.join(scored.groupBy("user_id").agg(weight.alias("weight")), "user_id")
+            weighted = matrix.join(matrix.by_row(scored).agg(weight.alias("weight")), "user_id")
             movies = checkpoint(weighted.groupBy("movie_id").agg(*plain, score))
         return checkpoint(movies.withColumnRenamed("score", "weighted_mean"))

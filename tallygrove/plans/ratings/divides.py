@@ -66,7 +66,7 @@ def main_divide_axis(ratings: DataFrame) -> DataFrame:
     with SparseMatrix(cells, "user_id", "movie_id") as matrix:
 
         def through_users(loadings: DataFrame) -> DataFrame:
-            by_user = matrix.join(loadings, "movie_id").groupBy("user_id")
+            by_user = matrix.by_row(matrix.join(loadings, "movie_id"))
             leanings = by_user.agg(F.expr("sum(cell * value) AS leaning"))
             return matrix.join(leanings, "user_id").selectExpr("movie_id", "cell * leaning AS term")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.factorization import Factorization
-from tallygrove.operators.joins import lookup
+from tallygrove.operators.joins import lookup, prefilter
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.partitioning import task_count
 from tallygrove.operators.ranking import top_n_per_group
@@ -38,14 +38,8 @@ def recommend(training: DataFrame, k: int = 10, min_movies: int = 20) -> DataFra
             "place": (F.col("place") - 1) % MOVIES_PER_BLOCK,
         }
     )
-    places = chart.select("movie_id", "block", "place", "column_entries")
-    seen_places = materialize(
-        lookup(seen, places, ["movie_id"], size="column_entries")
-        .groupBy("user_id", "block")
-        .agg(F.collect_list("place").alias("seen"))
-    )
     shards = max(1, math.ceil(users.count() / USERS_PER_SHARD))
-    visit = partial(_visit, chart=chart, seen=seen_places, model=model, k=k, shards=shards)
+    visit = partial(_visit, chart=chart, seen=seen, model=model, k=k, shards=shards)
 
     def best(scored: DataFrame) -> DataFrame:
         return top_n_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
@@ -86,13 +80,14 @@ def _visit(
 ) -> DataFrame:
     """Bring each block together with bounded shards of its visitors, and keep their best picks."""
     meeting, mean, rank = ["block", "shard"], model.mean, model.rank
-    visits = visits.join(seen, ["user_id", "block"], "left")
     visits, figures = checkpoint_measured(
         visits.withColumn("shard", F.pmod(F.xxhash64("user_id"), shards)), n=F.count("*")
     )
     wanted = visits.groupBy("block").agg(F.collect_set("shard").alias("shards"))
     blocks = chart.groupBy("block").agg(F.collect_list(F.struct("*")).alias("movies"))
     copies = blocks.join(wanted, "block").select("block", "movies", F.expr("explode(shards) shard"))
+    places = _seen_places(seen, visits, chart.join(wanted, "block", "left_semi"))
+    visits = visits.join(places, ["user_id", "block"], "left")
 
     def score(users: pa.Table, block: pa.Table) -> pa.Table:
         movies = pa.Table.from_struct_array(block["movies"][0].values)
@@ -103,6 +98,18 @@ def _visit(
     return left.cogroup(right).applyInArrow(score, "user_id bigint, movie_id bigint, score double")
 
 
+def _seen_places(seen: DataFrame, visits: DataFrame, chart: DataFrame) -> DataFrame:
+    """The places in each block of `chart` that a visitor has `seen`. Other ratings barely move."""
+    places = checkpoint(chart.select("movie_id", "block", "place", "column_entries"))
+    relevant = prefilter(prefilter(seen, places, ["movie_id"]), visits, ["user_id"])
+    return (
+        lookup(relevant, places, ["movie_id"], size="column_entries")
+        .where("block IS NOT NULL")
+        .groupBy("user_id", "block")
+        .agg(F.collect_list("place").alias("seen"))
+    )
+
+
 def _best_in_block(users: pa.Table, movies: pa.Table, mean: float, rank: int, k: int) -> pa.Table:
     """Each user's `k` best unseen movies. Those are sorted by id, and the first of a tie wins."""
     tastes = np.column_stack([users[f"r{i}"] for i in range(rank + 1)])

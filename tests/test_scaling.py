@@ -4,8 +4,9 @@ from functools import partial
 
 import pytest
 
-from tallygrove.operators import bands, cooccurrence, joins
-from tallygrove.plans.ratings import divides, raters
+from tallygrove.operators import bands, cooccurrence, joins, matrix
+from tallygrove.operators.factorization import factorize
+from tallygrove.plans.ratings import divides, raters, recommendation
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, assert_rows, settings
 from tests.traffic import measure_traffic
 
@@ -23,6 +24,12 @@ def ratings(spark):
     )
 
 
+@pytest.fixture
+def sparse_ratings(ratings):
+    """The same users, spread over so many movies that each has about 30 ratings."""
+    return ratings.withColumn("movie_id", ratings.movie_id * 4 + ratings.user_id % 4)
+
+
 @pytest.fixture
 def movies(spark):
     genres = "concat_ws('|', 'a' || id % 5, 'b' || id % 7) AS genres"
@@ -40,6 +47,7 @@ def many_tasks(spark):
 @pytest.fixture
 def traffic(spark, tmp_path_factory, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", ROWS // 16)
+    monkeypatch.setattr(matrix, "ENTRIES_PER_TASK", ROWS // 32)
     with settings(spark, NO_AUTOMATIC_BROADCASTS):
         yield partial(measure_traffic, spark, tmp_path_factory.mktemp("events"))
 
@@ -71,3 +79,25 @@ def test_bands_and_stripes_give_the_same_sums(spark, monkeypatch):
 def test_offers_shuffle_ratings_and_not_wide_tallies(ratings, movies, traffic, many_tasks):
     moved = traffic(lambda: raters.offers(ratings, movies, movies.where("movie_id < 40")).collect())
     assert moved.size < 40 * ROWS
+
+
+def test_recommendations_shuffle_each_rating_only_a_few_times(sparse_ratings, traffic):
+    assert traffic(lambda: recommendation.recommend(sparse_ratings).collect()).rows < 4.7 * ROWS
+
+
+def test_factors_are_the_same_when_columns_are_too_many_to_broadcast(
+    sparse_ratings, traffic, monkeypatch
+):
+    fit = partial(factorize, sparse_ratings, *sparse_ratings.columns, rank=2, sweeps=2)
+    models = [fit()]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(matrix, "COLUMNS_PER_SCAN", 600)
+    assert traffic(lambda: models.append(fit())).rows < 4 * ROWS
+    assert_rows(models[1].rows, models[0].rows)
+    assert_rows(models[1].columns, models[0].columns)
+
+
+def test_a_row_with_more_shards_than_tasks_meets_its_vector_once(spark, as_if_huge):
+    entries = spark.range(2_000).selectExpr("1L AS user", "id AS item")
+    with matrix.SparseMatrix(entries, "user", "item") as sparse:
+        assert sparse.join(entries.groupBy("user").count(), "user").count() == 2_000
