@@ -6,7 +6,7 @@ import pytest
 
 from tallygrove.operators import bands, cooccurrence, joins, matrix
 from tallygrove.operators.factorization import factorize
-from tallygrove.plans.ratings import divides, raters, recommendation
+from tallygrove.plans.ratings import divides, prediction, raters, recommendation
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, assert_rows, settings
 from tests.traffic import measure_traffic
 
@@ -101,3 +101,9 @@ def test_a_row_with_more_shards_than_tasks_meets_its_vector_once(spark, as_if_hu
     entries = spark.range(2_000).selectExpr("1L AS user", "id AS item")
     with matrix.SparseMatrix(entries, "user", "item") as sparse:
         assert sparse.join(entries.groupBy("user").count(), "user").count() == 2_000
+
+
+def test_camp_prediction_reduces_its_equations_before_shuffling(sparse_ratings, traffic):
+    pairs = sparse_ratings.where("user_id = 0").drop("rating")
+    moved = traffic(lambda: prediction.predict_camps(sparse_ratings, pairs).collect())
+    assert moved.size < 170 * ROWS
