@@ -107,3 +107,9 @@ def test_camp_prediction_reduces_its_equations_before_shuffling(sparse_ratings,
     pairs = sparse_ratings.where("user_id = 0").drop("rating")
     moved = traffic(lambda: prediction.predict_camps(sparse_ratings, pairs).collect())
     assert moved.size < 170 * ROWS
+
+
+def test_rating_prediction_reduces_its_equations_before_shuffling(sparse_ratings, traffic):
+    pairs = sparse_ratings.where("user_id = 0").drop("rating")
+    moved = traffic(lambda: prediction.predict_ratings(sparse_ratings, pairs).collect())
+    assert moved.size < 150 * ROWS
