@@ -68,7 +68,8 @@ def main_divide_axis(ratings: DataFrame) -> DataFrame:
         def through_users(loadings: DataFrame) -> DataFrame:
             by_user = matrix.by_row(matrix.join(loadings, "movie_id"))
             leanings = by_user.agg(F.expr("sum(cell * value) AS leaning"))
-            return matrix.join(leanings, "user_id").selectExpr("movie_id", "cell * leaning AS term")
+            by_movie = matrix.by_column(matrix.join(leanings, "user_id"))
+            return by_movie.agg(F.expr("sum(cell * leaning) AS term"))
 
         axis = leading_eigenvector(movies, "movie_id", through_users)
     loading = snap_to_zero(F.col("value")).alias("loading")

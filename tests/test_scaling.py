@@ -113,3 +113,16 @@ def test_rating_prediction_reduces_its_equations_before_shuffling(sparse_ratings
     pairs = sparse_ratings.where("user_id = 0").drop("rating")
     moved = traffic(lambda: prediction.predict_ratings(sparse_ratings, pairs).collect())
     assert moved.size < 150 * ROWS
+
+
+def test_a_step_towards_the_main_axis_shuffles_few_rows(sparse_ratings, traffic, monkeypatch):
+    moved = []
+
+    def one_step(movies, key, product):
+        ones = movies.selectExpr(key, "1D AS value")
+        moved.append(traffic(lambda: product(ones).groupBy(key).sum("term").collect()))
+        return ones
+
+    monkeypatch.setattr(divides, "leading_eigenvector", one_step)
+    divides.main_divide_axis(sparse_ratings)
+    assert moved[0].rows < ROWS / 8
