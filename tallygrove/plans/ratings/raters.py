@@ -37,15 +37,24 @@ def rating_profiles(ratings: DataFrame) -> DataFrame:
     )
 
 
+def residuals_with_genres(ratings: DataFrame, movies: DataFrame, min_user_rows: int) -> DataFrame:
+    """The `residuals` on movies, each with the movie's `genres`, ready to be grouped by user.
+
+    The genres are looked up first, so that a user's rows stay together once they have met.
+    """
+    given = ratings.select("user_id", "movie_id", "rating")
+    given = given.where(all_present(*given.columns))
+    listed = movies.select("movie_id", "genres")
+    catalog = given.groupBy("movie_id").count().join(listed, "movie_id", "left")
+    labelled = lookup(given, catalog, ["movie_id"], size="count").drop("count")
+    rows = residuals(labelled, bounded=True, among=ratings)
+    return rows.where(F.col("user_rows") >= min_user_rows)
+
+
 def genre_residuals(ratings: DataFrame, movies: DataFrame, min_user_rows: int) -> DataFrame:
     """`user_id`, `genre` and `resid`, once for each distinct genre of each rated movie."""
-    catalog = ratings.groupBy("movie_id").count().join(movies, "movie_id", "left")
-    catalog = catalog.select("movie_id", "count", genre_set("genres").alias("genres"))
-    rows = residuals(ratings).where(
-        all_present("movie_id", "resid") & (F.col("user_rows") >= min_user_rows)
-    )
-    return lookup(rows, catalog, ["movie_id"], size="count").select(
-        "user_id", F.explode("genres").alias("genre"), "resid"
+    return residuals_with_genres(ratings, movies, min_user_rows).select(
+        "user_id", F.explode(genre_set("genres")).alias("genre"), "resid"
     )
 
 

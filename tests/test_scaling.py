@@ -126,3 +126,7 @@ def test_a_step_towards_the_main_axis_shuffles_few_rows(sparse_ratings, traffic,
     monkeypatch.setattr(divides, "leading_eigenvector", one_step)
     divides.main_divide_axis(sparse_ratings)
     assert moved[0].rows < ROWS / 8
+
+
+def test_genre_affinity_shuffles_no_row_per_genre(ratings, movies, traffic, many_tasks):
+    assert traffic(lambda: raters.genre_affinity(ratings, movies).collect()).rows < 2.2 * ROWS
