@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.catalog import genre_set
 from tallygrove.functions.numbers import denoised, snap_to_zero
 from tallygrove.operators.group_fits import GroupFit, fit_groups
 from tallygrove.operators.grouping import count_by
-from tallygrove.operators.joins import lookup
+from tallygrove.operators.joins import bounded_lookup, lookup
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import (
     USUAL_EVIDENCE,
@@ -18,7 +18,8 @@ from tallygrove.plans.ratings.polarization import (
     polarization_scores,
     residuals,
 )
-from tallygrove.sources.workspace import checkpoint, materialize
+from tallygrove.plans.ratings.raters import residuals_with_genres
+from tallygrove.sources.workspace import checkpoint
 
 QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -57,44 +58,51 @@ def camp_tastes(
     share is then subtracted, so no user's ratings are ever paired with each other.
     """
     given = residuals(ratings).where(all_present("movie_id"))
-    per_user = materialize(
-        given.groupBy("user_id", "movie_id").agg(
-            F.count("*").alias("rows"),
-            F.count("resid").alias("own_n"),
-            F.sum("resid").alias("own_sum"),
-            F.min("resid").alias("low"),
-            F.max("resid").alias("high"),
-        )
-    )
-    rated = per_user.groupBy("movie_id").agg(
-        F.count("*").alias("users"),
-        F.sum("rows").alias("n"),
-        F.min("low").alias("min_resid"),
-        F.max("high").alias("max_resid"),
-    )
-    catalog = rated.join(movies, "movie_id", "left").select(
-        "movie_id", "users", evidence.is_met().alias("scored"), genre_set("genres").alias("own")
+    rated = given.groupBy("movie_id").agg(
+        F.count("*").alias("n"),
+        F.min("resid").alias("min_resid"),
+        F.max("resid").alias("max_resid"),
     )
-    opinions = materialize(
-        lookup(per_user.where("own_n > 0"), checkpoint(catalog), ["movie_id"], size="users")
+    rated = rated.select("movie_id", "n", evidence.is_met().alias("scored"))
+    opinions = (
+        residuals_with_genres(ratings, movies, min_ratings)
+        .groupBy("user_id", "user_rows", "movie_id", "genres")
+        .agg(F.count("*").alias("own_n"), F.sum("resid").alias("own_sum"))
+        .withColumn("own", genre_set("genres"))
     )
+    # Nothing is filtered out before the sums, so that both uses of the opinions share a shuffle.
+    is_taste = all_present("genre") & (F.col("n") >= min_ratings)
+    tastes = F.collect_list(F.when(is_taste, F.struct("genre", "n", "total")))
     totals = (
-        opinions.withColumn("genre", F.explode("own"))
-        .groupBy("user_id", "genre")
+        opinions.withColumn("genre", F.explode_outer("own"))
+        .groupBy("user_id", "user_rows", "genre")
         .agg(F.sum("own_n").alias("n"), F.sum("own_sum").alias("total"))
-        .where(F.col("n") >= min_ratings)
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("genre", "n", "total")).alias("totals"))
+        .groupBy("user_id", "user_rows")
+        .agg(F.sort_array(tastes).alias("totals"))
     )
+
+    def taste_without_movie(sums: Column) -> Column:
+        is_own = F.array_contains("own", sums["genre"])
+        others = sums["n"] - F.when(is_own, F.col("own_n")).otherwise(0)
+        total = sums["total"] - F.when(is_own, F.col("own_sum")).otherwise(0)
+        return F.when(others >= min_ratings, total / others)
+
     opinion = denoised(F.col("own_sum") / F.col("own_n"))
-    members = opinions.where(F.col("scored") & (F.abs(opinion) > evidence.extreme))
-    others = F.expr("n - if(array_contains(own, genre), own_n, 0)")
-    taste = F.expr("total - if(array_contains(own, genre), own_sum, 0)") / others
-    in_favour, against = F.when(F.col("own_sum") > 0, taste), F.when(F.col("own_sum") < 0, taste)
+    members = opinions.where(F.abs(opinion) > evidence.extreme).drop("user_rows")
+    profiles = lookup(members, totals, ["user_id"], size="user_rows").select(
+        "movie_id",
+        F.signum("own_sum").alias("side"),
+        F.col("totals.genre").alias("genre"),
+        F.transform("totals", taste_without_movie).alias("taste"),
+    )
+    taste = F.col("taste")
+    in_favour, against = F.when(F.col("side") > 0, taste), F.when(F.col("side") < 0, taste)
+    # Members travel to their movie as one row each, so a task sums the genres of few movies.
     return (
-        lookup(members, totals, ["user_id"])
-        .select("movie_id", "own", "own_n", "own_sum", F.inline("totals"))
-        .where(others >= min_ratings)
+        bounded_lookup(profiles, rated, ["movie_id"], size="n")
+        .where("scored")
+        .select("movie_id", "side", F.inline(F.arrays_zip("genre", "taste")))
+        .where(all_present("taste"))
         .groupBy("movie_id", "genre")
         .agg(
             F.count(in_favour).alias("n_for"),

@@ -6,7 +6,7 @@ import pytest
 
 from tallygrove.operators import bands, cooccurrence, joins, matrix
 from tallygrove.operators.factorization import factorize
-from tallygrove.plans.ratings import divides, prediction, raters, recommendation
+from tallygrove.plans.ratings import camps, divides, prediction, raters, recommendation
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, assert_rows, settings
 from tests.traffic import measure_traffic
 
@@ -130,3 +130,7 @@ def test_a_step_towards_the_main_axis_shuffles_few_rows(sparse_ratings, traffic,
 
 def test_genre_affinity_shuffles_no_row_per_genre(ratings, movies, traffic, many_tasks):
     assert traffic(lambda: raters.genre_affinity(ratings, movies).collect()).rows < 2.2 * ROWS
+
+
+def test_camp_tastes_shuffle_no_row_per_member_and_genre(ratings, movies, traffic, many_tasks):
+    assert traffic(lambda: camps.camp_tastes(ratings, movies).collect()).rows < 5 * ROWS
