@@ -135,3 +135,13 @@ def test_rows_of_one_day_dont_see_each_other_across_batches(spark, tmp_path):
         deliver(job, tmp_path / "landing", (1, 1, stars, None, date(2024, 1, day)))
     expected = [(1.0, 0, None), (2.0, 1, 1.0), (3.0, 1, 1.0), (4.0, 3, 2.0)]
     assert_rows(job.result().select("rating", "prior_n", "prior_mean"), expected)
+
+
+def test_the_feed_writes_its_state_without_counting_it(spark, awkward_dir, tmp_path):
+    job = RatingFeed(spark, str(tmp_path / "output"), read_table(spark, awkward_dir, "movies"))
+    rows = [(user, 1, 4.0, datetime(2024, 1, 1), date(2024, 1, 1)) for user in range(100)]
+    spark.createDataFrame(rows, RATINGS).write.parquet(str(tmp_path / "landing"))
+    query = job.start(str(tmp_path / "landing"), availableNow=True)
+    query.awaitTermination()
+    lookups = query.recentProgress[0].stateOperators[0].customMetrics["rocksdbGetCount"]
+    assert job.result().count() == 100 and lookups < 150
