@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.geo import AXES, cube_id, cubes_around, to_point
-from tallygrove.operators.joins import lookup
+from tallygrove.operators.joins import bounded_lookup, lookup
 from tallygrove.operators.records import all_present
 from tallygrove.plans.trees.inventory import visits
 from tallygrove.sources.workspace import checkpoint
@@ -32,10 +32,12 @@ def impute_districts(lines: DataFrame, train_before: date = date(2024, 1, 1)) ->
     targets = rows.where("NOT known")
     positions = targets.groupBy(*AXES).agg(F.count("*").alias("lines"))
     centres = checkpoint(_centres(rows.where("known").withColumn("trees", F.lit(1)), _SIDES[:1]))
-    near = checkpoint(_vote(positions, centres, _SIDES[:1]))
-    remote = near.where("predicted IS NULL").drop("predicted")
-    far = _vote(remote, _centres(centres, _SIDES[1:]), _SIDES[1:])
-    predictions = near.where("predicted IS NOT NULL").unionByName(checkpoint(far))
+    latest = predictions = checkpoint(_vote(positions, centres, _SIDES[:1]))
+    # Coarse cubes hold many districts each, so only positions that are still open ask them.
+    for sides in (_SIDES[1:3], _SIDES[3:]):
+        remote = latest.where("predicted IS NULL").drop("predicted")
+        latest = checkpoint(_vote(remote, _centres(centres, sides), sides))
+        predictions = predictions.where("predicted IS NOT NULL").unionByName(latest)
     answered = lookup(targets, predictions, AXES, size="lines")
     return answered.select("line_id", "district", "predicted")
 
@@ -57,9 +59,10 @@ def _vote(positions: DataFrame, centres: DataFrame, sides: list[float]) -> DataF
     )
     probes = positions.withColumn("side", F.explode(F.lit(sides)))
     probes = probes.withColumn("cube", F.explode(cubes_around(F.col("side"))))
+    asked = probes.groupBy("cube").count().join(contents, "cube", "left")
     distance = F.sqrt(F.expr(" + ".join(f"pow({axis} - centre.{axis}, 2)" for axis in AXES)))
     votes = (
-        lookup(probes, contents, ["cube"])
+        bounded_lookup(probes, asked, ["cube"], size="count")
         .withColumn("centre", F.explode_outer("centres"))
         .groupBy(*positions.columns, "side", "centre.district")
         .agg(F.sum(F.col("centre.trees") / (distance + _SOFTENING_M) ** 4).alias("votes"))

@@ -7,6 +7,7 @@ import pytest
 from tallygrove.operators import bands, cooccurrence, joins, matrix
 from tallygrove.operators.factorization import factorize
 from tallygrove.plans.ratings import camps, divides, prediction, raters, recommendation
+from tallygrove.plans.trees.district_model import impute_districts
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, assert_rows, settings
 from tests.traffic import measure_traffic
 
@@ -134,3 +135,17 @@ def test_genre_affinity_shuffles_no_row_per_genre(ratings, movies, traffic, many
 
 def test_camp_tastes_shuffle_no_row_per_member_and_genre(ratings, movies, traffic, many_tasks):
     assert traffic(lambda: camps.camp_tastes(ratings, movies).collect()).rows < 5 * ROWS
+
+
+def test_positions_near_known_trees_ask_no_coarse_grid(spark, traffic):
+    # Made-up survey lines. Every tenth is learned from, and the others lie about 110 m away.
+    line = (
+        "format_string('%.6f, %.6f;%d;;VALMORNE %dE ARRDT;;;;100;10;;;Acer;rubrum;%d-01-01', "
+        "if(id % 10 = 0, 46, 46.001) + hash(id) / 2e13, 3 + hash(-id) / 2e13, "
+        "id, 2 + id % 9, if(id % 10 = 0, 2023, 2024))"
+    )
+    lines = spark.range(1_000).selectExpr("id AS line_id", "'a' AS file_name", f"{line} AS line")
+    predictions = []
+    moved = traffic(lambda: predictions.extend(impute_districts(lines).collect()))
+    assert len(predictions) == 900 and all(row.predicted for row in predictions)
+    assert moved.rows < 110 * 900
