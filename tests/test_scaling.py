@@ -6,7 +6,7 @@ import pytest
 
 from tallygrove.operators import bands, cooccurrence, joins, matrix
 from tallygrove.operators.factorization import factorize
-from tallygrove.plans.ratings import camps, divides, prediction, raters, recommendation
+from tallygrove.plans.ratings import audiences, camps, divides, prediction, raters, recommendation
 from tallygrove.plans.trees.district_model import impute_districts
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, assert_rows, settings
 from tests.traffic import measure_traffic
@@ -149,3 +149,11 @@ def test_positions_near_known_trees_ask_no_coarse_grid(spark, traffic):
     moved = traffic(lambda: predictions.extend(impute_districts(lines).collect()))
     assert len(predictions) == 900 and all(row.predicted for row in predictions)
     assert moved.rows < 110 * 900
+
+
+def test_taste_clusters_shuffle_no_row_per_genre(ratings, movies, traffic, many_tasks, monkeypatch):
+    def one_audience(tastes, k, seed):
+        return tastes.selectExpr("user_id", "0 AS cluster_id").distinct()
+
+    monkeypatch.setattr(audiences, "_assign_clusters", one_audience)
+    assert traffic(lambda: audiences.taste_clusters(ratings, movies)).rows < 2.5 * ROWS
