@@ -94,7 +94,7 @@ class RatingStore:
         rejected = delivery.where(~complete).groupBy(delivery.columns).count()
         together(
             delivery.sparkSession,
-            lambda: self.ratings.merge(delivery.where(complete), batch),
+            lambda: self.ratings.merge(delivery.where(complete), batch, mostly_distinct=True),
             lambda: self.quarantine.merge(rejected, batch),
         )
 

@@ -1,5 +1,6 @@
 """Parquet tables that incremental jobs change one whole batch at a time."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Container
@@ -9,11 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrove.operators.joins import prefilter
+from tallygrove.operators import joins
+from tallygrove.operators.partitioning import MAX_TASKS_PER_CORE
 from tallygrove.sources.files import Folder
 from tallygrove.sources.workspace import checkpoint_measured
 
+ROWS_PER_TASK = 1_000_000
+
 _PART_NAME = re.compile(r"([0-9]+)-(full|added)-(.+)")
+# The word in a bucket's name says how keys are hashed. New tables use the hash of Spark's shuffles.
+_BUCKET_NAME = re.compile(r"[0-9]+(in|of)([0-9]+)")
+_HASHES = {"in": F.hash, "of": F.xxhash64}
 
 
 class _Part(NamedTuple):
@@ -67,7 +74,7 @@ class StoredTable:
         """The rows with one of the given keys and a few others, picked without any shuffle."""
         parts = self._parts()
         touched = keys.agg(F.collect_set(self._bucket(parts))).first()[0] if parts else []
-        return prefilter(self._scan(parts, before, set(touched)), keys, self._key)
+        return joins.prefilter(self._scan(parts, before, set(touched)), keys, self._key)
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add the rows of a batch."""
@@ -77,16 +84,22 @@ class StoredTable:
         """Make the rows the whole content of a table without a key."""
         self._commit(rows, "full", batch, self._parts())
 
-    def merge(self, rows: DataFrame, batch: int | str) -> None:
-        """Insert new keys and update known ones, by rewriting the buckets that they fall in."""
+    def merge(self, rows: DataFrame, batch: int | str, mostly_distinct: bool = False) -> None:
+        """Insert new keys and update known ones, by rewriting the buckets that they fall in.
+
+        The batch is first combined on its own, unless its keys are said to be `mostly_distinct`.
+        """
         parts = self._parts()
         if all(part.batch != str(batch) for part in parts):
+            rows = rows.to(self._schema)
             changes, touched = checkpoint_measured(
-                self._combine(rows.to(self._schema)),
+                rows if mostly_distinct else self._combine(rows),
                 buckets=F.array_join(F.collect_set(self._bucket(parts)), " "),
             )
-            known = self._scan(parts, None, set(touched["buckets"].split()))
-            self._commit(self._combine(known.unionByName(changes)), "full", batch, parts)
+            both = self._scan(parts, None, set(touched["buckets"].split())).unionByName(changes)
+            if tasks := self._tasks_within_buckets(both, parts):
+                both = both.repartition(tasks, *self._key)
+            self._commit(self._combine(both), "full", batch, parts, tasks is not None)
 
     def live_folders(self) -> list[str]:
         """The folders whose Parquet files hold exactly the current rows, for other readers."""
@@ -108,17 +121,37 @@ class StoredTable:
         return [_Part(*match.groups()) for match in matches if match]
 
     def _buckets(self, part: _Part) -> list[str]:
-        """The names of a part's buckets, such as `3of8`. Parts never change, so one look does."""
+        """The names of a part's buckets, such as `3in8`. Parts never change, so one look does."""
         if part not in self._buckets_of:
             names = self._folder.names(part.name) if self._key else [""]
             self._buckets_of[part] = [name.removeprefix("bucket=") for name in names]
         return self._buckets_of[part]
 
+    def _hashing(self, parts: list[_Part]) -> tuple[str, int]:
+        """The table's word in `_HASHES` and its number of buckets."""
+        names = (_BUCKET_NAME.fullmatch(name) for part in parts for name in self._buckets(part))
+        fresh = "in", self._spark.sparkContext.defaultParallelism
+        return next(((name[1], int(name[2])) for name in names), fresh)
+
     def _bucket(self, parts: list[_Part]) -> Column:
-        counts = (int(name.split("of")[1]) for part in parts for name in self._buckets(part))
-        count = next(counts, self._spark.sparkContext.defaultParallelism)
+        word, count = self._hashing(parts)
         key = (F.col(name).cast(self._schema[name].dataType) for name in self._key)
-        return F.concat(F.pmod(F.xxhash64(*key), count).cast("string"), F.lit(f"of{count}"))
+        return F.concat(F.pmod(_HASHES[word](*key), count).cast("string"), F.lit(f"{word}{count}"))
+
+    def _tasks_within_buckets(self, rows: DataFrame, parts: list[_Part]) -> int | None:
+        """A task count for which one shuffle by key both combines the rows and sorts out buckets.
+
+        Any multiple of the bucket count does. There is none if a hot key would crowd one task.
+        """
+        word, count = self._hashing(parts)
+        if word != "in":
+            return None
+        slots = count * MAX_TASKS_PER_CORE
+        loads = rows.groupBy(F.pmod(F.hash(*self._key), slots)).count()
+        total, largest = loads.agg(F.sum("count"), F.max("count")).first()
+        if not total or largest > max(joins.HOT_KEY_ROWS, 2 * total / slots):
+            return None
+        return min(count * math.ceil(total / count / ROWS_PER_TASK), slots)
 
     def _live(self, parts: list[_Part], before: int | str | None) -> list[tuple[_Part, str]]:
         live = defaultdict(list)
@@ -144,13 +177,16 @@ class StoredTable:
             return self._spark.range(1).select(nulls).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kind: str, batch: int | str, parts: list[_Part]) -> None:
+    def _commit(
+        self, rows: DataFrame, kind: str, batch: int | str, parts: list[_Part], placed: bool = False
+    ) -> None:
         if any(part.batch == str(batch) for part in parts):
             return
         rows, layout = rows.to(self._schema), []
         if self._key:
             layout = ["bucket"]
-            rows = rows.withColumn("bucket", self._bucket(parts)).hint("rebalance", "bucket")
+            rows = rows.withColumn("bucket", self._bucket(parts))
+            rows = rows if placed else rows.hint("rebalance", "bucket")
         number = 1 + max((int(part.number) for part in parts), default=0)
         with self._folder.staging() as staging:
             rows.write.partitionBy(layout).parquet(staging)

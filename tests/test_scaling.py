@@ -6,8 +6,18 @@ import pytest
 
 from tallygrove.operators import bands, cooccurrence, joins, matrix
 from tallygrove.operators.factorization import factorize
-from tallygrove.plans.ratings import audiences, camps, divides, prediction, raters, recommendation
+from tallygrove.plans.ratings import (
+    audiences,
+    camps,
+    deliveries,
+    divides,
+    prediction,
+    raters,
+    recommendation,
+)
 from tallygrove.plans.trees.district_model import impute_districts
+from tallygrove.sources.stored import StoredTable
+from tallygrove.streaming.job import summed
 from tests.helpers import NO_AUTOMATIC_BROADCASTS, assert_rows, settings
 from tests.traffic import measure_traffic
 
@@ -157,3 +167,31 @@ def test_taste_clusters_shuffle_no_row_per_genre(ratings, movies, traffic, many_
 
     monkeypatch.setattr(audiences, "_assign_clusters", one_audience)
     assert traffic(lambda: audiences.taste_clusters(ratings, movies)).rows < 2.5 * ROWS
+
+
+def test_an_upsert_shuffles_each_row_once(spark, ratings, traffic, tmp_path):
+    rows = ratings.selectExpr("*", "TIMESTAMP_NTZ '2024' rated_at", "DATE '2024' arrived_on")
+    store = deliveries.RatingStore(spark, str(tmp_path))
+    store.merge(rows.where("rating < 3"), "low")
+    assert traffic(lambda: store.merge(rows.where("rating >= 3"), "high")).rows < 1.1 * ROWS
+    assert_rows(store.ratings.read(), deliveries.current_ratings(rows))
+    assert len(store.ratings.read().inputFiles()) == len(store.ratings.live_folders())
+
+
+def test_a_flood_of_one_key_is_reduced_before_a_merge_shuffles_it(
+    spark, traffic, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", "id", summed("id"))
+    flood = spark.range(ROWS).selectExpr("7L AS id", "1L AS n")
+    assert traffic(lambda: table.merge(flood, 1, mostly_distinct=True)).most_received < 100
+    assert_rows(table.read(), [(7, ROWS)])
+
+
+def test_a_table_keeps_the_hash_that_its_buckets_were_made_with(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id", "1L AS n")
+    stored = rows.selectExpr("*", "pmod(xxhash64(id), 3) || 'of3' AS bucket")
+    stored.write.partitionBy("bucket").parquet(str(tmp_path / "000000001-full-0"))
+    table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", "id", summed("id"))
+    table.merge(rows.where("id < 2"), 1)
+    assert_rows(table.read(), [(key, 1 + (key < 2)) for key in range(50)])
