@@ -13,7 +13,6 @@ from tallygrove.operators.joins import bounded_lookup, lookup
 from tallygrove.operators.ranking import top_k
 from tallygrove.operators.records import all_present
 from tallygrove.plans.ratings.polarization import residuals
-from tallygrove.sources.workspace import checkpoint
 
 MAX_OFFERS = 63
 
@@ -144,14 +143,14 @@ def contrarians(
     ratings: DataFrame, k: int = 100, min_n: int = 20, min_others: int = 10
 ) -> DataFrame:
     """The `k` users whose residuals lie farthest from everyone else's on the same movies."""
-    rows = residuals(ratings).where(all_present("movie_id", "resid"))
-    movies = checkpoint(
-        rows.groupBy("movie_id").agg(F.count("*").alias("all_n"), F.sum("resid").alias("all_sum"))
-    )
+    usable = all_present("movie_id", "resid")
+    by_movie = residuals(ratings).where(usable).groupBy("movie_id")
+    movies = by_movie.agg(F.count("*").alias("all_n"), F.sum("resid").alias("all_sum"))
     # Copies are counted first, so this window holds one row per point of the rating scale.
     own = Window.partitionBy("user_id", "movie_id")
     verdicts = (
-        rows.where(F.col("user_rows") >= min_n)
+        residuals(ratings, bounded=True)
+        .where(usable & (F.col("user_rows") >= min_n))
         .groupBy("user_id", "movie_id", "resid")
         .count()
         .withColumns(
@@ -159,7 +158,7 @@ def contrarians(
         )
     )
     users = (
-        lookup(verdicts, movies, ["movie_id"], size="all_n")
+        bounded_lookup(verdicts, movies, ["movie_id"], size="all_n")
         .where(F.expr("all_n - own_n") >= min_others)
         .withColumn("gap", F.expr("abs(resid - (all_sum - own_sum) / (all_n - own_n))"))
         .groupBy("user_id")

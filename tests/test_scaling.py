@@ -195,3 +195,7 @@ def test_a_table_keeps_the_hash_that_its_buckets_were_made_with(spark, tmp_path)
     table = StoredTable(spark, str(tmp_path), "id bigint, n bigint", "id", summed("id"))
     table.merge(rows.where("id < 2"), 1)
     assert_rows(table.read(), [(key, 1 + (key < 2)) for key in range(50)])
+
+
+def test_contrarians_are_judged_in_bounded_tasks(ratings, traffic):
+    assert traffic(lambda: raters.contrarians(ratings).collect()).most_passed_on < ROWS / 7
