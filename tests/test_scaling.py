@@ -199,3 +199,7 @@ def test_a_table_keeps_the_hash_that_its_buckets_were_made_with(spark, tmp_path)
 
 def test_contrarians_are_judged_in_bounded_tasks(ratings, traffic):
     assert traffic(lambda: raters.contrarians(ratings).collect()).most_passed_on < ROWS / 7
+
+
+def test_residuals_for_the_mixture_are_counted_in_bounded_tasks(ratings, traffic):
+    assert traffic(lambda: camps.two_camp_mixture(ratings).collect()).most_passed_on < ROWS / 7
