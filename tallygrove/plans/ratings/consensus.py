@@ -58,11 +58,12 @@ def reputation_weighted(
     """
     with _rating_matrix(ratings) as matrix:
         plain = [F.count("*").alias("n"), F.avg("rating").alias("plain_mean")]
-        movies = matrix.entries.groupBy("movie_id").agg(*plain, F.avg("rating").alias("score"))
+        movies = checkpoint(matrix.by_column(matrix.entries).agg(*plain))
+        scores = movies.selectExpr("movie_id", "plain_mean AS score")
         weight = 1 / (floor + F.avg((F.col("rating") - F.col("score")) ** 2))
         score = F.expr("try_divide(sum(weight * rating), sum(weight)) AS score")
         for _ in range(iterations):
-            scored = matrix.join(movies.select("movie_id", "score"), "movie_id")
+            scored = matrix.join(scores, "movie_id")
             weighted = matrix.join(matrix.by_row(scored).agg(weight.alias("weight")), "user_id")
-            movies = checkpoint(weighted.groupBy("movie_id").agg(*plain, score))
-        return checkpoint(movies.withColumnRenamed("score", "weighted_mean"))
+            scores = checkpoint(matrix.by_column(weighted).agg(score))
+    return movies.join(scores.withColumnRenamed("score", "weighted_mean"), "movie_id")

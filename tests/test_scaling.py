@@ -9,6 +9,7 @@ from tallygrove.operators.factorization import factorize
 from tallygrove.plans.ratings import (
     audiences,
     camps,
+    consensus,
     deliveries,
     divides,
     prediction,
@@ -203,3 +204,8 @@ def test_contrarians_are_judged_in_bounded_tasks(ratings, traffic):
 
 def test_residuals_for_the_mixture_are_counted_in_bounded_tasks(ratings, traffic):
     assert traffic(lambda: camps.two_camp_mixture(ratings).collect()).most_passed_on < ROWS / 7
+
+
+def test_reputation_steps_shuffle_only_reduced_scores(sparse_ratings, traffic):
+    moved = traffic(lambda: consensus.reputation_weighted(sparse_ratings, 4).collect())
+    assert moved.rows < 2.2 * ROWS and moved.size < 40 * ROWS
