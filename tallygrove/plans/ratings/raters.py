@@ -20,8 +20,10 @@ MAX_OFFERS = 63
 def rating_profiles(ratings: DataFrame) -> DataFrame:
     """Each user's volume, generosity, variability and share of ratings above the overall mean."""
     overall = ratings.agg(F.avg("rating")).scalar()
+    given = ratings.where(all_present("user_id")).select("user_id", "movie_id", "rating")
+    # Counting distinct movies takes one group per user and movie, so nearly one per rating.
     return (
-        ratings.where(all_present("user_id"))
+        bounded_lookup(given, given.groupBy("user_id").count(), ["user_id"], size="count")
         .withColumn("above", F.col("rating") - overall > NOISE)
         .groupBy("user_id")
         .agg(

@@ -209,3 +209,7 @@ def test_residuals_for_the_mixture_are_counted_in_bounded_tasks(ratings, traffic
 def test_reputation_steps_shuffle_only_reduced_scores(sparse_ratings, traffic):
     moved = traffic(lambda: consensus.reputation_weighted(sparse_ratings, 4).collect())
     assert moved.rows < 2.2 * ROWS and moved.size < 40 * ROWS
+
+
+def test_distinct_movies_are_counted_in_bounded_tasks(ratings, traffic):
+    assert traffic(lambda: raters.rating_profiles(ratings).collect()).most_received < ROWS / 7
