@@ -12,6 +12,7 @@ from tallygrove.plans.ratings import (
     consensus,
     deliveries,
     divides,
+    intervals,
     prediction,
     raters,
     recommendation,
@@ -213,3 +214,8 @@ def test_reputation_steps_shuffle_only_reduced_scores(sparse_ratings, traffic):
 
 def test_distinct_movies_are_counted_in_bounded_tasks(ratings, traffic):
     assert traffic(lambda: raters.rating_profiles(ratings).collect()).most_received < ROWS / 7
+
+
+def test_residuals_for_intervals_are_binned_in_bounded_tasks(ratings, traffic):
+    moved = traffic(lambda: intervals.score_intervals(ratings, draws=10).collect())
+    assert moved.most_passed_on < ROWS / 10
