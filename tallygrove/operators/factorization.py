@@ -42,7 +42,7 @@ def factorize(
     sweeps: int = 4,
 ) -> Factorization:
     """Fit biases and `rank` factors per key, under a ridge `penalty` on all of them."""
-    with SparseMatrix(entries.select(row, column, value), row, column) as matrix:
+    with SparseMatrix(entries.select(row, column, value), row, column, wide=True) as matrix:
         mean = matrix.entries.agg(F.avg(value)).first()[0] or 0.0
         centered = f"{value} - {mean!r}D"
         first_bias = F.expr(f"sum({centered}) / (count(*) + {penalty!r}D)").alias("c0")

@@ -22,6 +22,10 @@ SENDING_DEPTH = 8
 # More columns than this are summed in several scans, each over its own share of them.
 COLUMNS_PER_SCAN = 1_000_000
 MAX_SCANS = 16
+# Wide sums need more depth. Up to `MAX_TEAM` tasks get it by reading the same entries, each for its
+# own share of the columns, so that the whole team sends a column once and no core is left idle.
+WIDE_SENDING_DEPTH = 32
+MAX_TEAM = 4
 
 
 class SparseMatrix(ExitStack):
@@ -30,12 +34,13 @@ class SparseMatrix(ExitStack):
     The entries are divided into parts, and sorted, by row key. A vector over the columns is
     broadcast if the columns are counted and found few; otherwise each part is sent the values that
     it needs. A row with more entries than suit one task is spread over shards, each with a copy of
-    its vector row.
+    its vector row. Set `wide` if a key has many values, so that moving them costs more than
+    reading the entries again.
 
     Use it in a `with` block, and checkpoint any result before the block ends.
     """
 
-    def __init__(self, entries: DataFrame, row: str, column: str):
+    def __init__(self, entries: DataFrame, row: str, column: str, wide: bool = False):
         super().__init__()
         self.row, self.column = row, column
         self._row_type = entries.schema[row].dataType
@@ -49,6 +54,8 @@ class SparseMatrix(ExitStack):
         self._senders = tasks(SENDING_DEPTH)
         self._tasks = self._senders * math.ceil(tasks(RECEIVING_DEPTH) / self._senders)
         self._scans = min(math.ceil(columns / COLUMNS_PER_SCAN), MAX_SCANS)
+        if wide and self.size > ENTRIES_PER_TASK:
+            self._form_teams(columns)
         self._hot_rows = self._count_shards(entries)
         # The source partition is part of the salt, so that identical entries spread too.
         salt = F.hash(row, column, F.spark_partition_id())
@@ -90,6 +97,13 @@ class SparseMatrix(ExitStack):
         merged = (rows.coalesce(self._senders) for rows in shares)
         return reduce(lambda rows, more: rows.union(more), merged).groupBy(self.column)
 
+    def _form_teams(self, columns: int) -> None:
+        """Trade senders for scans. Two senders stay, as Spark runs all scans of one in one task."""
+        wanted = math.ceil(WIDE_SENDING_DEPTH * columns * self._senders / self.size)
+        team = max(min(wanted, MAX_TEAM, self._senders // 2), 1)
+        self._senders = math.ceil(self._senders / team)
+        self._scans = team * math.ceil(self._scans / team)
+
     def _in_parts(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
         """A row's shards go to consecutive parts, so that no part has two copies of its vector."""
         place = F.hash(F.col(self.row).try_cast(self._row_type))

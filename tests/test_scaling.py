@@ -122,6 +122,16 @@ def test_camp_prediction_reduces_its_equations_before_shuffling(sparse_ratings,
     assert moved.size < 170 * ROWS
 
 
+def test_a_team_of_tasks_sends_each_movies_equations_once(sparse_ratings, traffic, monkeypatch):
+    fit = partial(factorize, sparse_ratings, *sparse_ratings.columns, sweeps=1)
+    models = []
+    assert traffic(lambda: models.append(fit())).size < 26 * ROWS
+    monkeypatch.setattr(matrix, "ENTRIES_PER_TASK", ROWS)
+    without_teams = fit()
+    assert_rows(models[0].rows, without_teams.rows)
+    assert_rows(models[0].columns, without_teams.columns)
+
+
 def test_rating_prediction_reduces_its_equations_before_shuffling(sparse_ratings, traffic):
     pairs = sparse_ratings.where("user_id = 0").drop("rating")
     moved = traffic(lambda: prediction.predict_ratings(sparse_ratings, pairs).collect())
