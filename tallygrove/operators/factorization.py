@@ -50,21 +50,25 @@ def factorize(
             (F.xxhash64(column, F.lit(index)) / float(2**64)).alias(f"c{index}")
             for index in range(1, rank + 1)
         ]
-        columns = matrix.by_column(matrix.entries).agg(first_bias).select("*", *first_factors)
+        biases = matrix.by_column(matrix.entries).agg(first_bias)
 
         def fit(groups: GroupedData, prefix: str, known: str) -> DataFrame:
             features = ["1D", *(f"{known}{index}" for index in range(1, rank + 1))]
             return _ridge_by_key(groups, features, f"{centered} - {known}0", penalty, prefix)
 
-        def fit_rows(columns: DataFrame) -> DataFrame:
-            return fit(matrix.by_row(matrix.join(columns.drop("n"), column)), "r", "c")
+        def fit_rows(columns: DataFrame, *derived: Column) -> DataFrame:
+            joined = matrix.join(columns.drop("n"), column).select("*", *derived)
+            return fit(matrix.by_row(joined), "r", "c")
 
         def fit_columns(rows: DataFrame) -> DataFrame:
             return fit(matrix.by_column(matrix.join(rows.drop("n"), row)), "c", "r")
 
+        # The first factors follow from the key, so each task derives them and only biases travel.
+        rows, columns = fit_rows(biases, *first_factors), biases.select("*", *first_factors)
         for _ in range(sweeps):
-            columns = checkpoint(fit_columns(fit_rows(columns)))
-        rows = checkpoint(fit_rows(columns).drop("_part"))
+            columns = checkpoint(fit_columns(rows))
+            rows = fit_rows(columns)
+        rows = checkpoint(rows.drop("_part"))
     return Factorization(
         mean,
         rank,

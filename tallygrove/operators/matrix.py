@@ -26,6 +26,8 @@ MAX_SCANS = 16
 # own share of the columns, so that the whole team sends a column once and no core is left idle.
 WIDE_SENDING_DEPTH = 32
 MAX_TEAM = 4
+# A task that receives a vector also sorts its part, so this depth is paid for in memory.
+WIDE_RECEIVING_DEPTH = 4
 
 
 class SparseMatrix(ExitStack):
@@ -51,8 +53,10 @@ class SparseMatrix(ExitStack):
             share = max(ENTRIES_PER_TASK, depth * columns)
             return task_count(entries.sparkSession, self.size // share)
 
+        routed = columns > joins.MAX_BROADCAST_ROWS
+        receivers = tasks(WIDE_RECEIVING_DEPTH if wide and routed else RECEIVING_DEPTH)
         self._senders = tasks(SENDING_DEPTH)
-        self._tasks = self._senders * math.ceil(tasks(RECEIVING_DEPTH) / self._senders)
+        self._tasks = self._senders * math.ceil(receivers / self._senders)
         self._scans = min(math.ceil(columns / COLUMNS_PER_SCAN), MAX_SCANS)
         if wide and self.size > ENTRIES_PER_TASK:
             self._form_teams(columns)
@@ -62,7 +66,7 @@ class SparseMatrix(ExitStack):
         layout = self._in_parts(entries, lambda shards: F.pmod(salt, shards))
         self.entries = _filled(layout.sortWithinPartitions("_part", row), self)
         self._routes = None
-        if columns > joins.MAX_BROADCAST_ROWS:
+        if routed:
             touched = self.entries.select("_part", column).distinct().groupBy(column)
             self._routes = _filled(touched.agg(F.collect_list("_part").alias("_part")), self)
         self._last_vector = self.enter_context(ExitStack())

@@ -138,6 +138,12 @@ def test_rating_prediction_reduces_its_equations_before_shuffling(sparse_ratings
     assert moved.size < 150 * ROWS
 
 
+def test_factors_too_many_to_broadcast_travel_in_few_copies(sparse_ratings, traffic, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    moved = traffic(lambda: factorize(sparse_ratings, *sparse_ratings.columns, sweeps=1))
+    assert moved.rows < 2.3 * ROWS and moved.size < 54 * ROWS
+
+
 def test_a_step_towards_the_main_axis_shuffles_few_rows(sparse_ratings, traffic, monkeypatch):
     moved = []
 
