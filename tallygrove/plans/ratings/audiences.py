@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.aggregates import distinct_estimate, distinct_sketch
 from tallygrove.functions.catalog import genre_set
+from tallygrove.operators import joins
 from tallygrove.operators.joins import lookup
+from tallygrove.operators.partitioning import task_count
 from tallygrove.operators.records import all_present
 from tallygrove.operators.vectors import sparse_vectors
 from tallygrove.plans.ratings.raters import genre_residuals
-from tallygrove.sources.workspace import checkpoint
+from tallygrove.sources.workspace import checkpoint, checkpoint_measured
 from tallygrove.sources.writers import write_table
 
 _PRIOR_RATINGS = 5
@@ -53,9 +55,11 @@ def taste_clusters(
     )
     by_genre = genre_residuals(ratings, movies, min_n).groupBy("user_id", "genre")
     tastes = by_genre.agg((F.sum("resid") / (F.count("*") + _PRIOR_RATINGS)).alias("taste"))
-    tastes = checkpoint(regulars.join(tastes, "user_id", "left"))
+    tastes, figures = checkpoint_measured(regulars.join(tastes, "user_id", "left"), n=F.count("*"))
     clusters = checkpoint(_assign_clusters(tastes, k, seed))
-    return _distances(tastes.join(clusters, "user_id"), clusters)
+    tasks = task_count(ratings.sparkSession, figures["n"] / joins.ROWS_PER_TASK)
+    tastes, members = (side.repartition(tasks, "user_id") for side in (tastes, clusters))
+    return _distances(tastes.join(members, "user_id"), clusters)
 
 
 def _assign_clusters(tastes: DataFrame, k: int, seed: int) -> DataFrame:

@@ -47,7 +47,7 @@ def residuals_with_genres(ratings: DataFrame, movies: DataFrame, min_user_rows:
     given = given.where(all_present(*given.columns))
     listed = movies.select("movie_id", "genres")
     catalog = given.groupBy("movie_id").count().join(listed, "movie_id", "left")
-    labelled = lookup(given, catalog, ["movie_id"], size="count").drop("count")
+    labelled = bounded_lookup(given, catalog, ["movie_id"], size="count").drop("count")
     rows = residuals(labelled, bounded=True, among=ratings)
     return rows.where(F.col("user_rows") >= min_user_rows)
 

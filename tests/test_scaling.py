@@ -187,6 +187,11 @@ def test_taste_clusters_shuffle_no_row_per_genre(ratings, movies, traffic, many_
     assert traffic(lambda: audiences.taste_clusters(ratings, movies)).rows < 2.5 * ROWS
 
 
+def test_taste_clusters_meet_their_genres_in_bounded_tasks(ratings, movies, traffic):
+    moved = traffic(lambda: audiences.taste_clusters(ratings, movies, k=2).collect())
+    assert moved.most_received < ROWS / 7
+
+
 def test_an_upsert_shuffles_each_row_once(spark, ratings, traffic, tmp_path):
     rows = ratings.selectExpr("*", "TIMESTAMP_NTZ '2024' rated_at", "DATE '2024' arrived_on")
     store = deliveries.RatingStore(spark, str(tmp_path))
